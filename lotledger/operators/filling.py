@@ -1,0 +1,57 @@
+"""Carry values down ordered rows, such as the lines of a file, however long the file is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK = "block"
+BLOCK_ROWS = 65_536
+
+
+def with_blocks(rows: DataFrame, position: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``block``, which cuts unique positions into consecutive runs of at most ``block_rows``."""
+    return rows.withColumn(BLOCK, F.expr(f"`{position}` div {block_rows}"))
+
+
+def forward_fill(
+    rows: DataFrame,
+    columns: Sequence[str],
+    *,
+    by: str,
+    position: str,
+    marker: str,
+    block_rows: int | None = BLOCK_ROWS,
+    variant="cells",
+) -> DataFrame:
+    rows = with_blocks(rows, position, block_rows)
+    beyond = rows.where((F.col(position) >= block_rows) | (F.col(position) < 0)).select(by)
+    if not beyond.isEmpty():
+        long_rows = rows.join(beyond.distinct(), by, "left_semi")
+        carried = _carried_in(long_rows, columns, by, position, marker)
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+    so_far = Window.partitionBy(by, BLOCK).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    if variant == "cells":
+        filled = {name: F.last(_setting(name, marker), True).over(so_far)[name] for name in columns}
+    else:
+        rows = rows.withColumn("_g", F.count(marker).over(so_far))
+        w = Window.partitionBy(by, BLOCK, "_g").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+        filled = {name: F.last(name, True).over(w) for name in columns}
+    return rows.withColumns(filled).where(F.col(position).isNotNull()).drop("_g")
+
+
+def _setting(name: str, marker: str) -> Column:
+    return F.when(F.isnotnull(marker) | F.isnotnull(name), F.struct(name))
+
+
+def _carried_in(rows, columns, by, position, marker):
+    def last_setting(name: str) -> Column:
+        setting = _setting(name, marker)
+        return F.max_by(setting, F.when(setting.isNotNull(), F.col(position))).alias(name)
+
+    earlier = Window.partitionBy(by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.groupBy(by, BLOCK)
+        .agg(*map(last_setting, columns))
+        .select(by, BLOCK, *(F.last(n, True).over(earlier)[n].alias(n) for n in columns))
+    )
