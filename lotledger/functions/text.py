@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDING = "  "
+_PADDING = " \N{NO-BREAK SPACE}"
 _WHITE_SPACE_RUN = r"[ \t\n\f\r]+"
 _NOT_ALPHANUMERIC = "[^A-Z0-9]"
 

@@ -49,7 +49,6 @@ MINOR_CONTRACTS = "Contratos menores"
 
 # Money is decimal, so that sums are exact to the cent in whatever order partitions are added.
 MONEY = DecimalType(18, 2)
-MONEY_SUM = DecimalType(38, 2)
 
 TEXT = StringType()
 LONG = LongType()
@@ -95,6 +94,8 @@ LOTS = table_schema(
         C.CONTRACT_ID: TEXT,
     }
 )
+# What marts and reports need of a fact table: all but the second copy of the contract type.
+AWARDED_LOTS = StructType([field for field in LOTS if field.name != C.NORMALIZED_TYPE])
 SEARCHES = table_schema({"search_id": LONG, "term": TEXT})
 SELECTIONS = table_schema(
     {

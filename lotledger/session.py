@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark sessions that the command line and the tests run on. The jobs work on any session."""
 
 from collections.abc import Mapping
 
@@ -11,9 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One company or authority can hold a third of the lots: splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many stages repeat their code, which the default cache of 100 classes forgets.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,3 +26,18 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone."""
+    local = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        # Listing local folders one by one is faster than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -1,0 +1,55 @@
+"""The few file operations that DataFrames lack, on whatever file system Spark itself would use."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves ``path``, and the path as an object of it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark reports it for the files that it reads."""
+    files, located = locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if the folder does not exist."""
+    files, located = locate(spark, folder)
+    if not files.exists(located):
+        return []
+    return [child.getPath().getName() for child in files.listStatus(located)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    files, located = locate(spark, folder)
+    files.mkdirs(located)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file; ``None`` if it is missing or was never completed."""
+    files, located = locate(spark, path)
+    if not files.exists(located):
+        return None
+    stream = files.open(located)
+    try:
+        text = stream.readAllBytes()
+    finally:
+        stream.close()
+    return json.loads(text) if text else None
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a value to a small JSON file."""
+    files, located = locate(spark, path)
+    stream = files.create(located, True)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()

@@ -1,0 +1,67 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lotledger.sources.filesystem import locate
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in scratch space."""
+    parent = _scope_folder.get() or _application_folder(spark, spark.sparkContext.applicationId)
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as read from scratch space, by ``spark`` if given.
+
+    This cuts the lineage. It also tells Spark their true size, by which it chooses between a
+    broadcast and a shuffle wherever they are joined.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder of its own, and free it when the block ends."""
+    folder = scratch_folder(spark)
+    files, made_here = locate(spark, folder)
+    files.mkdirs(made_here)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files.delete(made_here, True)
+
+
+@functools.cache
+def _application_folder(spark: SparkSession, application_id: str) -> str:
+    """Make a new folder for this run, which is freed when the application ends."""
+    folder = f"{_shared_folder(spark)}/lotledger-{application_id}-{uuid.uuid4().hex}"
+    files, made_here = locate(spark, folder)
+    files.mkdirs(made_here)
+    files.deleteOnExit(made_here)
+    return folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
