@@ -1,0 +1,60 @@
+"""Store the data behind every report page, with all filters at their defaults."""
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotledger import columns as C
+from lotledger.functions.aggregates import row_count
+from lotledger.operators.joins import union_all
+from lotledger.plans import marts
+from lotledger.reports import company, filters, home, rankings, statistics
+from lotledger.sources.store import Store, Table
+
+PROFILE_OPTIONS = Table("company_profile_options", shard_by=C.TAX_ID)
+PROFILES = Table("company_profiles", shard_by=C.TAX_ID)
+
+
+def publish_dashboard(
+    lots: DataFrame, as_of: date | None, store: Store, seed: int = 42
+) -> dict[Table, DataFrame]:
+    """Refresh the marts, replace the ten data sets of the pages, and return those as stored."""
+    return store.write_all(page_data(marts.refresh_marts(lots, as_of, store), seed))
+
+
+def page_data(stored_marts: Mapping[Table, DataFrame], seed: int) -> dict[Table, DataFrame]:
+    """The ten data sets of the pages."""
+    by_date, companies = stored_marts[marts.BY_DATE], stored_marts[marts.COMPANIES]
+    company_dims, years = stored_marts[marts.COMPANY_DIMS], filters.offered_years(by_date)
+    top_companies = rankings.company_ranking(stored_marts[marts.COMPANY_YEARS], companies, years)
+    top_authorities = rankings.authority_ranking(stored_marts[marts.AUTHORITY_YEARS], years)
+    return {
+        PROFILES: company.company_profiles(company_dims),
+        PROFILE_OPTIONS: company.profile_options(company_dims),
+        Table("home_counts"): home.home_counts(by_date, companies),
+        Table("random_companies"): home.random_companies(companies, seed),
+        Table("filter_options"): filters.filter_options(by_date),
+        Table("company_ranking"): top_companies,
+        Table("contracting_authority_ranking"): top_authorities,
+        Table("amounts_by_period"): statistics.time_series(by_date),
+        Table("publication_type_series"): statistics.type_series(by_date, C.PUBLICATION_TYPE),
+        Table("contract_type_series"): statistics.type_series(by_date, C.CONTRACT_TYPE),
+    }
+
+
+def stored_profile(store: Store, tax_id: str) -> DataFrame:
+    """One company's published profile, read from the one shard that holds it."""
+    return store.look_up(PROFILES, tax_id)
+
+
+def describe_data_sets(data_sets: Mapping[Table, DataFrame]) -> DataFrame:
+    """The size of each data set, and its total amount if it has amounts."""
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        amounts = [column for column in rows.columns if column in (C.TOTAL, statistics.SERIES_AMOUNT)]
+        total = F.sum(*amounts) if amounts else F.lit(None)
+        return rows.select(F.lit(name).alias("data_set"), row_count("row_count"), total.alias(C.TOTAL))
+
+    return union_all(describe(table.name, rows) for table, rows in data_sets.items())
