@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = ";"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The groups are possessive, so the regex engine needs no stack however long a record is.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
@@ -37,6 +37,6 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"?', "$1")
-    text = F.replace(inside, F.lit('""'), F.lit('"'))
+    inside, after = (F.regexp_extract(field, rf'(?s)^"({_INSIDE_QUOTES})"?(.*)', n) for n in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), text).otherwise(field)

@@ -47,7 +47,7 @@ _PRIOR_TITLES = 10
 
 
 def spend_categories(
-    lots: DataFrame, seed: int, categories: int = 40, vocabulary_size: int = 2000
+    lots: DataFrame, seed: int, categories: int = 64, vocabulary_size: int = 2000
 ) -> DataFrame:
     """One row per category: its leading words, an example title, and its titles, lots and spending.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
+from lotledger.operators.joins import join_on
 from lotledger.operators.running import running_totals, so_far
 from lotledger.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def number_in_parts(
 
     blocked = rows.withColumn("_block", F.expr(f"`{position}` div {part_rows}"))
     parts = materialize(_plan_parts(blocked, by, part_rows))
-    placed = blocked.join(parts.drop("_rows"), [by, "_block"])
+    placed = join_on(blocked, parts.drop("_rows"), [by, "_block"])
     # Only copies can make a block hold more rows than it has positions.
     if parts.where(F.col("_rows") > 2 * part_rows).isEmpty():
         number = F.col("_offset") + F.row_number().over(so_far([by, "_part"], [position]))

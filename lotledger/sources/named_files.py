@@ -31,16 +31,21 @@ _PATH_ENCODING = (
 )
 
 
-def read_named_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_named_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder as downloads, named by their path in it. Empty files give no row."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    name = _decoded(F.substr("path", F.lit(len(qualified(spark, folder)) + 2)))
-    return files.select(
-        F.xxhash64(name).alias(C.DOWNLOAD_ID),
-        name.alias(C.FILENAME),
-        F.col("modificationTime").alias(C.FETCHED_AT),
-        F.col("content").cast("string").alias(C.CONTENT),
+    return _as_downloads(_scan(spark, folder, "*"), folder)
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files below a folder as downloads, with those of no length, which audits must see."""
+    files = _scan(spark, folder, "*.[cC][sS][vV]")
+    # Spark lists a file of no length, but gives no task and so no row for it.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    paths = listed.select(F.regexp_replace(_decoded(F.col("uri")), ":///", ":/").alias("path"))
+    empty = paths.join(files, "path", "anti").withColumns(
+        {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
     )
+    return _as_downloads(files.drop("length").unionByName(empty), folder)
 
 
 def write_named_files(files: DataFrame, folder: str, staging: str) -> None:
@@ -73,6 +78,21 @@ def write_named_files(files: DataFrame, folder: str, staging: str) -> None:
     placed.mapInArrow(write, "files long").write.format("noop").mode("append").save()
 
 
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def _as_downloads(files: DataFrame, folder: str) -> DataFrame:
+    prefix = qualified(files.sparkSession, folder) + "/"
+    name = _decoded(F.substr("path", F.lit(len(prefix) + 1)))
+    return files.select(
+        F.xxhash64(name).alias(C.DOWNLOAD_ID),
+        name.alias(C.FILENAME),
+        F.col("modificationTime").alias(C.FETCHED_AT),
+        F.col("content").cast("string").alias(C.CONTENT),
+    )
+
+
 def _encoded(name: Column) -> Column:
     """Percent-encode a name into a path that stays in its folder and that Spark does not hide."""
     path = F.url_encode(name)

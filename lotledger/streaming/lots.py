@@ -19,14 +19,18 @@ SPELLINGS = Table("live_company_spellings", shard_by=C.TAX_ID)
 COMPANIES = Table("live_companies", shard_by=C.TAX_ID)
 
 
-def follow_contracts_by_date(lots: DataFrame, as_of: date, store: Store) -> DataStreamWriter:
-    """Keep the daily mart of the lots dated before ``as_of``."""
+def follow_contracts_by_date(lots: DataFrame, as_of: date | None, store: Store) -> DataStreamWriter:
+    """Keep the daily mart of the lots dated before ``as_of``.
+
+    Without that day all lots count. A stream sees each lot once, so one that it passed over for
+    lying in the future would never be counted.
+    """
 
     def upsert(changed: DataFrame) -> None:
         store.recover()
         store.replace(Replacement(BY_DATE, changed.select(C.DATE, *marts.TYPES), changed))
 
-    return into_store(marts.contracts_by_date(lots, as_of), store, BY_DATE.name, upsert)
+    return into_store(marts.contracts_by_date(lots, as_of or date.max), store, BY_DATE.name, upsert)
 
 
 def follow_companies(lots: DataFrame, store: Store) -> DataStreamWriter:

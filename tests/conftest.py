@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lotledger.session import local_session
 from lotledger.sources.store import Store
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,34 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict[str, object]], None]]:
+    """Change settings of the session until the test ends."""
+    earlier = {}
+
+    def change(values: dict[str, object]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(settings) -> None:
+    """Keep even tiny shuffles in several partitions, so that work crosses their borders."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"), shards=3)
