@@ -53,8 +53,9 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
 
 def run_land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check downloads and land the sound ones as numbered CSV files."""
-    report = landing.land_downloads(_downloads(spark, args), args.output)
-    return report.groupBy(landing.STATUS).count()
+    source = _downloads(spark, args)
+    files = read_csv_folder(spark, source) if isinstance(source, str) else source
+    return landing.land_downloads(files, args.output).groupBy(landing.STATUS).count()
 
 
 def run_transform(spark: SparkSession, args: Namespace) -> None:
@@ -131,6 +132,12 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
     catch_up(writers[args.table]())
 
 
+def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a Spark SQL statement on the stored tables."""
+    Store(spark, args.store).create_views()
+    return spark.sql(args.statement)
+
+
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[args.query](spark, args.data)
@@ -152,6 +159,7 @@ ARGUMENTS = {
     "name": {"help": "name of the export"},
     "term": {"help": "part of a name, or the start of a tax id"},
     "tax_id": {"help": "the company's tax id, exactly as stored"},
+    "statement": {"help": "a query that names tables of the store"},
     "table": {"choices": STREAM_INPUTS, "help": "what to keep up to date"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
     "--lots": {"help": "Parquet fact table to read instead of the store's own"},
@@ -179,6 +187,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "search": (run_search, "store term"),
     "profile": (run_profile, "store tax_id"),
     "follow": (run_follow, "table inbox store --as-of"),
+    "sql": (run_sql, "store statement"),
     "query": (run_query, "query data --save-in"),
 }
 
@@ -215,10 +224,10 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_checked(spark, args.records, "portal_records")
 
 
-def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
+def _downloads(spark: SparkSession, args: Namespace) -> DataFrame | str:
     if args.downloads.rstrip("/").endswith(".parquet"):
         return read_checked(spark, args.downloads, "export_files")
-    return read_csv_folder(spark, args.downloads)
+    return args.downloads
 
 
 def _lots(store: Store, args: Namespace) -> DataFrame:

@@ -70,17 +70,16 @@ def categorise_titles(
 ) -> DataFrame:
     """Each distinct title with its lots, its spending and its category, by k-means on its words."""
     typed = (F.max((F.col(C.CONTRACT_TYPE) == name).cast("int")).alias(name) for name in TYPE_CLASSES)
-    ignored = [*StopWordsRemover.loadDefaultStopWords("spanish"), *PURCHASING_WORDS]
     titles = materialize(
         lots.groupBy(C.TITLE)
         .agg(row_count("lots"), *sums(C.TOTAL), *typed)
         .withColumn("words", title_words())
     )
-    weights = _telling_words(titles, ignored, vocabulary_size)
+    weights = _telling_words(titles, vocabulary_size)
     labels = [UNCATEGORISED_LABEL]
     if weights:
-        vectors = _encoder(weights).transform(titles)
-        has_words = F.exists("words", lambda word: word.isin(*weights))
+        vectors = materialize(_encoder(weights).transform(titles).drop("words", "counts", "weighted"))
+        has_words = F.size(F.unwrap_udt(FEATURES)["values"]) > 0
         model = KMeans(k=categories, seed=seed, maxIter=10, tol=0.01).fit(vectors.where(has_words))
         category = F.when(has_words, F.col("prediction")).otherwise(UNCATEGORISED)
         titles = model.transform(vectors).withColumn("category_id", category)
@@ -91,7 +90,7 @@ def categorise_titles(
     return titles.select(C.TITLE, "lots", C.TOTAL, "category_id", label)
 
 
-def _telling_words(titles: DataFrame, ignored: list[str], size: int) -> dict[str, float]:
+def _telling_words(titles: DataFrame, size: int) -> dict[str, float]:
     """The ``size`` most useful words, each with its weight.
 
     A word for what is bought leans to one contract type, while one for where or when does not. So
@@ -102,6 +101,7 @@ def _telling_words(titles: DataFrame, ignored: list[str], size: int) -> dict[str
         return {}
     usual = {name: n / max(sum(per_type), 1) for name, n in zip(TYPE_CLASSES, per_type, strict=True)}
     weight = F.log1p(all_titles / F.col("titles")) * (_lean(usual) + 0.01)
+    ignored = [*StopWordsRemover.loadDefaultStopWords("spanish"), *PURCHASING_WORDS]
     words = (
         titles.select(F.explode("words").alias("word"), *TYPE_CLASSES)
         .groupBy("word")

@@ -1,4 +1,4 @@
-"""Joins in which a null key is a value like any other, and unions."""
+"""Joins in which a null key is a value like any other, unions, and the width of a shuffle."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,3 +24,8 @@ def join_on(
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), tables)
+
+
+def task_count(rows: DataFrame) -> int:
+    """Partitions for a shuffle whose small output hides much work, and so must not be coalesced."""
+    return rows.sparkSession.sparkContext.defaultParallelism

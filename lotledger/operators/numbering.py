@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_on, task_count
 from lotledger.operators.running import running_totals, so_far
 from lotledger.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def number_in_parts(
     ``largest_group`` is the counted size of the largest group.
     """
     if largest_group <= part_rows:
-        whole_groups = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
+        whole_groups = rows.repartition(task_count(rows), by)
         number = F.row_number().over(so_far([by], [position])).cast("long")
         return whole_groups.withColumn(name, number)
 
@@ -69,7 +69,7 @@ def _number_copies(
         .agg(row_count("_copies"))
         .withColumn("_last", last)
         .withColumn("_part", F.explode(F.expr(parts)))
-        .repartition(placed.sparkSession.sparkContext.defaultParallelism, by, "_part")
+        .repartition(task_count(placed), by, "_part")
         .withColumn(name, F.explode(F.expr(numbers)))
         .repartitionByRange(by, "_part")
     )

@@ -8,7 +8,7 @@ reaches it as a summary.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
@@ -61,21 +61,22 @@ class RowOrder:
 
     def forward_fill(self, rows: DataFrame, columns: Sequence[str], marker: str) -> DataFrame:
         """Give each column its last non-null value so far in the group that ``marker`` starts."""
-        # A row sets a column if it has a value or starts a group. Wrapped in a struct, "set to
-        # null" differs from "not set", so one pass fills all groups without sorting by group.
-        starts = F.isnotnull(marker)
-        settings = {name: F.when(starts | F.isnotnull(name), F.struct(name)) for name in columns}
-        window = self._block_so_far()
-        latest = rows.withColumns(
-            {name: F.last(value, True).over(window) for name, value in settings.items()}
-        )
+        # A value holds if it was seen no earlier than the marker. So one pass over a block fills
+        # all its groups, without another sort by group.
+        seen = {
+            _seen_at(name): F.expr(f"if(`{name}` IS NULL, NULL, `{self.position}`)")
+            for name in (marker, *columns)
+        }
+        marked = rows.withColumns(seen)
+        filled = _held_values(marked, columns, marker, self._block_so_far())
         if self.has_long_sources:
-            latest = (
-                latest.join(self._carried_in(rows, settings), [self.source, BLOCK], "left")
+            carried = self._carried_in(marked, columns, marker, list(seen))
+            filled = (
+                filled.join(carried, [self.source, BLOCK], "left")
+                .withColumn("_carried", F.when(F.isnull(_seen_at(marker)), F.col("_carried")))
                 .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in columns})
-                .select(*rows.columns)
             )
-        return latest.withColumns({name: F.col(f"{name}.{name}") for name in columns})
+        return filled.drop(*seen, "_carried")
 
     def number_within(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Number the rows that are equal in ``key`` from 1, across sources. Nulls are equal."""
@@ -91,24 +92,24 @@ class RowOrder:
             .drop("_earlier")
         )
 
-    def _block_so_far(self):
+    def _block_so_far(self) -> WindowSpec:
         return so_far([self.source, BLOCK], [self.position])
 
-    def _carried_in(self, rows: DataFrame, settings: dict[str, Column]) -> DataFrame:
-        """For each block of a long source, the settings in force when it begins."""
-        long_sources = rows.where(F.col(BLOCK) != 0).select(self.source).distinct()
-        last_settings = (
-            F.max_by(value, F.when(value.isNotNull(), F.col(self.position))).alias(name)
-            for name, value in settings.items()
-        )
-        earlier_blocks = before([self.source], [BLOCK])
-        carried = (F.last(name, True).over(earlier_blocks).alias(name) for name in settings)
-        return (
-            join_on(rows, long_sources, [self.source], "semi")
+    def _carried_in(
+        self, marked: DataFrame, columns: Sequence[str], marker: str, seen: list[str]
+    ) -> DataFrame:
+        """For each block of a long source, the values that hold when it begins."""
+        long_sources = marked.where(F.col(BLOCK) != 0).select(self.source).distinct()
+        block_ends = (
+            join_on(marked, long_sources, [self.source], "semi")
             .groupBy(self.source, BLOCK)
-            .agg(*last_settings)
-            .select(self.source, BLOCK, F.struct(*carried).alias("_carried"))
+            .agg(
+                *(F.max_by(name, _seen_at(name)).alias(name) for name in columns),
+                *(F.max(name).alias(name) for name in seen),
+            )
         )
+        held = _held_values(block_ends, columns, marker, before([self.source], [BLOCK]))
+        return held.select(self.source, BLOCK, F.struct(*columns).alias("_carried"))
 
     def _earlier_rows(self, rows: DataFrame, key: Sequence[str], cell: list[str]) -> DataFrame:
         """For each key that a block shares with earlier blocks, its number of rows in those."""
@@ -124,3 +125,20 @@ class RowOrder:
 
 def _block_of(position: str, block_rows: int) -> Column:
     return F.expr(f"`{position}` div {block_rows}")
+
+
+def _seen_at(name: str) -> str:
+    return f"_{name}_seen_at"
+
+
+def _held_values(
+    marked: DataFrame, columns: Sequence[str], marker: str, window: WindowSpec
+) -> DataFrame:
+    """Set each column to its last value in the window, unless a marker has come since."""
+    values = {name: F.last(name, ignorenulls=True).over(window) for name in columns}
+    places = {name: F.max(name).over(window) for name in map(_seen_at, (marker, *columns))}
+    held = {
+        name: F.expr(f"if(`{_seen_at(name)}` < `{_seen_at(marker)}`, NULL, `{name}`)")
+        for name in columns
+    }
+    return marked.withColumns(values | places).withColumns(held)

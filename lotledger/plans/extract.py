@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
@@ -68,8 +68,8 @@ def extract_backfill(
 ) -> DataFrame:
     """Export every whole month from ``start`` to ``end`` (YYYY-MM-DD), and return those exports.
 
-    A month that is now cut differently has its earlier exports emptied, so that no record is held
-    twice. Days at or over the cap are written whole and logged.
+    If a month is now cut differently, its earlier exports are noted as superseded, so that no
+    record is read twice. Days at or over the cap are written whole and logged.
     """
     require_columns(records, PORTAL_RECORDS.names)
     spark, months = records.sparkSession, Period.parse(start, end).whole_months()
@@ -79,15 +79,11 @@ def extract_backfill(
     largest = max((planned[RECORD_COUNT] for planned in plan), default=0)
     _write(wanted.withColumn(C.SLICE, _planned_name(plan)), folder, largest, part_rows)
 
-    first, last = months.month_range
-    others = exports.export_names(spark, folder) - {planned[C.SLICE] for planned in plan}
-    superseded = [name for name in others if first <= slices.slice_month(name) <= last]
-    exports.write_empty_exports(spark, folder, superseded)
-
+    names = {planned[C.SLICE] for planned in plan}
+    _supersede_others(spark, folder, months, names)
     for planned in plan:
         if planned[OVER_CAP]:
             _report_over_cap(planned[C.SLICE], planned[RECORD_COUNT], row_cap)
-    names = [planned[C.SLICE] for planned in plan]
     return exports.read_exports(spark, folder).where(F.col(C.SLICE).isin(names))
 
 
@@ -118,7 +114,7 @@ def export_date_range(
     if size:
         _write(wanted.withColumn(C.SLICE, F.lit(name)), folder, size, part_rows)
     else:
-        exports.write_empty_exports(spark, folder, [name])
+        exports.write_empty_export(spark, folder, name)
     if size >= row_cap:
         _report_over_cap(name, size, row_cap)
     written = exports.read_exports(spark, folder).where(F.col(C.SLICE) == name)
@@ -162,5 +158,13 @@ def _write(sliced: DataFrame, folder: str, largest: int, part_rows: int) -> None
     exports.write_exports(numbered, folder)
 
 
+def _supersede_others(spark: SparkSession, folder: str, months: Period, current: set[str]) -> None:
+    first, last = months.month_range
+    held = exports.export_names(spark, folder)
+    same_months = {name for name in held if first <= slices.slice_month(name) <= last}
+    superseded = (exports.superseded_exports(spark, folder) | same_months) - current
+    exports.note_superseded(spark, folder, superseded)
+
+
 def _report_over_cap(name: str, size: int, row_cap: int) -> None:
     log.warning("export %s has %d rows, which is at or over the cap of %d", name, size, row_cap)

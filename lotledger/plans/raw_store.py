@@ -32,10 +32,10 @@ def as_stored(raw: DataFrame) -> DataFrame:
     return with_place(unversioned.select(*RELOADED_ROWS.names))
 
 
-def store_raw(store: Store, raw: DataFrame) -> DataFrame:
-    """Create the raw table or replace it whole, and return it as stored."""
+def store_raw(store: Store, raw: DataFrame) -> None:
+    """Create the raw table or replace it whole."""
     require_columns(raw, RAW_ROWS.names)
-    return store.write(RAW, as_stored(raw)).select(*RELOADED_ROWS.names)
+    store.save(RAW, as_stored(raw))
 
 
 def read_raw(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
+from lotledger.functions.aggregates import sum_where
 from lotledger.functions.dates import year_of
 from lotledger.plans import raw_store
 from lotledger.plans.cleaning import NO_CORRECTIONS, Corrections
@@ -19,6 +20,8 @@ from lotledger.sources.downloads import (
     open_downloads,
     raw_rows,
 )
+from lotledger.sources.exports import as_raw_rows, export_names, read_exports
+from lotledger.sources.named_files import read_csv_folder
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Store, Table
 
@@ -36,23 +39,22 @@ def file_report(opened: DataFrame) -> DataFrame:
     return opened.select(C.FILENAME, C.FETCHED_AT, C.DOWNLOAD_ID, status, DATA_ROWS, MISSING)
 
 
-def load_raw(downloads: DataFrame, store: Store) -> DataFrame:
-    """Create or replace the raw table from the newest download of each file, and return it.
+def load_raw(source: DataFrame | str, store: Store) -> DataFrame:
+    """Create or replace the raw table, log its row count and return it.
 
-    Its row count is logged. Every file, also one passed over for its header, is reported in the
-    table ``loaded_files``.
+    ``source`` is a table of downloads, a folder of downloaded CSV files, or a folder of exports
+    that the extract jobs wrote.
     """
-    opened = open_downloads(newest_downloads(downloads))
-    tables = {raw_store.RAW: raw_store.as_stored(raw_rows(opened)), LOADED_FILES: file_report(opened)}
-    stored = store.write_all(tables)
-    bad = F.col(STATUS) == "bad_header"
-    rows, bad_files = (
-        stored[LOADED_FILES].agg(F.sum(F.when(~bad, F.col(DATA_ROWS))), F.count_if(bad)).first()
-    )
-    log.info("the raw table holds %d rows", rows or 0)
-    if bad_files:
-        log.warning("%d files lack a column; see %s", bad_files, store.path(LOADED_FILES.name))
-    return stored[raw_store.RAW].select(*RAW_ROWS.names)
+    if isinstance(source, DataFrame):
+        raw, rows = _load_downloads(source, store)
+    elif export_names(store.spark, source):
+        raw_store.store_raw(store, as_raw_rows(read_exports(store.spark, source)))
+        raw = raw_store.read_raw(store)
+        rows = raw.count()
+    else:
+        raw, rows = _load_downloads(read_csv_folder(store.spark, source), store)
+    log.info("the raw table holds %d rows", rows)
+    return raw.select(*RAW_ROWS.names)
 
 
 def store_facts(lots: DataFrame, store: Store, by_year: bool = False) -> DataFrame:
@@ -74,10 +76,10 @@ def build_facts(
 
 
 def transform(
-    downloads: DataFrame, store: Store, corrections: Corrections = NO_CORRECTIONS
+    source: DataFrame | str, store: Store, corrections: Corrections = NO_CORRECTIONS
 ) -> DataFrame:
     """From CSV files to the stored raw table and on to the stored fact table, which is returned."""
-    return build_facts(load_raw(downloads, store), store, corrections)
+    return build_facts(load_raw(source, store), store, corrections)
 
 
 def lot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -113,6 +115,18 @@ def rebuild_facts(store: Store, corrections: Corrections = NO_CORRECTIONS) -> Da
     rebuilt = materialize(refine(raw_store.read_raw(store), corrections))
     # A stop while the fact table is written leaves none, but its changes are stored by then.
     if store.has(FACTS) or not store.has(LOT_CHANGES):
-        store.write(LOT_CHANGES, lot_changes(store.read(FACTS), rebuilt))
-    store_facts(rebuilt, store)
+        store.save(LOT_CHANGES, lot_changes(store.read(FACTS), rebuilt))
+    store.save(FACTS, rebuilt)
     return store.read(LOT_CHANGES)
+
+
+def _load_downloads(downloads: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Load each file's newest download, and report on all of them in the table ``loaded_files``."""
+    opened = open_downloads(newest_downloads(downloads))
+    raw = raw_store.as_stored(raw_rows(opened))
+    stored = store.write_all({raw_store.RAW: raw, LOADED_FILES: file_report(opened)})
+    bad = F.col(STATUS) == "bad_header"
+    rows, bad_files = stored[LOADED_FILES].agg(sum_where(~bad, DATA_ROWS), F.count_if(bad)).first()
+    if bad_files:
+        log.warning("%d files lack a column; see %s", bad_files, store.path(LOADED_FILES.name))
+    return stored[raw_store.RAW], rows or 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.functions.delimited import split_fields, split_records
 from lotledger.operators.ranking import RANK, top_k
-from lotledger.schema import PORTAL_HEADERS, TEXT_COLUMNS
+from lotledger.schema import PORTAL_HEADERS, RAW_ROWS, TEXT_COLUMNS
 
 RECORDS = "records"
 HEADER = "header"
@@ -54,7 +54,7 @@ def data_records() -> Column:
 def raw_rows(opened: DataFrame) -> DataFrame:
     """One row per data record of the opened downloads whose header is complete.
 
-    All 18 columns are text. Empty fields, and those missing at a record's end, are null.
+    All 18 columns are declared as text. Empty fields, and those missing at a record's end, are null.
     """
     places = F.transform(portal_headers(), lambda text: F.array_position(HEADER, text).cast("int"))
     texts = (
@@ -67,4 +67,5 @@ def raw_rows(opened: DataFrame) -> DataFrame:
         .select(C.FILENAME, "places", F.posexplode(data_records()).alias("index", "record"))
         .withColumn("fields", split_fields(F.col("record")))
         .selectExpr(C.FILENAME, f"index + 1L AS {C.ROW_NUMBER}", *texts)
+        .to(RAW_ROWS)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.functions.delimited import SEPARATOR
 from lotledger.schema import LONG, PORTAL_HEADERS, TEXT, TEXT_COLUMNS, table_schema
-from lotledger.sources.filesystem import child_names
+from lotledger.sources.filesystem import child_names, read_note, write_note
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -24,6 +24,7 @@ _DIALECT = {
 }
 _FILE_COLUMNS = {C.ROW_NUMBER: LONG, **dict.fromkeys(PORTAL_HEADERS.values(), TEXT)}
 _FOLDER_PREFIX = f"{C.SLICE}="
+_SUPERSEDED = "_superseded.json"
 
 
 def write_exports(numbered: DataFrame, folder: str) -> None:
@@ -39,11 +40,20 @@ def write_exports(numbered: DataFrame, folder: str) -> None:
     )
 
 
-def write_empty_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
-    """Replace each named export by one that has only its header."""
-    for name in names:
-        nothing = spark.createDataFrame([], table_schema(_FILE_COLUMNS)).limit(0)
-        nothing.write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{_FOLDER_PREFIX}{name}")
+def write_empty_export(spark: SparkSession, folder: str, name: str) -> None:
+    """Write an export that has only its header, replacing its namesake."""
+    nothing = spark.createDataFrame([], table_schema(_FILE_COLUMNS)).limit(0)
+    nothing.write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{_FOLDER_PREFIX}{name}")
+
+
+def superseded_exports(spark: SparkSession, folder: str) -> set[str]:
+    """The exports that are still in a folder but no longer count."""
+    return set(read_note(spark, f"{folder}/{_SUPERSEDED}") or ())
+
+
+def note_superseded(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Record that these exports, and no others, no longer count."""
+    write_note(spark, f"{folder}/{_SUPERSEDED}", sorted(names))
 
 
 def export_names(spark: SparkSession, folder: str) -> set[str]:
@@ -53,12 +63,13 @@ def export_names(spark: SparkSession, folder: str) -> set[str]:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """All exports of a folder: ``slice_name``, ``row_number`` and the 18 text columns."""
+    """The current exports of a folder: ``slice_name``, ``row_number`` and the 18 text columns."""
     return (
         spark.read.schema(table_schema({**_FILE_COLUMNS, C.SLICE: TEXT}))
         .options(**_DIALECT, multiLine=True, enforceSchema=False)
         .csv(folder)
         .toDF(C.ROW_NUMBER, *TEXT_COLUMNS, C.SLICE)
+        .where(~F.col(C.SLICE).isin(superseded_exports(spark, folder)))
         .select(C.SLICE, C.ROW_NUMBER, *TEXT_COLUMNS)
     )
 

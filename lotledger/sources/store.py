@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.operators.joins import join_on
-from lotledger.sources.filesystem import locate, read_note, write_note
+from lotledger.sources.filesystem import child_names, locate, read_note, write_note
 from lotledger.sources.scratch import scratch_folder
 
 SHARD = "shard"
@@ -91,10 +91,20 @@ class Store:
         nearby = self._scan_folders(table, self._folders_of(table, keys))
         return join_on(nearby, keys, keys.columns, "semi")
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Create the table or replace it whole, and return it as stored."""
+    def create_views(self) -> None:
+        """Make every table a temporary view of its own name, for queries in Spark SQL."""
+        for name in child_names(self.spark, self.location):
+            if not name.startswith("_") and self.has(Table(name)):
+                self.read(Table(name)).createOrReplaceTempView(name)
+
+    def save(self, table: Table, rows: DataFrame) -> None:
+        """Create the table or replace it whole."""
         self.recover()
         write_note(self.spark, self._note_path(table), self._write_whole(table, rows))
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Save the table, and return it as stored."""
+        self.save(table, rows)
         return self.read(table)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -147,7 +157,7 @@ class Store:
         note = self._note(table)
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
         staged = reader.parquet(self.path(step["staged"]))
-        self._save(table, staged, note["shards"], "dynamic")
+        self._overwrite(table, staged, note["shards"], "dynamic")
         # A dynamic overwrite passes over folders that get no rows.
         nothing = staged.drop(*table.folder_columns).limit(0)
         for folder in set(step["folders"]) - self._folders_of(table, staged):
@@ -156,10 +166,10 @@ class Store:
     def _write_whole(self, table: Table, rows: DataFrame) -> dict[str, Any]:
         cores = self.spark.sparkContext.defaultParallelism
         shards = self._shards or math.ceil(cores / (_USUAL_PARTITIONS if table.partition_by else 1))
-        self._save(table, rows, shards, "static")
+        self._overwrite(table, rows, shards, "static")
         return {"schema": rows.schema.jsonValue(), "shards": shards}
 
-    def _save(self, table: Table, rows: DataFrame, shards: int, overwrite_mode: str) -> None:
+    def _overwrite(self, table: Table, rows: DataFrame, shards: int, overwrite_mode: str) -> None:
         folders = table.folder_columns
         if folders:
             # Rebalancing gives a small folder one file and splits a hot one over many tasks.

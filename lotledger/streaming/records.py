@@ -28,6 +28,6 @@ def follow_slices(records: DataFrame, store: Store, row_cap: int = ROW_CAP) -> D
         month_records = F.sum("week_records").over(Window.partitionBy(month_of(C.SLICE)))
         grain = needed_grain(F.col("month_records"), F.col("week_records"), row_cap)
         monitor = all_weeks.withColumn("month_records", month_records)
-        store.write(SLICE_MONITOR, monitor.withColumn("needed_grain", grain))
+        store.save(SLICE_MONITOR, monitor.withColumn("needed_grain", grain))
 
     return into_store(weeks, store, SLICE_MONITOR.name, publish, "complete")

@@ -41,6 +41,16 @@ def test_the_chain_can_be_rerun_from_its_stored_exports(tmp_path, capsys):
     assert capsys.readouterr().out == statistics
 
 
+def test_extracted_exports_can_be_transformed_and_queried(tmp_path, capsys):
+    record = {C.RECORD_ID: 1, C.PUBLISHED: date(2023, 4, 1), **PAPER}
+    write_parquet(tmp_path / "one.parquet", [record], PORTAL_RECORDS)
+    exports, store = str(tmp_path / "exports"), str(tmp_path / "store")
+    main(["extract", str(tmp_path / "one.parquet"), "2023-04-10", "2023-04-11", exports])
+    main(["transform", exports, store])
+    main(["sql", store, "SELECT filename, (SELECT count(*) FROM refined_contracts) FROM raw_contracts"])
+    assert "|contracts_2023-04.csv|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_query_can_be_saved(spark, data_dir, tmp_path):
     main(["query", "company_ranking", data_dir, "--save-in", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "company_ranking")).count() == 50

@@ -119,7 +119,8 @@ def test_a_merge_that_is_stopped_and_run_again_counts_no_file_twice(spark, store
 
 def test_a_rebuild_renumbers_untouched_files_and_replaces_the_fact_table(spark, store):
     raw = raw_table(spark, {FEBRUARY: [contract(amount="2")]})
-    transform.build_facts(raw_store.store_raw(store, raw), store)
+    raw_store.store_raw(store, raw)
+    transform.build_facts(raw, store)
     raw_store.upsert_files(store, reloads(spark, (1, JANUARY, [contract(amount="1")])))
     changes = transform.rebuild_facts(store)
     shown = (C.LOT, "change_type", "old_importe_total", "new_importe_total")
