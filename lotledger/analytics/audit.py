@@ -62,7 +62,7 @@ def split_minor_contracts(lots: DataFrame, limit: int = 15_000, window_days: int
 
 
 def amount_outliers(lots: DataFrame, factor: int = 20, min_peers: int = 20) -> DataFrame:
-    """Lots far above the exact median of their type and procedure, as when a decimal mark is lost."""
+    """Lots far above the median of their type and procedure, as when a decimal mark is lost."""
     paid = lots.where(F.col(C.TOTAL) > 0)
     peers = materialize(lower_median(paid, PEER_GROUP, C.TOTAL).where(F.col("size") >= min_peers))
     return (

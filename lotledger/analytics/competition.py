@@ -7,6 +7,7 @@ from lotledger import columns as C
 from lotledger.analytics.spending import company_spend_per_authority
 from lotledger.functions.aggregates import row_count, sum_where, sums
 from lotledger.functions.numbers import percentage
+from lotledger.operators.joins import join_on
 
 
 def supplier_turnover(lots: DataFrame) -> DataFrame:
@@ -45,17 +46,12 @@ def supplier_concentration(lots: DataFrame) -> DataFrame:
 def single_bid_rates(lots: DataFrame) -> DataFrame:
     """Per authority and procedure, how often there was one bid, beside the procedure's own rate."""
     single = F.col(C.BIDS) == 1
-    # This window sees one row per authority, not its lots.
-    procedure = Window.partitionBy(C.PROCEDURE)
-    everywhere = percentage(F.sum("single_bid_lots").over(procedure), F.sum("lots").over(procedure))
-    return (
-        lots.where(F.col(C.BIDS) >= 1)
-        .groupBy(C.AUTHORITY, C.PROCEDURE)
-        .agg(
-            row_count("lots"),
-            F.count_if(single).alias("single_bid_lots"),
-            sum_where(single, C.TOTAL).alias("single_bid_total"),
-        )
-        .withColumn("single_bid_pct", percentage(F.col("single_bid_lots"), F.col("lots")))
-        .withColumn("procedure_pct", everywhere)
+    rate = percentage(F.count_if(single), F.count("*"))
+    known = lots.where(F.col(C.BIDS) >= 1)
+    own = known.groupBy(C.AUTHORITY, C.PROCEDURE).agg(
+        row_count("lots"),
+        F.count_if(single).alias("single_bid_lots"),
+        sum_where(single, C.TOTAL).alias("single_bid_total"),
+        rate.alias("single_bid_pct"),
     )
+    return join_on(own, known.groupBy(C.PROCEDURE).agg(rate.alias("procedure_pct")), [C.PROCEDURE])

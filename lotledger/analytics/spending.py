@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.functions.aggregates import row_count, sum_where, sums
+from lotledger.functions.aggregates import sum_where, sums
 from lotledger.functions.authorities import LEVEL_SEPARATOR, hierarchy_levels
 from lotledger.functions.numbers import or_zero, percentage
 from lotledger.operators.ranking import RANK, largest_first, rank_by, top_k
@@ -71,7 +71,7 @@ def spend_cube(lots: DataFrame) -> DataFrame:
 
 
 def daily_spend_trend(lots: DataFrame, period: Period) -> DataFrame:
-    """Spending per contract type on every day of the period, with 30-day and yearly running sums."""
+    """Spending per contract type on every day of the period, with 30-day and year-to-date sums."""
     busy = marts.spend_by(lots.where(period.holds(C.DATE)), C.CONTRACT_TYPE, C.DATE)
     in_order = Window.partitionBy(C.CONTRACT_TYPE).orderBy(C.DATE)
     # Each day with lots brings the quiet days before it, and the last one those after it too.

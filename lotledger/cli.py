@@ -121,7 +121,8 @@ def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_follow(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored table up to date with the Parquet files that have arrived since last time."""
-    store, stream = Store(spark, args.store), stream_files(spark, args.inbox, STREAM_INPUTS[args.table])
+    store = Store(spark, args.store)
+    stream = stream_files(spark, args.inbox, STREAM_INPUTS[args.table])
     writers = {
         "raw": lambda: downloads.follow_raw_table(stream, store),
         "spend": lambda: downloads.follow_spend(stream, incremental.YEAR_DIMS, store),
@@ -146,7 +147,7 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 ARGUMENTS = {
     "records": {"help": "Parquet table of portal records"},
-    "downloads": {"help": "folder of CSV files, or a table of downloads whose path ends in .parquet"},
+    "downloads": {"help": "folder of CSV files, or a table of downloads named *.parquet"},
     "reloads": {"help": "Parquet table of reloaded raw rows"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "data": {"help": "folder of input tables"},

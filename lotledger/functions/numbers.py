@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.schema import MONEY
 
-# The casts judge the syntax. These patterns keep out what casts are too lenient about, such as
+# The casts check the syntax. These patterns keep out what casts are too lenient about, such as
 # non-ASCII digits and control characters, and spare them an exception for every "n/d".
 _PLAIN_AMOUNT = r"^[-+.,\s]*\d[\d.,\s]*\z"
 _AMOUNT_WITH_EXPONENT = r"^[-+\d.,\s]+[eE][-+\d.\s]+\z"

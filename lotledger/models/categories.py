@@ -3,7 +3,12 @@
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +58,7 @@ def spend_categories(
 
     Every lot is in exactly one. Titles without any telling word make up category -1.
     """
-    return (
+    totals = materialize(
         categorise_titles(lots, seed, categories, vocabulary_size)
         .groupBy("category_id", "label")
         .agg(
@@ -61,15 +66,15 @@ def spend_categories(
             F.count(C.TITLE).alias("titles"),
             *sums("lots", C.TOTAL),
         )
-        .withColumn("share_pct", share_of_total(C.TOTAL, by=()))
     )
+    return share_of_total(totals, C.TOTAL)
 
 
 def categorise_titles(
     lots: DataFrame, seed: int, categories: int, vocabulary_size: int
 ) -> DataFrame:
     """Each distinct title with its lots, its spending and its category, by k-means on its words."""
-    typed = (F.max((F.col(C.CONTRACT_TYPE) == name).cast("int")).alias(name) for name in TYPE_CLASSES)
+    typed = (F.expr(f"max(int({C.CONTRACT_TYPE} = '{name}')) AS {name}") for name in TYPE_CLASSES)
     titles = materialize(
         lots.groupBy(C.TITLE)
         .agg(row_count("lots"), *sums(C.TOTAL), *typed)
@@ -78,7 +83,8 @@ def categorise_titles(
     weights = _telling_words(titles, vocabulary_size)
     labels = [UNCATEGORISED_LABEL]
     if weights:
-        vectors = materialize(_encoder(weights).transform(titles).drop("words", "counts", "weighted"))
+        encoded = _encoder(weights).transform(titles)
+        vectors = materialize(encoded.select(C.TITLE, "lots", C.TOTAL, FEATURES))
         has_words = F.size(F.unwrap_udt(FEATURES)["values"]) > 0
         model = KMeans(k=categories, seed=seed, maxIter=10, tol=0.01).fit(vectors.where(has_words))
         category = F.when(has_words, F.col("prediction")).otherwise(UNCATEGORISED)
@@ -99,7 +105,8 @@ def _telling_words(titles: DataFrame, size: int) -> dict[str, float]:
     all_titles, *per_type = titles.agg(row_count("titles"), *sums(*TYPE_CLASSES)).first()
     if not all_titles:
         return {}
-    usual = {name: n / max(sum(per_type), 1) for name, n in zip(TYPE_CLASSES, per_type, strict=True)}
+    typed = max(sum(per_type), 1)
+    usual = {name: count / typed for name, count in zip(TYPE_CLASSES, per_type, strict=True)}
     weight = F.log1p(all_titles / F.col("titles")) * (_lean(usual) + 0.01)
     ignored = [*StopWordsRemover.loadDefaultStopWords("spanish"), *PURCHASING_WORDS]
     words = (

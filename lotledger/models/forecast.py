@@ -53,7 +53,9 @@ def _monthly_shares(counts: dict[tuple[int, int], int], years: range) -> list[fl
     by_year = [[counts.get((year, month), 0) for month in MONTHS] for year in years]
     shares = [[count / sum(months) for count in months] for months in by_year if any(months)]
     usual = [statistics.median(month) for month in zip(*shares, strict=True)]
-    return [share / sum(usual) for share in usual] if any(usual) else [1 / len(MONTHS)] * len(MONTHS)
+    if not any(usual):
+        return [1 / len(MONTHS)] * len(MONTHS)
+    return [share / sum(usual) for share in usual]
 
 
 def _next_year_total(counts: dict[tuple[int, int], int], years: range) -> Column:

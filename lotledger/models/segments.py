@@ -13,7 +13,7 @@ from lotledger.sources.scratch import materialize
 
 
 def company_measures(lots: DataFrame) -> DataFrame:
-    """Per company: its paid lots, their mean amount, its buyers and its share of minor contracts."""
+    """Per company: its paid lots, their mean amount, its buyers and its share of minor lots."""
     minor = F.col(C.PUBLICATION_TYPE) == MINOR_CONTRACTS
     return (
         lots.where(F.isnotnull(C.TAX_ID) & (F.col(C.TOTAL) > 0))

@@ -12,6 +12,7 @@ from lotledger.operators.joins import join_on
 from lotledger.operators.running import running_totals
 
 RANK = "rank_no"
+SHARE = "share_pct"
 
 
 def ascending(*names: str) -> list[Column]:
@@ -57,6 +58,10 @@ def rank_by(rows: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
     return join_on(rows, ranks, [*by, measure])
 
 
-def share_of_total(value: str, by: Sequence[str]) -> Column:
-    """A row's percentage of its group. For aggregated rows, such as the slices of one chart."""
-    return percentage(F.col(value), F.sum(value).over(Window.partitionBy(*by)))
+def share_of_total(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``share_pct``: each row's percentage of its group's sum, or of the table's."""
+    if by:
+        wholes = join_on(rows, rows.groupBy(*by).agg(F.sum(value).alias("_whole")), by)
+    else:
+        wholes = rows.withColumn("_whole", rows.agg(F.sum(value)).scalar())
+    return wholes.select(*rows.columns, percentage(F.col(value), F.col("_whole")).alias(SHARE))

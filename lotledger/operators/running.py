@@ -59,9 +59,9 @@ def running_totals_in_blocks(
         .agg(*(F.sum(value).alias(carried[name]) for name, value in totals.items()))
         .withColumns({name: F.sum(name).over(earlier_blocks) for name in carried.values()})
     )
-    within = rows.withColumns({name: F.sum(value).over(own_block) for name, value in totals.items()})
+    within = {name: F.sum(value).over(own_block) for name, value in totals.items()}
     return (
-        join_on(within, offsets, cell, "left")
+        join_on(rows.withColumns(within), offsets, cell, "left")
         .withColumns({name: F.col(name) + or_zero(carried[name]) for name in totals})
         .drop(*carried.values())
     )

@@ -12,6 +12,7 @@ from lotledger.plans.transform import FACTS, build_facts
 from lotledger.reports.rankings import company_ranking
 from lotledger.reports.statistics import PERIOD, time_series
 from lotledger.sources.exports import as_raw_rows, read_exports
+from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Store
 
 EXPORTS = "exports"
@@ -21,7 +22,8 @@ STAGES = ("extract", "transform", "marts", "statistics")
 def raw_to_company_ranking(raw: DataFrame, years: Sequence[int], store: Store) -> DataFrame:
     """Store the fact table, the company directory and the company-year mart; rank from those."""
     built = marts.build_marts(build_facts(raw, store))
-    stored = store.write_all({table: built[table] for table in (marts.COMPANY_YEARS, marts.COMPANIES)})
+    needed = (marts.COMPANY_YEARS, marts.COMPANIES)
+    stored = store.write_all({table: built[table] for table in needed})
     return company_ranking(stored[marts.COMPANY_YEARS], stored[marts.COMPANIES], years)
 
 
@@ -44,7 +46,8 @@ def portal_to_statistics(
     if "extract" in stages:
         extract_backfill(records, start, end, store.path(EXPORTS))
     if "transform" in stages:
-        build_facts(as_raw_rows(read_exports(store.spark, store.path(EXPORTS))), store)
+        # Refining reads its input more than once, so the CSV is parsed into columns first.
+        build_facts(materialize(as_raw_rows(read_exports(store.spark, store.path(EXPORTS)))), store)
     if "marts" in stages:
         marts.refresh_marts(store.read(FACTS), as_of, store)
     months = time_series(store.read(marts.BY_DATE), grains=["month"], by=marts.TYPES)

@@ -29,12 +29,12 @@ def covered_ranges(files: DataFrame) -> DataFrame:
 def overlapping_exports(files: DataFrame) -> DataFrame:
     """Pairs of files in one folder that cover common days, whose contracts so count twice."""
     ranges = covered_ranges(files)
-    overlap = "a.filename < b.filename AND a.first_date <= b.last_date AND b.first_date <= a.last_date"
+    overlap = "a.first_date <= b.last_date AND b.first_date <= a.last_date"
     # No slice leaves its month, and a month has at most some 300 possible names.
     return (
         ranges.alias("a")
         .join(ranges.alias("b"), ["folder", "month"])
-        .where(overlap)
+        .where(f"a.filename < b.filename AND {overlap}")
         .selectExpr(
             "a.filename AS filename_a",
             "b.filename AS filename_b",

@@ -114,7 +114,7 @@ def refresh_marts(lots: DataFrame, as_of: date | None, store: Store) -> dict[Tab
 
 def describe_marts(marts: Mapping[Table, DataFrame]) -> DataFrame:
     """The size and the totals of each mart, to reconcile them with the fact table."""
+    totals = [row_count("mart_rows"), *sums(C.TOTAL, C.COUNT)]
     return union_all(
-        rows.select(F.lit(table.name).alias("mart"), row_count("mart_rows"), *sums(C.TOTAL, C.COUNT))
-        for table, rows in marts.items()
+        rows.select(F.lit(table.name).alias("mart"), *totals) for table, rows in marts.items()
     )

@@ -76,9 +76,9 @@ def repeated_contracts(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     )
     start = F.when(F.isnotnull(C.TITLE), F.col(C.ROW_NUMBER)).alias("start")
     narrow = cleaning.clean_amounts(hashed).select(*C.ROW_KEY, start, C.TOTAL, *digests)
-    in_contracts = order.forward_fill(order.spread(narrow), ["start"], "start").dropna(subset="start")
+    filled = order.forward_fill(order.spread(narrow), ["start"], marker="start")
     contracts = materialize(
-        order.number_within(in_contracts, [C.FILENAME, "start"], "place")
+        order.number_within(filled.dropna(subset="start"), [C.FILENAME, "start"], "place")
         .groupBy(C.FILENAME, F.col("start").alias(C.ROW_NUMBER))
         .agg(
             *(F.bit_xor(F.xxhash64(name, "place")).alias(name) for name in digests),

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import columns as C
-from lotledger.plans import chains, coverage, extract, landing, transform
+from lotledger.plans import chains, coverage, extract, inference, landing, raw_store, transform
 from lotledger.plans.periods import Period
 from lotledger.queries.common import AS_OF, EXTRACT_RANGE, published
 from lotledger.schema import ROW_CAP
 from lotledger.sources.downloads import newest_downloads, open_downloads, raw_rows
 from lotledger.sources.named_files import read_named_files
-from lotledger.sources.scratch import scratch_folder
+from lotledger.sources.scratch import materialize, scratch_folder
 from lotledger.sources.store import Store
 from lotledger.sources.tables import read_table
 
 
 def extract_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write numbered CSV exports by month, week or day, and return them as read back."""
-    return extract.extract_backfill(_records(spark, data_dir), *EXTRACT_RANGE, scratch_folder(spark))
+    records = _records(spark, data_dir)
+    return extract.extract_backfill(records, *EXTRACT_RANGE, scratch_folder(spark))
 
 
 def export_date_range(
@@ -94,8 +95,20 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column's values fit, per file and overall."""
-    current = newest_downloads(_downloads(spark, data_dir))
-    return landing.infer_schema(raw_rows(open_downloads(current)))
+    return inference.infer_schema(_current_rows(spark, data_dir))
+
+
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all current downloads, each column in the type that all its values fit."""
+    return inference.with_inferred_types(materialize(_current_rows(spark, data_dir)))
+
+
+def raw_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table, offer it as the view ``loaded_raw_contracts``, and count its rows."""
+    store = Store.scratch(spark)
+    transform.load_raw(_downloads(spark, data_dir), store)
+    store.create_views(prefix="loaded_")
+    return spark.sql(f"SELECT count(*) AS raw_rows FROM loaded_{raw_store.RAW.name}")
 
 
 def load_raw_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +121,10 @@ def transform_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(transform.transform(_downloads(spark, data_dir), Store.scratch(spark)))
 
 
+def _current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_rows(open_downloads(newest_downloads(_downloads(spark, data_dir))))
+
+
 def _sliced(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     dated = _records(spark, data_dir).select(C.RECORD_ID, C.PUBLISHED)
     return extract.with_slices(dated, C.PUBLISHED, grain)

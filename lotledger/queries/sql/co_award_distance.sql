@@ -1,5 +1,7 @@
 WITH RECURSIVE real AS (
-    SELECT contract, nif_del_adjudicatario AS nif FROM {{identified_lots}} WHERE trim(nif, '0') <> ''
+    SELECT contract, nif_del_adjudicatario AS nif
+    FROM {{identified_lots}}
+    WHERE trim(nif, '0') <> ''
 ),
 links AS (SELECT DISTINCT a.nif, b.nif AS other FROM real AS a JOIN real AS b USING (contract)),
 reached (nif, hops) USING KEY (nif) AS (

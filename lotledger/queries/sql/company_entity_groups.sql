@@ -3,8 +3,8 @@ WITH RECURSIVE real AS (
     FROM awarded_lots
     WHERE trim(nif, '0') <> ''
 ),
-spellings AS (SELECT DISTINCT nif, adjudicatario FROM real WHERE adjudicatario NOT IN ('', 'VARIOS')),
-links AS (SELECT a.nif, b.nif AS other FROM spellings AS a JOIN spellings AS b USING (adjudicatario)),
+names AS (SELECT DISTINCT nif, adjudicatario FROM real WHERE adjudicatario NOT IN ('', 'VARIOS')),
+links AS (SELECT a.nif, b.nif AS other FROM names AS a JOIN names AS b USING (adjudicatario)),
 reach (nif, origin) AS (
     SELECT nif, nif FROM real UNION SELECT other, origin FROM reach JOIN links USING (nif)
 ),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.aggregates import row_count, sums
-from lotledger.operators.ranking import ascending, largest_first, share_of_total
+from lotledger.operators.ranking import SHARE, ascending, largest_first, share_of_total
 from lotledger.reports import filters
 from lotledger.reports.filters import EVERYTHING, SELECTION_ID, Selection
+from lotledger.sources.scratch import materialize
 
 BREAKDOWNS = {
     "authority": C.AUTHORITY,
@@ -78,10 +79,11 @@ def _chart(rows: DataFrame, breakdown: str, selection: Selection, value: Column)
 
 
 def _profiles(rows: DataFrame, page: str) -> DataFrame:
-    return (
+    chart = [page, "breakdown"]
+    slices = materialize(
         rows.select(page, filters.each_of(BREAKDOWNS).alias("breakdown", "name"), C.TOTAL)
-        .groupBy(page, "breakdown", "name")
+        .groupBy(*chart, "name")
         .agg(row_count(MART_ROWS), *sums(C.TOTAL))
-        .withColumn("share_pct", share_of_total(MART_ROWS, [page, "breakdown"]))
-        .select(page, "breakdown", "name", MART_ROWS, "share_pct", C.TOTAL)
     )
+    shares = share_of_total(slices, MART_ROWS, chart)
+    return shares.select(*chart, "name", MART_ROWS, SHARE, C.TOTAL)

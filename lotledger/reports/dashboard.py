@@ -53,8 +53,8 @@ def describe_data_sets(data_sets: Mapping[Table, DataFrame]) -> DataFrame:
     """The size of each data set, and its total amount if it has amounts."""
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        amounts = [column for column in rows.columns if column in (C.TOTAL, statistics.SERIES_AMOUNT)]
-        total = F.sum(*amounts) if amounts else F.lit(None)
-        return rows.select(F.lit(name).alias("data_set"), row_count("row_count"), total.alias(C.TOTAL))
+        amounts = {C.TOTAL, statistics.SERIES_AMOUNT} & set(rows.columns)
+        total = (F.sum(*amounts) if amounts else F.lit(None)).alias(C.TOTAL)
+        return rows.select(F.lit(name).alias("data_set"), row_count("row_count"), total)
 
     return union_all(describe(table.name, rows) for table, rows in data_sets.items())

@@ -55,7 +55,8 @@ def _compiled_matches(folded: DataFrame, searches: list[Row]) -> DataFrame:
 
 def _joined_matches(folded: DataFrame, searches: DataFrame) -> DataFrame:
     """Join on a short piece of the term that every match must contain, then test the whole term."""
-    runs = F.transform(F.split("term", "[%_]"), lambda run: F.struct(F.length(run), run.alias("run")))
+    literal = F.split("term", "[%_]")
+    runs = F.transform(literal, lambda run: F.struct(F.length(run), run.alias("run")))
     anchored = searches.withColumn("gram", F.substring(F.array_max(runs)["run"], 1, _GRAM))
     text = F.concat_ws(" ", "folded_name", "folded_id")
     sizes = [F.lit(size) for size in range(_GRAM + 1)]
@@ -71,7 +72,8 @@ def _joined_matches(folded: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _folded(companies: DataFrame) -> DataFrame:
-    return companies.withColumns({"folded_name": F.lower(C.AWARDEE), "folded_id": F.lower(C.TAX_ID)})
+    folded = {"folded_name": F.lower(C.AWARDEE), "folded_id": F.lower(C.TAX_ID)}
+    return companies.withColumns(folded)
 
 
 def _is_usable(term: Column | str) -> Column:

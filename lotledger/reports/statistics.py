@@ -77,8 +77,11 @@ def type_chart(
 
 def statistics_for_selections(by_date: DataFrame, saved: DataFrame) -> DataFrame:
     """The time series under every saved selection."""
-    ticked = filters.per_ticked_year(saved, by_date)
-    passing = by_date.join(ticked, F.year(C.DATE) == F.col(C.YEAR)).where(filters.passes_saved_types())
-    days = passing.groupBy(SELECTION_ID, C.DATE).agg(*sums(C.TOTAL, C.COUNT))
+    days = (
+        by_date.join(filters.per_ticked_year(saved, by_date), F.year(C.DATE) == F.col(C.YEAR))
+        .where(filters.passes_saved_types())
+        .groupBy(SELECTION_ID, C.DATE)
+        .agg(*sums(C.TOTAL, C.COUNT))
+    )
     periods = time_rollup(days, by=[SELECTION_ID])
     return periods.select(SELECTION_ID, "grain", PERIOD, C.TOTAL, C.COUNT)

@@ -54,7 +54,7 @@ def data_records() -> Column:
 def raw_rows(opened: DataFrame) -> DataFrame:
     """One row per data record of the opened downloads whose header is complete.
 
-    All 18 columns are declared as text. Empty fields, and those missing at a record's end, are null.
+    All 18 columns are declared as text. Empty fields, and any missing at a record's end, are null.
     """
     places = F.transform(portal_headers(), lambda text: F.array_position(HEADER, text).cast("int"))
     texts = (

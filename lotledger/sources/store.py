@@ -91,11 +91,11 @@ class Store:
         nearby = self._scan_folders(table, self._folders_of(table, keys))
         return join_on(nearby, keys, keys.columns, "semi")
 
-    def create_views(self) -> None:
+    def create_views(self, prefix: str = "") -> None:
         """Make every table a temporary view of its own name, for queries in Spark SQL."""
         for name in child_names(self.spark, self.location):
             if not name.startswith("_") and self.has(Table(name)):
-                self.read(Table(name)).createOrReplaceTempView(name)
+                self.read(Table(name)).createOrReplaceTempView(prefix + name)
 
     def save(self, table: Table, rows: DataFrame) -> None:
         """Create the table or replace it whole."""

@@ -28,7 +28,8 @@ EXPECTED = {
         "0" * 50 + "1": 1,
         "9999999999999999,99": Decimal("9999999999999999.99"),
         **dict.fromkeys(["9999999999999999,995", "1e16", "1e999999999", "NaN", "Infinity", "1d"]),
-        **dict.fromkeys(["", " ", "n/d", "12,50 €", "1,2,3", "1 000", "--1", "\xa01", "١٢", "1\x00"]),
+        **dict.fromkeys(["", " ", "n/d", "12,50 €", "1,2,3", "1 000", "--1"]),
+        **dict.fromkeys(["\xa01", "١٢", "1\x00"]),
     },
     parse_count: {
         "3": 3,

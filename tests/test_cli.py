@@ -47,7 +47,8 @@ def test_extracted_exports_can_be_transformed_and_queried(tmp_path, capsys):
     exports, store = str(tmp_path / "exports"), str(tmp_path / "store")
     main(["extract", str(tmp_path / "one.parquet"), "2023-04-10", "2023-04-11", exports])
     main(["transform", exports, store])
-    main(["sql", store, "SELECT filename, (SELECT count(*) FROM refined_contracts) FROM raw_contracts"])
+    statement = "SELECT filename, (SELECT count(*) FROM refined_contracts) FROM raw_contracts"
+    main(["sql", store, statement])
     assert "|contracts_2023-04.csv|1|" in capsys.readouterr().out.replace(" ", "")
 
 

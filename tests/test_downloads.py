@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.delimited import split_fields, split_records
-from lotledger.plans import landing, transform
+from lotledger.plans import inference, landing, transform
 from lotledger.schema import DOWNLOADS, RAW_ROWS
 from lotledger.sources.named_files import read_csv_folder
 from tests.builders import HEADERS, contract, csv_records, csv_text, download, file_rows, frame
@@ -102,11 +102,13 @@ def test_a_folder_is_loaded_and_its_unusable_files_are_reported(spark, tmp_path,
     assert "holds 3 rows" in caplog.text and "1 files lack a column" in caplog.text
 
 
-def test_types_can_be_forced(spark):
-    text = contract(amount="1.234", referencia="007", no_de_ofertas="3")
-    raw = frame(spark, file_rows("a.csv", [text]), RAW_ROWS)
-    types = dict(rows_of(landing.infer_schema(raw, {C.BIDS: "double"}), "column_name", "inferred_type"))
-    expected = {C.REF_NUMBER: "bigint", C.BIDS: "double", C.AWARD: "double", C.STATE: "string"}
-    assert expected.items() <= types.items()
+def test_columns_get_the_type_that_fits_all_files_unless_it_is_forced(spark):
+    first = file_rows("a.csv", [contract(amount="7", referencia="007", no_de_ofertas="3")])
+    raw = frame(spark, first + file_rows("b.csv", [contract(amount="1.234")]), RAW_ROWS)
+    shown = (C.AWARD, C.REF_NUMBER, C.BIDS)
+    typed = inference.with_inferred_types(raw)
+    assert rows_of(typed, *shown) == [(7.0, "007", 3), (1.234, None, None)]
+    forced = inference.with_inferred_types(raw, {C.BIDS: "string"})
+    assert rows_of(forced, *shown) == [(7.0, 7, "3"), (1.234, None, None)]
     with pytest.raises(ValueError, match="unknown columns: nope"):
-        landing.infer_schema(raw, {"nope": "string"})
+        inference.infer_schema(raw, {"nope": "string"})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.analytics import estimates
 from lotledger.plans.marts import with_year
+from lotledger.queries.common import published
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,7 @@ def test_distinct_companies_are_within_five_percent(lots):
 
 
 def test_quantiles_are_real_amounts_within_half_a_percent_in_rank(lots):
-    amounts = with_year(lots).withColumn(C.TOTAL, F.col(C.TOTAL).cast("double")).toArrow().to_pandas()
+    amounts = published(with_year(lots)).toArrow().to_pandas()
     groups = amounts.groupby([C.YEAR, C.CONTRACT_TYPE])[C.TOTAL]
     rows = estimates.amount_quantiles(lots).collect()
     assert {row[:2]: row.lots for row in rows} == groups.size().to_dict()

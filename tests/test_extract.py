@@ -12,7 +12,8 @@ from lotledger.sources.exports import read_exports
 from tests.builders import HEADERS, csv_records, frame
 from tests.comparison import rows_of
 
-ODD_TEXTS = [" x ", "a;b", '"', '""', 'a\\"b', "x\\", "a\n\nb", "a\r\nb", "\r", "#", "\ufeffñ", "\0"]
+ODD_TEXTS = [" x ", "a;b", '"', '""', 'a\\"b', "x\\", "#", "﻿ñ", "\0"]
+LINE_BREAKS = ["a\n\nb", "a\r\nb", "\r"]
 
 
 def records(spark, days):
@@ -30,8 +31,8 @@ def files_of(folder, name):
 
 
 def test_months_are_cut_only_as_finely_as_the_cap_demands(spark, tmp_path, caplog):
-    days = [date(2023, 1, n) for n in (1, 3, 3, 3, 4, 30, 31)] + [date(2023, 2, 28), date(2023, 3, 1)]
-    given = records(spark, [*days, None])
+    january = [date(2023, 1, n) for n in (1, 3, 3, 3, 4, 30, 31)]
+    given = records(spark, [*january, date(2023, 2, 28), date(2023, 3, 1), None])
     exports = extract.extract_backfill(given, "2023-01-15", "2023-02-02", str(tmp_path), row_cap=3)
     assert sizes(exports) == {
         "contracts_2023-01-part0": 1,
@@ -47,10 +48,11 @@ def test_months_are_cut_only_as_finely_as_the_cap_demands(spark, tmp_path, caplo
 
 
 def test_a_month_that_is_cut_anew_is_not_held_twice(spark, tmp_path):
-    days, folder = [date(2023, 1, 1), date(2023, 1, 2), date(2023, 2, 1)], str(tmp_path)
-    extract.extract_backfill(records(spark, days), "2023-01-01", "2023-02-01", folder)
+    given = records(spark, [date(2023, 1, 1), date(2023, 1, 2), date(2023, 2, 1)])
+    folder = str(tmp_path)
+    extract.extract_backfill(given, "2023-01-01", "2023-02-01", folder)
     for _ in range(2):
-        extract.extract_backfill(records(spark, days), "2023-01-01", "2023-01-01", folder, row_cap=2)
+        extract.extract_backfill(given, "2023-01-01", "2023-01-01", folder, row_cap=2)
     assert sizes(read_exports(spark, folder)) == {
         "contracts_2023-01-part0": 1,
         "contracts_2023-01-part1": 1,
@@ -59,7 +61,7 @@ def test_a_month_that_is_cut_anew_is_not_held_twice(spark, tmp_path):
 
 
 def test_texts_survive_the_trip_through_csv(spark, tmp_path):
-    texts = [*ODD_TEXTS, "", None]
+    texts = [*ODD_TEXTS, *LINE_BREAKS, "", None]
     rows = [
         {C.RECORD_ID: n, C.PUBLISHED: date(2023, 1, 1), C.TITLE: text, C.SETTLEMENT: text}
         for n, text in enumerate(texts)

@@ -50,7 +50,8 @@ def test_hops_take_the_shortest_way_and_leave_out_the_unreachable(spark):
 
 def test_network_rank_equals_twenty_updates_in_python(spark):
     rng = random.Random(3)
-    ties = [(rng.choice(["X", "Y", "", None]), rng.choice(["X", "B", "B", "", None])) for _ in range(60)]
+    buyers, sellers = ["X", "Y", "", None], ["X", "B", "B", "", None]
+    ties = [(rng.choice(buyers), rng.choice(sellers)) for _ in range(60)]
     ties.append(("apart", "alone"))
     weights = Counter()
     for authority, company in (tie for tie in ties if None not in tie):

@@ -84,7 +84,8 @@ def test_segments_are_tight_and_their_measures_exact(spark, data_dir):
         f" FROM awarded_lots WHERE {C.TAX_ID} IS NOT NULL AND {C.TOTAL} > 0 GROUP BY ALL",
     )
     lots, mean, buyers, minor, segment = np.array([row[1:] for row in rows]).T
-    assert np.allclose([row[1:5] for row in rows], [row[1:] for row in in_order(expected)], rtol=1e-12)
+    measures = [row[1:] for row in in_order(expected)]
+    assert np.allclose([row[1:5] for row in rows], measures, rtol=1e-12)
     points = np.c_[np.log(lots), np.log(mean), np.log1p(buyers), minor]
     points = (points - points.mean(0)) / points.std(0)
     centres = np.array([points[segment == number].mean(0) for number in range(6)])
@@ -117,7 +118,11 @@ def test_a_vanishing_type_is_not_forecast_below_zero(spark):
 
 
 def test_categories_follow_what_is_bought_not_where_it_goes(spark):
-    things = {"guantes de nitrilo": "Suministros", "poda de árboles": "Servicios", "aceras": "Obras"}
+    things = {
+        "guantes de nitrilo": "Suministros",
+        "poda de árboles": "Servicios",
+        "aceras": "Obras",
+    }
     lots = [
         lot(titulo_del_contrato=f"{act} de {thing} en {place}", tipo_de_contrato=kind)
         for thing, kind in things.items()

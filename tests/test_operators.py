@@ -20,10 +20,9 @@ from tests.comparison import in_order, rows_of
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 RNG = random.Random(1)
-ROWS = [
-    (RNG.choice(["hot", "hot", "hot", "cold", "", None]), n, RNG.choice([5, 5, RNG.randint(-9, 99)]))
-    for n in range(300)
-] + [("single", 300, 0)]
+NAMES = ["hot", "hot", "hot", "cold", "", None]
+ROWS = [(RNG.choice(NAMES), n, RNG.choice([5, 5, RNG.randint(-9, 99)])) for n in range(300)]
+ROWS.append(("single", 300, 0))
 LAYOUT = "name string, id long, value long"
 
 
@@ -80,7 +79,8 @@ def test_the_median_is_exact_also_among_values_of_one_band(spark):
         (name, len(group), sorted(value for _, value in group)[(len(group) - 1) // 2])
         for name, group in grouped(rows)
     )
-    assert rows_of(lower_median(frame(spark, rows, LAYOUT), ["name"], "value")) == in_order(expected)
+    medians = lower_median(frame(spark, rows, LAYOUT), ["name"], "value")
+    assert rows_of(medians) == in_order(expected)
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):

@@ -120,8 +120,9 @@ def test_company_charts_count_mart_rows_unless_asked_for_lots(lots):
     ],
 )
 def test_each_correction_works_alone(raw, correction, expected):
-    completed = refine.completed_rows(raw, Corrections(**{correction: True})).where("row_number = 4")
-    assert rows_of(completed, C.TAX_ID, C.AWARDEE, C.CONTRACT_TYPE) == [expected]
+    completed = refine.completed_rows(raw, Corrections(**{correction: True}))
+    further_lot = completed.where("row_number = 4")
+    assert rows_of(further_lot, C.TAX_ID, C.AWARDEE, C.CONTRACT_TYPE) == [expected]
 
 
 def test_the_largest_amounts_add_up_without_overflow(spark):

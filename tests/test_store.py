@@ -26,7 +26,8 @@ def change(spark, table, names, rows):
 
 
 def raw_table(spark, files):
-    return frame(spark, (r for name, texts in files.items() for r in file_rows(name, texts)), RAW_ROWS)
+    rows = (row for name, texts in files.items() for row in file_rows(name, texts))
+    return frame(spark, rows, RAW_ROWS)
 
 
 def reloads(spark, *versions):
@@ -108,8 +109,8 @@ def test_a_merge_that_is_stopped_and_run_again_counts_no_file_twice(spark, store
         return contract(amount=amount, nif_del_adjudicatario=tax_id)
 
     mart = incremental.COMPANY_YEARS
-    first = {JANUARY: [won("GONE", "1"), won("ZERO", "2"), won(None, "3")], FEBRUARY: [won("ZERO", "5")]}
-    mart.load(store, raw_table(spark, first))
+    january = [won("GONE", "1"), won("ZERO", "2"), won(None, "3")]
+    mart.load(store, raw_table(spark, {JANUARY: january, FEBRUARY: [won("ZERO", "5")]}))
     later = reloads(spark, (1, JANUARY, [won("ZERO", "-5"), won(None, "4"), won("NEW", "6")]))
     with stop_at(Store, "_publish", call=2), pytest.raises(Stopped):
         mart.merge_reloads(store, later)

@@ -61,7 +61,8 @@ def test_the_raw_table_holds_only_each_files_newest_download(spark, tmp_path, st
 def test_spending_of_a_replaced_file_is_taken_back(spark, tmp_path, store):
     mart = incremental.YEAR_DIMS
     feed = Feed(spark, tmp_path, "export_files", lambda s: downloads.follow_spend(s, mart, store))
-    feed.deliver(download(1, "a.csv", export("1", kind="Privado")), download(2, "b.csv", export("2")))
+    private = download(1, "a.csv", export("1", kind="Privado"))
+    feed.deliver(private, download(2, "b.csv", export("2")))
     feed.deliver(
         download(3, "a.csv", export("10", "20")),
         download(0, "b.csv", export("999")),
@@ -74,7 +75,7 @@ def test_late_lots_count_once_and_future_ones_do_no_harm(spark, tmp_path, store)
     def follow(stream):
         return lots.follow_contracts_by_date(stream, date(2026, 1, 1), store)
 
-    early, late = lot(fecha_del_contrato=date(2021, 1, 1)), lot(fecha_del_contrato=date(2025, 12, 31))
+    early, late = (lot(fecha_del_contrato=day) for day in (date(2021, 1, 1), date(2025, 12, 31)))
     feed = Feed(spark, tmp_path, "awarded_lots", follow)
     feed.deliver(late, lot(fecha_del_contrato=date(2204, 1, 1)))
     feed.deliver(early, late, stop_at_table=1)
