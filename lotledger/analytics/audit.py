@@ -11,7 +11,7 @@ from lotledger.operators.quantiles import lower_median
 from lotledger.operators.ranking import sample_rows
 from lotledger.plans.marts import with_year
 from lotledger.schema import MINOR_CONTRACTS
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 PEER_GROUP = (C.CONTRACT_TYPE, C.PROCEDURE)
 

@@ -7,12 +7,12 @@ from lotledger import columns as C
 from lotledger.functions.aggregates import pick_by_weight, row_count, sums
 from lotledger.functions.numbers import or_zero
 from lotledger.functions.text import bare_tax_id
-from lotledger.operators.graphs import GROUP, NODE, connected_components, with_count
-from lotledger.operators.joins import join_on
+from lotledger.operators.graphs import GROUP, NODE, connected_components
+from lotledger.operators.joins import join_on, with_count
 from lotledger.operators.overlap import tiled_pairs
 from lotledger.operators.similarity import near_texts
 from lotledger.plans import marts
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 # Names that stand for no company in particular.
 PLACEHOLDER_NAMES = ("", "VARIOS")
@@ -90,16 +90,22 @@ def company_entity_groups(lots: DataFrame) -> DataFrame:
     telling = spellings.where(~F.col(C.AWARDEE).isin(*PLACEHOLDER_NAMES))
     hubs = telling.groupBy(C.AWARDEE).agg(F.min(C.TAX_ID).alias("hub"), row_count("ids"))
     links = join_on(telling, hubs.where("ids > 1"), [C.AWARDEE]).select(C.TAX_ID, "hub")
-    members = materialize(
-        spellings.groupBy(C.TAX_ID)
-        .agg(*sums(C.COUNT, C.TOTAL))
-        .join(connected_components(links).withColumnRenamed(NODE, C.TAX_ID), C.TAX_ID, "left")
-        .withColumn("component", F.coalesce("component", C.TAX_ID))
-    )
-    groups = members.groupBy("component").agg(
-        F.min(C.TAX_ID).alias("group_id"),
-        row_count("group_size"),
-        F.sum(C.COUNT).alias("group_lots"),
-        F.sum(C.TOTAL).alias("group_total"),
+    companies = spellings.groupBy(C.TAX_ID).agg(*sums(C.COUNT, C.TOTAL))
+    return with_groups(companies, connected_components(links), "group").drop(C.COUNT, C.TOTAL)
+
+
+def with_groups(companies: DataFrame, labels: DataFrame, noun: str) -> DataFrame:
+    """Add to each company's spending its group's smallest tax id, size, lots and total.
+
+    ``labels`` pairs a tax id with a label that is the id of a labelled company. A company without
+    one is a group by itself. The new columns' names start with ``noun``.
+    """
+    labelled = companies.join(labels.toDF(C.TAX_ID, "label"), C.TAX_ID, "left")
+    members = materialize(labelled.withColumn("label", F.coalesce("label", C.TAX_ID)))
+    groups = members.groupBy("label").agg(
+        F.min(C.TAX_ID).alias(f"{noun}_id"),
+        row_count(f"{noun}_size"),
+        F.sum(C.COUNT).alias(f"{noun}_lots"),
+        F.sum(C.TOTAL).alias(f"{noun}_total"),
     )
-    return join_on(members.select(C.TAX_ID, "component"), groups, ["component"]).drop("component")
+    return join_on(members, groups, ["label"]).drop("label")

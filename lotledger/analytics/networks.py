@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.analytics.contracts import in_identified_contracts
-from lotledger.analytics.entities import has_real_tax_id
+from lotledger.analytics.entities import has_real_tax_id, with_groups
 from lotledger.functions.aggregates import row_count, sums
 from lotledger.functions.keys import fingerprint
+from lotledger.functions.reshape import each_of
 from lotledger.operators import graphs
 from lotledger.operators.graphs import GROUP, NODE
 from lotledger.operators.joins import join_on
 from lotledger.operators.overlap import repeated_partners
 from lotledger.operators.ranking import largest_first
 from lotledger.plans.marts import spend_by
-from lotledger.reports.filters import each_of
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 NODE_TYPES = {"authority": C.AUTHORITY, "company": C.TAX_ID}
 
@@ -50,19 +50,8 @@ def co_award_communities(lots: DataFrame, sweeps: int = 4) -> DataFrame:
     """
     real = lots.where(has_real_tax_id())
     labels = graphs.communities(contract_members(real).select(GROUP, NODE), sweeps)
-    companies = materialize(
-        spend_by(real, C.TAX_ID)
-        .join(labels.withColumnRenamed(NODE, C.TAX_ID), C.TAX_ID, "left")
-        .withColumn("community", F.coalesce("community", C.TAX_ID))
-    )
-    totals = companies.groupBy("community").agg(
-        F.min(C.TAX_ID).alias("community_id"),
-        row_count("community_size"),
-        F.sum(C.COUNT).alias("community_lots"),
-        F.sum(C.TOTAL).alias("community_total"),
-    )
-    own = companies.select(C.TAX_ID, "community", F.col(C.COUNT).alias("lots"), C.TOTAL)
-    return join_on(own, totals, ["community"]).drop("community")
+    companies = with_groups(spend_by(real, C.TAX_ID), labels, "community")
+    return companies.withColumnRenamed(C.COUNT, "lots")
 
 
 def award_network_rank(lots: DataFrame, iterations: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from lotledger.operators.running import running_totals, so_far
 from lotledger.plans import marts, refine
 from lotledger.plans.periods import Period
 from lotledger.reports.rankings import attach_company_name
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 CUBE_DIMENSIONS = (C.YEAR, C.ROOT_AUTHORITY, *marts.TYPES)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.plans import (
     chains,
+    dashboard,
     extract,
     incremental,
     landing,
@@ -21,7 +22,7 @@ from lotledger.plans import (
 from lotledger.plans.cleaning import Corrections
 from lotledger.plans.periods import DAY_FIRST, ISO, parse_day
 from lotledger.queries.catalog import all_queries
-from lotledger.reports import dashboard, search
+from lotledger.reports import search
 from lotledger.session import build_session
 from lotledger.sources.named_files import read_csv_folder
 from lotledger.sources.store import Store, Table

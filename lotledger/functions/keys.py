@@ -15,10 +15,11 @@ def surrogate_key(*columns: str) -> Column:
 
 def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash of the values in which, unlike in ``xxhash64``, the place of a null counts."""
-    null_flags = (F.isnull(name) for name in columns)
-    return F.xxhash64(F.lit(seed), *columns, *null_flags)
+    parts = (f"isnull(`{name}`), `{name}`" for name in columns)
+    return F.expr(f"xxhash64({seed:d}L, {', '.join(parts)})")
 
 
 def fingerprint(*columns: str) -> Column:
-    """A 16-byte stand-in for a wide key: equal for equal values, null differing from empty."""
-    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
+    """A 16-byte stand-in for a wide row: equal for equal values, null differing from empty."""
+    halves = (F.lpad(F.hex(row_hash(*columns, seed=seed)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))

@@ -12,7 +12,7 @@ from lotledger.analytics.audit import PEER_GROUP
 from lotledger.functions.aggregates import row_count
 from lotledger.functions.numbers import or_zero
 from lotledger.operators.joins import join_on
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 REASONS = ("amount", "budget", "bids", "procedure", "relationship")
 

@@ -18,7 +18,7 @@ from lotledger.functions.aggregates import pick_by_weight, row_count, sums
 from lotledger.models.features import FEATURES, title_words
 from lotledger.models.tenders import TYPE_CLASSES
 from lotledger.operators.ranking import share_of_total
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 UNCATEGORISED = -1
 UNCATEGORISED_LABEL = "(sin categoría)"

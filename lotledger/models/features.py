@@ -1,4 +1,4 @@
-"""Inputs that several models share. Features are hashed, so no model grows with the data."""
+"""Inputs that several models share. Vectors have a fixed size, so no model grows with the data."""
 
 from collections.abc import Iterable, Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 
 FEATURES = "features"
+TERMS = "terms"
 
 
 def title_words() -> Column:
@@ -28,8 +29,8 @@ def category_terms(combinations: Iterable[Sequence[str]]) -> Column:
 
 def with_hashed_terms(rows: DataFrame, terms: Column, size: int) -> DataFrame:
     """Add ``features``: a vector of that size which counts the row's terms."""
-    hasher = HashingTF(inputCol="terms", outputCol=FEATURES, numFeatures=size)
-    return hasher.transform(rows.withColumn("terms", terms)).drop("terms")
+    hasher = HashingTF(inputCol=TERMS, outputCol=FEATURES, numFeatures=size)
+    return hasher.transform(rows.withColumn(TERMS, terms)).drop(TERMS)
 
 
 def log_budget() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.functions.aggregates import row_count, sums
 from lotledger.functions.numbers import or_zero
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 MONTHS = range(1, 13)
 # A type with this many lots gives its own trend and the common one equal weight.

@@ -9,7 +9,7 @@ from lotledger import columns as C
 from lotledger.functions.aggregates import row_count
 from lotledger.models.features import FEATURES
 from lotledger.schema import MINOR_CONTRACTS
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 
 def company_measures(lots: DataFrame) -> DataFrame:

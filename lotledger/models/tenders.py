@@ -7,7 +7,9 @@ into one weighted example first, so the solver's passes do not grow with the lot
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,13 +19,13 @@ from lotledger import columns as C
 from lotledger.functions.aggregates import row_count
 from lotledger.functions.numbers import or_zero
 from lotledger.models import features
+from lotledger.models.features import FEATURES, TERMS
 from lotledger.schema import UNKNOWN_TYPE
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 TYPE_CLASSES = ("Suministros", "Servicios", "Obras")
 
 # Each entry lists columns whose joint values get a coefficient of their own.
-Terms = tuple[tuple[str, ...], ...]
 _AWARD_TERMS = (
     ("has_budget",),
     ("has_budget", C.PROCEDURE),
@@ -32,13 +34,7 @@ _AWARD_TERMS = (
     ("has_budget", C.PROCEDURE, C.CONTRACT_TYPE),
     ("budget_band", C.PUBLICATION_TYPE),
 )
-_RISK_TERMS = (
-    (C.ROOT_AUTHORITY,),
-    (C.AUTHORITY,),
-    (C.PROCEDURE,),
-    (C.PUBLICATION_TYPE,),
-    (C.CONTRACT_TYPE,),
-)
+_RISK_INPUTS = (C.ROOT_AUTHORITY, C.AUTHORITY, C.PROCEDURE, C.PUBLICATION_TYPE, C.CONTRACT_TYPE)
 
 
 def predict_contract_type(lots: DataFrame, cutoff: date) -> DataFrame:
@@ -68,23 +64,22 @@ def predict_award_amount(lots: DataFrame, cutoff: date) -> DataFrame:
     Where there is a budget, the model predicts the award's ratio to it; elsewhere, the award.
     """
     baseline = or_zero(features.log_budget())
-    awarded = lots.where(F.col(C.AWARD) > 0).withColumns(
-        {
-            "has_budget": features.log_budget().isNotNull().cast("string"),
-            "budget_band": features.budget_band(),
-        }
-    )
+    budget = {
+        "has_budget": features.log_budget().isNotNull().cast("string"),
+        "budget_band": features.budget_band(),
+    }
+    awarded = lots.where(F.col(C.AWARD) > 0).withColumns(budget)
+    awarded = awarded.withColumn(TERMS, features.category_terms(_AWARD_TERMS))
     label = F.avg(F.log(C.AWARD) - baseline).alias("label")
-    early = awarded.where(F.col(C.DATE) < cutoff)
-    examples = materialize(early.groupBy(*_inputs(_AWARD_TERMS)).agg(label, row_count("weight")))
-    later = awarded.where(F.col(C.DATE) >= cutoff)
+    early, later = awarded.where(F.col(C.DATE) < cutoff), awarded.where(F.col(C.DATE) >= cutoff)
+    examples = materialize(early.groupBy(TERMS).agg(label, row_count("weight")))
     if examples.isEmpty():
         later = later.withColumn("prediction", F.lit(0.0))
     else:
-        model = LinearRegression(
-            weightCol="weight", solver="l-bfgs", maxIter=30, regParam=1e-4, standardization=False
-        )
-        later = model.fit(_encoded(examples, _AWARD_TERMS)).transform(_encoded(later, _AWARD_TERMS))
+        # With coefficients for the commonest terms only, the equations are solved in one pass.
+        encoder = CountVectorizer(inputCol=TERMS, outputCol=FEATURES, vocabSize=1000)
+        ridge = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False)
+        later = Pipeline(stages=[encoder, ridge]).fit(examples).transform(later)
     predicted = F.exp(baseline + F.col("prediction"))
     return later.select(*C.LOT_KEY, C.AWARD, predicted.alias("predicted_award"))
 
@@ -93,26 +88,23 @@ def single_bid_risk(lots: DataFrame, cutoff: date) -> DataFrame:
     """The probability, by logistic regression, that each later lot attracted only one bid."""
     known = lots.where(F.col(C.BIDS) >= 1).withColumn("single_bid", F.col(C.BIDS) == 1)
     label = F.col("single_bid").cast("double").alias("label")
-    examples = _examples(known.where(F.col(C.DATE) < cutoff), *_inputs(_RISK_TERMS), label)
+    examples = _examples(known.where(F.col(C.DATE) < cutoff), *_RISK_INPUTS, label)
     later = known.where(F.col(C.DATE) >= cutoff)
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        terms = features.category_terms([name] for name in _RISK_INPUTS)
+        return features.with_hashed_terms(rows, terms, 2**14)
+
     if examples.isEmpty():
         risk = F.lit(0.5)
     else:
         model = LogisticRegression(
             weightCol="weight", family="binomial", maxIter=25, regParam=1e-4, standardization=False
         )
-        later = model.fit(_encoded(examples, _RISK_TERMS)).transform(_encoded(later, _RISK_TERMS))
+        later = model.fit(encoded(examples)).transform(encoded(later))
         risk = vector_to_array(F.col("probability"))[1]
     return later.select(*C.LOT_KEY, "single_bid", risk.alias("risk"))
 
 
 def _examples(lots: DataFrame, *columns: Column | str) -> DataFrame:
     return materialize(lots.groupBy(*columns).agg(row_count("weight")))
-
-
-def _inputs(terms: Terms) -> list[str]:
-    return sorted({name for columns in terms for name in columns})
-
-
-def _encoded(rows: DataFrame, terms: Terms) -> DataFrame:
-    return features.with_hashed_terms(rows, features.category_terms(terms), 2**13)

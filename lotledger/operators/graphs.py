@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
-from lotledger.operators.joins import join_on, union_all
-from lotledger.sources.scratch import materialize
+from lotledger.operators.joins import join_on, union_all, with_count
+from lotledger.scratch import materialize
 
 GROUP = "group"
 NODE = "node"
@@ -17,12 +17,6 @@ NODE = "node"
 _STEPS_PER_PLAN = 5
 
 
-def with_count(rows: DataFrame, key: str, name: str, at_least: int = 1) -> DataFrame:
-    """The rows whose key occurs at least that often, with its count."""
-    counts = rows.groupBy(key).agg(row_count(name)).where(F.col(name) >= at_least)
-    return join_on(rows, counts, [key])
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the two-column links, a ``component`` label that is one of its nodes.
 

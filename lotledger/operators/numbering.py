@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
-from lotledger.operators.joins import join_on, task_count
+from lotledger.operators.joins import join_on
 from lotledger.operators.running import running_totals, so_far
-from lotledger.sources.scratch import materialize
+from lotledger.parallel import over_all_cores
+from lotledger.scratch import materialize
 
 PART_ROWS = 250_000
 
@@ -27,9 +28,8 @@ def number_in_parts(
     ``largest_group`` is the counted size of the largest group.
     """
     if largest_group <= part_rows:
-        whole_groups = rows.repartition(task_count(rows), by)
         number = F.row_number().over(so_far([by], [position])).cast("long")
-        return whole_groups.withColumn(name, number)
+        return over_all_cores(rows, by).withColumn(name, number)
 
     blocked = rows.withColumn("_block", F.expr(f"`{position}` div {part_rows}"))
     parts = materialize(_plan_parts(blocked, by, part_rows))
@@ -69,7 +69,7 @@ def _number_copies(
         .agg(row_count("_copies"))
         .withColumn("_last", last)
         .withColumn("_part", F.explode(F.expr(parts)))
-        .repartition(task_count(placed), by, "_part")
+        .transform(over_all_cores, by, "_part")
         .withColumn(name, F.explode(F.expr(numbers)))
         .repartitionByRange(by, "_part")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
-from lotledger.operators.graphs import GROUP, NODE, with_count
-from lotledger.operators.joins import join_on
-from lotledger.sources.scratch import materialize
+from lotledger.operators.graphs import GROUP, NODE
+from lotledger.operators.joins import join_on, with_count
+from lotledger.scratch import materialize
 
 TILE_ROWS = 1000
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import or_zero
 from lotledger.operators.joins import join_on
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 _RANGE = "_range"
 

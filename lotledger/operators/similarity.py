@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
-from lotledger.operators.joins import join_on, task_count, union_all
-from lotledger.sources.scratch import materialize
+from lotledger.operators.joins import join_on, union_all
+from lotledger.parallel import over_all_cores
+from lotledger.scratch import materialize
 
 MAX_EDITS = 2
 CROWDED_ABOVE = 32
@@ -35,8 +36,7 @@ def near_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFram
     )
     found = []
     while not found or not pending.isEmpty():
-        # Cutting multiplies the rows, so they are spread over all cores however few they are.
-        cuts = _cut(pending.repartition(task_count(pending), "text"))
+        cuts = _cut(over_all_cores(pending, "text"))
         blocks = materialize(_in_shared_blocks(cuts, crowded_above))
         found.append(_compared(blocks.where("NOT crowded")))
         pending = blocks.where("crowded").drop("crowded")

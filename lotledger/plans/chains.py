@@ -11,8 +11,8 @@ from lotledger.plans.extract import extract_backfill
 from lotledger.plans.transform import FACTS, build_facts
 from lotledger.reports.rankings import company_ranking
 from lotledger.reports.statistics import PERIOD, time_series
+from lotledger.scratch import materialize
 from lotledger.sources.exports import as_raw_rows, read_exports
-from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Store
 
 EXPORTS = "exports"

@@ -11,7 +11,7 @@ from lotledger.operators.joins import union_all
 from lotledger.plans import marts
 from lotledger.plans.raw_store import newest_reloads
 from lotledger.plans.refine import unnumbered_lots
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 from lotledger.sources.store import Replacement, Store, Table
 
 

@@ -7,6 +7,7 @@ from lotledger import columns as C
 from lotledger.functions.delimited import BYTE_ORDER_MARK, SEPARATOR, split_fields
 from lotledger.functions.numbers import or_zero
 from lotledger.schema import PORTAL_HEADERS, ROW_CAP
+from lotledger.scratch import materialize
 from lotledger.sources.downloads import (
     DATA_ROWS,
     HEADER,
@@ -17,7 +18,6 @@ from lotledger.sources.downloads import (
     open_downloads,
 )
 from lotledger.sources.named_files import REPLACE_ONLY, read_named_files, write_named_files
-from lotledger.sources.scratch import materialize
 
 LANDED = "landed"
 SET_ASIDE = "set_aside"
@@ -67,10 +67,10 @@ def land_downloads(downloads: DataFrame, output: str, row_cap: int = ROW_CAP) ->
     """
     accepted = F.col(STATUS).isin("ok", "over_cap")
     current = newest_downloads(downloads).withColumn("original", F.col(C.CONTENT))
-    judged = open_downloads(current).withColumn(STATUS, download_status(row_cap))
+    checked = open_downloads(current).withColumn(STATUS, download_status(row_cap))
     text = F.when(accepted, _numbered_text(F.col(RECORDS))).otherwise(F.col("original"))
     report = [C.FILENAME, C.DOWNLOAD_ID, DATA_ROWS, STATUS]
-    files = materialize(judged.select(*report, text.alias(C.CONTENT)))
+    files = materialize(checked.select(*report, text.alias(C.CONTENT)))
 
     only_header = _numbered_text(F.lit([SEPARATOR.join(PORTAL_HEADERS.values())]))
     to_land = {C.CONTENT: F.when(accepted, F.col(C.CONTENT)).otherwise(only_header)}

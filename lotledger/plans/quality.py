@@ -12,7 +12,7 @@ from lotledger.operators.joins import join_on
 from lotledger.operators.ordered import BLOCK_ROWS
 from lotledger.plans import cleaning, refine
 from lotledger.schema import ROW_CAP, TEXT_COLUMNS
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 from lotledger.sources.store import Table
 
 QUARANTINE = Table("rejected_rows")

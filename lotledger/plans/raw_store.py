@@ -11,7 +11,7 @@ from lotledger.functions.slices import folder_of, month_of
 from lotledger.operators.joins import join_on
 from lotledger.plans.periods import Period
 from lotledger.schema import RAW_ROWS, RELOADED_ROWS, require_columns
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 from lotledger.sources.store import Replacement, Store, Table
 
 FOLDER = "folder"

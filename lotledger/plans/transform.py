@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.functions.aggregates import sum_where
 from lotledger.functions.dates import year_of
+from lotledger.functions.keys import fingerprint
 from lotledger.plans import raw_store
 from lotledger.plans.cleaning import NO_CORRECTIONS, Corrections
 from lotledger.plans.landing import STATUS, download_status
 from lotledger.plans.refine import refine
 from lotledger.schema import LOTS, RAW_ROWS
+from lotledger.scratch import materialize
 from lotledger.sources.downloads import (
     DATA_ROWS,
     MISSING,
@@ -22,7 +24,6 @@ from lotledger.sources.downloads import (
 )
 from lotledger.sources.exports import as_raw_rows, export_names, read_exports
 from lotledger.sources.named_files import read_csv_folder
-from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -33,10 +34,10 @@ FACTS_BY_YEAR = Table(FACTS.name, partition_by=C.YEAR)
 LOT_CHANGES = Table("lot_changes")
 
 
-def file_report(opened: DataFrame) -> DataFrame:
+def file_report(downloads: DataFrame) -> DataFrame:
     """Which download each file is, what state it is in, and which headers it lacks."""
-    status = download_status().alias(STATUS)
-    return opened.select(C.FILENAME, C.FETCHED_AT, C.DOWNLOAD_ID, status, DATA_ROWS, MISSING)
+    opened = open_downloads(downloads).withColumn(STATUS, download_status())
+    return opened.select(C.FILENAME, C.FETCHED_AT, C.DOWNLOAD_ID, STATUS, DATA_ROWS, MISSING)
 
 
 def load_raw(source: DataFrame | str, store: Store) -> DataFrame:
@@ -85,14 +86,15 @@ def transform(
 def lot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The lots that were added, removed or changed in any column between two fact tables.
 
-    Lots are matched by contract and lot number, because ``contract_id`` can collide.
+    Lots are matched by contract and lot number, because ``contract_id`` can collide. Their other
+    columns are compared by a digest, which halves what the join shuffles.
     """
-    key = F.struct(*C.LOT_KEY).alias("key")
-    values = F.struct(*(name for name in LOTS.names if name not in C.LOT_KEY))
+    key = [F.xxhash64(*C.LOT_KEY).alias("key_hash"), F.struct(*C.LOT_KEY).alias("key")]
+    values = F.struct(C.CONTRACT_ID, C.TOTAL, fingerprint(*LOTS.names).alias("digest"))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        old.select(key, values.alias("old"))
-        .join(new.select(key, values.alias("new")), "key", "full")
+        old.select(*key, values.alias("old"))
+        .join(new.select(*key, values.alias("new")), ["key_hash", "key"], "full")
         .where("old IS DISTINCT FROM new")
         .select(
             "key.*",
@@ -122,9 +124,9 @@ def rebuild_facts(store: Store, corrections: Corrections = NO_CORRECTIONS) -> Da
 
 def _load_downloads(downloads: DataFrame, store: Store) -> tuple[DataFrame, int]:
     """Load each file's newest download, and report on all of them in the table ``loaded_files``."""
-    opened = open_downloads(newest_downloads(downloads))
-    raw = raw_store.as_stored(raw_rows(opened))
-    stored = store.write_all({raw_store.RAW: raw, LOADED_FILES: file_report(opened)})
+    current = newest_downloads(downloads)
+    raw = raw_store.as_stored(raw_rows(current))
+    stored = store.write_all({raw_store.RAW: raw, LOADED_FILES: file_report(current)})
     bad = F.col(STATUS) == "bad_header"
     rows, bad_files = stored[LOADED_FILES].agg(sum_where(~bad, DATA_ROWS), F.count_if(bad)).first()
     if bad_files:

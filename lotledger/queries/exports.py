@@ -7,9 +7,9 @@ from lotledger.plans import chains, coverage, extract, inference, landing, raw_s
 from lotledger.plans.periods import Period
 from lotledger.queries.common import AS_OF, EXTRACT_RANGE, published
 from lotledger.schema import ROW_CAP
-from lotledger.sources.downloads import newest_downloads, open_downloads, raw_rows
+from lotledger.scratch import materialize, scratch_folder
+from lotledger.sources.downloads import newest_downloads, raw_rows
 from lotledger.sources.named_files import read_named_files
-from lotledger.sources.scratch import materialize, scratch_folder
 from lotledger.sources.store import Store
 from lotledger.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the downloads, then read the landing folder's files as one raw table."""
     output = scratch_folder(spark)
     landing.land_downloads(_downloads(spark, data_dir), output)
-    return raw_rows(open_downloads(read_named_files(spark, f"{output}/{landing.LANDED}")))
+    return raw_rows(read_named_files(spark, f"{output}/{landing.LANDED}"))
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def transform_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_rows(open_downloads(newest_downloads(_downloads(spark, data_dir))))
+    return raw_rows(newest_downloads(_downloads(spark, data_dir)))
 
 
 def _sliced(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:

@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.plans import marts, transform
+from lotledger.plans import dashboard, marts, transform
 from lotledger.queries.common import AS_OF, SEED, published, read_lots
-from lotledger.reports import dashboard
 from lotledger.sources.store import Store
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.aggregates import row_count, sums
+from lotledger.functions.reshape import each_of
 from lotledger.operators.ranking import SHARE, ascending, largest_first, share_of_total
 from lotledger.reports import filters
 from lotledger.reports.filters import EVERYTHING, SELECTION_ID, Selection
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 
 BREAKDOWNS = {
     "authority": C.AUTHORITY,
@@ -81,7 +82,7 @@ def _chart(rows: DataFrame, breakdown: str, selection: Selection, value: Column)
 def _profiles(rows: DataFrame, page: str) -> DataFrame:
     chart = [page, "breakdown"]
     slices = materialize(
-        rows.select(page, filters.each_of(BREAKDOWNS).alias("breakdown", "name"), C.TOTAL)
+        rows.select(page, each_of(BREAKDOWNS).alias("breakdown", "name"), C.TOTAL)
         .groupBy(*chart, "name")
         .agg(row_count(MART_ROWS), *sums(C.TOTAL))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.dates import year_of
+from lotledger.functions.reshape import each_of
 
 SELECTION_ID = "selection_id"
 
@@ -51,12 +52,6 @@ def facet_table(rows: DataFrame, facets: Mapping[str, Column | str], *by: str) -
     return rows.select(*by, each_of(facets).alias("facet", "facet_value")).distinct()
 
 
-def each_of(values: Mapping[str, Column | str]) -> Column:
-    """A generator of one row, a label and a value, for each entry."""
-    labels = F.lit(list(values))
-    return F.explode(F.map_from_arrays(labels, F.array(*values.values())))
-
-
 def filter_options(by_date: DataFrame) -> DataFrame:
     """The years and types that the ranking and statistics pages offer."""
     facets = {

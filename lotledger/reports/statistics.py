@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.functions.aggregates import sums
 from lotledger.functions.dates import GRAINS, period_start
+from lotledger.functions.reshape import each_of
 from lotledger.operators.ranking import ascending
 from lotledger.reports import filters
 from lotledger.reports.filters import EVERYTHING, SELECTION_ID, Selection
@@ -24,7 +25,7 @@ def time_rollup(
     by_date: DataFrame, grains: Sequence[str] = GRAINS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Sum daily amounts and counts again per period, at all of the grains in one pass."""
-    periods = filters.each_of({grain: period_start(F.col(C.DATE), grain) for grain in grains})
+    periods = each_of({grain: period_start(F.col(C.DATE), grain) for grain in grains})
     return (
         by_date.select(periods.alias("grain", PERIOD), *by, C.TOTAL, C.COUNT)
         .groupBy("grain", PERIOD, *by)

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.sources.filesystem import locate
+from lotledger.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

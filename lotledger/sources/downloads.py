@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.functions.delimited import split_fields, split_records
+from lotledger.functions.delimited import SEPARATOR, split_fields, split_records
 from lotledger.operators.ranking import RANK, top_k
+from lotledger.parallel import over_all_cores
 from lotledger.schema import PORTAL_HEADERS, RAW_ROWS, TEXT_COLUMNS
 
 RECORDS = "records"
@@ -17,6 +18,9 @@ HEADER = "header"
 DATA_ROWS = "data_rows"
 MISSING = "missing_headers"
 
+LONG_FILE_BYTES = 4 * 2**20
+_CHUNK_RECORDS = 2000
+
 
 def newest_downloads(downloads: DataFrame) -> DataFrame:
     """The current download of each file name: the latest, then the one with the highest id."""
@@ -43,7 +47,7 @@ def open_downloads(downloads: DataFrame) -> DataFrame:
 
 def portal_headers() -> Column:
     """The 18 headers that every export must have, as an array."""
-    return F.lit(list(PORTAL_HEADERS.values()))
+    return F.split(F.lit(SEPARATOR.join(PORTAL_HEADERS.values())), SEPARATOR)
 
 
 def data_records() -> Column:
@@ -51,21 +55,38 @@ def data_records() -> Column:
     return F.slice(RECORDS, 2, F.size(RECORDS))
 
 
-def raw_rows(opened: DataFrame) -> DataFrame:
-    """One row per data record of the opened downloads whose header is complete.
+def raw_rows(downloads: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
+    """One row per data record of the downloads whose header is complete.
 
     All 18 columns are declared as text. Empty fields, and any missing at a record's end, are null.
+    The records of a long file are dealt out to all cores before they are parsed.
     """
-    places = F.transform(portal_headers(), lambda text: F.array_position(HEADER, text).cast("int"))
+    is_long = F.octet_length(C.CONTENT) > long_file_bytes
+    dealt_out = over_all_cores(_chunks(downloads.where(is_long)), C.FILENAME, "first_row")
     texts = (
         f"nullif(try_element_at(fields, places[{index}]), '') AS {name}"
         for index, name in enumerate(TEXT_COLUMNS)
     )
     return (
-        opened.where(F.size(MISSING) == 0)
-        .withColumn("places", places)
-        .select(C.FILENAME, "places", F.posexplode(data_records()).alias("index", "record"))
+        _chunks(downloads.where(~is_long))
+        .union(dealt_out)
+        .selectExpr(C.FILENAME, "places", "first_row", "posexplode_outer(chunk) AS (index, record)")
         .withColumn("fields", split_fields(F.col("record")))
-        .selectExpr(C.FILENAME, f"index + 1L AS {C.ROW_NUMBER}", *texts)
+        .selectExpr(C.FILENAME, f"first_row + index AS {C.ROW_NUMBER}", *texts)
         .to(RAW_ROWS)
     )
+
+
+def _chunks(downloads: DataFrame) -> DataFrame:
+    """Runs of data records, each with the number of its first and the places of the columns."""
+    places = F.transform(portal_headers(), lambda text: F.array_position(HEADER, text).cast("int"))
+    chunks = f"""transform(
+        sequence(1, {DATA_ROWS}, {_CHUNK_RECORDS}),
+        first_row -> struct(first_row, slice({RECORDS}, int(first_row) + 1, {_CHUNK_RECORDS}))
+    )"""
+    return (
+        open_downloads(downloads)
+        .where(f"size({MISSING}) = 0 AND {DATA_ROWS} > 0")
+        .withColumn("places", places)
+        .selectExpr(C.FILENAME, "places", f"inline({chunks}) AS (first_row, chunk)")
+    )

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
+from lotledger.filesystem import child_names, read_note, write_note
 from lotledger.functions.delimited import SEPARATOR
 from lotledger.schema import LONG, PORTAL_HEADERS, TEXT, TEXT_COLUMNS, table_schema
-from lotledger.sources.filesystem import child_names, read_note, write_note
 
 _DIALECT = {
     "sep": SEPARATOR,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.sources.filesystem import make_folder, qualified
+from lotledger.filesystem import make_folder, qualified
 
 REPLACE_ONLY = "replace_only"
 

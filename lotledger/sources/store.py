@@ -3,18 +3,17 @@
 import math
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotledger.filesystem import child_names, locate, read_note, write_note
 from lotledger.operators.joins import join_on
-from lotledger.sources.filesystem import child_names, locate, read_note, write_note
-from lotledger.sources.scratch import scratch_folder
+from lotledger.parallel import side_by_side
+from lotledger.scratch import scratch_folder
 
 SHARD = "shard"
 # A partitioned table has dozens of folders already, so each of them needs fewer shards.
@@ -108,14 +107,10 @@ class Store:
         return self.read(table)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        """Write tables side by side, so that the tail of one job does not idle the cluster."""
+        """Write several tables at once, and return them as stored."""
         self.recover()
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
-                for table, rows in tables.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
+        stored = side_by_side(self.spark, lambda table: self.write(table, tables[table]), tables)
+        return dict(zip(tables, stored, strict=True))
 
     def replace(self, *replacements: Replacement) -> None:
         """Apply all replacements, rewriting only the folders that they touch.
@@ -124,7 +119,7 @@ class Store:
         in a journal before any is overwritten, so ``recover`` can finish what a stop interrupts.
         """
         staging = f"_staged/{uuid.uuid4().hex}"
-        steps = [self._prepare(replacement, staging) for replacement in replacements]
+        steps = side_by_side(self.spark, lambda one: self._prepare(one, staging), replacements)
         write_note(self.spark, self._journal_path, steps)
         self.recover()
         files, staged_by_this_call = locate(self.spark, self.path(staging))
@@ -134,8 +129,7 @@ class Store:
         """Finish the replacements in the journal, if any. Jobs that update tables start here."""
         steps = read_note(self.spark, self._journal_path)
         if steps:
-            for step in steps:
-                self._publish(step)
+            side_by_side(self.spark, self._publish, steps)
             write_note(self.spark, self._journal_path, [])
 
     def _prepare(self, replacement: Replacement, staging: str) -> dict[str, Any]:

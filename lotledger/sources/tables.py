@@ -29,12 +29,14 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files that arrive at ``path`` as a stream of the table ``name``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read the Parquet files that arrive at ``path`` as a stream of the table ``name``.
+
+    A backlog is worked off in batches of a gibibyte per core, unless told otherwise.
+    """
+    limit = bytes_per_batch or spark.sparkContext.defaultParallelism * 2**30
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", limit)
     return reader.parquet(path)
 
 

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotledger import columns as C
 from lotledger.plans.incremental import IncrementalMart
-from lotledger.plans.landing import download_status
+from lotledger.plans.landing import STATUS
 from lotledger.plans.raw_store import file_replacement
 from lotledger.plans.transform import LOADED_FILES, file_report
-from lotledger.sources.downloads import MISSING, RECORDS, newest_downloads, open_downloads, raw_rows
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
+from lotledger.sources.downloads import newest_downloads, raw_rows
 from lotledger.sources.store import Replacement, Store, Table
 from lotledger.streaming.runner import into_store
 
@@ -27,8 +27,8 @@ def follow_raw_table(downloads: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the raw table. Current downloads with a bad header are in ``set_aside_downloads``."""
 
     def changes(fresh: DataFrame) -> list[Replacement]:
-        bad = fresh.where(download_status() == "bad_header")
-        set_aside = bad.select(C.FILENAME, C.DOWNLOAD_ID, MISSING, RECORDS)
+        bad = file_report(fresh).where(F.col(STATUS) == "bad_header")
+        set_aside = fresh.join(bad, C.FILENAME, "semi")
         return [
             file_replacement(fresh, raw_rows(fresh)),
             Replacement(SET_ASIDE, fresh.select(C.FILENAME), set_aside),
@@ -53,7 +53,7 @@ def _follow(
 ) -> DataStreamWriter:
     def apply(batch: DataFrame) -> None:
         store.recover()
-        fresh = materialize(open_downloads(_newer_than_ledger(batch, store, ledger)))
+        fresh = materialize(_newer_than_ledger(batch, store, ledger))
         noted = Replacement(ledger, fresh.select(C.FILENAME), file_report(fresh))
         if not (store.has(ledger) and fresh.isEmpty()):
             store.replace(*changes(fresh), noted)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotledger.sources.scratch import materialize, scratch_scope
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.store import Store
 
 

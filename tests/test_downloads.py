@@ -9,6 +9,7 @@ from lotledger import columns as C
 from lotledger.functions.delimited import split_fields, split_records
 from lotledger.plans import inference, landing, transform
 from lotledger.schema import DOWNLOADS, RAW_ROWS
+from lotledger.sources.downloads import raw_rows
 from lotledger.sources.named_files import read_csv_folder
 from tests.builders import HEADERS, contract, csv_records, csv_text, download, file_rows, frame
 from tests.comparison import rows_of
@@ -32,6 +33,15 @@ def test_any_text_is_cut_as_pythons_csv_reader_cuts_it(spark):
     assert dict(cut.collect()) == {text: csv_records(text) for text in texts}
 
 
+def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_row_numbers(spark):
+    long_file = csv_text(contract(f"{n}\n;") for n in range(1, 12_002))
+    arrived = [download(1, "long.csv", long_file), download(2, "short.csv", TWO_ROWS)]
+    raw = raw_rows(frame(spark, arrived, DOWNLOADS), long_file_bytes=10_000)
+    *rows, _, last = rows_of(raw, *C.ROW_KEY, C.TITLE, F.spark_partition_id())
+    assert [row[:3] for row in rows] == [("long.csv", n, f"{n}\n;") for n in range(1, 12_002)]
+    assert len({row[3] for row in rows}) > 1 and last[:3] == ("short.csv", 2, "d")
+
+
 def test_landing_numbers_flags_and_sets_aside(spark, tmp_path):
     arrived = [
         download(1, "p/a.csv", csv_text([contract("stale")]), hour=0),

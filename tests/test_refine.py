@@ -11,7 +11,7 @@ from lotledger.plans.cleaning import Corrections
 from lotledger.queries.common import published
 from lotledger.reports import company, filters, rankings
 from lotledger.schema import RAW_ROWS
-from lotledger.sources.scratch import materialize
+from lotledger.scratch import materialize
 from lotledger.sources.tables import read_table
 from tests.builders import contract, file_rows, frame
 from tests.comparison import assert_matches_statement, rows_of

@@ -7,7 +7,7 @@ import pytest
 from lotledger import columns as C
 from lotledger.plans import incremental, raw_store, transform
 from lotledger.schema import RAW_ROWS, RELOADED_ROWS
-from lotledger.sources.scratch import materialize, scratch_scope
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.store import Replacement, Store, Table
 from tests.builders import contract, file_rows, frame
 from tests.comparison import rows_of
