@@ -45,13 +45,17 @@ def co_award_distance(lots: DataFrame) -> DataFrame:
 def co_award_communities(lots: DataFrame, sweeps: int = 4) -> DataFrame:
     """Each company with the community that it tends to share contracts with.
 
-    A community is named after its smallest tax id. A company that shares no contract is alone in
-    its own.
+    A community is named after its smallest tax id. Of a company's ``shared_contracts``,
+    ``inner_contracts`` belong to its community: where the two stay close for a whole community,
+    its members share with hardly anyone else. A company that shares none is alone in its own.
     """
     real = lots.where(has_real_tax_id())
-    labels = graphs.communities(contract_members(real).select(GROUP, NODE), sweeps)
-    companies = with_groups(spend_by(real, C.TAX_ID), labels, "community")
-    return companies.withColumnRenamed(C.COUNT, "lots")
+    found = graphs.communities(contract_members(real).select(GROUP, NODE), sweeps)
+    sharing = ["shared_contracts", "inner_contracts"]
+    counts = found.select(NODE, "links", "inner").toDF(C.TAX_ID, *sharing)
+    companies = spend_by(real, C.TAX_ID).join(counts, C.TAX_ID, "left").fillna(0, sharing)
+    placed = with_groups(companies, found.select(NODE, "community"), "community")
+    return placed.withColumnRenamed(C.COUNT, "lots")
 
 
 def award_network_rank(lots: DataFrame, iterations: int = 20) -> DataFrame:

@@ -17,50 +17,40 @@ from lotledger import columns as C
 from lotledger.functions.aggregates import pick_by_weight, row_count, sums
 from lotledger.models.features import FEATURES, title_words
 from lotledger.models.tenders import TYPE_CLASSES
+from lotledger.operators.joins import union_all
 from lotledger.operators.ranking import share_of_total
 from lotledger.scratch import materialize
 
-UNCATEGORISED = -1
-UNCATEGORISED_LABEL = "(sin categoría)"
+UNCATEGORISED = "(sin categoría)"
 
 # Words for the act of buying, which say nothing of what is bought.
-PURCHASING_WORDS = (
-    "acuerdo",
-    "adquisición",
-    "compra",
-    "contratación",
-    "contrato",
-    "dotación",
-    "ejecución",
-    "entrega",
-    "expediente",
-    "lote",
-    "obra",
-    "obras",
-    "pedido",
-    "prestación",
-    "reposición",
-    "servicio",
-    "servicios",
-    "suministro",
-    "suministros",
-)
+PURCHASING_WORDS = """
+    acuerdo adquisición alquiler apoyo asistencia compra contratación contrato coordinación dotación
+    ejecución encargo entrega expediente gasto gestión lote obra obras pedido prestación propuesta
+    refuerzo reposición servicio servicios suministro suministros urgente
+""".split()
+
 _LABEL_WORDS = 3
+# Rarer words, such as the name of a village, make no category.
 _MIN_TITLES_PER_WORD = 3
+_MIN_SHARE_PER_WORD = 0.001
 # A word's mix of types is trusted as if it had this many more titles of the usual mix.
 _PRIOR_TITLES = 10
+# A centre's length is its titles' mean cosine with it. Two unrelated subjects would give 0.71.
+_MIN_COHERENCE = 0.8
+_PASSES = 3
 
 
 def spend_categories(
-    lots: DataFrame, seed: int, categories: int = 64, vocabulary_size: int = 2000
+    lots: DataFrame, seed: int, clusters: int = 48, vocabulary_size: int = 2000
 ) -> DataFrame:
-    """One row per category: its leading words, an example title, and its titles, lots and spending.
+    """One row per category, with an example title and its titles, lots and spending.
 
-    Every lot is in exactly one. Titles without any telling word make up category -1.
+    Every lot is in exactly one. Titles that fit no category make up ``(sin categoría)``.
     """
     totals = materialize(
-        categorise_titles(lots, seed, categories, vocabulary_size)
-        .groupBy("category_id", "label")
+        categorise_titles(lots, seed, clusters, vocabulary_size)
+        .groupBy("category")
         .agg(
             pick_by_weight(C.TITLE, "lots").alias("example_title"),
             F.count(C.TITLE).alias("titles"),
@@ -70,30 +60,39 @@ def spend_categories(
     return share_of_total(totals, C.TOTAL)
 
 
-def categorise_titles(
-    lots: DataFrame, seed: int, categories: int, vocabulary_size: int
-) -> DataFrame:
-    """Each distinct title with its lots, its spending and its category, by k-means on its words."""
+def categorise_titles(lots: DataFrame, seed: int, clusters: int, vocabulary_size: int) -> DataFrame:
+    """Each distinct title with its lots, its spending and a ``category`` named by leading words.
+
+    K-means lumps rare subjects together, so the titles of incoherent clusters are clustered again.
+    """
     typed = (F.expr(f"max(int({C.CONTRACT_TYPE} = '{name}')) AS {name}") for name in TYPE_CLASSES)
     titles = materialize(
         lots.groupBy(C.TITLE)
         .agg(row_count("lots"), *sums(C.TOTAL), *typed)
         .withColumn("words", title_words())
     )
+    kept = [C.TITLE, "lots", C.TOTAL]
     weights = _telling_words(titles, vocabulary_size)
-    labels = [UNCATEGORISED_LABEL]
-    if weights:
-        encoded = _encoder(weights).transform(titles)
-        vectors = materialize(encoded.select(C.TITLE, "lots", C.TOTAL, FEATURES))
-        has_words = F.size(F.unwrap_udt(FEATURES)["values"]) > 0
-        model = KMeans(k=categories, seed=seed, maxIter=10, tol=0.01).fit(vectors.where(has_words))
-        category = F.when(has_words, F.col("prediction")).otherwise(UNCATEGORISED)
-        titles = model.transform(vectors).withColumn("category_id", category)
-        labels += [_label(centre, list(weights)) for centre in model.clusterCenters()]
-    else:
-        titles = titles.withColumn("category_id", F.lit(UNCATEGORISED))
-    label = F.get(F.lit(labels), F.col("category_id") - UNCATEGORISED).alias("label")
-    return titles.select(C.TITLE, "lots", C.TOTAL, "category_id", label)
+    if not weights:
+        return titles.select(*kept, F.lit(UNCATEGORISED).alias("category"))
+
+    encoded = _encoder(weights).transform(titles)
+    vectors = materialize(encoded.select(*kept, FEATURES, F.lit(UNCATEGORISED).alias("category")))
+    has_words = F.size(F.unwrap_udt(FEATURES)["values"]) > 0
+    settled, pending = [vectors.where(~has_words)], vectors.where(has_words)
+    for _ in range(_PASSES):
+        if not pending.isEmpty():
+            labelled = materialize(_clustered(pending, list(weights), clusters, seed))
+            settled.append(labelled.where(F.col("category") != UNCATEGORISED))
+            pending = labelled.where(F.col("category") == UNCATEGORISED)
+    return union_all([*settled, pending]).drop(FEATURES)
+
+
+def _clustered(vectors: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
+    model = KMeans(k=clusters, seed=seed, maxIter=6, tol=0.01).fit(vectors)
+    labels = F.lit([_label(centre, vocabulary) for centre in model.clusterCenters()])
+    assigned = model.transform(vectors)
+    return assigned.withColumn("category", F.get(labels, "prediction")).drop("prediction")
 
 
 def _telling_words(titles: DataFrame, size: int) -> dict[str, float]:
@@ -108,12 +107,13 @@ def _telling_words(titles: DataFrame, size: int) -> dict[str, float]:
     typed = max(sum(per_type), 1)
     usual = {name: count / typed for name, count in zip(TYPE_CLASSES, per_type, strict=True)}
     weight = F.log1p(all_titles / F.col("titles")) * (_lean(usual) + 0.01)
+    common = max(_MIN_TITLES_PER_WORD, _MIN_SHARE_PER_WORD * all_titles)
     ignored = [*StopWordsRemover.loadDefaultStopWords("spanish"), *PURCHASING_WORDS]
     words = (
         titles.select(F.explode("words").alias("word"), *TYPE_CLASSES)
         .groupBy("word")
         .agg(row_count("titles"), *sums(*TYPE_CLASSES))
-        .where((F.col("titles") >= _MIN_TITLES_PER_WORD) & ~F.col("word").isin(ignored))
+        .where((F.col("titles") >= common) & ~F.col("word").isin(ignored))
         .withColumn("weight", weight)
         .orderBy(F.desc(F.col("weight") * F.col("titles")), "word")
         .limit(size)
@@ -139,5 +139,7 @@ def _encoder(weights: dict[str, float]) -> PipelineModel:
 
 
 def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
+    if np.linalg.norm(centre) < _MIN_COHERENCE:
+        return UNCATEGORISED
     leading = np.argsort(-centre, kind="stable")[:_LABEL_WORDS]
-    return " ".join(vocabulary[index] for index in leading if centre[index] >= centre.max() / 3)
+    return " ".join(sorted(vocabulary[n] for n in leading if centre[n] >= centre.max() / 2))

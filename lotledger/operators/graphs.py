@@ -75,12 +75,14 @@ def page_rank(
 
 
 def communities(memberships: DataFrame, sweeps: int) -> DataFrame:
-    """A ``community`` label for each ``node`` that shares a group with another.
+    """Each ``node`` that shares groups: its ``community``, those ``links``, and the ``inner`` ones.
 
     Groups and nodes take turns to adopt the label that most of their links lead to, counting only
     links beyond what a community of that size would get by chance. That keeps one hub from drawing
     in the whole graph (Barber, "Modularity and community detection in bipartite networks", 2007).
     """
+    if sweeps < 1:
+        raise ValueError("finding communities takes at least one sweep")
     shared = materialize(with_count(memberships, GROUP, "group_links", at_least=2))
     links = materialize(with_count(shared, NODE, "node_links"))
     total = links.count()
@@ -88,24 +90,24 @@ def communities(memberships: DataFrame, sweeps: int) -> DataFrame:
     for _ in range(sweeps):
         group_labels = _adopt_labels(links, labels, NODE, GROUP, total)
         labels = _adopt_labels(links, group_labels, GROUP, NODE, total)
-    return labels.select(NODE, "community")
+    return labels.select(NODE, "community", "links", "inner")
 
 
 def _adopt_labels(
     links: DataFrame, labels: DataFrame, giver: str, taker: str, total: int
 ) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.sum("links").alias("volume"))
-    offers = join_on(labels.drop("links"), volumes, ["community"])
+    offers = join_on(labels.select(giver, "community"), volumes, ["community"])
     # Gains count in whole links, and ties go to the larger community. Finer gains would always
     # favour the smallest one, and labels would never spread.
     gain = F.round(F.col("votes") - F.col("links") * (F.col("volume") / total))
-    best = F.max(F.struct(gain, "volume", "community"))
+    best = F.max(F.struct(gain, "volume", "community", "votes"))
     return materialize(
         join_on(links, offers, [giver])
         .groupBy(taker, F.col(f"{taker}_links").alias("links"), "community", "volume")
         .agg(row_count("votes"))
         .groupBy(taker, "links")
-        .agg(best["community"].alias("community"))
+        .agg(best["community"].alias("community"), best["votes"].alias("inner"))
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
-from lotledger.functions.numbers import or_zero
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_on, with_count
 from lotledger.operators.running import before, running_totals, running_totals_in_blocks, so_far
+from lotledger.parallel import partitions_for
 
 BLOCK = "_block"
 BLOCK_ROWS = 65_536
@@ -31,6 +31,7 @@ class RowOrder:
     source: str
     position: str
     block_rows: int
+    partitions: int
     has_long_sources: bool
     has_many_blocks: bool
 
@@ -40,15 +41,15 @@ class RowOrder:
     ) -> "RowOrder":
         """Scan the two columns, so that plans can leave out the steps this table does not need."""
         block = _block_of(position, block_rows)
-        long_sources, blocks = rows.agg(
-            F.bool_or(block != 0), F.approx_count_distinct(F.xxhash64(source, block))
+        size, any_long, blocks = rows.agg(
+            F.count("*"), F.bool_or(block != 0), F.approx_count_distinct(F.xxhash64(source, block))
         ).first()
-        return cls(source, position, block_rows, bool(long_sources), blocks > block_rows)
+        partitions = partitions_for(rows.sparkSession, size)
+        return cls(source, position, block_rows, partitions, bool(any_long), blocks > block_rows)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Mark each row with its block and bring the rows of a block together."""
-        blocked = rows.withColumn(BLOCK, _block_of(self.position, self.block_rows))
-        return blocked.repartition(self.source, BLOCK)
+        return self._by_block(rows.withColumn(BLOCK, _block_of(self.position, self.block_rows)))
 
     def number_groups(self, rows: DataFrame, marker: str, name: str) -> DataFrame:
         """Number the groups of each source. A non-null ``marker`` starts one; before it is 0."""
@@ -81,16 +82,18 @@ class RowOrder:
     def number_within(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Number the rows that are equal in ``key`` from 1, across sources. Nulls are equal."""
         cell = list(dict.fromkeys([self.source, BLOCK, *key]))
+        counted = rows.withColumn(name, F.lit(1).cast("long"))
+        if self.has_long_sources or self.source not in key:
+            # A key's rows in earlier blocks enter a block as one row without a position, which
+            # sorts first. Unlike a join, the union leaves the table's own rows where they are.
+            earlier = self._earlier_rows(rows, key, cell).withColumnRenamed("_earlier", name)
+            counted = counted.unionByName(self._by_block(earlier), allowMissingColumns=True)
         # The hash changes no partition. It leads the sort, which then seldom compares texts.
         window = so_far([F.xxhash64(*cell), *cell], [self.position])
-        numbered = rows.withColumn(name, F.row_number().over(window).cast("long"))
-        if self.source in key and not self.has_long_sources:
-            return numbered
-        return (
-            join_on(numbered, self._earlier_rows(rows, key, cell), cell, "left")
-            .withColumn(name, F.col(name) + or_zero("_earlier"))
-            .drop("_earlier")
-        )
+        return counted.withColumn(name, F.sum(name).over(window)).where(F.isnotnull(self.position))
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, self.source, BLOCK)
 
     def _block_so_far(self) -> WindowSpec:
         return so_far([self.source, BLOCK], [self.position])
@@ -116,7 +119,9 @@ class RowOrder:
         sizes = rows.groupBy(*cell).agg(row_count("_rows"))
         order = [self.source, BLOCK]
         if self.has_many_blocks:
-            sizes = running_totals(sizes, {"_so_far": F.col("_rows")}, by=key, order=order)
+            # Most keys lie in one block. Counting hashes rules those out before anything is sorted.
+            shared = with_count(sizes.withColumn("_key", F.xxhash64(*key)), "_key", "_blocks", 2)
+            sizes = running_totals(shared, {"_so_far": F.col("_rows")}, by=key, order=order)
         else:
             window = so_far([F.xxhash64(*key), *key], order)
             sizes = sizes.withColumn("_so_far", F.sum("_rows").over(window))

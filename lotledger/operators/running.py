@@ -58,6 +58,7 @@ def running_totals_in_blocks(
         rows.groupBy(*cell)
         .agg(*(F.sum(value).alias(carried[name]) for name, value in totals.items()))
         .withColumns({name: F.sum(name).over(earlier_blocks) for name in carried.values()})
+        .dropna(how="all", subset=list(carried.values()))
     )
     within = {name: F.sum(value).over(own_block) for name, value in totals.items()}
     return (

@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MIN_PARTITION_ROWS = 100_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, or fewer if that many rows cannot fill them."""
+    useful = max(spark.sparkContext.defaultParallelism, rows // _MIN_PARTITION_ROWS)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows whose small size hides much work, and which must therefore not be coalesced."""

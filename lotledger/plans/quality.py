@@ -1,4 +1,4 @@
-"""Checks of raw rows and lots: what cleaning loses, what is dropped and what counts twice."""
+"""Checks of raw rows and lots: what cleaning loses, what is dropped and which ids collide."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.functions.aggregates import row_count, sums
 from lotledger.functions.dates import parse_spanish_date
-from lotledger.functions.keys import row_hash
 from lotledger.functions.numbers import or_zero, parse_amount, parse_count
 from lotledger.operators.joins import join_on
-from lotledger.operators.ordered import BLOCK_ROWS
-from lotledger.plans import cleaning, refine
+from lotledger.plans import refine
 from lotledger.schema import ROW_CAP, TEXT_COLUMNS
-from lotledger.scratch import materialize
 from lotledger.sources.store import Table
 
 QUARANTINE = Table("rejected_rows")
@@ -63,43 +60,6 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def repeated_contracts(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every contract whose rows repeat, in order and in all columns, those of an earlier one.
-
-    Contracts are compared by a 128-bit digest that combines a hash of each row with its place.
-    Partial digests merge, so no contract is gathered in one task, however long it is.
-    """
-    order = refine.file_order(raw, block_rows)
-    digests = {"digest_a": 1, "digest_b": 2}
-    hashed = raw.withColumns(
-        {name: row_hash(*TEXT_COLUMNS, seed=seed) for name, seed in digests.items()}
-    )
-    start = F.when(F.isnotnull(C.TITLE), F.col(C.ROW_NUMBER)).alias("start")
-    narrow = cleaning.clean_amounts(hashed).select(*C.ROW_KEY, start, C.TOTAL, *digests)
-    filled = order.forward_fill(order.spread(narrow), ["start"], marker="start")
-    contracts = materialize(
-        order.number_within(filled.dropna(subset="start"), [C.FILENAME, "start"], "place")
-        .groupBy(C.FILENAME, F.col("start").alias(C.ROW_NUMBER))
-        .agg(
-            *(F.bit_xor(F.xxhash64(name, "place")).alias(name) for name in digests),
-            row_count("group_rows"),
-            *sums(C.TOTAL),
-        )
-    )
-    content, location = [*digests, "group_rows"], F.struct(*C.ROW_KEY)
-    originals = contracts.groupBy(*content).agg(F.min(location).alias("first"), row_count("copies"))
-    return (
-        join_on(contracts, originals.where("copies > 1"), content)
-        .where(location != F.col("first"))
-        .select(
-            *C.ROW_KEY,
-            *(F.col(f"first.{name}").alias(f"original_{name}") for name in C.ROW_KEY),
-            "group_rows",
-            C.TOTAL,
-        )
-    )
-
-
 def contract_id_collisions(lots: DataFrame) -> DataFrame:
     """The ids that several lots share. No rows means that ``contract_id`` is safe as a key."""
     shared = lots.groupBy(C.CONTRACT_ID).agg(row_count("lots")).where("lots > 1")

@@ -4,8 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import columns as C
 from lotledger.analytics import spending
-from lotledger.plans import chains, cleaning, incremental, quality, raw_store, refine, transform
+from lotledger.plans import (
+    chains,
+    cleaning,
+    copies,
+    incremental,
+    quality,
+    raw_store,
+    refine,
+    transform,
+)
 from lotledger.queries.common import RANKING_YEARS, published
+from lotledger.scratch import materialize
 from lotledger.sources.store import Store
 from lotledger.sources.tables import read_checked, read_table
 
@@ -93,7 +103,13 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts that were exported more than once, and what each further copy adds."""
-    return published(quality.repeated_contracts(_raw(spark, data_dir)))
+    return published(copies.repeated_contracts(_raw(spark, data_dir)))
+
+
+def deduplicated_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table with only the first copy of each repeated contract, and return it."""
+    originals = materialize(copies.without_copies(_raw(spark, data_dir)))
+    return published(transform.build_facts(originals, Store.scratch(spark)))
 
 
 def period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,8 @@ def test_planted_rings_are_found_although_one_company_deals_with_all(spark):
     found = networks.co_award_communities(lots_frame(spark, lots)).collect()
     labelled = ((row[C.TAX_ID], row.community_id) for row in found if row[C.TAX_ID] != "HUB")
     assert partition_of(labelled) == {frozenset(ring) for ring in [*rings, ["SOLO"]]}
+    outer = {row[C.TAX_ID]: row.shared_contracts - row.inner_contracts for row in found}
+    assert outer == dict.fromkeys(outer, 0) | {"HUB": 16}
     assert sum({row.community_id: row.community_size for row in found}.values()) == len(found)
 
 

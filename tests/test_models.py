@@ -130,9 +130,9 @@ def test_categories_follow_what_is_bought_not_where_it_goes(spark):
         for place in ("la sede norte", "el viejo campus sur", "los centros de día")
     ]
     given = lots_frame(spark, [*lots, lot(titulo_del_contrato=None), lot(titulo_del_contrato="1")])
-    found = categories.spend_categories(given, seed=1, categories=3)
-    assert rows_of(found, "label", "lots", C.TOTAL) == [
-        (categories.UNCATEGORISED_LABEL, 2, 20),
+    found = categories.spend_categories(given, seed=1, clusters=3)
+    assert rows_of(found, "category", "lots", C.TOTAL) == [
+        (categories.UNCATEGORISED, 2, 20),
         ("aceras", 6, 60),
         ("guantes nitrilo", 6, 60),
         ("poda árboles", 6, 60),

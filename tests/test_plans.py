@@ -56,6 +56,13 @@ def test_a_hot_key_is_split_when_rows_meet_their_groups_aggregate(spark, setting
     assert "skew=true" in plan_of(joined, capsys, "simple")
 
 
+def test_refining_shuffles_whole_rows_only_once(spark, data_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(refine.refine(read_table(spark, data_dir, "raw_contracts")), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("adjudicatario" in columns for columns in shuffled) == 1
+
+
 def test_all_code_generated_for_refining_is_short_enough_to_be_compiled(
     spark, data_dir, settings, capsys
 ):

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from lotledger import columns as C
-from lotledger.plans import marts, quality, refine
+from lotledger.plans import copies, marts, quality, refine
 from lotledger.plans.cleaning import Corrections
 from lotledger.queries.common import published
 from lotledger.reports import company, filters, rankings
@@ -142,7 +142,7 @@ def test_missing_columns_are_named(raw):
         (refine.refine, "refined_contracts", 3),
         (refine.refine, "refined_contracts", 40),
         (refine.record_groups, "record_groups", 3),
-        (quality.repeated_contracts, "repeated_contracts", 2),
+        (copies.repeated_contracts, "repeated_contracts", 2),
     ],
 )
 def test_cutting_files_into_blocks_changes_nothing(
