@@ -4,6 +4,8 @@ Some take *memberships*, distinct rows of ``group`` and ``node`` in which the no
 all neighbours. They pass through the groups and never list those pairs.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,16 @@ GROUP = "group"
 NODE = "node"
 
 _STEPS_PER_PLAN = 5
+_POINTERS_PER_STEP = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the two-column links, a ``component`` label that is one of its nodes.
 
-    In each step every node merges into the first of its neighbours in some order. Random orders
-    shrink any graph by a constant factor, so even a long chain takes only logarithmically many
-    steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each step every node points at the first of its neighbours in some order, and merges into
+    the node that a few pointers lead to. Random orders shrink any graph by a constant factor, so
+    even a long chain takes only logarithmically many steps (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     one_way = links.toDF(NODE, "neighbour")
     edges = _stored_edges(one_way.union(one_way.select("neighbour", NODE)))
@@ -30,13 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         step = len(merges)
         first = F.least(_priority(NODE, step), F.min(_priority("neighbour", step)))
-        merge = materialize(edges.groupBy(NODE).agg(first[NODE].alias("component")))
+        pointers = materialize(edges.groupBy(NODE).agg(first[NODE].alias("component")))
+        merge = materialize(reduce(_followed, [pointers] * _POINTERS_PER_STEP))
         merges.append(merge)
         edges = _stored_edges(_relabelled(_relabelled(edges, merge), merge))
     labels = merges.pop() if merges else edges.toDF(NODE, "component")
     for merge in reversed(merges):
-        later = join_on(merge, labels.toDF("component", "later"), ["component"], "left")
-        labels = later.select(NODE, F.coalesce("later", "component").alias("component"))
+        labels = _followed(merge, labels)
     return labels
 
 
@@ -117,6 +121,12 @@ def _priority(column: str, step: int) -> Column:
     return F.struct(order.alias("order"), F.col(column).alias(NODE))
 
 
+def _followed(labels: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each label by that label's own in ``onward``, if it has one."""
+    joined = join_on(labels, onward.toDF("component", "onward"), ["component"], "left")
+    return joined.select(NODE, F.coalesce("onward", "component").alias("component"))
+
+
 def _relabelled(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Replace the edges' first ends by what they merged into, and turn the edges around."""
     return join_on(edges, merge, [NODE]).select("neighbour", "component").toDF(NODE, "neighbour")

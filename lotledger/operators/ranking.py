@@ -58,10 +58,6 @@ def rank_by(rows: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
     return join_on(rows, ranks, [*by, measure])
 
 
-def share_of_total(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``share_pct``: each row's percentage of its group's sum, or of the table's."""
-    if by:
-        wholes = join_on(rows, rows.groupBy(*by).agg(F.sum(value).alias("_whole")), by)
-    else:
-        wholes = rows.withColumn("_whole", rows.agg(F.sum(value)).scalar())
-    return wholes.select(*rows.columns, percentage(F.col(value), F.col("_whole")).alias(SHARE))
+def share_of_total(rows: DataFrame, value: str) -> DataFrame:
+    """Add ``share_pct``: each row's percentage of the column's sum."""
+    return rows.withColumn(SHARE, percentage(F.col(value), rows.agg(F.sum(value)).scalar()))

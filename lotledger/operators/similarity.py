@@ -36,11 +36,14 @@ def near_texts(texts: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFram
     )
     found = []
     while not found or not pending.isEmpty():
-        cuts = _cut(over_all_cores(pending, "text"))
+        cuts = _cut(over_all_cores(pending, "text", "block"))
         blocks = materialize(_in_shared_blocks(cuts, crowded_above))
-        found.append(_compared(blocks.where("NOT crowded")))
+        found.append(_candidates(blocks.where("NOT crowded")))
         pending = blocks.where("crowded").drop("crowded")
-    return union_all(found).distinct()
+    candidates = over_all_cores(union_all(found), "text_a", "text_b").distinct()
+    # Beyond its threshold, the distance is given as -1.
+    edits = F.levenshtein("text_a", "text_b", MAX_EDITS).cast("long")
+    return candidates.withColumn("edits", edits).where("edits > 0")
 
 
 def _ways_to_cut() -> str:
@@ -95,15 +98,7 @@ def _in_shared_blocks(cuts: DataFrame, crowded_above: int) -> DataFrame:
     return join_on(cuts, blocks, ["block"])
 
 
-def _compared(members: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame) -> DataFrame:
     anchors = members.where("anchor").selectExpr("block", "text AS other")
-    return (
-        join_on(members, anchors, ["block"])
-        .where("text != other")
-        .select(
-            F.least("text", "other").alias("text_a"),
-            F.greatest("text", "other").alias("text_b"),
-            F.levenshtein("text", "other", MAX_EDITS).cast("long").alias("edits"),
-        )
-        .where("edits > 0")
-    )
+    pairs = join_on(members, anchors, ["block"]).where("text != other")
+    return pairs.selectExpr("least(text, other) AS text_a", "greatest(text, other) AS text_b")

@@ -9,7 +9,7 @@ from lotledger import columns as C
 from lotledger.functions.aggregates import sums
 from lotledger.operators.joins import union_all
 from lotledger.plans import marts
-from lotledger.plans.raw_store import newest_reloads
+from lotledger.plans.raw_store import MONTH, newest_reloads, with_place
 from lotledger.plans.refine import unnumbered_lots
 from lotledger.scratch import materialize
 from lotledger.sources.store import Replacement, Store, Table
@@ -28,8 +28,8 @@ class IncrementalMart:
 
     @property
     def shares(self) -> Table:
-        """The table of what each file adds to each row of the mart."""
-        return Table(f"{self.totals.name}_by_file", shard_by=C.FILENAME)
+        """What each file adds to each row of the mart. A reload touches only its months' shards."""
+        return Table(f"{self.totals.name}_by_file", shard_by=MONTH)
 
     def load(self, store: Store, raw: DataFrame) -> DataFrame:
         """Build the mart afresh from raw rows, and return it as stored."""
@@ -44,7 +44,7 @@ class IncrementalMart:
 
     def replacements(self, store: Store, files: DataFrame, raw: DataFrame) -> list[Replacement]:
         """The changes by which ``raw`` becomes all that counts of the named files."""
-        files = files.select(C.FILENAME)
+        files = with_place(files).select(C.FILENAME, MONTH)
         shares = materialize(self._shares_of(raw))
         totals = self._summed(shares)
         groups = totals.select(*self.keys)
@@ -58,7 +58,8 @@ class IncrementalMart:
         return [Replacement(self.shares, files, shares), Replacement(self.totals, groups, totals)]
 
     def _shares_of(self, raw: DataFrame) -> DataFrame:
-        return marts.spend_by(marts.with_year(unnumbered_lots(raw)), C.FILENAME, *self.keys)
+        shares = marts.spend_by(marts.with_year(unnumbered_lots(raw)), C.FILENAME, *self.keys)
+        return with_place(shares).select(*shares.columns, MONTH)
 
     def _summed(self, *parts: DataFrame) -> DataFrame:
         return union_all(parts).groupBy(*self.keys).agg(*sums(C.TOTAL, C.COUNT))

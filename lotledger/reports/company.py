@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.aggregates import row_count, sums
+from lotledger.functions.numbers import percentage
 from lotledger.functions.reshape import each_of
-from lotledger.operators.ranking import SHARE, ascending, largest_first, share_of_total
+from lotledger.operators.joins import with_count
+from lotledger.operators.ranking import SHARE, ascending, largest_first
 from lotledger.reports import filters
 from lotledger.reports.filters import EVERYTHING, SELECTION_ID, Selection
-from lotledger.scratch import materialize
 
 BREAKDOWNS = {
     "authority": C.AUTHORITY,
@@ -80,11 +81,12 @@ def _chart(rows: DataFrame, breakdown: str, selection: Selection, value: Column)
 
 
 def _profiles(rows: DataFrame, page: str) -> DataFrame:
-    chart = [page, "breakdown"]
-    slices = materialize(
-        rows.select(page, each_of(BREAKDOWNS).alias("breakdown", "name"), C.TOTAL)
-        .groupBy(*chart, "name")
+    """Every breakdown of a page divides the same mart rows, so one count serves all shares."""
+    share = percentage(F.col(MART_ROWS), F.col("page_rows")).alias(SHARE)
+    return (
+        with_count(rows, page, "page_rows")
+        .select(page, "page_rows", each_of(BREAKDOWNS).alias("breakdown", "name"), C.TOTAL)
+        .groupBy(page, "page_rows", "breakdown", "name")
         .agg(row_count(MART_ROWS), *sums(C.TOTAL))
+        .select(page, "breakdown", "name", MART_ROWS, share, C.TOTAL)
     )
-    shares = share_of_total(slices, MART_ROWS, chart)
-    return shares.select(*chart, "name", MART_ROWS, SHARE, C.TOTAL)
