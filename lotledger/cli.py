@@ -216,7 +216,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lotledger").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.exit(2, f"lotledger {args.command}: {error}\n")
     if result is not None:
         result.show(args.rows, truncate=60)

@@ -2,7 +2,7 @@
 
 import statistics
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
@@ -13,6 +13,8 @@ from lotledger.scratch import materialize
 MONTHS = range(1, 13)
 # A type with this many lots gives its own trend and the common one equal weight.
 _LOTS_FOR_OWN_TREND = 2000
+# No month counts for more than this many usual ones, so that a backlog does not bend the trend.
+_SPIKE_FACTOR = 3
 
 
 def forecast_monthly_awards(lots: DataFrame, year: int, history_years: int = 4) -> DataFrame:
@@ -28,7 +30,8 @@ def forecast_monthly_awards(lots: DataFrame, year: int, history_years: int = 4)
         .groupBy(C.PUBLICATION_TYPE, F.year(C.DATE).alias("year"), F.month(C.DATE).alias("month"))
         .agg(row_count("lots"))
     )
-    history = monthly.where(F.col("year") < year)
+    ceiling = _SPIKE_FACTOR * F.median("lots").over(Window.partitionBy(C.PUBLICATION_TYPE))
+    history = monthly.where(F.col("year") < year).withColumn("lots", F.least("lots", ceiling))
     all_types = history.groupBy("year", "month").agg(*sums("lots")).collect()
     counts = {(row.year, row.month): row.lots for row in all_types}
 
@@ -48,7 +51,7 @@ def forecast_monthly_awards(lots: DataFrame, year: int, history_years: int = 4)
     )
 
 
-def _monthly_shares(counts: dict[tuple[int, int], int], years: range) -> list[float]:
+def _monthly_shares(counts: dict[tuple[int, int], float], years: range) -> list[float]:
     """Each month's usual share of a year. Medians keep one huge contract out of the pattern."""
     by_year = [[counts.get((year, month), 0) for month in MONTHS] for year in years]
     shares = [[count / sum(months) for count in months] for months in by_year if any(months)]
@@ -58,7 +61,7 @@ def _monthly_shares(counts: dict[tuple[int, int], int], years: range) -> list[fl
     return [share / sum(usual) for share in usual]
 
 
-def _next_year_total(counts: dict[tuple[int, int], int], years: range) -> Column:
+def _next_year_total(counts: dict[tuple[int, int], float], years: range) -> Column:
     """Aggregate of one type's history: a least-squares line through its yearly totals, extended.
 
     The extension is a weighted sum of the years. Small types lean on the growth of all types.

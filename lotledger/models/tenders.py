@@ -49,8 +49,9 @@ def predict_contract_type(lots: DataFrame, cutoff: date) -> DataFrame:
 
     if classes:
         label = F.array_position(F.lit(classes), F.col(C.CONTRACT_TYPE)) - 1
-        model = NaiveBayes(smoothing=0.3, weightCol="weight")
-        model = model.fit(encoded(examples.withColumn("label", label)))
+        # A stock title on a third of all lots must not drown out the words of all others.
+        labelled = examples.withColumns({"label": label, "weight": 1 + F.log("weight")})
+        model = NaiveBayes(smoothing=0.3, weightCol="weight").fit(encoded(labelled))
         wanted = model.transform(encoded(wanted))
         predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
     else:

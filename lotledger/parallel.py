@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For rows of a few hundred bytes: from tens of megabytes to about a gigabyte per task.
 _MIN_PARTITION_ROWS = 100_000
+_MAX_PARTITION_ROWS = 4_000_000
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """The session's number of shuffle partitions, or fewer if that many rows cannot fill them."""
-    useful = max(spark.sparkContext.defaultParallelism, rows // _MIN_PARTITION_ROWS)
-    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The session's number of shuffle partitions, unless those rows would starve or flood them."""
+    most = max(spark.sparkContext.defaultParallelism, rows // _MIN_PARTITION_ROWS)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(configured, most), rows // _MAX_PARTITION_ROWS)
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

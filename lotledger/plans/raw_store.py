@@ -62,12 +62,16 @@ def backfill_months(store: Store, reloads: DataFrame, start: str, end: str) -> N
     """
     first, last = Period.parse(start, end).month_range
     wanted = with_place(reloads).where(F.col(MONTH).between(first, last))
-    store.recover()
-    store.replace(Replacement(RAW, *newest_reloads(wanted, [FOLDER, MONTH])))
+    _replace(store, *newest_reloads(wanted, [FOLDER, MONTH]))
 
 
 def upsert_files(store: Store, reloads: DataFrame) -> None:
     """Replace each reloaded file's namesake, or add the file. All other files stay."""
     files, rows = newest_reloads(reloads, [C.FILENAME])
+    _replace(store, with_place(files), with_place(rows))
+
+
+def _replace(store: Store, units: DataFrame, rows: DataFrame) -> None:
     store.recover()
-    store.replace(Replacement(RAW, with_place(files), with_place(rows)))
+    store.require(RAW)
+    store.replace(Replacement(RAW, units, rows.select(*RELOADED_ROWS.names, FOLDER, MONTH)))

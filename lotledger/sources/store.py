@@ -54,7 +54,8 @@ class Store:
     """The tables under ``location``, each in a folder of its name. One job writes at a time.
 
     ``shards`` is the number of shards that new tables get; by default it follows the cluster's
-    cores. A table keeps the number that it was written with.
+    cores. A table keeps the number that it was written with. A store overwrites only its own
+    tables, never another folder that happens to have a table's name.
     """
 
     def __init__(self, spark: SparkSession, location: str, shards: int | None = None):
@@ -75,6 +76,10 @@ class Store:
         """Whether the table was written to the end."""
         return read_note(self.spark, self._note_path(table)) is not None
 
+    def require(self, table: Table) -> None:
+        """Raise ``FileNotFoundError`` unless the table was written to the end."""
+        self._note(table)
+
     def read(self, table: Table) -> DataFrame:
         """All rows of the table."""
         return self._scan(table).drop(SHARD)
@@ -160,9 +165,17 @@ class Store:
     def _write_whole(self, table: Table, rows: DataFrame) -> dict[str, Any]:
         cores = self.spark.sparkContext.defaultParallelism
         shards = self._shards or math.ceil(cores / (_USUAL_PARTITIONS if table.partition_by else 1))
+        self._claim(table)
         self._overwrite(table, rows, shards, "static")
         return {"schema": rows.schema.jsonValue(), "shards": shards}
 
+    def _claim(self, table: Table) -> None:
+        claim = self.path(f"_tables/{table.name}.json")
+        if not read_note(self.spark, claim):
+            if child_names(self.spark, self.path(table.name)):
+                raise FileExistsError(f"{self.path(table.name)} is not a table of this store")
+            write_note(self.spark, claim, True)
+
     def _overwrite(self, table: Table, rows: DataFrame, shards: int, overwrite_mode: str) -> None:
         folders = table.folder_columns
         if folders:

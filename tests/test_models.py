@@ -112,6 +112,13 @@ def test_the_forecast_beats_repeating_last_year_and_never_sees_its_own(spark, da
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in rows])
 
 
+def test_one_backlog_month_hardly_moves_the_forecast(spark):
+    months = [date(year, month, 1) for year in range(2021, 2025) for month in range(1, 13)]
+    lots = lots_frame(spark, (lot(fecha_del_contrato=day) for day in months * 5 + months[:1] * 120))
+    expected = forecast.forecast_monthly_awards(lots, 2025).collect()
+    assert [row.forecast_lots for row in expected] == pytest.approx([5] * 12, rel=0.1)
+
+
 def test_a_vanishing_type_is_not_forecast_below_zero(spark):
     lots = lots_frame(spark, [lot(fecha_del_contrato=date(2021, 1, 1))] * 30)
     assert rows_of(forecast.forecast_monthly_awards(lots, 2025), "forecast_lots") == [(0,)] * 12

@@ -71,6 +71,20 @@ def test_a_missing_table_is_reported(store):
         store.read(PRICES)
 
 
+def test_a_foreign_folder_of_a_tables_name_is_left_alone(spark, store):
+    foreign = Path(store.path("prices/notes.txt"))
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not a table")
+    with pytest.raises(FileExistsError):
+        store.save(PRICES, frame(spark, [], LAYOUT))
+    assert foreign.exists()
+
+
+def test_reloads_alone_make_no_raw_table(spark, store):
+    with pytest.raises(FileNotFoundError, match="raw_contracts"):
+        raw_store.upsert_files(store, reloads(spark, (1, JANUARY, [contract()])))
+
+
 def test_a_scope_frees_only_its_own_scratch_space(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
