@@ -20,4 +20,7 @@ def hierarchy_root(path: Column) -> Column:
 
 def hierarchy_leaf(path: Column) -> Column:
     """The deepest non-empty level among the first five; null if there is none."""
-    return F.try_element_at(hierarchy_levels(path), F.lit(-1))
+    # Nearly always that is simply the last of them, which is found without splitting the path.
+    counted = F.substring_index(path, LEVEL_SEPARATOR, MAX_DEPTH)
+    last = F.substring_index(counted, LEVEL_SEPARATOR, -1)
+    return F.when(last != "", last).otherwise(F.try_element_at(hierarchy_levels(path), F.lit(-1)))

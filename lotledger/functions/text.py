@@ -32,8 +32,9 @@ def bare_tax_id(text: Column) -> Column:
 
 def clean_name(text: Column) -> Column:
     """Upper-case and trim a name, closing up its first gap and the first tab after a space."""
-    first_gap_closed = replace_first(F.upper(text), _WHITE_SPACE_RUN, " ")
-    return trim_padding(replace_first(first_gap_closed, r" \t", " "))
+    closed_up = replace_first(replace_first(text, _WHITE_SPACE_RUN, " "), r" \t", " ")
+    has_odd_gap = text.rlike(r"[\t\n\f\r]|  ")
+    return trim_padding(F.upper(F.when(has_odd_gap, closed_up).otherwise(text)))
 
 
 def single_spaced_name(text: Column) -> Column:

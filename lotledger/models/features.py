@@ -1,8 +1,8 @@
-"""Inputs that several models share. Vectors have a fixed size, so no model grows with the data."""
+"""Inputs that several models share. Vectors are bounded, so no model grows with the data."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,11 @@ def category_terms(combinations: Iterable[Sequence[str]]) -> Column:
     return F.array(*terms)
 
 
+def term_counter(size: int, min_examples: int = 1) -> CountVectorizer:
+    """An encoder of ``terms`` as ``features`` that knows at most the ``size`` commonest terms."""
+    return CountVectorizer(inputCol=TERMS, outputCol=FEATURES, vocabSize=size, minDF=min_examples)
+
+
 def with_hashed_terms(rows: DataFrame, terms: Column, size: int) -> DataFrame:
     """Add ``features``: a vector of that size which counts the row's terms."""
     hasher = HashingTF(inputCol=TERMS, outputCol=FEATURES, numFeatures=size)

@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,7 @@ from lotledger import columns as C
 from lotledger.functions.aggregates import row_count
 from lotledger.functions.numbers import or_zero
 from lotledger.models import features
-from lotledger.models.features import FEATURES, TERMS
+from lotledger.models.features import TERMS
 from lotledger.schema import UNKNOWN_TYPE
 from lotledger.scratch import materialize
 
@@ -40,22 +39,21 @@ _RISK_INPUTS = (C.ROOT_AUTHORITY, C.AUTHORITY, C.PROCEDURE, C.PUBLICATION_TYPE,
 def predict_contract_type(lots: DataFrame, cutoff: date) -> DataFrame:
     """Propose a type, by naive Bayes on the title's words, for later lots and all unknown ones."""
     typed, early = F.col(C.CONTRACT_TYPE).isin(*TYPE_CLASSES), F.col(C.DATE) < cutoff
-    examples = _examples(lots.where(typed & early), C.TITLE, C.CONTRACT_TYPE)
-    classes = sorted(name for (name,) in examples.select(C.CONTRACT_TYPE).distinct().collect())
+    words = {TERMS: features.title_words()}
     wanted = lots.where((typed & ~early) | (F.col(C.CONTRACT_TYPE) == UNKNOWN_TYPE))
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        return features.with_hashed_terms(rows, features.title_words(), 2**15)
-
-    if classes:
-        label = F.array_position(F.lit(classes), F.col(C.CONTRACT_TYPE)) - 1
+    examples = _examples(lots.where(typed & early), C.TITLE, C.CONTRACT_TYPE).withColumns(words)
+    sizes = dict(examples.groupBy(C.CONTRACT_TYPE).sum("weight").collect())
+    encoder = features.term_counter(size=2**15, min_examples=5).fit(examples)
+    if encoder.vocabulary:
+        classes = F.lit(sorted(sizes))
+        label = F.array_position(classes, F.col(C.CONTRACT_TYPE)) - 1
         # A stock title on a third of all lots must not drown out the words of all others.
         labelled = examples.withColumns({"label": label, "weight": 1 + F.log("weight")})
-        model = NaiveBayes(smoothing=0.3, weightCol="weight").fit(encoded(labelled))
-        wanted = model.transform(encoded(wanted))
-        predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
+        model = NaiveBayes(weightCol="weight").fit(encoder.transform(labelled))
+        wanted = model.transform(encoder.transform(wanted.withColumns(words)))
+        predicted = F.get(classes, F.col("prediction").cast("int"))
     else:
-        predicted = F.lit(TYPE_CLASSES[0])
+        predicted = F.lit(max(TYPE_CLASSES, key=lambda name: sizes.get(name, 0)))
     return wanted.select(*C.LOT_KEY, C.CONTRACT_TYPE, predicted.alias("predicted_type"))
 
 
@@ -78,7 +76,7 @@ def predict_award_amount(lots: DataFrame, cutoff: date) -> DataFrame:
         later = later.withColumn("prediction", F.lit(0.0))
     else:
         # With coefficients for the commonest terms only, the equations are solved in one pass.
-        encoder = CountVectorizer(inputCol=TERMS, outputCol=FEATURES, vocabSize=1000)
+        encoder = features.term_counter(size=1000)
         ridge = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False)
         later = Pipeline(stages=[encoder, ridge]).fit(examples).transform(later)
     predicted = F.exp(baseline + F.col("prediction"))

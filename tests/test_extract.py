@@ -12,7 +12,7 @@ from lotledger.sources.exports import read_exports
 from tests.builders import HEADERS, csv_records, frame
 from tests.comparison import rows_of
 
-ODD_TEXTS = [" x ", "a;b", '"', '""', 'a\\"b', "x\\", "#", "﻿ñ", "\0"]
+ODD_TEXTS = [" x ", "a;b", '"', '""', 'a\\"b', "x\\", "#", "\ufeffñ", "\0"]
 LINE_BREAKS = ["a\n\nb", "a\r\nb", "\r"]
 
 
