@@ -14,6 +14,8 @@ from lotledger.schema import MINOR_CONTRACTS
 from lotledger.scratch import materialize
 
 PEER_GROUP = (C.CONTRACT_TYPE, C.PROCEDURE)
+# A minor contract, which needs no tender, must stay under this many euros.
+MINOR_LIMIT = 15_000
 
 
 def cost_overruns(lots: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def cost_overruns(lots: DataFrame) -> DataFrame:
     )
 
 
-def split_minor_contracts(lots: DataFrame, limit: int = 15_000, window_days: int = 30) -> DataFrame:
+def split_minor_contracts(
+    lots: DataFrame, limit: int = MINOR_LIMIT, window_days: int = 30
+) -> DataFrame:
     """Days on which an authority's recent minor awards to one company together reach the limit.
 
     Lots are summed per day first, so the calendar bounds what the window sees of any pair.
@@ -61,6 +65,26 @@ def split_minor_contracts(lots: DataFrame, limit: int = 15_000, window_days: int
     )
 
 
+def limit_bunching(
+    lots: DataFrame, limit: int = MINOR_LIMIT, band: int = 500, lower_bands: int = 6
+) -> DataFrame:
+    """Per authority, how many more minor awards lie just under the limit than in the bands below.
+
+    Prices set by need thin out towards the limit; prices set to avoid a tender pile up under it.
+    ``excess_z`` is the surplus in standard deviations, were all bands equally likely.
+    """
+    award, bands = F.col(C.AWARD), lower_bands + 1
+    surplus = bands * F.col("lots_just_under") - F.col("lots")
+    return (
+        lots.where(F.col(C.PUBLICATION_TYPE) == MINOR_CONTRACTS)
+        .where((award >= limit - bands * band) & (award < limit))
+        .groupBy(C.AUTHORITY)
+        .agg(row_count("lots"), F.count_if(award >= limit - band).alias("lots_just_under"))
+        .withColumn("just_under_pct", percentage(F.col("lots_just_under"), F.col("lots")))
+        .withColumn("excess_z", surplus / F.sqrt(lower_bands * F.col("lots")))
+    )
+
+
 def amount_outliers(lots: DataFrame, factor: int = 20, min_peers: int = 20) -> DataFrame:
     """Lots far above the median of their type and procedure, as when a decimal mark is lost."""
     paid = lots.where(F.col(C.TOTAL) > 0)

@@ -8,7 +8,7 @@ from lotledger.functions.aggregates import pick_by_weight, row_count, sums
 from lotledger.functions.numbers import or_zero
 from lotledger.functions.text import bare_tax_id
 from lotledger.operators.graphs import GROUP, NODE, connected_components
-from lotledger.operators.joins import join_on, with_count
+from lotledger.operators.joins import join_on, union_all, with_count
 from lotledger.operators.overlap import tiled_pairs
 from lotledger.operators.similarity import near_texts
 from lotledger.plans import marts
@@ -86,12 +86,30 @@ def similar_company_names(lots: DataFrame, min_length: int = 10) -> DataFrame:
 def company_entity_groups(lots: DataFrame) -> DataFrame:
     """Each tax id with the group of ids that chains of shared names tie it to, and its totals."""
     spellings = materialize(marts.company_spellings(lots.where(has_real_tax_id())))
-    # Linking every id to the smallest id of the same name connects them as well as all pairs would.
-    telling = spellings.where(~F.col(C.AWARDEE).isin(*PLACEHOLDER_NAMES))
-    hubs = telling.groupBy(C.AWARDEE).agg(F.min(C.TAX_ID).alias("hub"), row_count("ids"))
-    links = join_on(telling, hubs.where("ids > 1"), [C.AWARDEE]).select(C.TAX_ID, "hub")
+    groups = connected_components(_links_through(spellings, _telling_name()))
     companies = spellings.groupBy(C.TAX_ID).agg(*sums(C.COUNT, C.TOTAL))
-    return with_groups(companies, connected_components(links), "group").drop(C.COUNT, C.TOTAL)
+    return with_groups(companies, groups, "group").drop(C.COUNT, C.TOTAL)
+
+
+def company_master(lots: DataFrame) -> DataFrame:
+    """A table to clean tax ids with: each stored one, and the id and name to use in its place.
+
+    Ids are one company if a chain of shared names, or of equal letters and digits, ties them
+    together. The company goes by the id, and by the name, that are on most of its lots.
+    """
+    spellings = materialize(marts.company_spellings(lots.where(has_real_tax_id())))
+    bare = bare_tax_id(F.col(C.TAX_ID))
+    ties = (_telling_name(), F.when(bare.rlike("[^0]"), bare))
+    groups = connected_components(union_all(_links_through(spellings, tie) for tie in ties))
+    labelled = join_on(spellings, groups.toDF(C.TAX_ID, "label"), [C.TAX_ID], "left")
+    members = materialize(labelled.withColumn("label", F.coalesce("label", C.TAX_ID)))
+
+    master = members.groupBy(C.TAX_ID, "label").agg(F.sum(C.COUNT).alias("lots"), *sums(C.TOTAL))
+    for column, name in ((C.TAX_ID, "master_id"), (C.AWARDEE, "master_name")):
+        votes = members.groupBy("label", column).agg(*sums(C.COUNT))
+        winners = votes.groupBy("label").agg(pick_by_weight(column, C.COUNT).alias(name))
+        master = join_on(master, winners, ["label"])
+    return master.drop("label")
 
 
 def with_groups(companies: DataFrame, labels: DataFrame, noun: str) -> DataFrame:
@@ -109,3 +127,14 @@ def with_groups(companies: DataFrame, labels: DataFrame, noun: str) -> DataFrame
         F.sum(C.TOTAL).alias(f"{noun}_total"),
     )
     return join_on(members, groups, ["label"]).drop("label")
+
+
+def _telling_name() -> Column:
+    return F.when(~F.col(C.AWARDEE).isin(*PLACEHOLDER_NAMES), F.col(C.AWARDEE))
+
+
+def _links_through(spellings: DataFrame, tie: Column) -> DataFrame:
+    """Link each id to the smallest with the same non-null ``tie``; that connects like all pairs."""
+    tied = spellings.select(C.TAX_ID, tie.alias("tie")).where("tie IS NOT NULL")
+    hubs = tied.groupBy("tie").agg(F.min(C.TAX_ID).alias("hub"), F.max(C.TAX_ID).alias("last"))
+    return join_on(tied, hubs.where("hub < last"), ["tie"]).select(C.TAX_ID, "hub")

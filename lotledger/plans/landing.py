@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
+from lotledger.filesystem import make_folder
 from lotledger.functions.delimited import BYTE_ORDER_MARK, SEPARATOR, split_fields
-from lotledger.functions.numbers import or_zero
 from lotledger.schema import PORTAL_HEADERS, ROW_CAP
-from lotledger.scratch import materialize
 from lotledger.sources.downloads import (
     DATA_ROWS,
     HEADER,
@@ -17,7 +16,7 @@ from lotledger.sources.downloads import (
     newest_downloads,
     open_downloads,
 )
-from lotledger.sources.named_files import REPLACE_ONLY, read_named_files, write_named_files
+from lotledger.sources.named_files import AREA, REPLACE_ONLY, read_named_files, write_named_files
 
 LANDED = "landed"
 SET_ASIDE = "set_aside"
@@ -65,25 +64,35 @@ def land_downloads(downloads: DataFrame, output: str, row_cap: int = ROW_CAP) ->
     has a landed namesake, that is emptied. Returns each file's status, and its ``landed_rows`` as
     counted in the landing folder afterwards.
     """
-    accepted = F.col(STATUS).isin("ok", "over_cap")
-    current = newest_downloads(downloads).withColumn("original", F.col(C.CONTENT))
-    checked = open_downloads(current).withColumn(STATUS, download_status(row_cap))
-    text = F.when(accepted, _numbered_text(F.col(RECORDS))).otherwise(F.col("original"))
+    spark, landing = downloads.sparkSession, f"{output}/{LANDED}"
     report = [C.FILENAME, C.DOWNLOAD_ID, DATA_ROWS, STATUS]
-    files = materialize(checked.select(*report, text.alias(C.CONTENT)))
-
-    only_header = _numbered_text(F.lit([SEPARATOR.join(PORTAL_HEADERS.values())]))
-    to_land = {C.CONTENT: F.when(accepted, F.col(C.CONTENT)).otherwise(only_header)}
-    bad = files.where(F.col(STATUS) == "bad_header").withColumn(REPLACE_ONLY, F.lit(False))
-    landing, staging = f"{output}/{LANDED}", f"{output}/_staging"
-    write_named_files(bad, f"{output}/{SET_ASIDE}", staging)
-    write_named_files(files.withColumns({**to_land, REPLACE_ONLY: ~accepted}), landing, staging)
+    files = (
+        open_downloads(newest_downloads(downloads).withColumn("original", F.col(C.CONTENT)))
+        .withColumn(STATUS, download_status(row_cap))
+        .select(*report, F.inline(_files_to_write()))
+    )
+    make_folder(spark, landing)
+    handled = write_named_files(files, output).where(F.col(AREA) == LANDED)
 
-    landed = open_downloads(read_named_files(downloads.sparkSession, landing))
+    landed = open_downloads(read_named_files(spark, landing))
     counted = landed.select(C.FILENAME, F.col(DATA_ROWS).alias("landed_rows"))
-    return files.join(counted, C.FILENAME, "left").select(
-        *report, or_zero("landed_rows").alias("landed_rows")
-    )
+    return handled.select(*report).join(counted, C.FILENAME, "left").fillna({"landed_rows": 0})
+
+
+def _files_to_write() -> Column:
+    """For an opened download: what lands under its name and, if its header is bad, the original."""
+
+    def file(area: str, content: Column, replace_only: Column) -> Column:
+        return F.struct(
+            F.lit(area).alias(AREA), content.alias(C.CONTENT), replace_only.alias(REPLACE_ONLY)
+        )
+
+    accepted = F.col(STATUS).isin("ok", "over_cap")
+    only_header = F.lit([SEPARATOR.join(PORTAL_HEADERS.values())])
+    records = F.when(accepted, F.col(RECORDS)).otherwise(only_header)
+    landed = file(LANDED, _numbered_text(records), ~accepted)
+    both = F.array(landed, file(SET_ASIDE, F.col("original"), F.lit(False)))
+    return F.when(F.col(STATUS) == "bad_header", both).otherwise(F.array(landed))
 
 
 def _numbered_text(records: Column) -> Column:

@@ -82,6 +82,11 @@ def split_minor_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(audit.split_minor_contracts(read_lots(spark, data_dir)))
 
 
+def limit_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each authority's minor awards pile up just under 15,000 euros."""
+    return audit.limit_bunching(read_lots(spark, data_dir))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots of more than 20 times the median amount of comparable ones."""
     return published(audit.amount_outliers(read_lots(spark, data_dir)))
@@ -117,6 +122,11 @@ def company_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(entities.company_entity_groups(read_lots(spark, data_dir)))
 
 
+def company_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored tax id with the one id and name that its company should go by."""
+    return published(entities.company_master(read_lots(spark, data_dir)))
+
+
 def co_awarded_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of companies that repeatedly win lots of the same contracts."""
     return networks.co_awarded_companies(read_lots(spark, data_dir))

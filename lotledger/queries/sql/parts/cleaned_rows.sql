@@ -20,6 +20,7 @@ WITH read AS (
         try(make_date(
             nullif(regexp_extract(fecha_del_contrato, '\d{4}$'), '0000')::INT,
             list_position(
+                -- The month names that the portal uses, from January to December.
                 [
                     'enero', 'febrero', 'marzo', 'abril', 'mayo', 'junio', 'julio', 'agosto',
                     'septiembre', 'octubre', 'noviembre', 'diciembre'

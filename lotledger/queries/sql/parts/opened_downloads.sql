@@ -14,6 +14,7 @@ WITH cut AS (
 SELECT
     *,
     coalesce(records[1], []) AS header,
+    -- The headers that the portal prints.
     [
         'Tipo de Publicación', 'Estado', 'Entidad Adjudicadora', 'Nº Expediente', 'Referencia',
         'Título del contrato', 'Tipo de contrato', 'Procedimiento de adjudicación',

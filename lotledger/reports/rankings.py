@@ -32,8 +32,8 @@ def company_ranking(
     label_length: int | None = LABEL_LENGTH,
 ) -> DataFrame:
     """The companies that were awarded the most in those years."""
-    named = attach_company_name(company_years, companies)
-    return _ranking(named, C.AWARDEE, years, size, label_length)
+    totals = _in_years(company_years, years).groupBy(C.TAX_ID).agg(*sums(C.TOTAL))
+    return _ranking(attach_company_name(totals, companies), C.AWARDEE, size, label_length)
 
 
 def authority_ranking(
@@ -43,7 +43,7 @@ def authority_ranking(
     label_length: int | None = LABEL_LENGTH,
 ) -> DataFrame:
     """The authorities that awarded the most in those years."""
-    return _ranking(authority_years, C.AUTHORITY, years, size, label_length)
+    return _ranking(_in_years(authority_years, years), C.AUTHORITY, size, label_length)
 
 
 def rankings_for_selections(
@@ -77,14 +77,12 @@ def rankings_for_selections(
     return ranked.select(SELECTION_ID, "ranking", RANK, "label", C.TOTAL)
 
 
-def _ranking(
-    yearly: DataFrame, name: str, years: Sequence[int], size: int, label_length: int | None
-) -> DataFrame:
-    totals = (
-        yearly.where(is_ticked(F.col(C.YEAR), years))
-        .groupBy(_label(name, label_length).alias(name))
-        .agg(*sums(C.TOTAL))
-    )
+def _in_years(yearly: DataFrame, years: Sequence[int]) -> DataFrame:
+    return yearly.where(is_ticked(F.col(C.YEAR), years))
+
+
+def _ranking(named: DataFrame, name: str, size: int, label_length: int | None) -> DataFrame:
+    totals = named.groupBy(_label(name, label_length).alias(name)).agg(*sums(C.TOTAL))
     return top_k(totals, largest_first(C.TOTAL, name), size).select(RANK, name, C.TOTAL)
 
 

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.filesystem import make_folder, qualified
+from lotledger.scratch import materialize
 
+AREA = "area"
 REPLACE_ONLY = "replace_only"
+_STAGING = "_staging"
 
 # What is changed after URL encoding: spaces, slashes between two steps, and steps that would be
 # hidden or lead upwards.
@@ -48,23 +51,23 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_downloads(files.drop("length").unionByName(empty), folder)
 
 
-def write_named_files(files: DataFrame, folder: str, staging: str) -> None:
-    """Write each row's ``content`` to its ``filename`` below ``folder``, replacing a namesake.
+def write_named_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` to ``folder/area/filename``, replacing a namesake.
 
-    A row whose ``replace_only`` is true is written only if there is a namesake. ``staging`` is a
-    folder on the same file system.
+    A row whose ``replace_only`` is true is written only if there is a namesake. Returns the rows
+    without their content, once all files are in place.
     """
-    spark = files.sparkSession
-    make_folder(spark, folder)
-    make_folder(spark, staging)
-    folder_uri, staging_uri = _arrow_uri(spark, folder), _arrow_uri(spark, staging)
+    make_folder(files.sparkSession, f"{folder}/{_STAGING}")
+    uri = _arrow_uri(files.sparkSession, folder)
+    returned = files.drop(C.CONTENT).schema
+    needed = ["path", C.CONTENT, REPLACE_ONLY]
 
     # Being nested, this travels to the executors by value, so they need not have this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = fs.FileSystem.from_uri(folder_uri)
-        draft = f"{fs.FileSystem.from_uri(staging_uri)[1]}/{uuid.uuid4().hex}"
+        filesystem, root = fs.FileSystem.from_uri(uri)
+        draft = f"{root}/{_STAGING}/{uuid.uuid4().hex}"
         for batch in batches:
-            for path, content, replace_only in zip(*batch.columns, strict=True):
+            for path, content, replace_only in zip(*batch.select(needed).columns, strict=True):
                 target = f"{root}/{path.as_py()}"
                 if replace_only.as_py() and not filesystem.get_file_info(target).is_file:
                     continue
@@ -72,10 +75,10 @@ def write_named_files(files: DataFrame, folder: str, staging: str) -> None:
                     stream.write(content.as_buffer())
                 filesystem.create_dir(posixpath.dirname(target))
                 filesystem.move(draft, target)
-            yield pa.record_batch({"files": [batch.num_rows]})
+            yield batch.select(returned.names)
 
-    placed = files.select(_encoded(F.col(C.FILENAME)).alias("path"), C.CONTENT, REPLACE_ONLY)
-    placed.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+    placed = files.withColumn("path", F.concat_ws("/", AREA, _encoded(F.col(C.FILENAME))))
+    return materialize(placed.mapInArrow(write, returned))
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

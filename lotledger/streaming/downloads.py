@@ -51,24 +51,21 @@ def _follow(
     ledger: Table,
     changes: Callable[[DataFrame], list[Replacement]],
 ) -> DataStreamWriter:
-    def apply(batch: DataFrame) -> None:
+    def apply(fresh: DataFrame) -> None:
         store.recover()
-        fresh = materialize(_newer_than_ledger(batch, store, ledger))
+        if store.has(ledger):
+            fresh = fresh.join(_outdated(fresh, store, ledger), C.FILENAME, "anti")
+            if fresh.isEmpty():
+                return
         noted = Replacement(ledger, fresh.select(C.FILENAME), file_report(fresh))
-        if not (store.has(ledger) and fresh.isEmpty()):
-            store.replace(*changes(fresh), noted)
+        store.replace(*changes(fresh), noted)
 
-    return into_store(downloads, store, ledger.name, apply)
+    return into_store(downloads, store, ledger.name, apply, condense=newest_downloads)
 
 
-def _newer_than_ledger(batch: DataFrame, store: Store, ledger: Table) -> DataFrame:
-    newest = newest_downloads(batch)
-    if not store.has(ledger):
-        return newest
+def _outdated(arrived: DataFrame, store: Store, ledger: Table) -> DataFrame:
+    """The names of the arrived files that are no newer than what the ledger holds."""
     version = F.struct(C.FETCHED_AT, C.DOWNLOAD_ID)
-    known = store.matching(ledger, batch.select(C.FILENAME).distinct())
-    return (
-        newest.join(known.select(C.FILENAME, version.alias("known")), C.FILENAME, "left")
-        .where(F.isnull("known") | (version > F.col("known")))
-        .drop("known")
-    )
+    known = store.matching(ledger, arrived.select(C.FILENAME))
+    both = arrived.join(known.select(C.FILENAME, version.alias("known")), C.FILENAME)
+    return materialize(both.where(version <= F.col("known")).select(C.FILENAME))

@@ -30,4 +30,4 @@ def follow_slices(records: DataFrame, store: Store, row_cap: int = ROW_CAP) -> D
         monitor = all_weeks.withColumn("month_records", month_records)
         store.save(SLICE_MONITOR, monitor.withColumn("needed_grain", grain))
 
-    return into_store(weeks, store, SLICE_MONITOR.name, publish, "complete")
+    return into_store(weeks, store, SLICE_MONITOR.name, publish, output_mode="complete")

@@ -14,17 +14,20 @@ def into_store(
     store: Store,
     name: str,
     apply: Callable[[DataFrame], None],
+    *,
     output_mode: str = "update",
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``apply`` and keeps its progress in the store.
 
-    The batch is computed once and read back by the store's session, in which, unlike in a stream's
-    own, adaptive execution is on. What a batch leaves in scratch space is freed after it.
+    The batch is thinned by ``condense``, computed once, and read back by the store's session, in
+    which, unlike in a stream's own, adaptive execution is on. What a batch leaves in scratch space
+    is freed after it.
     """
 
     def each_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(store.spark):
-            apply(materialize(batch, store.spark))
+            apply(materialize(condense(batch), store.spark))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(each_batch)
     return writer.option("checkpointLocation", store.path(f"_progress/{name}"))
