@@ -163,7 +163,7 @@ ARGUMENTS = {
     "tax_id": {"help": "the company's tax id, exactly as stored"},
     "statement": {"help": "a query that names tables of the store"},
     "table": {"choices": STREAM_INPUTS, "help": "what to keep up to date"},
-    "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
+    "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "see below"},
     "--lots": {"help": "Parquet fact table to read instead of the store's own"},
     "--as-of": {"type": parse_day, "help": f"the day that stands for now, {ISO}"},
     "--from-stage": {"choices": chains.STAGES, "default": chains.STAGES[0]},
@@ -205,6 +205,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS[argument])
+    listing = (f"  {name}\n      {query.__doc__}" for name, query in all_queries().items())
+    commands.choices["query"].epilog = "queries:\n" + "\n".join(listing)
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -9,7 +9,7 @@ from lotledger.operators.running import running_totals, so_far
 from lotledger.parallel import over_all_cores
 from lotledger.scratch import materialize
 
-PART_ROWS = 250_000
+PART_ROWS = 50_000
 
 
 def number_in_parts(
