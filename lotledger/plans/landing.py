@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.filesystem import make_folder
-from lotledger.functions.delimited import BYTE_ORDER_MARK, SEPARATOR, split_fields
+from lotledger.functions.delimited import BYTE_ORDER_MARK, SEPARATOR
 from lotledger.schema import PORTAL_HEADERS, ROW_CAP
 from lotledger.sources.downloads import (
     DATA_ROWS,
@@ -15,6 +15,7 @@ from lotledger.sources.downloads import (
     data_records,
     newest_downloads,
     open_downloads,
+    portal_headers,
 )
 from lotledger.sources.named_files import AREA, REPLACE_ONLY, read_named_files, write_named_files
 
@@ -39,20 +40,25 @@ def size_class(row_cap: int = ROW_CAP) -> Column:
 
 def audit_downloads(downloads: DataFrame, row_cap: int = ROW_CAP) -> DataFrame:
     """For every download, replaced ones too: its size, header drift and ragged records."""
-    known = list(PORTAL_HEADERS.values())
-    surplus = F.transform(data_records(), lambda text: F.size(split_fields(text)) - F.size(HEADER))
+    extras = F.filter(HEADER, lambda field: ~F.array_contains(portal_headers(), field))
+    findings = {
+        DATA_ROWS: F.col(DATA_ROWS),
+        "size_class": size_class(row_cap),
+        MISSING: F.size(MISSING).cast("long"),
+        "extra_headers": F.size(extras).cast("long"),
+    }
+    per_file = [C.DOWNLOAD_ID, C.FILENAME, *findings]
+
+    def with_findings(opened: DataFrame) -> DataFrame:
+        width = F.size(HEADER).alias("width")
+        return opened.withColumns(findings).select(*per_file, RECORDS, width)
+
     return (
-        open_downloads(downloads.dropDuplicates([C.DOWNLOAD_ID, C.FILENAME]))
-        .withColumn("surplus", surplus)
-        .select(
-            C.DOWNLOAD_ID,
-            C.FILENAME,
-            DATA_ROWS,
-            size_class(row_cap).alias("size_class"),
-            _size(F.col(MISSING), MISSING),
-            _size(F.filter(HEADER, lambda field: ~field.isin(known)), "extra_headers"),
-            _size(F.filter("surplus", lambda fields: fields < 0), "short_rows"),
-            _size(F.filter("surplus", lambda fields: fields > 0), "long_rows"),
+        data_records(downloads.dropDuplicates([C.DOWNLOAD_ID, C.FILENAME]), with_findings)
+        .groupBy(*per_file)
+        .agg(
+            F.expr("count_if(array_size(fields) < width) AS short_rows"),
+            F.expr("count_if(array_size(fields) > width) AS long_rows"),
         )
     )
 
@@ -103,7 +109,3 @@ def _numbered_text(records: Column) -> Column:
         return F.concat(number, F.lit(SEPARATOR), record, F.lit(_LINE_END))
 
     return F.array_join(F.transform(records, line), "")
-
-
-def _size(items: Column, name: str) -> Column:
-    return F.size(items).cast("long").alias(name)

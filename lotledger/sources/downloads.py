@@ -4,6 +4,8 @@ Every file is matched to the portal's columns by its own header, so files may or
 differently or have more.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,43 +52,51 @@ def portal_headers() -> Column:
     return F.split(F.lit(SEPARATOR.join(PORTAL_HEADERS.values())), SEPARATOR)
 
 
-def data_records() -> Column:
-    """The records of an opened download, without its header."""
-    return F.slice(RECORDS, 2, F.size(RECORDS))
-
+def data_records(
+    downloads: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    long_file_bytes: int = LONG_FILE_BYTES,
+) -> DataFrame:
+    """One row per data record, with its ``row_number`` and ``fields``.
 
-def raw_rows(downloads: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
-    """One row per data record of the downloads whose header is complete.
-
-    All 18 columns are declared as text. Empty fields, and any missing at a record's end, are null.
+    ``describe`` gets the opened downloads and selects ``filename``, ``records`` and whatever else
+    each record is to carry. A file without data records gives one row whose fields are null.
     The records of a long file are dealt out to all cores before they are parsed.
     """
+    chunks = f"""transform(
+        sequence(1, greatest(size({RECORDS}) - 1, 1), {_CHUNK_RECORDS}),
+        first_row -> struct(first_row, slice({RECORDS}, first_row + 1, {_CHUNK_RECORDS}))
+    )"""
+
+    def in_chunks(files: DataFrame) -> DataFrame:
+        described = describe(open_downloads(files))
+        return described.selectExpr("*", f"inline({chunks}) AS (first_row, chunk)").drop(RECORDS)
+
     is_long = F.octet_length(C.CONTENT) > long_file_bytes
-    dealt_out = over_all_cores(_chunks(downloads.where(is_long)), C.FILENAME, "first_row")
-    texts = (
-        f"nullif(try_element_at(fields, places[{index}]), '') AS {name}"
-        for index, name in enumerate(TEXT_COLUMNS)
-    )
     return (
-        _chunks(downloads.where(~is_long))
-        .union(dealt_out)
-        .selectExpr(C.FILENAME, "places", "first_row", "posexplode_outer(chunk) AS (index, record)")
+        in_chunks(downloads.where(~is_long))
+        .union(over_all_cores(in_chunks(downloads.where(is_long)), C.FILENAME, "first_row"))
+        .selectExpr("*", "posexplode_outer(chunk) AS (index, record)")
+        .withColumn(C.ROW_NUMBER, F.expr("bigint(first_row + index)"))
         .withColumn("fields", split_fields(F.col("record")))
-        .selectExpr(C.FILENAME, f"first_row + index AS {C.ROW_NUMBER}", *texts)
-        .to(RAW_ROWS)
+        .drop("first_row", "chunk", "index", "record")
     )
 
 
-def _chunks(downloads: DataFrame) -> DataFrame:
-    """Runs of data records, each with the number of its first and the places of the columns."""
+def raw_rows(downloads: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
+    """One row per data record of the downloads whose header is complete.
+
+    All 18 columns are declared as text. Empty fields, and any missing at a record's end, are null.
+    """
     places = F.transform(portal_headers(), lambda text: F.array_position(HEADER, text).cast("int"))
-    chunks = f"""transform(
-        sequence(1, {DATA_ROWS}, {_CHUNK_RECORDS}),
-        first_row -> struct(first_row, slice({RECORDS}, int(first_row) + 1, {_CHUNK_RECORDS}))
-    )"""
-    return (
-        open_downloads(downloads)
-        .where(f"size({MISSING}) = 0 AND {DATA_ROWS} > 0")
-        .withColumn("places", places)
-        .selectExpr(C.FILENAME, "places", f"inline({chunks}) AS (first_row, chunk)")
+
+    def with_places(opened: DataFrame) -> DataFrame:
+        usable = opened.where(f"size({MISSING}) = 0 AND {DATA_ROWS} > 0")
+        return usable.select(C.FILENAME, RECORDS, places.alias("places"))
+
+    texts = (
+        f"nullif(try_element_at(fields, places[{index}]), '') AS {name}"
+        for index, name in enumerate(TEXT_COLUMNS)
     )
+    records = data_records(downloads, with_places, long_file_bytes)
+    return records.selectExpr(*C.ROW_KEY, *texts).to(RAW_ROWS)
