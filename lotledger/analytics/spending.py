@@ -125,8 +125,9 @@ def company_spend_shares(lots: DataFrame) -> DataFrame:
     totals = marts.spend_by(lots.where(F.isnotnull(C.TAX_ID)), C.TAX_ID).drop(C.COUNT)
     paid = totals.where(F.col(C.TOTAL) > 0)
     running = {RANK: F.lit(1), "running_total": F.col(C.TOTAL)}
-    overall = paid.agg(F.sum(C.TOTAL)).scalar()
-    return running_totals(paid, running, order=largest_first(C.TOTAL, C.TAX_ID)).select(
+    ranked = running_totals(paid, running, order=largest_first(C.TOTAL, C.TAX_ID))
+    overall = ranked.agg(F.sum(C.TOTAL)).scalar()
+    return ranked.select(
         C.TAX_ID,
         RANK,
         C.TOTAL,

@@ -95,7 +95,8 @@ def _in_shared_blocks(cuts: DataFrame, crowded_above: int) -> DataFrame:
         .where("anchors > 0 AND members > 1")
         .selectExpr("block", f"anchors > {crowded_above} AND open_length > {MAX_EDITS} AS crowded")
     )
-    return join_on(cuts, blocks, ["block"])
+    # Spark's size estimates ignore an explode; stored, the blocks are broadcast only if truly few.
+    return join_on(cuts, materialize(blocks), ["block"])
 
 
 def _candidates(members: DataFrame) -> DataFrame:

@@ -64,9 +64,10 @@ def _joined_matches(folded: DataFrame, searches: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.length(text) + 1),
         lambda start: F.array(*(F.substr(text, start, size) for size in sizes)),
     )
+    # Spark's size estimates ignore an explode, so it must not be left to broadcast this join.
     return (
         folded.withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
-        .join(anchored, "gram")
+        .join(anchored.hint("merge"), "gram")
         .where(_matches(F.col("term")))
     )
 

@@ -1,19 +1,23 @@
 """Streams over several batches, with restarts and with stops in the middle of a batch."""
 
 from datetime import date
+from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotledger import columns as C
 from lotledger.plans import incremental, raw_store
+from lotledger.queries import streams
+from lotledger.sources import tables
 from lotledger.sources.store import Store
 from lotledger.sources.tables import INPUT_SCHEMAS, stream_files
 from lotledger.streaming import downloads, lots, records
 from lotledger.streaming.runner import catch_up
 from tests.builders import contract, csv_text, download, lot, write_parquet
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_statement, rows_of
 from tests.faults import stop_at
 
 
@@ -104,3 +108,24 @@ def test_repeated_records_count_once_towards_the_cap(spark, tmp_path, store):
         ("contracts_2023-01-part1", 2, 3, "day"),
         ("contracts_2023-02-part0", 1, 1, "month"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (streams.stream_ingest_exports, "export_files"),
+        (streams.stream_export_spend, "export_files"),
+        (streams.stream_contracts_by_date, "awarded_lots"),
+        (streams.stream_all_companies, "awarded_lots"),
+        (streams.stream_slice_monitor, "portal_records"),
+    ],
+)
+def test_a_table_cut_into_batches_gives_what_it_gives_whole(
+    spark, awkward_dir, tmp_path, monkeypatch, query, table
+):
+    rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
+    for batch in range(3):
+        path = tmp_path / f"{table}.parquet" / f"{batch}.parquet"
+        write_parquet(path, rows[batch::3], INPUT_SCHEMAS[table])
+    monkeypatch.setattr(tables, "stream_files", partial(stream_files, bytes_per_batch=1))
+    assert assert_matches_statement(query(spark, str(tmp_path)), query.__name__, awkward_dir) > 0
