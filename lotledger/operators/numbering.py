@@ -11,6 +11,10 @@ from lotledger.scratch import materialize
 
 PART_ROWS = 50_000
 
+# ``_group`` is the group as read from the stored plan. The original may be a constant, which Spark
+# drops from a window but not from a range partitioning, and would then shuffle the parts again.
+_PART = ("_group", "_part")
+
 
 def number_in_parts(
     rows: DataFrame,
@@ -36,8 +40,8 @@ def number_in_parts(
     placed = join_on(blocked, parts.drop("_rows"), [by, "_block"])
     # Only copies can make a block hold more rows than it has positions.
     if parts.where(F.col("_rows") > 2 * part_rows).isEmpty():
-        number = F.col("_offset") + F.row_number().over(so_far([by, "_part"], [position]))
-        numbered = placed.repartitionByRange(by, "_part").withColumn(name, number)
+        number = F.col("_offset") + F.row_number().over(so_far(_PART, [position]))
+        numbered = placed.repartitionByRange(*_PART).withColumn(name, number)
     else:
         numbered = _number_copies(placed, by, position, name, part_rows)
     return numbered.select(*rows.columns, name)
@@ -50,6 +54,7 @@ def _plan_parts(blocked: DataFrame, by: str, part_rows: int) -> DataFrame:
         running_totals(sizes, {"_so_far": F.col("_rows")}, by=[by], order=["_block"])
         .withColumn("_part", F.expr(f"(_so_far - _rows) div {part_rows}"))
         .withColumn("_offset", F.expr("min(_so_far - _rows)").over(Window.partitionBy(by, "_part")))
+        .withColumn("_group", F.col(by))
         .drop("_so_far")
     )
 
@@ -58,7 +63,7 @@ def _number_copies(
     placed: DataFrame, by: str, position: str, name: str, part_rows: int
 ) -> DataFrame:
     """Fold copies into one row with a range of numbers, and unfold the range part by part."""
-    last = F.col("_offset") + F.sum("_copies").over(so_far([by, "_part"], [position]))
+    last = F.col("_offset") + F.sum("_copies").over(so_far(_PART, [position]))
     parts = f"sequence((_last - _copies) div {part_rows}, (_last - 1) div {part_rows})"
     numbers = (
         f"sequence(greatest(_last - _copies, _part * {part_rows}) + 1,"
@@ -69,7 +74,7 @@ def _number_copies(
         .agg(row_count("_copies"))
         .withColumn("_last", last)
         .withColumn("_part", F.explode(F.expr(parts)))
-        .transform(over_all_cores, by, "_part")
+        .transform(over_all_cores, *_PART)
         .withColumn(name, F.explode(F.expr(numbers)))
-        .repartitionByRange(by, "_part")
+        .repartitionByRange(*_PART)
     )

@@ -8,6 +8,7 @@ from lotledger import columns as C
 from lotledger.plans import extract
 from lotledger.plans.periods import Period
 from lotledger.schema import PORTAL_RECORDS
+from lotledger.scratch import materialize
 from lotledger.sources.exports import read_exports
 from tests.builders import HEADERS, csv_records, frame
 from tests.comparison import rows_of
@@ -75,7 +76,7 @@ def test_texts_survive_the_trip_through_csv(spark, tmp_path):
 def test_a_large_export_is_written_in_ordered_parts_and_replaced_whole(
     spark, tmp_path, many_partitions, caplog
 ):
-    given = records(spark, [date(2023, 1, 1)] * 60 + [date(2023, 1, 3)])
+    given = materialize(records(spark, [date(2023, 1, 1)] * 60 + [date(2023, 1, 3)]))
 
     def export(start, end):
         limits = {"row_cap": 60, "part_rows": 10}
