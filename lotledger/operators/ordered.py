@@ -93,7 +93,9 @@ class RowOrder:
         return counted.withColumn(name, F.sum(name).over(window)).where(F.isnotnull(self.position))
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.partitions, self.source, BLOCK)
+        # Where each source is one block, partitioning by it alone also serves sums per source.
+        keys = [self.source, BLOCK] if self.has_long_sources else [self.source]
+        return rows.repartition(self.partitions, *keys)
 
     def _block_so_far(self) -> WindowSpec:
         return so_far([self.source, BLOCK], [self.position])

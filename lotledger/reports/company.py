@@ -14,6 +14,7 @@ from lotledger.operators.joins import with_count
 from lotledger.operators.ranking import SHARE, ascending, largest_first
 from lotledger.reports import filters
 from lotledger.reports.filters import EVERYTHING, SELECTION_ID, Selection
+from lotledger.scratch import materialize
 
 BREAKDOWNS = {
     "authority": C.AUTHORITY,
@@ -65,8 +66,8 @@ def pages_for_selections(company_dims: DataFrame, saved: DataFrame) -> DataFrame
     """The profile of each saved selection's company under its ticked types, largest first."""
     chosen = F.col(C.TAX_ID) == F.col("nif")
     # Spark pushes a semi join below the mart's aggregation, if that is still to be computed.
-    opened = company_dims.join(saved, chosen, "semi").join(saved, chosen)
-    profiles = _profiles(opened.where(filters.passes_saved_types()), SELECTION_ID)
+    opened = company_dims.drop(C.AWARDEE).join(saved, chosen, "semi").join(saved, chosen)
+    profiles = _profiles(materialize(opened.where(filters.passes_saved_types())), SELECTION_ID)
     by_value = [F.desc(MART_ROWS), *largest_first(C.TOTAL, "name")]
     return profiles.orderBy(*ascending(SELECTION_ID, "breakdown"), *by_value)
 
