@@ -66,17 +66,17 @@ def completed_rows(
     """Every raw row, cleaned and with what it inherits from earlier rows of its contract."""
     order = order or file_order(raw)
     inherited = (*INHERITED, cleaning.CLEANED_TYPE) if corrections.inherit_type else INHERITED
-    # What is never inherited is cleaned after the fill. All in one stage, the generated code
-    # would be too long for the JVM to compile, and run at half the speed.
+    # Cleaning is spread over three stages. All in one, the generated code would be too long for
+    # the JVM to compile. Amounts come first, or a filter on their total would parse them again.
     return (
-        order.spread(raw)
+        cleaning.clean_amounts(raw)
+        .transform(order.spread)
         .transform(cleaning.clean_tenders)
         .transform(cleaning.clean_dates)
         .transform(cleaning.split_authority_paths)
         .transform(cleaning.clean_contract_types)
         .transform(order.forward_fill, inherited, C.TITLE)
         .transform(cleaning.recode_contract_types)
-        .transform(cleaning.clean_amounts)
         .transform(cleaning.clean_awardees, corrections)
     )
 
