@@ -39,7 +39,7 @@ SELECT
         euros[4] AS importe_de_las_prorrogas,
         euros[5] AS importe_de_la_liquidacion,
         try_cast(regexp_extract(no_de_ofertas, '^\s*([-+]?\d+)\s*$', 1) AS BIGINT) AS no_de_ofertas,
-        if(fecha_del_contrato ~ '(?s).*\d de [[:alpha:]]+ del \d{4}.*', signed, NULL)
+        if(regexp_matches(fecha_del_contrato, '\d de [[:alpha:]]+ del \d{4}'), signed, NULL)
             AS fecha_del_contrato,
         upper(nif_del_adjudicatario).regexp_replace('[^A-Z0-9]', '').trim(' ' || chr(160))
             AS nif_del_adjudicatario,

@@ -15,4 +15,6 @@ dated AS (
 SELECT folder, filename, createddate AS covered
 FROM {{sliced_days}}
 WHERE name IN (month_slice.slice_name || '.csv', week_slice.slice_name || '.csv')
-    OR name ~ (month_slice.slice_name || strftime(createddate, '-part[0-9]-day%d[.]csv'))
+    OR regexp_full_match(
+        name, month_slice.slice_name || strftime(createddate, '-part[0-9]-day%d[.]csv')
+    )

@@ -6,8 +6,8 @@ import pytest
 
 from lotledger import columns as C
 from lotledger.cli import main
-from lotledger.schema import PORTAL_RECORDS
-from tests.builders import contract, csv_text, write_parquet
+from lotledger.schema import AWARDED_LOTS, PORTAL_RECORDS, RELOADED_ROWS
+from tests.builders import contract, csv_text, file_rows, lot, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -52,6 +52,32 @@ def test_extracted_exports_can_be_transformed_and_queried(tmp_path, capsys):
     assert "|contracts_2023-04.csv|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_landed_files_can_be_reloaded_rebuilt_and_quarantined(tmp_path, capsys):
+    def printed(*arguments):
+        main([str(argument) for argument in arguments])
+        return capsys.readouterr().out.replace(" ", "")
+
+    name, store, reloads = "contracts_2023-03.csv", tmp_path / "store", tmp_path / "again.parquet"
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / name).write_bytes(csv_text([PAPER]).encode())
+    again = file_rows(name, [PAPER | {C.AWARD: "0,00"}], reload_id=1)
+    write_parquet(reloads, again, RELOADED_ROWS)
+
+    assert "|ok|1|" in printed("land", tmp_path / "csv", tmp_path)
+    printed("transform", tmp_path / "landed", store)
+    printed("backfill", reloads, "2023-03-01", "2023-03-01", store)
+    assert "|removed|1|" in printed("rebuild", store)
+    printed("upsert", reloads, store)
+    assert "|zero_total|1|" in printed("quarantine", store)
+
+
+def test_a_stream_without_an_as_of_day_counts_every_lot(spark, tmp_path):
+    lots = [lot(), lot(fecha_del_contrato=date(2204, 1, 1))]
+    write_parquet(tmp_path / "inbox/0.parquet", lots, AWARDED_LOTS)
+    main(["follow", "daily", str(tmp_path / "inbox"), str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "live_contracts_by_date")).count() == 2
+
+
 def test_a_query_can_be_saved(spark, data_dir, tmp_path):
     main(["query", "company_ranking", data_dir, "--save-in", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "company_ranking")).count() == 50
