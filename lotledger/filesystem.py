@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on whatever file system Spark itself would use."""
 
 import json
+import re
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which a task finds that path with Arrow's file systems."""
+    return re.sub(r"^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@"))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     files, located = locate(spark, folder)

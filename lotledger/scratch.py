@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -25,29 +26,72 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read from scratch space, by ``spark`` if given.
 
-    This cuts the lineage. It also tells Spark their true size, by which it chooses between a
-    broadcast and a shuffle wherever they are joined.
+    This cuts the lineage and frees the shuffle files behind it. It also tells Spark the rows' true
+    size, by which it chooses between a broadcast and a shuffle wherever they are joined.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(spark), spark)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give a block a new scratch folder of its own, and free it when the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block a new scratch folder of its own, and free it when the block ends.
+
+    The block gets a function that materializes rows outside that folder, for its results.
+    """
+    results = scratch_folder(spark)
     folder = scratch_folder(spark)
     files, made_here = locate(spark, folder)
     files.mkdirs(made_here)
     outer = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _stored(rows, f"{results}/{uuid.uuid4().hex}", spark)
     finally:
         _scope_folder.reset(outer)
         files.delete(made_here, True)
 
 
+class ScratchTable:
+    """A table that a loop replaces again and again. Only its latest version takes up space."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._spark = rows.sparkSession
+        self._path = scratch_folder(self._spark)
+        self.rows = _stored(rows, self._path, self._spark)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the current one."""
+        path = scratch_folder(self._spark)
+        self.rows = _stored(rows, path, self._spark)
+        self.free()
+        self._path = path
+        return self.rows
+
+    def free(self) -> None:
+        """Give the space back. The rows cannot be read afterwards."""
+        files, made_here = locate(self._spark, self._path)
+        files.delete(made_here, True)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each write in the block drop its shuffle files as it ends, not at some later time."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false") == "true"
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
+
+
+def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _application_folder(spark: SparkSession, application_id: str) -> str:
     """Make a new folder for this run, which is freed when the application ends."""

@@ -6,10 +6,8 @@ and a retried task writes the same files again.
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.filesystem import make_folder, qualified
+from lotledger.filesystem import arrow_uri, make_folder, qualified
 from lotledger.scratch import materialize
 
 AREA = "area"
@@ -58,7 +56,7 @@ def write_named_files(files: DataFrame, folder: str) -> DataFrame:
     without their content, once all files are in place.
     """
     make_folder(files.sparkSession, f"{folder}/{_STAGING}")
-    uri = _arrow_uri(files.sparkSession, folder)
+    uri = arrow_uri(files.sparkSession, folder)
     returned = files.drop(C.CONTENT).schema
     needed = ["path", C.CONTENT, REPLACE_ONLY]
 
@@ -106,7 +104,3 @@ def _encoded(name: Column) -> Column:
 
 def _decoded(path: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-
-
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@"))
