@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from typing import Any
 from urllib.parse import quote
 
@@ -39,24 +40,52 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(located)
 
 
-def read_note(spark: SparkSession, path: str) -> Any:
-    """The value in a small JSON file; ``None`` if it is missing or was never completed."""
+def read_file(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file; ``None`` if it is missing."""
     files, located = locate(spark, path)
     if not files.exists(located):
         return None
-    stream = files.open(located)
+    stream = _without_checksums(files).open(located)
     try:
-        text = stream.readAllBytes()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
-    return json.loads(text) if text else None
 
 
-def write_note(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a value to a small JSON file."""
-    files, located = locate(spark, path)
-    stream = files.create(located, True)
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under another name and rename it, so that nobody sees a part of it."""
+    folder, _, name = qualified(spark, path).rpartition("/")
+    files, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    files, target = _without_checksums(files), locate(spark, f"{folder}/{name}")[1]
+    stream = files.create(draft, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
+    if files.getUri().getScheme() == "file":
+        if not files.rename(draft, target):
+            raise OSError(f"cannot write {path}")
+        return
+    # Elsewhere, only this kind of rename may take the place of an earlier file.
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, target, options)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file; ``None`` if it is missing or was never completed."""
+    try:
+        return json.loads(read_file(spark, path) or b"null")
+    except json.JSONDecodeError:
+        return None
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a value to a small JSON file. A stop leaves the earlier value or the new one."""
+    write_file(spark, path, json.dumps(value).encode())
+
+
+def _without_checksums(files: Any) -> Any:
+    """Local files have their checksum in a second file, and the two cannot be renamed at once."""
+    return files.getRawFileSystem() if files.getUri().getScheme() == "file" else files

@@ -19,8 +19,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path in scratch space."""
-    parent = _scope_folder.get() or _application_folder(spark, spark.sparkContext.applicationId)
-    return f"{parent}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder that lasts as long as the application."""
+    return _application_folder(spark, spark.sparkContext.applicationId)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
