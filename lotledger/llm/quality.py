@@ -27,7 +27,7 @@ _PRIOR_WEIGHTS = (2.0, 1000.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. The first two reject a document; breaking any of them counts against its host."""
+    """The limits. A document that breaks one is rejected, and counts against its host."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -106,7 +106,7 @@ def judge_documents(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``host``, signals, ``base_failed``, host verdict and ``kept``.
 
-    A document is kept unless it fails a base rule or its host is rejected. A null text has no words
+    A document is kept unless it breaks a rule or its host is rejected. A null text has no words
     and fails. A row with a null host has no ``host_rate`` and is judged by its text alone. A
     repeated row counts each time. Texts are read once and never shuffled.
     """
@@ -129,12 +129,12 @@ def _judged(docs: DataFrame, host: Column | str, rules: Rules) -> DataFrame:
     signals = materialize(docs.select(corpus.document_key(), _host(host), measured))
     verdicts = host_verdicts(signals, rules).select("host", "host_rate", "host_rejected")
     rejected = F.coalesce("host_rejected", F.lit(False))
-    # The verdicts are stored, so Spark broadcasts them if they are few; if not, it splits hot hosts.
+    # The hosts are stored, so Spark broadcasts them if they are few; if not, it splits hot ones.
     return join_on(signals, verdicts, ["host"], "left").withColumns(
         {
             "host_rejected": rejected,
             "base_failed": rules.base_failed(),
-            "kept": ~(rules.base_failed() | rejected),
+            "kept": ~(rules.any_failed() | rejected),
         }
     )
 
