@@ -2,7 +2,7 @@
 
 A run is a Parquet table that is bucketed and sorted by ``line_hash``. All runs have the same
 buckets, so a batch is shuffled once and then merge-joined with each run, and no run is shuffled to
-be joined or compacted. Runs never change; a small note names the current ones.
+be joined. Runs never change; a small note names the current ones.
 """
 
 import uuid
@@ -16,6 +16,8 @@ from lotledger.filesystem import qualified, read_note, write_note
 from lotledger.operators.joins import union_all
 from lotledger.scratch import freeing_shuffles
 
+_SCHEMA = "line_hash binary, doc_id long"
+
 
 class LineRuns:
     """For each ``line_hash``, the ``doc_id`` that keeps the line. One job may write at a time.
@@ -44,8 +46,7 @@ class LineRuns:
 
         Adding a batch again adds no hash, so a job that was stopped can simply be repeated.
         """
-        fresh = lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id"))
-        fresh = fresh.repartition(self._state["buckets"], "line_hash")
+        fresh = self._in_buckets(lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id")))
         for name in self._names():
             fresh = fresh.join(self._read(name).hint("merge"), "line_hash", "anti")
         levels = [list(level) for level in self._state["levels"]]
@@ -58,7 +59,7 @@ class LineRuns:
     def keepers(self) -> DataFrame:
         """Every ``line_hash`` that was added, once, with the ``doc_id`` that keeps it."""
         runs = [self._read(name) for name in self._names()]
-        return union_all(runs or [self._spark.createDataFrame([], "line_hash binary, doc_id long")])
+        return union_all(runs or [self._spark.createDataFrame([], _SCHEMA)])
 
     def runs_per_level(self) -> list[int]:
         """The number of current runs on each level, from the newest and smallest upwards."""
@@ -75,12 +76,16 @@ class LineRuns:
         for number, level in enumerate(levels):
             if len(level) < self._fanout:
                 continue
-            merged = union_all(self._read(name) for name in level)
+            folders = [f"{self._folder}/{name}" for name in level]
+            merged = self._spark.read.schema(_SCHEMA).parquet(*folders)
             if number + 1 == len(levels):
                 levels.append([])
-            levels[number + 1].append(self._write(merged.dropDuplicates(["line_hash"])))
+            levels[number + 1].append(self._write(self._in_buckets(merged)))
             level.clear()
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._state["buckets"], "line_hash")
+
     def _write(self, rows: DataFrame) -> str:
         name = f"run-{uuid.uuid4().hex}"
         writer = rows.write.bucketBy(self._state["buckets"], "line_hash").sortBy("line_hash")
@@ -92,7 +97,7 @@ class LineRuns:
         location = f"{self._folder}/{name}".replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as table:
             self._spark.sql(
-                f"CREATE TABLE {table} (line_hash BINARY, doc_id BIGINT) USING parquet "
+                f"CREATE TABLE {table} ({_SCHEMA}) USING parquet "
                 "CLUSTERED BY (line_hash) SORTED BY (line_hash) "
                 f"INTO {self._state['buckets']} BUCKETS LOCATION '{location}'"
             )
