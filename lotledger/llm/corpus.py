@@ -33,6 +33,21 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("key")
 
 
+def digest(content: Column) -> Column:
+    """128 bits of the SHA-256 of a text or of bytes, which may stand for them in joins."""
+    return F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
+
+
+def text_digest() -> Column:
+    """The ``digest`` of a document's text."""
+    return digest(whole_text()).alias("digest")
+
+
+def digested(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``digest`` and ``text``."""
+    return docs.select(document_id(), text_digest(), whole_text())
+
+
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     """Each row's ``key``, and the row itself as the struct ``document``, safe from name clashes."""
     return docs.select(document_key(), F.struct("*").alias("document"), *more)
