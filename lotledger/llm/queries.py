@@ -1,14 +1,38 @@
 """Ready-made ``(spark, data_dir)`` queries: each corpus operator over its whole table.
 
 Texts and ids are reported as digests, so that two runs can be compared without moving them.
+Vocabularies are taken from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import licenses, lines, quality
+from lotledger.llm import bpe, licenses, lines, packing, quality, repeats, token_files, warc
 from lotledger.llm.corpus import read_documents
 from lotledger.llm.license_templates import BASE_PHRASES, TEMPLATES
+from lotledger.llm.linking import Likeness
+from lotledger.llm.near_duplicates import near_duplicates
+from lotledger.llm.tokens import WORD_VOCABULARY, DocumentTokenizer, vocabulary_path
+from lotledger.scratch import scratch_folder
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum as read back."""
+    folder = scratch_folder(spark)
+    tokenizer = DocumentTokenizer(vocabulary_path(WORD_VOCABULARY), end=2)
+    token_files.write_token_files(read_documents(spark, data_dir), tokenizer, folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with byte-level BPE and decode it again."""
+    ranks = bpe.load_ranks(vocabulary_path(bpe.BYTE_VOCABULARY))
+    encoded = bpe.encode(read_documents(spark, data_dir), ranks)
+    return bpe.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +42,20 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that share 85% of their three-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir), Likeness(shingle_words=3, percent=85))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, with revisits for repeated payloads, and report the records read back."""
+    folder = scratch_folder(spark)
+    warc.archive_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return warc.read_pages(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, the verdict on its source, and whether it is kept."""
     return quality.judge_documents(read_documents(spark, data_dir)).select(
@@ -25,6 +63,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def length_bucket_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of token ids, each with its batch and its padding."""
+    return packing.pack_documents(read_documents(spark, data_dir))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 400 bytes that occur more than once."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, with the similarity of its best match."""
     base_numbers = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
