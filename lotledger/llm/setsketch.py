@@ -90,7 +90,8 @@ class Comparison:
         """A likelihood-ratio test, which a pair at the threshold fails with a chance of ``miss``."""
         best = self.similarity()
         evidence = self._log_likelihood(best) - self._log_likelihood(threshold)
-        return (best >= threshold) | (evidence <= -math.log(miss))
+        sizes_allow = abs(self._own - self._other) <= (1 - threshold) / (1 + threshold) + 1e-9
+        return sizes_allow & ((best >= threshold) | (evidence <= -math.log(miss)))
 
     def _log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
         chances = (
