@@ -39,6 +39,8 @@ def pretokenize(texts: pa.Array) -> PreTokens:
     border = np.zeros(len(data) + 1, bool)
     border[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     border[:-2] |= (data[:-1] == ord(" ")) & letter[1:]
+    # A letter that opens the next text does not follow the space that ends this one.
+    border[offsets - 1] = False
     border[offsets] = True
     cuts = np.flatnonzero(border)
     stretches = arrays.binary_of(data, cuts).view(pa.string()).dictionary_encode()
