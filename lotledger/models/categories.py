@@ -1,55 +1,47 @@
-"""Categories of spending, discovered from the words of contract titles."""
-
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
-from pyspark.ml.linalg import Vectors
+"""Categories of spending, discovered from the words of contract titles.
+
+A title names an act, a subject, and where or when: "Mejora de redes de datos en el campus". Its
+category is the subject. Which words are acts, and which belong together as one subject, is learnt
+by counting neighbouring words over all distinct titles. Every word counts, however rare, and the
+number of categories is whatever the titles hold.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.aggregates import pick_by_weight, row_count, sums
-from lotledger.models.features import FEATURES, title_words
-from lotledger.models.tenders import TYPE_CLASSES
-from lotledger.operators.joins import union_all
+from lotledger.functions.keys import fingerprint
+from lotledger.operators.joins import join_on
 from lotledger.operators.ranking import share_of_total
 from lotledger.scratch import materialize
 
 UNCATEGORISED = "(sin categoría)"
 
-# Words for the act of buying, which say nothing of what is bought.
+# Words for the act of buying, which say nothing of what is bought. Others are learnt.
 PURCHASING_WORDS = """
     acuerdo adquisición alquiler apoyo asistencia compra contratación contrato coordinación dotación
     ejecución encargo entrega expediente gasto gestión lote obra obras pedido prestación propuesta
     refuerzo reposición servicio servicios suministro suministros urgente
 """.split()
+# Prepositions with which a title turns from its subject to a place, a time or a manner.
+_TURNING_WORDS = "con desde durante en entre hasta mediante para por según sin".split()
 
-_LABEL_WORDS = 3
-# Rarer words, such as the name of a village, make no category.
-_MIN_TITLES_PER_WORD = 3
-_MIN_SHARE_PER_WORD = 0.001
-# A word's mix of types is trusted as if it had this many more titles of the usual mix.
-_PRIOR_TITLES = 10
-# A centre's length is its titles' mean cosine with it. Two unrelated subjects would give 0.71.
-_MIN_COHERENCE = 0.8
-_PASSES = 3
+# A word is an act if it nearly always opens a phrase, and no follower has half of those.
+_ACT_OPENS = 0.9
+_ACT_TOP_FOLLOWER = 0.5
+# Two words belong together if they stand so more than once, and in this share of either one's uses.
+_BOUND_SHARE = 1 / 3
 
 
-def spend_categories(
-    lots: DataFrame, seed: int, clusters: int = 48, vocabulary_size: int = 2000
-) -> DataFrame:
+def spend_categories(lots: DataFrame) -> DataFrame:
     """One row per category, with an example title and its titles, lots and spending.
 
-    Every lot is in exactly one. Titles that fit no category make up ``(sin categoría)``.
+    Every lot is in exactly one. Titles that name no subject make up ``(sin categoría)``.
     """
     totals = materialize(
-        categorise_titles(lots, seed, clusters, vocabulary_size)
+        categorise_titles(lots)
         .groupBy("category")
         .agg(
             pick_by_weight(C.TITLE, "lots").alias("example_title"),
@@ -60,86 +52,65 @@ def spend_categories(
     return share_of_total(totals, C.TOTAL)
 
 
-def categorise_titles(lots: DataFrame, seed: int, clusters: int, vocabulary_size: int) -> DataFrame:
-    """Each distinct title with its lots, its spending and a ``category`` named by leading words.
-
-    K-means lumps rare subjects together, so the titles of incoherent clusters are clustered again.
-    """
-    typed = (F.expr(f"max(int({C.CONTRACT_TYPE} = '{name}')) AS {name}") for name in TYPE_CLASSES)
+def categorise_titles(lots: DataFrame) -> DataFrame:
+    """Each distinct title with its lots, its spending and its subject's words as ``category``."""
     titles = materialize(
         lots.groupBy(C.TITLE)
-        .agg(row_count("lots"), *sums(C.TOTAL), *typed)
-        .withColumn("words", title_words())
+        .agg(row_count("lots"), *sums(C.TOTAL))
+        .withColumn("words", _leading_phrase())
+        .withColumn("phrase", fingerprint("words"))
     )
-    kept = [C.TITLE, "lots", C.TOTAL]
-    weights = _telling_words(titles, vocabulary_size)
-    if not weights:
-        return titles.select(*kept, F.lit(UNCATEGORISED).alias("category"))
-
-    encoded = _encoder(weights).transform(titles)
-    vectors = materialize(encoded.select(*kept, FEATURES, F.lit(UNCATEGORISED).alias("category")))
-    has_words = F.size(F.unwrap_udt(FEATURES)["values"]) > 0
-    settled, pending = [vectors.where(~has_words)], vectors.where(has_words)
-    for _ in range(_PASSES):
-        if not pending.isEmpty():
-            labelled = materialize(_clustered(pending, list(weights), clusters, seed))
-            settled.append(labelled.where(F.col("category") != UNCATEGORISED))
-            pending = labelled.where(F.col("category") == UNCATEGORISED)
-    return union_all([*settled, pending]).drop(FEATURES)
-
-
-def _clustered(vectors: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
-    model = KMeans(k=clusters, seed=seed, maxIter=6, tol=0.01).fit(vectors)
-    labels = F.lit([_label(centre, vocabulary) for centre in model.clusterCenters()])
-    assigned = model.transform(vectors)
-    return assigned.withColumn("category", F.get(labels, "prediction")).drop("prediction")
-
-
-def _telling_words(titles: DataFrame, size: int) -> dict[str, float]:
-    """The ``size`` most useful words, each with its weight.
-
-    A word for what is bought leans to one contract type, while one for where or when does not. So
-    a word's rarity is scaled by how far its mix of types is from the mix of all titles.
-    """
-    all_titles, *per_type = titles.agg(row_count("titles"), *sums(*TYPE_CLASSES)).first()
-    if not all_titles:
-        return {}
-    typed = max(sum(per_type), 1)
-    usual = {name: count / typed for name, count in zip(TYPE_CLASSES, per_type, strict=True)}
-    weight = F.log1p(all_titles / F.col("titles")) * (_lean(usual) + 0.01)
-    common = max(_MIN_TITLES_PER_WORD, _MIN_SHARE_PER_WORD * all_titles)
-    ignored = [*StopWordsRemover.loadDefaultStopWords("spanish"), *PURCHASING_WORDS]
-    words = (
-        titles.select(F.explode("words").alias("word"), *TYPE_CLASSES)
-        .groupBy("word")
-        .agg(row_count("titles"), *sums(*TYPE_CLASSES))
-        .where((F.col("titles") >= common) & ~F.col("word").isin(ignored))
-        .withColumn("weight", weight)
-        .orderBy(F.desc(F.col("weight") * F.col("titles")), "word")
-        .limit(size)
+    subject = F.array_join(F.slice("words", F.col("first") + 1, F.expr("last - first + 1")), " ")
+    return join_on(titles, _subjects(titles), ["phrase"], "left").select(
+        C.TITLE, "lots", C.TOTAL, F.coalesce(subject, F.lit(UNCATEGORISED)).alias("category")
     )
-    return {row.word: row.weight for row in words.collect()}
-
 
-def _lean(usual: dict[str, float]) -> Column:
-    typed = sum(F.col(name) for name in usual)
-    surplus = sum(F.abs(F.col(name) - share * typed) for name, share in usual.items())
-    return surplus / (typed + _PRIOR_TITLES)
 
-
-def _encoder(weights: dict[str, float]) -> PipelineModel:
-    scale = Vectors.dense(list(weights.values()))
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(weights), "words", "counts"),
-            ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol=FEATURES),
-        ]
+def _leading_phrase() -> Column:
+    """The telling words of a title, from the first of them to the end of its clause."""
+    empty = StopWordsRemover.loadDefaultStopWords("spanish")
+    skipped = "|".join([*empty, *PURCHASING_WORDS, r"\p{L}"])
+    opening = rf"^(?:\P{{L}}|(?:{skipped})(?!\p{{L}}))*+"
+    turn = rf"[,;:.(|]|(?<!\p{{L}})(?:{'|'.join(_TURNING_WORDS)})(?!\p{{L}})"
+    clause = F.split(F.regexp_replace(F.lower(C.TITLE), opening, ""), turn, 2)[0]
+    words = F.regexp_extract_all(clause, F.lit(r"\p{L}{2,}"), 0)
+    return F.filter(words, lambda word: ~word.isin(empty))
+
+
+def _subjects(titles: DataFrame) -> DataFrame:
+    """For each ``phrase``, the places of the ``first`` and the ``last`` word of its subject."""
+    neighbours = materialize(
+        titles.groupBy("phrase", "words")
+        .agg(row_count("titles"))
+        .selectExpr(
+            "phrase",
+            "titles",
+            "inline(transform(words, (word, place) -> (word, place, get(words, place + 1))))"
+            " AS (word, place, next)",
+        )
+    )
+    is_act = (F.col("place") == 0) & F.col("is_act") & F.isnotnull("next")
+    return (
+        join_on(neighbours, _judged_pairs(neighbours), ["word", "next"])
+        .groupBy("phrase")
+        .agg(
+            F.max(is_act.cast("int")).alias("first"),
+            F.min(F.when(~is_act & ~F.col("is_bound"), F.col("place"))).alias("last"),
+        )
     )
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    if np.linalg.norm(centre) < _MIN_COHERENCE:
-        return UNCATEGORISED
-    leading = np.argsort(-centre, kind="stable")[:_LABEL_WORDS]
-    return " ".join(sorted(vocabulary[n] for n in leading if centre[n] >= centre.max() / 2))
+def _judged_pairs(neighbours: DataFrame) -> DataFrame:
+    """For each ``word`` and ``next``: whether the word ``is_act``, and the pair ``is_bound``."""
+    opening = F.when((F.col("place") == 0) & F.isnotnull("next"), F.col("titles")).otherwise(0)
+    pairs = materialize(
+        neighbours.groupBy("word", "next").agg(*sums("titles"), F.sum(opening).alias("opens"))
+    )
+    uses, opens = F.sum("titles"), F.sum("opens")
+    is_act = (opens >= _ACT_OPENS * uses) & (F.max("opens") < _ACT_TOP_FOLLOWER * opens)
+    words = pairs.groupBy("word").agg(uses.alias("uses"), is_act.alias("is_act"))
+    followers = words.select("word", "uses").toDF("next", "next_uses")
+    enough = F.greatest(F.lit(2), _BOUND_SHARE * F.least("uses", "next_uses"))
+    is_bound = F.isnotnull("next") & (F.col("titles") >= enough)
+    both = join_on(join_on(pairs, words, ["word"]), followers, ["next"], "left")
+    return both.select("word", "next", "is_act", is_bound.alias("is_bound"))

@@ -1,4 +1,4 @@
-"""Inputs that several models share. Vectors are bounded, so no model grows with the data."""
+"""Inputs that several models share."""
 
 from collections.abc import Iterable, Sequence
 
@@ -27,9 +27,9 @@ def category_terms(combinations: Iterable[Sequence[str]]) -> Column:
     return F.array(*terms)
 
 
-def term_counter(size: int, min_examples: int = 1) -> CountVectorizer:
-    """An encoder of ``terms`` as ``features`` that knows at most the ``size`` commonest terms."""
-    return CountVectorizer(inputCol=TERMS, outputCol=FEATURES, vocabSize=size, minDF=min_examples)
+def term_counter() -> CountVectorizer:
+    """An encoder of ``terms`` as ``features`` that knows every term of its examples."""
+    return CountVectorizer(inputCol=TERMS, outputCol=FEATURES, vocabSize=2**31 - 1)
 
 
 def with_hashed_terms(rows: DataFrame, terms: Column, size: int) -> DataFrame:

@@ -1,20 +1,23 @@
-"""A forecast of monthly numbers of lots: a yearly trend spread over a seasonal pattern."""
+"""A forecast of monthly numbers of lots: a yearly trend spread over a seasonal pattern.
 
-import statistics
+A month is judged by the same month of other years. So a peak that comes every year is forecast in
+full, and a backlog that came once moves neither the pattern nor the trend.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.aggregates import row_count, sums
 from lotledger.functions.numbers import or_zero
 from lotledger.scratch import materialize
+from lotledger.shipping import ship_package
 
-MONTHS = range(1, 13)
-# A type with this many lots gives its own trend and the common one equal weight.
-_LOTS_FOR_OWN_TREND = 2000
-# No month counts for more than this many usual ones, so that a backlog does not bend the trend.
-_SPIKE_FACTOR = 3
+MONTHS = 12
+# A type with this many lots gives its own trend and pattern and the common ones equal weight.
+_LOTS_FOR_OWN_MODEL = 2000
 
 
 def forecast_monthly_awards(lots: DataFrame, year: int, history_years: int = 4) -> DataFrame:
@@ -30,49 +33,63 @@ def forecast_monthly_awards(lots: DataFrame, year: int, history_years: int = 4)
         .groupBy(C.PUBLICATION_TYPE, F.year(C.DATE).alias("year"), F.month(C.DATE).alias("month"))
         .agg(row_count("lots"))
     )
-    ceiling = _SPIKE_FACTOR * F.median("lots").over(Window.partitionBy(C.PUBLICATION_TYPE))
-    history = monthly.where(F.col("year") < year).withColumn("lots", F.least("lots", ceiling))
-    all_types = history.groupBy("year", "month").agg(*sums("lots")).collect()
-    counts = {(row.year, row.month): row.lots for row in all_types}
+    history, actual = monthly.where(F.col("year") < year), monthly.where(F.col("year") == year)
+    all_types = _grid(history.groupBy("year", "month").agg(*sums("lots")).toArrow(), years)
 
-    actual = monthly.where(F.col("year") == year).drop("year")
-    season = F.element_at(F.lit(_monthly_shares(counts, years)), F.col("month"))
+    def of_type(counts: pa.Table) -> pa.Table:
+        return pa.table(
+            {
+                C.PUBLICATION_TYPE: pa.repeat(counts[C.PUBLICATION_TYPE][0], MONTHS),
+                "month": np.arange(1, MONTHS + 1, dtype=np.int32),
+                "forecast_lots": next_year(_grid(counts, years), all_types),
+            }
+        )
+
+    ship_package(lots.sparkSession)
     return (
         history.groupBy(C.PUBLICATION_TYPE)
-        .agg(_next_year_total(counts, years).alias("year_total"))
-        .withColumn("month", F.explode(F.lit(list(MONTHS))))
+        .applyInArrow(of_type, f"{C.PUBLICATION_TYPE} string, month int, forecast_lots double")
         .join(actual, [C.PUBLICATION_TYPE, "month"], "left")
         .select(
             C.PUBLICATION_TYPE,
             F.make_date(F.lit(year), "month", F.lit(1)).alias("period_start"),
             or_zero("lots").alias("lots"),
-            (F.col("year_total") * season).alias("forecast_lots"),
+            "forecast_lots",
         )
     )
 
 
-def _monthly_shares(counts: dict[tuple[int, int], float], years: range) -> list[float]:
-    """Each month's usual share of a year. Medians keep one huge contract out of the pattern."""
-    by_year = [[counts.get((year, month), 0) for month in MONTHS] for year in years]
-    shares = [[count / sum(months) for count in months] for months in by_year if any(months)]
-    usual = [statistics.median(month) for month in zip(*shares, strict=True)]
-    if not any(usual):
-        return [1 / len(MONTHS)] * len(MONTHS)
-    return [share / sum(usual) for share in usual]
+def next_year(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The twelve months after a grid of years by months. A small type leans on all types' grid."""
+    trust = own.sum() / (own.sum() + _LOTS_FOR_OWN_MODEL)
+    pattern = trust * _pattern(own) + (1 - trust) * _pattern(common)
+    levels, common_levels = _levels(own, pattern), _levels(common, _pattern(common))
+    growth = _extended(common_levels) / (common_levels.mean() or 1)
+    return pattern * max(trust * _extended(levels) + (1 - trust) * growth * levels.mean(), 0)
 
 
-def _next_year_total(counts: dict[tuple[int, int], float], years: range) -> Column:
-    """Aggregate of one type's history: a least-squares line through its yearly totals, extended.
+def _grid(counts: pa.Table, years: range) -> np.ndarray:
+    grid = np.zeros((len(years), MONTHS))
+    grid[counts["year"].to_numpy() - years[0], counts["month"].to_numpy() - 1] = counts["lots"]
+    return grid
 
-    The extension is a weighted sum of the years. Small types lean on the growth of all types.
-    """
-    middle = statistics.mean(years)
-    lever = (years.stop - middle) / sum((year - middle) ** 2 for year in years)
 
-    def weight(year: int | Column) -> float | Column:
-        return 1 / len(years) + lever * (year - middle)
+def _pattern(grid: np.ndarray) -> np.ndarray:
+    """Each month's usual share of a year: the median over the years that have lots."""
+    active = grid[grid.any(axis=1)]
+    usual = np.median(active / active.sum(axis=1, keepdims=True), axis=0)
+    return usual / usual.sum() if usual.any() else np.full(MONTHS, 1 / MONTHS)
+
+
+def _levels(grid: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """Each year's total as its months tell it, but for the two that are furthest off the pattern."""
+    totals = grid.sum(axis=1)
+    usual_months = np.argsort(grid - np.outer(totals, pattern), axis=1, kind="stable")[:, 1:-1]
+    counted = np.take_along_axis(grid, usual_months, axis=1).sum(axis=1)
+    shares = pattern[usual_months].sum(axis=1)
+    return np.divide(counted, shares, out=totals, where=shares > 0)
+
 
-    common = sum(weight(year) * n for (year, _), n in counts.items()) / max(sum(counts.values()), 1)
-    volume, own = F.sum("lots"), F.sum(F.col("lots") * weight(F.col("year")))
-    trust = volume / (volume + _LOTS_FOR_OWN_TREND)
-    return F.greatest(trust * own + (1 - trust) * volume * common, F.lit(0.0))
+def _extended(levels: np.ndarray) -> float:
+    """The next value on the least-squares line through the levels."""
+    return np.polyval(np.polyfit(np.arange(len(levels)), levels, 1), len(levels))

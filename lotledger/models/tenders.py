@@ -5,10 +5,12 @@ its output can be held against what really happened. Lots that look alike to a m
 into one weighted example first, so the solver's passes do not grow with the lots.
 """
 
+import logging
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,10 +21,15 @@ from lotledger.functions.aggregates import row_count
 from lotledger.functions.numbers import or_zero
 from lotledger.models import features
 from lotledger.models.features import TERMS
+from lotledger.operators.joins import join_on
 from lotledger.schema import UNKNOWN_TYPE
 from lotledger.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TYPE_CLASSES = ("Suministros", "Servicios", "Obras")
+_SMOOTHING = 1.0
+_SLOTS_PER_VALUE = 32
 
 # Each entry lists columns whose joint values get a coefficient of their own.
 _AWARD_TERMS = (
@@ -37,24 +44,28 @@ _RISK_INPUTS = (C.ROOT_AUTHORITY, C.AUTHORITY, C.PROCEDURE, C.PUBLICATION_TYPE,
 
 
 def predict_contract_type(lots: DataFrame, cutoff: date) -> DataFrame:
-    """Propose a type, by naive Bayes on the title's words, for later lots and all unknown ones."""
+    """Propose a type, by naive Bayes on the title's words, for later lots and all unknown ones.
+
+    The model is a table with a row for every word of the earlier titles, and is applied by a join.
+    A title without a known word gets the commonest type.
+    """
     typed, early = F.col(C.CONTRACT_TYPE).isin(*TYPE_CLASSES), F.col(C.DATE) < cutoff
-    words = {TERMS: features.title_words()}
     wanted = lots.where((typed & ~early) | (F.col(C.CONTRACT_TYPE) == UNKNOWN_TYPE))
-    examples = _examples(lots.where(typed & early), C.TITLE, C.CONTRACT_TYPE).withColumns(words)
-    sizes = dict(examples.groupBy(C.CONTRACT_TYPE).sum("weight").collect())
-    encoder = features.term_counter(size=2**15, min_examples=5).fit(examples)
-    if encoder.vocabulary:
-        classes = F.lit(sorted(sizes))
-        label = F.array_position(classes, F.col(C.CONTRACT_TYPE)) - 1
-        # A stock title on a third of all lots must not drown out the words of all others.
-        labelled = examples.withColumns({"label": label, "weight": 1 + F.log("weight")})
-        model = NaiveBayes(weightCol="weight").fit(encoder.transform(labelled))
-        wanted = model.transform(encoder.transform(wanted.withColumns(words)))
-        predicted = F.get(classes, F.col("prediction").cast("int"))
-    else:
-        predicted = F.lit(max(TYPE_CLASSES, key=lambda name: sizes.get(name, 0)))
-    return wanted.select(*C.LOT_KEY, C.CONTRACT_TYPE, predicted.alias("predicted_type"))
+    examples = _examples(lots.where(typed & early), C.TITLE, C.CONTRACT_TYPE)
+    sizes = examples.agg(*_per_type(F.col("weight"))).first()
+
+    titles = wanted.select(C.TITLE).distinct().withColumn("word", F.explode(features.title_words()))
+    scores = [
+        F.struct((F.sum(name) + math.log(sizes[name])).alias("score"), F.lit(name).alias("type"))
+        for name in TYPE_CLASSES
+        if sizes[name]
+    ]
+    commonest = F.lit(max(TYPE_CLASSES, key=lambda name: sizes[name]))
+    best = F.array_max(F.array(*scores))["type"] if scores else F.first(commonest)
+    proposed = join_on(titles, _word_model(examples), ["word"]).groupBy(C.TITLE).agg(best.alias("best"))
+    return join_on(wanted, proposed, [C.TITLE], "left").select(
+        *C.LOT_KEY, C.CONTRACT_TYPE, F.coalesce("best", commonest).alias("predicted_type")
+    )
 
 
 def predict_award_amount(lots: DataFrame, cutoff: date) -> DataFrame:
@@ -75,35 +86,59 @@ def predict_award_amount(lots: DataFrame, cutoff: date) -> DataFrame:
     if examples.isEmpty():
         later = later.withColumn("prediction", F.lit(0.0))
     else:
-        # With coefficients for the commonest terms only, the equations are solved in one pass.
-        encoder = features.term_counter(size=1000)
         ridge = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False)
-        later = Pipeline(stages=[encoder, ridge]).fit(examples).transform(later)
+        later = Pipeline(stages=[features.term_counter(), ridge]).fit(examples).transform(later)
     predicted = F.exp(baseline + F.col("prediction"))
     return later.select(*C.LOT_KEY, C.AWARD, predicted.alias("predicted_award"))
 
 
-def single_bid_risk(lots: DataFrame, cutoff: date) -> DataFrame:
-    """The probability, by logistic regression, that each later lot attracted only one bid."""
+def single_bid_risk(
+    lots: DataFrame, cutoff: date, slots: int | None = None, max_iterations: int = 300
+) -> DataFrame:
+    """The probability, by logistic regression, that each later lot attracted only one bid.
+
+    Authorities and the other inputs are hashed into ``slots`` coefficients, by default 32 for each
+    distinct value. If the solver has not converged after ``max_iterations``, a warning says so.
+    """
     known = lots.where(F.col(C.BIDS) >= 1).withColumn("single_bid", F.col(C.BIDS) == 1)
     label = F.col("single_bid").cast("double").alias("label")
     examples = _examples(known.where(F.col(C.DATE) < cutoff), *_RISK_INPUTS, label)
     later = known.where(F.col(C.DATE) >= cutoff)
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        terms = features.category_terms([name] for name in _RISK_INPUTS)
-        return features.with_hashed_terms(rows, terms, 2**14)
-
+    terms = features.category_terms([name] for name in _RISK_INPUTS)
+    values = sum(examples.agg(*map(F.approx_count_distinct, _RISK_INPUTS)).first())
+    slots = slots or _SLOTS_PER_VALUE * (values + len(_RISK_INPUTS))
     if examples.isEmpty():
         risk = F.lit(0.5)
     else:
-        model = LogisticRegression(
-            weightCol="weight", family="binomial", maxIter=25, regParam=1e-4, standardization=False
-        )
-        later = model.fit(encoded(examples)).transform(encoded(later))
+        solver = LogisticRegression(weightCol="weight", family="binomial", standardization=False)
+        solver.setParams(regParam=1e-4, tol=1e-4, maxIter=max_iterations)
+        model = solver.fit(features.with_hashed_terms(examples, terms, slots))
+        if model.summary.totalIterations >= max_iterations:
+            log.warning("the risk model has not converged after %d iterations", max_iterations)
+        later = model.transform(features.with_hashed_terms(later, terms, slots))
         risk = vector_to_array(F.col("probability"))[1]
     return later.select(*C.LOT_KEY, "single_bid", risk.alias("risk"))
 
 
+def _word_model(examples: DataFrame) -> DataFrame:
+    """Each ``word`` with its log-likelihood under each type, as decimals so that sums are exact."""
+    # A stock title on a third of all lots must not drown out the words of all others.
+    words = examples.withColumn("word", F.explode(features.title_words()))
+    counts = materialize(words.groupBy("word").agg(*_per_type(1 + F.log("weight"))))
+    totals = counts.agg(*(F.sum(F.col(name) + _SMOOTHING) for name in TYPE_CLASSES)).first()
+    likelihoods = (
+        F.log((F.col(name) + _SMOOTHING) / (total or 1)).cast("decimal(12, 8)").alias(name)
+        for name, total in zip(TYPE_CLASSES, totals, strict=True)
+    )
+    return counts.select("word", *likelihoods)
+
+
+def _per_type(weight: Column) -> list[Column]:
+    return [
+        F.coalesce(F.sum(F.when(F.col(C.CONTRACT_TYPE) == name, weight)), F.lit(0)).alias(name)
+        for name in TYPE_CLASSES
+    ]
+
+
 def _examples(lots: DataFrame, *columns: Column | str) -> DataFrame:
     return materialize(lots.groupBy(*columns).agg(row_count("weight")))

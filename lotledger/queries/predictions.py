@@ -38,9 +38,9 @@ def forecast_monthly_awards(
     return forecast.forecast_monthly_awards(read_lots(spark, data_dir), year)
 
 
-def spend_categories_from_titles(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def spend_categories_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is being bought: categories found in the titles, with their spending."""
-    return published(categories.spend_categories(read_lots(spark, data_dir), seed))
+    return published(categories.spend_categories(read_lots(spark, data_dir)))
 
 
 def unusual_awards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,31 @@ def test_predicted_types_halve_the_errors_of_the_commonest_type(spark, data_dir)
     assert rows.groupby(rows[C.TITLE].str.lower()).predicted_type.nunique().max() == 1
 
 
+def test_a_few_stock_titles_and_a_single_rare_word_are_enough_to_learn_from(spark):
+    types = {"Papel": "Suministros", "Limpieza": "Servicios", "Aceras": "Obras"}
+    earlier = [*types.items()] * 50 + [("Papel", "Suministros")] * 9 + [("Puente", "Obras")]
+    lots = [lot(titulo_del_contrato=title, tipo_de_contrato=kind) for title, kind in earlier]
+    expected = types | {"PUENTE nuevo": "Obras", "nada conocido": "Suministros", None: "Suministros"}
+    lots += [lot(titulo_del_contrato=title, fecha_del_contrato=LATER) for title in expected]
+    predicted = tenders.predict_contract_type(lots_frame(spark, lots), CUTOFF)
+    assert dict(rows_of(predicted, C.TITLE, "predicted_type")) == expected
+
+
+def test_each_of_many_procedures_gets_its_own_award(spark):
+    lots = (
+        lot(amount=10 ** (1 + n % 4), procedimiento_de_adjudicacion=f"P{n}", fecha_del_contrato=day)
+        for n in range(700)
+        for day in (date(2023, 1, 1), LATER)
+    )
+    rows = tenders.predict_award_amount(lots_frame(spark, lots), CUTOFF).collect()
+    assert all(row.predicted_award == pytest.approx(float(row[C.AWARD]), rel=0.1) for row in rows)
+
+
+def test_a_risk_model_that_is_stopped_early_says_so(spark, awkward_dir, caplog):
+    tenders.single_bid_risk(read_lots(spark, awkward_dir), CUTOFF, max_iterations=1)
+    assert "not converged" in caplog.text
+
+
 def test_predicted_awards_clearly_beat_the_median(spark, data_dir):
     rows = predictions.predict_award_amount(spark, data_dir).toPandas()
     ((median,),) = sql_rows(data_dir, f"SELECT median({C.AWARD}::DOUBLE) {EARLY} AND {C.AWARD} > 0")
@@ -38,12 +63,13 @@ def test_predicted_awards_clearly_beat_the_median(spark, data_dir):
     assert errors.mean() <= 0.7 * np.abs(np.log(median / rows[C.AWARD])).mean()
 
 
-def test_risks_rank_single_bids_first_and_are_calibrated(spark, data_dir):
+def test_risks_rank_single_bids_first_and_are_calibrated(spark, data_dir, caplog):
     rows = predictions.single_bid_risk(spark, data_dir).toPandas()
     gaps = np.subtract.outer(rows.risk[rows.single_bid].values, rows.risk[~rows.single_bid].values)
     assert len(rows) >= 500 and rows.risk.between(0, 1).all()
     assert (np.sign(gaps).mean() + 1) / 2 >= 0.7
     assert rows.risk.mean() == pytest.approx(rows.single_bid.mean(), abs=0.07)
+    assert "not converged" not in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -119,6 +145,17 @@ def test_one_backlog_month_hardly_moves_the_forecast(spark):
     assert [row.forecast_lots for row in expected] == pytest.approx([5] * 12, rel=0.1)
 
 
+def test_a_peak_that_comes_every_year_is_forecast_in_full(spark):
+    size = "(400 + 20 * (id DIV 12)) * if(id % 12 = 11, 5, 1)"
+    lots = spark.range(60).selectExpr(
+        f"'Convocatoria' AS {C.PUBLICATION_TYPE}",
+        f"add_months('2021-01-01', int(id)) AS {C.DATE}",
+        f"explode(sequence(1, {size}))",
+    )
+    rows = rows_of(forecast.forecast_monthly_awards(lots, 2025))
+    assert [row[3] for row in rows] == pytest.approx([480] * 11 + [2400])
+
+
 def test_a_vanishing_type_is_not_forecast_below_zero(spark):
     lots = lots_frame(spark, [lot(fecha_del_contrato=date(2021, 1, 1))] * 30)
     assert rows_of(forecast.forecast_monthly_awards(lots, 2025), "forecast_lots") == [(0,)] * 12
@@ -137,7 +174,7 @@ def test_categories_follow_what_is_bought_not_where_it_goes(spark):
         for place in ("la sede norte", "el viejo campus sur", "los centros de día")
     ]
     given = lots_frame(spark, [*lots, lot(titulo_del_contrato=None), lot(titulo_del_contrato="1")])
-    found = categories.spend_categories(given, seed=1, clusters=3)
+    found = categories.spend_categories(given)
     assert rows_of(found, "category", "lots", C.TOTAL) == [
         (categories.UNCATEGORISED, 2, 20),
         ("aceras", 6, 60),
@@ -146,6 +183,18 @@ def test_categories_follow_what_is_bought_not_where_it_goes(spark):
     ]
 
 
+def test_one_purchase_is_one_category_and_a_rare_one_gets_its_own(spark, data_dir):
+    rare = ["Compra de telescopios solares", "Mejora de telescopios solares en el campus, Villalba"]
+    planted = lots_frame(spark, (lot(titulo_del_contrato=title) for title in rare))
+    titles = categories.categorise_titles(read_lots(spark, data_dir).unionByName(planted))
+    found = dict(rows_of(titles, F.lower(C.TITLE), "category"))
+    assert {found[title.lower()] for title in rare} == {"telescopios solares"}
+    assert {found[title] for title in found if "de redes de datos" in (title or "")[:40]} == {
+        "redes datos"
+    }
+    assert not {"campus", "curso", "urgencias"} & set(" ".join(found.values()).split())
+
+
 def test_planted_oddities_score_highest_each_for_its_own_reason(spark):
     def usual(number, amount=None, **changes):
         plain = {
