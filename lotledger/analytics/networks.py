@@ -42,7 +42,7 @@ def co_award_distance(lots: DataFrame) -> DataFrame:
     return companies.select(NODE).join(reached, NODE, "left").withColumnRenamed(NODE, C.TAX_ID)
 
 
-def co_award_communities(lots: DataFrame, sweeps: int = 4) -> DataFrame:
+def co_award_communities(lots: DataFrame) -> DataFrame:
     """Each company with the community that it tends to share contracts with.
 
     A community is named after its smallest tax id. Of a company's ``shared_contracts``,
@@ -50,7 +50,7 @@ def co_award_communities(lots: DataFrame, sweeps: int = 4) -> DataFrame:
     its members share with hardly anyone else. A company that shares none is alone in its own.
     """
     real = lots.where(has_real_tax_id())
-    found = graphs.communities(contract_members(real).select(GROUP, NODE), sweeps)
+    found = graphs.communities(contract_members(real).select(GROUP, NODE))
     sharing = ["shared_contracts", "inner_contracts"]
     counts = found.select(NODE, "links", "inner").toDF(C.TAX_ID, *sharing)
     companies = spend_by(real, C.TAX_ID).join(counts, C.TAX_ID, "left").fillna(0, sharing)

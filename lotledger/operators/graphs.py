@@ -4,6 +4,7 @@ Some take *memberships*, distinct rows of ``group`` and ``node`` in which the no
 all neighbours. They pass through the groups and never list those pairs.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
 from lotledger.operators.joins import join_on, union_all, with_count
-from lotledger.scratch import materialize
+from lotledger.scratch import ScratchTable, materialize, scratch_folder, scratch_scope
 
 GROUP = "group"
 NODE = "node"
 
 _STEPS_PER_PLAN = 5
 _POINTERS_PER_STEP = 4
+# Modularity has settled when so many sweeps in a row have not raised it by this much.
+_SWEEPS_WITHOUT_GAIN = 2
+_LEAST_GAIN = 1e-7
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,33 +33,54 @@ def connected_components(links: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020).
     """
     one_way = links.toDF(NODE, "neighbour")
-    edges = _stored_edges(one_way.union(one_way.select("neighbour", NODE)))
+    edges = ScratchTable(_proper(one_way.union(one_way.select("neighbour", NODE))))
     merges = []
-    while not edges.isEmpty():
+    while not edges.rows.isEmpty():
         step = len(merges)
         first = F.least(_priority(NODE, step), F.min(_priority("neighbour", step)))
-        pointers = materialize(edges.groupBy(NODE).agg(first[NODE].alias("component")))
-        merge = materialize(reduce(_followed, [pointers] * _POINTERS_PER_STEP))
-        merges.append(merge)
-        edges = _stored_edges(_relabelled(_relabelled(edges, merge), merge))
-    labels = merges.pop() if merges else edges.toDF(NODE, "component")
+        pointers = ScratchTable(edges.rows.groupBy(NODE).agg(first[NODE].alias("component")))
+        merges.append(materialize(reduce(_followed, [pointers.rows] * _POINTERS_PER_STEP)))
+        pointers.free()
+        edges.replace(_proper(_relabelled(_relabelled(edges.rows, merges[-1]), merges[-1])))
+    labels = merges.pop() if merges else edges.rows.toDF(NODE, "component")
     for merge in reversed(merges):
         labels = _followed(merge, labels)
     return labels
 
 
 def hops_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from the start nodes to each ``node`` that can be reached."""
-    shared = materialize(with_count(memberships, GROUP, "size", at_least=2).drop("size"))
-    layers = [materialize(start.select(NODE))]
-    while not layers[-1].isEmpty():
-        groups = join_on(shared, layers[-1], [NODE], "semi").select(GROUP).distinct()
-        neighbours = join_on(shared, groups, [GROUP], "semi").select(NODE).distinct()
+    """The fewest ``hops`` from the start nodes to each ``node`` that can be reached.
+
+    Every few hops, the finished layers are folded into the result and their groups leave the table
+    that is searched. So later hops read less, and plans and scratch space do not grow with them.
+    """
+    spark = memberships.sparkSession
+    unvisited = ScratchTable(with_count(memberships, GROUP, "size", at_least=2).drop("size"))
+    layers = [ScratchTable(start.select(NODE, F.lit(0).cast("long").alias("hops")))]
+    result, schema = scratch_folder(spark), layers[0].rows.schema
+
+    def groups_of(some: list[ScratchTable]) -> DataFrame:
+        return join_on(unvisited.rows, _rows_of(some), [NODE], "semi").select(GROUP).distinct()
+
+    def fold(finished: list[ScratchTable]) -> None:
+        _rows_of(finished).hint("rebalance").write.parquet(result, mode="append")
+        for layer in finished:
+            layer.free()
+
+    hops = 0
+    while not layers[-1].rows.isEmpty():
+        if len(layers) > _STEPS_PER_PLAN:
+            unvisited.replace(join_on(unvisited.rows, groups_of(layers[:-1]), [GROUP], "anti"))
+            fold(layers[:-1])
+            del layers[:-1]
+        hops += 1
+        near = join_on(unvisited.rows, groups_of(layers[-1:]), [GROUP], "semi").select(NODE)
         # Links run both ways, so a neighbour that was seen before is in the last two layers.
-        layers.append(materialize(join_on(neighbours, union_all(layers[-2:]), [NODE], "anti")))
-    return union_all(
-        layer.withColumn("hops", F.lit(hops).cast("long")) for hops, layer in enumerate(layers)
-    )
+        new = join_on(near.distinct(), _rows_of(layers[-2:]), [NODE], "anti")
+        layers.append(ScratchTable(new.withColumn("hops", F.lit(hops).cast("long"))))
+    fold(layers)
+    unvisited.free()
+    return spark.read.schema(schema).parquet(result)
 
 
 def page_rank(
@@ -69,32 +94,52 @@ def page_rank(
     size = max(nodes.count(), 1)
     received = F.sum(F.col("score") * F.col("share"))
     update = ((1 - damping) / size + damping * received).alias("score")
-    scores = nodes.select(NODE, F.lit(1 / size).alias("score"))
+    stored = ScratchTable(nodes.select(NODE, F.lit(1 / size).alias("score")))
+    scores = stored.rows
     for step in range(1, iterations + 1):
         passed = join_on(transitions, scores, [NODE])
         scores = passed.groupBy(F.col("target").alias(NODE)).agg(update)
         if step % _STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
+            scores = stored.replace(scores)
     return scores
 
 
-def communities(memberships: DataFrame, sweeps: int) -> DataFrame:
+def communities(memberships: DataFrame) -> DataFrame:
     """Each ``node`` that shares groups: its ``community``, those ``links``, and the ``inner`` ones.
 
     Groups and nodes take turns to adopt the label that most of their links lead to, counting only
     links beyond what a community of that size would get by chance. That keeps one hub from drawing
     in the whole graph (Barber, "Modularity and community detection in bipartite networks", 2007).
+    The sweeps go on until the modularity has stopped rising, and the best labels are returned.
     """
-    if sweeps < 1:
-        raise ValueError("finding communities takes at least one sweep")
-    shared = materialize(with_count(memberships, GROUP, "group_links", at_least=2))
-    links = materialize(with_count(shared, NODE, "node_links"))
-    total = links.count()
-    labels = links.selectExpr(NODE, f"{NODE} AS community", "node_links AS links").distinct()
-    for _ in range(sweeps):
-        group_labels = _adopt_labels(links, labels, NODE, GROUP, total)
-        labels = _adopt_labels(links, group_labels, GROUP, NODE, total)
-    return labels.select(NODE, "community", "links", "inner")
+    with scratch_scope(memberships.sparkSession) as keep:
+        shared = materialize(with_count(memberships, GROUP, "group_links", at_least=2))
+        links = materialize(with_count(shared, NODE, "node_links"))
+        total = max(links.count(), 1)
+        labels = links.selectExpr(NODE, f"{NODE} AS community", "node_links AS links").distinct()
+        # The best sweep so far comes first, and those that failed to beat it follow.
+        sweeps, best = [], -math.inf
+        while len(sweeps) <= _SWEEPS_WITHOUT_GAIN:
+            of_groups = ScratchTable(_adopt_labels(links, labels, NODE, GROUP, total))
+            sweeps.append(ScratchTable(_adopt_labels(links, of_groups.rows, GROUP, NODE, total)))
+            labels = sweeps[-1].rows
+            modularity = _modularity(labels, of_groups.rows, total)
+            of_groups.free()
+            if modularity > best + _LEAST_GAIN:
+                best = modularity
+                while len(sweeps) > 1:
+                    sweeps.pop(0).free()
+        return keep(sweeps[0].rows.select(NODE, "community", "links", "inner"))
+
+
+def _modularity(of_nodes: DataFrame, of_groups: DataFrame, total: int) -> float:
+    """The share of links inside communities, less the share that chance would put there."""
+    ends = of_nodes.select("community", "inner", "links").unionByName(
+        of_groups.select("community", F.col("links").alias("group_links")), allowMissingColumns=True
+    )
+    surplus = F.sum("inner") - F.sum("links") * (F.sum("group_links") / total)
+    per_community = ends.groupBy("community").agg(surplus.alias("surplus"))
+    return (per_community.agg(F.sum("surplus")).first()[0] or 0) / total
 
 
 def _adopt_labels(
@@ -106,7 +151,7 @@ def _adopt_labels(
     # favour the smallest one, and labels would never spread.
     gain = F.round(F.col("votes") - F.col("links") * (F.col("volume") / total))
     best = F.max(F.struct(gain, "volume", "community", "votes"))
-    return materialize(
+    return (
         join_on(links, offers, [giver])
         .groupBy(taker, F.col(f"{taker}_links").alias("links"), "community", "volume")
         .agg(row_count("votes"))
@@ -132,5 +177,9 @@ def _relabelled(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return join_on(edges, merge, [NODE]).select("neighbour", "component").toDF(NODE, "neighbour")
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col(NODE) != F.col("neighbour")).distinct())
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col(NODE) != F.col("neighbour")).distinct()
+
+
+def _rows_of(tables: list[ScratchTable]) -> DataFrame:
+    return union_all(table.rows for table in tables)

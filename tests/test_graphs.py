@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from lotledger.analytics import networks
 from lotledger.operators import graphs
 from lotledger.operators.overlap import repeated_partners
 from lotledger.operators.similarity import near_texts
+from lotledger.scratch import ScratchTable, scratch_folder, scratch_scope
 from tests.builders import frame, lot, lots_frame
 from tests.comparison import in_order, rows_of
 
@@ -48,6 +50,26 @@ def test_hops_take_the_shortest_way_and_leave_out_the_unreachable(spark):
     assert rows_of(hops) == [(0, 0), (1, 1), (2, 2), (3, 1), (4, 2), (5, 3), (6, 1), (7, 1)]
 
 
+def test_a_long_chain_gets_exact_hops_from_a_shrinking_table_and_leaves_no_scratch(
+    spark, monkeypatch
+):
+    sizes, replace = [], ScratchTable.replace
+    monkeypatch.setattr(ScratchTable, "replace", lambda *given: sizes.append(replace(*given).count()))
+    members = frame(spark, ((g, g + end) for g in range(17) for end in (0, 1)), MEMBERSHIPS)
+    with scratch_scope(spark):
+        hops = graphs.hops_from(members, frame(spark, [(0,)], "node long"))
+        assert rows_of(hops) == [(n, n) for n in range(18)]
+        assert len(list(Path(scratch_folder(spark)).parent.iterdir())) == 1
+    assert sizes == [24, 14, 4]
+
+
+def test_communities_go_on_as_long_as_the_modularity_rises(spark, monkeypatch):
+    rising = iter([0.1, 0.2, 0.2, 0.3, 0.4, 0.4, 0.3])
+    monkeypatch.setattr(graphs, "_modularity", lambda *_: next(rising))
+    graphs.communities(frame(spark, [(0, 0), (0, 1)], MEMBERSHIPS))
+    assert next(rising, None) is None
+
+
 def test_network_rank_equals_twenty_updates_in_python(spark):
     rng = random.Random(3)
     buyers, sellers = ["X", "Y", "", None], ["X", "B", "B", "", None]
