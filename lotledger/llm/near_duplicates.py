@@ -7,14 +7,17 @@ pair is not examined again for each band. No task gets a whole large neighbourho
 1. It is cut into tiles of bounded size. Each tile is linked by itself, together with a copy of the
    most central text, which settles a group of near copies of any size in linear time.
 2. The texts that this leaves outside the central text's class meet every tile of the neighbourhood,
-   two tiles to a task. So no pair of a bucket is skipped unless it is in one class already.
+   two tiles to a task.
+3. If such outsiders are many, as when short pages share a long boilerplate, the neighbourhood is
+   first dealt anew by each text's rarest shingles, in which any two alike texts must overlap.
 
+So a pair that shares a bucket is skipped only if it is in one class already or cannot be alike.
 Tasks return spanning links, never all pairs.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm import arrays, corpus, setsketch
@@ -27,6 +30,8 @@ from lotledger.scratch import materialize, scratch_scope
 TILE_SHINGLES = 500_000
 # What a text counts for in a tile besides its shingles, which bounds the number of texts too.
 _TEXT_WEIGHT = 500
+# With more tiles of outsiders, sending each text to them all costs more than dealing anew.
+_MAX_OUTER_TILES = 8
 _BATCH_BYTES = 1 << 20
 
 
@@ -87,7 +92,7 @@ def _classes(docs: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFra
             .agg(F.min("doc_id").alias("doc_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        places = materialize(_neighbourhoods(nodes, likeness).join(nodes, "node"))
+        places = materialize(_neighbourhoods(_band_buckets(nodes, likeness)).join(nodes, "node"))
         texts = join_on(corpus.digested(docs), places, ["digest", "doc_id"])
         members = materialize(texts.dropDuplicates(["hood", "node"]).drop("digest", "doc_id"))
         labels = _components(members, likeness, tile_shingles)
@@ -103,18 +108,36 @@ def _classes(docs: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFra
         )
 
 
-def _neighbourhoods(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``node`` of each ``hood``, with the summed sizes of its buckets there as its ``pull``.
-
-    A bucket goes, whole, to the neighbourhood of the largest bucket that any of its nodes is in.
-    """
+def _band_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     width = likeness.band_rows * setsketch.DTYPE.itemsize
     bands = [
         F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
         for band in range(likeness.bands)
     ]
-    banded = nodes.where("n_shingles > 0").select("node", F.explode(F.array(*bands)).alias("bucket"))
-    shared = materialize(with_count(banded, "bucket", "size", at_least=2))
+    return nodes.where("n_shingles > 0").select("node", F.explode(F.array(*bands)).alias("bucket"))
+
+
+def _rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's rarest shingles: one more than it may have that an alike text lacks."""
+
+    def hashed(some: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(some, likeness.shingle_words)
+        return [pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))]
+
+    texts = texts.select("node", "n_shingles", "text")
+    sets = arrays.map_column(texts, "text", hashed, "bucket array<long>", _BATCH_BYTES)
+    counted = with_count(sets.withColumn("bucket", F.explode("bucket")), "bucket", "texts")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "bucket"))
+    enough = F.expr(f"100 * (place - 1) <= {100 - likeness.percent} * n_shingles")
+    return materialize(counted.withColumn("place", place).where(enough).select("node", "bucket"))
+
+
+def _neighbourhoods(buckets: DataFrame) -> DataFrame:
+    """Each ``node`` of each ``hood``, with the summed sizes of its buckets there as its ``pull``.
+
+    A bucket goes, whole, to the neighbourhood of the largest bucket that any of its nodes is in.
+    """
+    shared = materialize(with_count(buckets, "bucket", "size", at_least=2))
     # The bucket's hash below a byte for its size. Should two be equal, that only joins their work.
     name = F.shiftleft(F.floor(2 * F.log2("size")), 56) + F.shiftrightunsigned("bucket", 8)
     largest = shared.groupBy("node").agg(F.max(name).alias("hood"))
@@ -125,11 +148,11 @@ def _neighbourhoods(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _components(members: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
     """A ``component`` label for each ``node`` that has a link."""
-    weight = F.col("n_shingles") + _TEXT_WEIGHT
+    share_of_tile = (F.col("n_shingles") + _TEXT_WEIGHT) / tile_shingles
     tiled = materialize(
         members.groupBy("hood")
         .agg(
-            F.ceil(F.sum(weight) / tile_shingles).alias("tiles"),
+            F.ceil(F.sum(share_of_tile)).alias("tiles"),
             F.max_by("node", "pull").alias("centre"),
         )
         .where("tiles > 1")
@@ -137,7 +160,9 @@ def _components(members: DataFrame, likeness: Likeness, tile_shingles: int) -> D
     labels = materialize(connected_components(_links(_single_tiles(members, tiled), likeness)))
     if tiled.isEmpty():
         return labels
-    pairs = _pairs_of_tiles(members, tiled, labels, weight / tile_shingles)
+    crowd = join_on(members, tiled, ["hood"], "semi").join(labels, "node", "left")
+    crowd = materialize(crowd.withColumn("component", F.coalesce("component", "node")))
+    pairs = _pairs_of_tiles(*_thinned(crowd, share_of_tile, likeness))
     merges = materialize(connected_components(_links(pairs, likeness)))
     moved = join_on(labels, merges.toDF("component", "merged"), ["component"], "left")
     earlier = moved.select("node", F.coalesce("merged", "component").alias("component"))
@@ -156,26 +181,39 @@ def _single_tiles(members: DataFrame, tiled: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_of_tiles(
-    members: DataFrame, tiled: DataFrame, labels: DataFrame, share_of_tile: Column
-) -> DataFrame:
-    """Cells in which each tile of outsiders meets itself and every other tile."""
-    centres = tiled.join(labels.toDF("centre", "main"), "centre", "left")
-    component = F.coalesce("component", "node")
-    crowd = materialize(
-        join_on(members, centres, ["hood"])
-        .join(labels, "node", "left")
-        .withColumns({"component": component, "outside": component != F.coalesce("main", "centre")})
-    )
-    outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
-    counts = crowd.groupBy("hood").agg(
-        F.ceil(F.sum(F.when(outside, share_of_tile))).alias("outer"),
-        F.ceil(F.sum(F.when(~outside, share_of_tile))).alias("inner"),
+def _thinned(
+    crowd: DataFrame, share_of_tile: Column, likeness: Likeness
+) -> tuple[DataFrame, DataFrame]:
+    """The crowd with neighbourhoods of too many outsiders dealt anew, and its ``_sides``."""
+    sides = _sides(crowd, share_of_tile)
+    packed = sides.where(F.col("outer") > _MAX_OUTER_TILES).select("hood")
+    if packed.isEmpty():
+        return crowd, sides
+    texts = join_on(crowd, packed, ["hood"], "semi").drop("hood", "pull")
+    texts = materialize(texts.dropDuplicates(["node"]))
+    parted = _neighbourhoods(_rare_shingle_buckets(texts, likeness)).join(texts, "node")
+    crowd = materialize(join_on(crowd, packed, ["hood"], "anti").unionByName(parted))
+    return crowd, _sides(crowd, share_of_tile)
+
+
+def _sides(crowd: DataFrame, share_of_tile: Column) -> DataFrame:
+    """Where a ``hood`` has several classes: the ``main`` one, its ``inner`` tiles and the rest."""
+    classes = crowd.groupBy("hood", "component").agg(F.sum(share_of_tile).alias("tiles"))
+    sides = classes.groupBy("hood").agg(
+        F.max_by("component", "tiles").alias("main"),
+        F.ceil(F.max("tiles")).alias("inner"),
+        F.ceil(F.sum("tiles") - F.max("tiles")).alias("outer"),
     )
+    return materialize(sides.where(F.col("outer") > 0))
+
+
+def _pairs_of_tiles(crowd: DataFrame, sides: DataFrame) -> DataFrame:
+    """Cells in which each tile of outsiders meets itself and every other tile."""
+    outside, outer, inner = F.col("component") != F.col("main"), F.col("outer"), F.col("inner")
     tile, partner = F.col("tile"), F.col("partner")
     partners = F.when(outside, outer + inner).otherwise(outer)
     return (
-        join_on(crowd, counts.where(outer > 0), ["hood"])
+        join_on(crowd, sides, ["hood"])
         .withColumn("tile", F.when(outside, _tile(outer)).otherwise(outer + _tile(inner)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("cell", F.least(tile, partner) * (outer + inner) + F.greatest(tile, partner))

@@ -43,6 +43,19 @@ def sketches(*sets):
     return setsketch.sketch(ShingleSets(hashes, arrays.offsets_of(list(map(len, sets)))))
 
 
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """For each pass, the numbers of texts that its cells hold."""
+    passes, links = [], near_duplicates._links
+
+    def watched(cells, likeness):
+        passes.append([row["count"] for row in cells.groupBy("hood", "cell").count().collect()])
+        return links(cells, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_links", watched)
+    return passes
+
+
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_shingle_hashes_are_equal_exactly_where_shingles_are(size):
     rng = random.Random(4)
@@ -82,20 +95,25 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert {(31, 80, 30, False), (32, 79, 32, True), (137, 96, 100, False)} < set(found)
 
 
-def test_a_crowd_around_the_threshold_is_linked_exactly_in_small_tiles(spark, monkeypatch):
+def test_a_crowd_around_the_threshold_is_linked_exactly_in_small_tiles(spark, cell_sizes):
     base = prose(11, 150)
     texts = [edited(base, seed, 1 + seed % 5) for seed in range(150)]
     texts += [edited(text, 1000 + seed, 1) for seed, text in enumerate(texts[4::5])]
-    rows, largest, links = list(enumerate(texts)), [], near_duplicates._links
+    rows = list(enumerate(texts))
+    found = rows_of(near_duplicates.near_duplicates(documents(spark, rows), tile_shingles=8000))
+    assert found == expected_classes(rows, 5, 80) and 10 < len({row[2] for row in found}) < 150
+    assert len(cell_sizes) == 2 and max(map(max, cell_sizes)) < 50
 
-    def watched(cells, likeness):
-        largest.append(max(row["count"] for row in cells.groupBy("hood", "cell").count().collect()))
-        return links(cells, likeness)
 
-    monkeypatch.setattr(near_duplicates, "_links", watched)
+def test_pages_that_share_only_their_boilerplate_do_not_all_meet(spark, cell_sizes):
+    # A page's second version has just the 96 of 120 shingles that make it alike.
+    texts = [f"{prose(12, 95)} {prose(100 + n, 29)}" for n in range(400)]
+    texts += [" ".join(text.split()[:100]) for text in texts[:3]]
+    texts += [edited(text, n, 2) for n, text in enumerate(texts[:40])]
+    rows = list(enumerate(texts))
     found = rows_of(near_duplicates.near_duplicates(documents(spark, rows), tile_shingles=8000))
     assert found == expected_classes(rows, 5, 80)
-    assert 10 < len({row[2] for row in found}) < 150 and len(largest) == 2 and max(largest) < 50
+    assert sum(cell_sizes[1]) < len(rows)
 
 
 def test_one_whole_row_of_each_class_stays(spark):
