@@ -34,7 +34,8 @@ def map_column(
 
     def replace(batches: Batches) -> Batches:
         for batch in bounded(batches, column, max_bytes):
-            yield pa.record_batch([*batch.drop_columns(column).columns, *work(batch[column])], names)
+            others = batch.drop_columns(column).columns
+            yield pa.record_batch([*others, *work(batch[column])], names)
 
     return map_partitions(rows, replace, schema)
 
@@ -56,12 +57,12 @@ def slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings or binaries in a row, and the offsets at which they start and end."""
+    """The bytes of all strings or binaries, end to end, and the offsets between them."""
     if not len(values):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64 if large else np.int32, values.offset + len(values) + 1)
+    offsets = np.frombuffer(offsets, "i8" if large else "i4", values.offset + len(values) + 1)
     offsets = offsets[values.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

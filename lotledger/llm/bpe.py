@@ -49,9 +49,9 @@ def encode(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``. No special tokens are added or recognised.
 
-    ``common_words`` only chooses how a word is joined, and never changes the result. A null or empty
-    text has no ids, and bytes that are no UTF-8 count as U+FFFD. Each row is encoded on its own,
-    whatever its id.
+    ``common_words`` only chooses how a word is joined, and never changes the result. A null or
+    empty text has no ids, and bytes that are no UTF-8 count as U+FFFD. Each row is encoded on its
+    own, whatever its id.
     """
     spark = docs.sparkSession
     text = F.make_valid_utf8(corpus.whole_text()).alias("text")
@@ -118,7 +118,7 @@ def _encoded_words(words: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 def _among_commonest(lexicon: DataFrame, limit: int) -> Column:
-    """A condition that at most ``limit`` words meet, found from a histogram of a few hundred rows."""
+    """A condition that at most ``limit`` words meet, found from a small histogram of counts."""
     short = F.octet_length("word") <= _COMMON_WORD_BYTES
     level = F.floor(4 * F.log2("n"))
     taken = 0

@@ -127,12 +127,9 @@ def _candidate_spans(votes: DataFrame, known: DataFrame) -> DataFrame:
     needed = F.size("wording") + 1 - F.col("gram") * (F.col("edits") + 1)
     start = F.greatest(diagonal_with_most(-F.array_min("offsets")), F.lit(0))
     end = diagonal_with_most(F.array_max("offsets")) + F.size("wording")
+    leads = (diagonal_with_most(count) == diagonal) & (F.sum(count).over(nearby) >= needed)
     merged = votes.join(F.broadcast(known), "template").withColumns(
-        {
-            "start": start,
-            "end": end,
-            "leads": (diagonal_with_most(count) == diagonal) & (F.sum(count).over(nearby) >= needed),
-        }
+        {"start": start, "end": end, "leads": leads}
     )
     span = F.struct("start", "end", "template", "label", "wording", "required", "edits")
     return merged.where("leads").groupBy("key").agg(F.collect_set(span).alias("spans"))

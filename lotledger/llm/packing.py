@@ -55,8 +55,8 @@ def pack(
 
     Returns a row for each sequence: its ``batch_id`` and ``slot`` in that batch, the
     ``padded_length`` of its bucket, its ``doc_id``, the ``first_token`` of the document that it
-    holds, ``n_tokens``, ``n_padding`` and ``ids``. Batches are numbered from 0 without gaps, and all
-    but the last of each bucket are full. The result does not depend on the partitioning.
+    holds, ``n_tokens``, ``n_padding`` and ``ids``. Batches are numbered from 0 without gaps, and
+    all but the last of each bucket are full. The result does not depend on the partitioning.
 
     Every row is packed, whatever its id, and a repeated row is packed again. A row with null or no
     tokens has no sequence.

@@ -1,4 +1,4 @@
-"""What byte-level BPE does inside a task: cutting texts into words, and merging one word's bytes."""
+"""Byte-level BPE inside a task: cutting texts into words, and merging one word's bytes."""
 
 import heapq
 from collections.abc import Mapping

@@ -1,8 +1,8 @@
 """Suffix-array dedup: find and remove long strings of bytes that occur more than once.
 
 The corpus's suffixes are dealt into buckets (``SuffixBuckets``). In each, a stack scan of the
-enhanced suffix array yields the repeats with all their occurrences (``find_repeats``). Repeats never
-cross documents, may overlap, and may lie within one document.
+enhanced suffix array yields the repeats with all their occurrences (``find_repeats``). Repeats
+never cross documents, may overlap, and may lie within one document.
 
 Each row is a text of its own, whatever its id, so a repeated row is a repeat. A null text is empty,
 and a text shorter than ``min_bytes`` holds no repeat.
@@ -70,7 +70,7 @@ def remove_repeats(
 
     Returns each row's ``doc_id``, ``n_bytes``, the removed ``spans`` as ``start`` and ``end``, the
     ``kept_bytes``, the ``kept_text``, which also lacks characters that a span cuts in two, and the
-    whole ``document``. All occurrences go, and repeats are judged on the input, not on what is left.
+    whole ``document``. All occurrences go, and repeats are judged on the input alone.
     """
     with scratch_scope(docs.sparkSession) as keep:
         buckets = SuffixBuckets.of(docs, min_bytes, 0, bucket_suffixes)

@@ -87,7 +87,7 @@ class Comparison:
         return (own + other - root) / (2 * REGISTERS * both)
 
     def may_reach(self, threshold: float, miss: float) -> np.ndarray:
-        """A likelihood-ratio test, which a pair at the threshold fails with a chance of ``miss``."""
+        """A likelihood-ratio test that a pair at the threshold fails with the chance ``miss``."""
         best = self.similarity()
         evidence = self._log_likelihood(best) - self._log_likelihood(threshold)
         sizes_allow = abs(self._own - self._other) <= (1 - threshold) / (1 + threshold) + 1e-9

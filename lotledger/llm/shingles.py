@@ -67,6 +67,6 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         more = at_every_byte[starts[longer] + done] & _LOW_BYTES[np.minimum(rest, 8)]
         hashes[longer] = arrays.mix(hashes[longer] ^ more)
         longer = longer[rest > 8]
-    for word in longer:
-        hashes[word] = xxhash.xxh3_64_intdigest(content[starts[word] : starts[word] + lengths[word]])
+    for word, start, length in zip(longer, starts[longer], lengths[longer], strict=True):
+        hashes[word] = xxhash.xxh3_64_intdigest(content[start : start + length])
     return hashes, np.diff(np.searchsorted(starts, offsets))

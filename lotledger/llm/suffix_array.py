@@ -44,8 +44,8 @@ class Repeat(NamedTuple):
 def intervals(common: Sequence[int], left: Sequence[int]) -> Iterator[tuple[int, int, int, bool]]:
     """Every interval, children first: its depth, first and end row, and whether it is left-diverse.
 
-    ``common[i]`` is the length of the prefix that rows ``i`` and ``i + 1`` share, and 0 for the last
-    row. ``left[i]`` is the byte before the suffix in row ``i``.
+    ``common[i]`` is the length of the prefix that rows ``i`` and ``i + 1`` share, and 0 for the
+    last row. ``left[i]`` is the byte before the suffix in row ``i``.
     """
     stack = [[0, 0, DIVERSE]]
     for row, (depth, seen) in enumerate(zip(common, left, strict=True)):

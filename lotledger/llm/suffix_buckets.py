@@ -77,7 +77,7 @@ class SuffixBuckets:
         return cls(texts.select("digest", "n_bytes", "copies"), union_all([*settled, pieces]))
 
     def scan(self, scan: Scan, found: str) -> DataFrame:
-        """Scan all buckets. Returns the ``found`` columns with a text's ``digest`` and ``start``."""
+        """Scan all buckets. Returns the ``found`` columns, a text's ``digest`` and a ``start``."""
 
         def located(batches: Batches) -> Batches:
             for batch in _whole_buckets(batches):

@@ -123,7 +123,8 @@ def _write_blocks(
             columns = [pa.array(column) for column in zip(*entries, strict=True)]
             yield pa.record_batch(columns, ["file", "offset", "size", "n_tokens"])
 
-    return arrays.map_partitions(tokens, write, "file string, offset long, size long, n_tokens long")
+    schema = "file string, offset long, size long, n_tokens long"
+    return arrays.map_partitions(tokens, write, schema)
 
 
 def _consecutive(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:

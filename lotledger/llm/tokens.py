@@ -122,7 +122,7 @@ class _Encoder:
 
 
 def _folded(words: pa.Array) -> pa.Array:
-    """Plain words in lower case and apart from their punctuation, which halves the distinct ones."""
+    """Plain words in lower case and apart from their punctuation, so that fewer are distinct."""
     apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
     return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
 

@@ -82,8 +82,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that ``archive_pages`` wrote, one row for each record.
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload_bytes``, the SHA-1 ``payload_digest``,
-    and the ``payload`` of a response or the page that a revisit ``refers_to``. A response's size and
-    digest are computed from the bytes read; a revisit's are those that it states.
+    and the ``payload`` of a response or the page that a revisit ``refers_to``. A response's size
+    and digest are computed from the bytes read; a revisit's are those that it states.
     """
     is_response = F.col("record_type") == RESPONSE
     columns = ("record_type", "target_uri", "payload_digest", "headers", "payload")
@@ -115,7 +115,8 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
     def record_id(page: Column) -> Column:
         """A name-based UUID."""
         name = F.md5(F.concat(F.to_json(page), F.hex("digest"), F.lit(date)))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        fields = "(.{8})(.{4}).(.{3}).(.{3})(.+)"
+        return F.regexp_replace(name, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     headers = {
         PAGE_ID: F.col("page_id").cast("string"),

@@ -10,7 +10,7 @@ from typing import BinaryIO
 _VERSION = b"WARC/1.1\r\n"
 _RECORD_END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
-# A gzip header whose extra field "sl" holds the member's size and its content's, as GNU Wget's does.
+# A gzip header whose extra field "sl" holds the member's size and its content's, as in GNU Wget.
 _SIZED_HEADER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _TWO_SIZES = struct.Struct("<II")
 _MAX_HEADER_BYTES = 1 << 20
@@ -76,7 +76,7 @@ class Record:
 def scan(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
     """The records that begin in a range of a file, whose start must be that of a record.
 
-    A block that is not asked for is jumped over, unless it is compressed and its size is not stated.
+    A block that is not asked for is jumped over, unless its gzip member states no size.
     """
     file.seek(start)
     gzipped = file.read(2) == _GZIP_MAGIC

@@ -232,8 +232,9 @@ def _predicate(condition: ds.Filter) -> Predicate | None:
 
 def _header_columns(path: str, record: Record) -> dict[str, Any]:
     others = [pair for pair in record.headers.items() if pair[0].lower() not in _OWN_COLUMN]
-    row = {"file": path, "offset": record.offset, "content_length": record.length, "headers": others}
-    return row | {column: record.header(name) for column, name in HEADER_COLUMNS.items()}
+    named = {column: record.header(name) for column, name in HEADER_COLUMNS.items()}
+    place = {"file": path, "offset": record.offset, "content_length": record.length}
+    return place | named | {"headers": others}
 
 
 def _block_columns(record: Record) -> dict[str, Any]:
@@ -249,7 +250,8 @@ def _record_of(row: dict[str, Any]) -> bytes:
     block = row.get("payload") or b""
     if row.get("http_head") is not None:
         block = row["http_head"].encode("latin-1", "replace") + b"\r\n\r\n" + block
-    return warc_format.encode_record({name: text for name, text in pairs if text is not None}, block)
+    headers = {name: text for name, text in pairs if text is not None}
+    return warc_format.encode_record(headers, block)
 
 
 def _splits_path(archive: str) -> str:

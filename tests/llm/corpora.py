@@ -61,7 +61,8 @@ def odd_rows() -> list[Row]:
         (6, prose(4, 80) + footer.upper()),
         (7, twice),
         (8, edited(twice, 0, 1)),
-        (-(2**63), "İstanbul K ΣΑΣ J\u030c e\u0301 😀😀 a\u00a0b\u2003c\u0085d\x1ce\x00f it's <|endoftext|>"),
+        (9, "İstanbul \u212a ΣΑΣ J\u030c e\u0301 😀😀 it's <|endoftext|>"),
+        (-(2**63), "a\u00a0b\u2003c\u0085d\x1ce\x00f"),
         (2**63 - 1, prose(5, 40_000) + " " + "x" * 30_000),
     ]
 
@@ -70,7 +71,8 @@ def documents(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) ->
     """The rows as documents, with further columns whose names clash with the operators' own."""
     extras = ", ".join(f"`{name}` string" for name in CLASHING)
     layout = f"doc_id long, text string, source string, n_chars long, {extras}"
-    full = ((doc_id, text, None, len(text or ""), *["mine"] * len(CLASHING)) for doc_id, text in rows)
+    own_values = ["mine"] * len(CLASHING)
+    full = ((doc_id, text, None, len(text or ""), *own_values) for doc_id, text in rows)
     return frame(spark, full, layout).repartition(partitions)
 
 

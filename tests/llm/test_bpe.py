@@ -39,7 +39,8 @@ def test_words_are_the_matches_of_the_pattern():
     for texts in (random_texts(20_000), [""], ["a"], [" "], ["", ""]):
         words, at, offsets = pretokenize(pa.array(texts))
         found = words.take(at).to_pylist()
-        assert [found[a:b] for a, b in pairwise(offsets)] == [regex.findall(PATTERN, t) for t in texts]
+        expected = [regex.findall(PATTERN, text) for text in texts]
+        assert [found[first:end] for first, end in pairwise(offsets)] == expected
 
 
 @pytest.mark.parametrize("name", [bpe.BYTE_VOCABULARY, "byte_bpe_multi_50k.tiktoken"])

@@ -30,7 +30,8 @@ def compared(spark, kind, pairs):
 
 
 def test_short_texts_are_compared_exactly(spark):
-    pairs = [(passage(0, 24), passage(10, 44)), ("A b", "a\tB"), ("a b", "b a"), (None, ""), ("a", "")]
+    pairs = [(passage(0, 24), passage(10, 44)), ("A b", "a\tB"), ("a b", "b a")]
+    pairs += [(None, ""), ("a", "")]
     expected = [(0.25, 0.5, 20), (1, 1, 1), (0, 0, 1), (1, 1, 0), (0, 0, 1)]
     assert compared(spark, BottomK(), pairs) == expected
 
@@ -46,7 +47,8 @@ def test_long_texts_are_estimated_within_the_sampling_error(spark):
 def test_sketches_of_parts_merge_into_the_sketch_of_the_whole(spark):
     kind = BottomK(64)
     parts = [("parts", passage(start, start + 304)) for start in range(0, 9000, 300)]
-    texts = frame(spark, [*parts, ("whole", passage(0, 9000)), (None, None)], "hash string, t string")
+    rows = [*parts, ("whole", passage(0, 9000)), (None, None)]
+    texts = frame(spark, rows, "hash string, t string")
     merged = kind.merge_by(texts.withColumn("sketch", kind.of(F.col("t"))), "hash")
     (_, of_parts), (_, of_whole), nothing = rows_of(merged)
     assert of_parts == of_whole and len(of_whole) == 64 and nothing == (None, [])

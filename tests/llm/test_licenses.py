@@ -7,7 +7,7 @@ import pytest
 
 from lotledger.llm import licenses, queries
 from lotledger.llm.license_templates import BASE_PHRASES, NOTICES, Template
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order
 from tests.llm.corpora import ascii_lower, documents, given_rows, odd_rows, prose
 
 
@@ -57,7 +57,7 @@ def test_each_notice_is_told_from_its_relatives_even_twice_in_a_row(spark):
 def test_neighbouring_diagonals_are_merged_and_the_span_is_verified(spark):
     wording = prose(2, 40).split()
     versions = [
-        ["lead", *wording[:10], "two", "more", *wording[10:20], *wording[23:30], "x", *wording[31:]],
+        ["a", *wording[:10], "b", "c", *wording[10:20], *wording[23:30], "x", *wording[31:]],
         wording[4:],
         [*wording[:15], *["other"] * 8, *wording[23:]],
         [*wording[:15], *["other"] * 9, *wording[24:]],

@@ -25,7 +25,8 @@ def expected_lines(rows):
     for doc_id, own in split:
         for line in own:
             holders[ascii_lower(line.strip(BLANKS))].add(doc_id)
-    keepers = {k: max(ids, key=id_order) for k, ids in holders.items() if len(k) > 19 and len(ids) > 2}
+    common = (key for key, ids in holders.items() if len(key) >= 20 and len(ids) >= 3)
+    keepers = {key: max(holders[key], key=id_order) for key in common}
     for doc_id, own in split:
         kept = [one for one in own if keepers.get(ascii_lower(one.strip(BLANKS)), doc_id) == doc_id]
         yield doc_id, len(own), len(own) - len(kept), "\n".join(kept)

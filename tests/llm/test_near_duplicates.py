@@ -24,7 +24,8 @@ def expected_classes(rows, size, percent):
     sets = [set(map(hash, shingles(text, size))) for _, text in rows]
     label = list(range(len(rows)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and label[a] != label[b] and percent <= 100 * len(other) / len(one) <= 10**4 / percent:
+        smaller, larger = sorted((len(one), len(other)))
+        if smaller and 100 * smaller >= percent * larger and label[a] != label[b]:
             shared = len(one & other)
             if 100 * shared >= percent * (len(one) + len(other) - shared):
                 label = [label[a] if own == label[b] else own for own in label]

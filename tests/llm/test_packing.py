@@ -23,7 +23,8 @@ END = 49_407
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**12), max_size=9), st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     def padded(bounds):
-        return sum(n * min((b for b in bounds if b >= size), default=10**15) for size, n in histogram.items())
+        lengths = [*bounds, 10**15]
+        return sum(n * min(b for b in lengths if b >= size) for size, n in histogram.items())
 
     chosen = packing.optimal_boundaries(histogram, buckets)
     assert len(chosen) <= buckets and chosen == sorted(set(chosen))
@@ -56,10 +57,11 @@ def test_a_batch_becomes_a_padded_matrix(spark):
 @pytest.mark.parametrize("table", ["odd", "given"])
 def test_every_token_of_every_row_is_packed_once(spark, data_dir, table):
     if table == "odd":
-        rows, packed = odd_rows(), packing.pack_documents(documents(spark, odd_rows())).collect()
+        rows, result = odd_rows(), packing.pack_documents(documents(spark, odd_rows()))
     else:
-        rows, packed = given_rows(data_dir), queries.length_bucket_packing(spark, data_dir).collect()
-    found = ((row.doc_id, row.first_token, np.frombuffer(row.ids, "<u2").tolist()) for row in packed)
+        rows, result = given_rows(data_dir), queries.length_bucket_packing(spark, data_dir)
+    packed = result.collect()
+    found = ((*row[3:5], np.frombuffer(row.ids, "<u2").tolist()) for row in packed)
     assert in_order(found) == in_order(
         (doc_id, first, ids[first : first + packing.MAX_LENGTH])
         for doc_id, ids in library_ids(rows, END)

@@ -76,7 +76,8 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 
 @pytest.mark.parametrize(
-    "operator", [fingerprints.fingerprint_documents, quality.judge_documents, licenses.scan_licenses]
+    "operator",
+    [fingerprints.fingerprint_documents, quality.judge_documents, licenses.scan_licenses],
 )
 def test_some_operators_run_no_python_on_the_executors(spark, operator):
     with written_plans() as plans:

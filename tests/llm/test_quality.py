@@ -18,7 +18,8 @@ def expected_signals(rows):
         lines = [line for line in (text or "").split("\n") if words_of(line)]
         windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
         counts = Counter(windows)
-        repeated = len({at + k for at, one in enumerate(windows) if counts[one] > 1 for k in range(3)})
+        starts = (at for at, window in enumerate(windows) if counts[window] > 1)
+        repeated = len({at + step for at in starts for step in range(3)})
         symbols = sum(map((text or "").count, "#*$%&|<>"))
         signals = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated
         yield doc_id, *signals, len(words) < 50 or 2 * repeated > len(words)
@@ -30,7 +31,8 @@ def test_signals_are_exact_on_odd_rows_and_at_the_limits(spark):
     texts += [prose(7, 49), prose(7, 50), *(f"{half} {prose(8, n)} {half}" for n in (25, 26))]
     rows = [*odd_rows(), *enumerate([*texts, "spam " * 50_000])]
     judged = quality.judge_documents(documents(spark, rows))
-    assert rows_of(judged, "doc_id", *quality.SIGNALS, "base_failed") == in_order(expected_signals(rows))
+    found = rows_of(judged, "doc_id", *quality.SIGNALS, "base_failed")
+    assert found == in_order(expected_signals(rows))
 
 
 def test_a_host_is_rejected_only_on_firm_evidence(spark):

@@ -49,7 +49,7 @@ def maximal_repeats(contents, width):
     def diverse(found, step):
         return len({contents[n][at + step : at + step + 1] or n for n, at in found}) > 1
 
-    return {s: found for s, found in places.items() if diverse(found, -1) and diverse(found, len(s))}
+    return {s: at for s, at in places.items() if diverse(at, -1) and diverse(at, len(s))}
 
 
 @examples(deadline=None, database=None)
@@ -110,7 +110,7 @@ def test_groups_are_the_maximal_repeats_as_far_as_they_reach(spark):
         if row.maximal:
             found[row.group_id].add((row.doc_id, row.start))
     true = maximal_repeats([text.encode() for text in texts], 8)
-    assert found == {hashlib.sha256(s).hexdigest()[:32]: at for s, at in true.items() if len(s) < 40}
+    assert found == {hashlib.sha256(s).hexdigest()[:32]: true[s] for s in true if len(s) < 40}
     assert max(map(len, true)) >= 40
     assert covered == {(n, at + k) for s in true for n, at in true[s] for k in range(len(s))}
 

@@ -41,14 +41,15 @@ def test_odd_pages_come_back_with_revisits_from_a_thousand_bytes_on(spark, tmp_p
     large, small, other = "ñ" * 500, "x" * 999, NESTED * 40
     pages = [(1, "a", large), (9, "b", large), (9, "b", large), (None, None, large)]
     pages += [(2, "c\r\nPage-ID: 7", small), (3, "é", small), (4, "d", None), (5, "e", other)]
-    warc.archive_pages(frame(spark, [(*page, "mine") for page in pages], PAGES), str(tmp_path / "a b"))
+    folder = str(tmp_path / "a b")
+    warc.archive_pages(frame(spark, [(*page, "mine") for page in pages], PAGES), folder)
 
     def expected(page_id, url, html, refers_to=None):
         body = html.encode()
         kind, payload = ("revisit", None) if refers_to else ("response", body)
         return page_id, url, kind, len(body), hashlib.sha1(body).hexdigest(), payload, refers_to
 
-    assert rows_of(warc.read_pages(spark, str(tmp_path / "a b"))) == [
+    assert rows_of(warc.read_pages(spark, folder)) == [
         expected(1, "a", large, 9),
         expected(2, "c%0D%0APage-ID: 7", small),
         expected(3, "é", small),
@@ -66,7 +67,8 @@ def test_odd_pages_come_back_with_revisits_from_a_thousand_bytes_on(spark, tmp_p
 @pytest.mark.parametrize("packing", ["plain", "members", "whole"])
 def test_archives_of_other_tools_are_read(tmp_path, packing):
     records = [
-        b"WARC/1.0\r\nwarc-type: warcinfo\r\nX: a\r\n b\r\nX: c\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type: warcinfo\r\nX: a\r\n b\r\nX: c\r\n"
+        b"content-length: 0\r\n\r\n\r\n\r\n",
         record("resource", NOISE),
         record("response", b"HTTP/1.0 200 OK\n\nbody", **{"Content-Type": "application/http"}),
     ]
