@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path as an object of it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -34,6 +34,52 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in files.listStatus(located)]
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly inside a folder that match a glob pattern."""
+    return [child.getPath().getName() for child in _glob(spark, folder, pattern)]
+
+
+def list_into_file(spark: SparkSession, folder: str, pattern: str, path: str) -> None:
+    """Write the paths at any depth below a folder whose names match, each ended by a zero byte.
+
+    Hidden and empty files are among them. The list never leaves the JVM.
+    """
+    jvm = spark._jvm
+    files, located = locate(spark, path)
+    stream = files.create(located, False)
+    try:
+        depth = ""
+        while len(_glob(spark, folder, f"{depth}*")):
+            statuses = _glob(spark, folder, depth + pattern)
+            found = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+            wrapped = jvm.scala.runtime.ScalaRunTime.genericWrapArray(found)
+            paths = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(wrapped)
+            jvm.org.apache.commons.io.IOUtils.writeLines(paths, "\0", stream, "UTF-8")
+            depth += "*/"
+    finally:
+        stream.close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    files, located = locate(spark, path)
+    return files.exists(located)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path; 0 if there is none."""
+    files, located = locate(spark, path)
+    return files.getContentSummary(located).getLength() if files.exists(located) else 0
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    (files, source), (_, destination) = locate(spark, path), locate(spark, target)
+    files.mkdirs(destination.getParent())
+    if files.exists(destination) or not files.rename(source, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder, unless it exists."""
     files, located = locate(spark, folder)
@@ -70,7 +116,8 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, target, options)
+    context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+    context.rename(draft, target, options)
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
@@ -86,6 +133,12 @@ def write_note(spark: SparkSession, path: str, value: Any) -> None:
     write_file(spark, path, json.dumps(value).encode())
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Any:
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    files, located = locate(spark, f"{literal}/{pattern}")
+    return files.globStatus(located)
+
+
 def _without_checksums(files: Any) -> Any:
     """Local files have their checksum in a second file, and the two cannot be renamed at once."""
     return files.getRawFileSystem() if files.getUri().getScheme() == "file" else files

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 # For rows of a few hundred bytes: from tens of megabytes to about a gigabyte per task.
 _MIN_PARTITION_ROWS = 100_000
 _MAX_PARTITION_ROWS = 4_000_000
+_STORED_PARTITION_BYTES = 64 * 2**20
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
@@ -22,9 +24,17 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(min(configured, most), rows // _MAX_PARTITION_ROWS)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of what the rows are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows whose small size hides much work, and which must therefore not be coalesced."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Shuffle rows whose small size hides much work: to every core, or wider for more input."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, input_bytes(rows) // _STORED_PARTITION_BYTES), *keys)
 
 
 def side_by_side(

@@ -1,6 +1,7 @@
 """Marts that follow re-downloaded files without going back to all history."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lotledger.operators.joins import union_all
 from lotledger.plans import marts
 from lotledger.plans.raw_store import MONTH, newest_reloads, with_place
 from lotledger.plans.refine import unnumbered_lots
+from lotledger.schema import RAW_ROWS
 from lotledger.scratch import materialize
 from lotledger.sources.store import Replacement, Store, Table
 
@@ -31,15 +33,29 @@ class IncrementalMart:
         """What each file adds to each row of the mart. A reload touches only its months' shards."""
         return Table(f"{self.totals.name}_by_file", shard_by=MONTH)
 
+    @property
+    def reloads(self) -> Table:
+        """The reload that each reloaded file comes from, even if it has no lot and so no share."""
+        return Table(f"{self.totals.name}_reloads", shard_by=MONTH)
+
     def load(self, store: Store, raw: DataFrame) -> DataFrame:
         """Build the mart afresh from raw rows, and return it as stored."""
-        shares = store.write(self.shares, self._shares_of(raw))
-        return store.write(self.totals, self._summed(shares))
+        shares = materialize(self._shares_of(raw))
+        no_reloads = shares.select(C.FILENAME, MONTH, F.lit(0).cast("long").alias(C.RELOAD_ID))
+        tables = {
+            self.shares: shares,
+            self.totals: self._summed(shares),
+            self.reloads: no_reloads.limit(0),
+        }
+        return store.write_all(tables)[self.totals]
 
     def merge_reloads(self, store: Store, reloads: DataFrame) -> DataFrame:
-        """Let the newest reload of each file replace its namesake, and return the stored mart."""
+        """Let the newest reload of each file replace an older namesake, and return the mart."""
         store.recover()
-        store.replace(*self.replacements(store, *newest_reloads(reloads, [C.FILENAME])))
+        unit, stored = [C.FILENAME, MONTH], partial(store.matching, self.reloads)
+        newest, rows = newest_reloads(with_place(reloads), unit, stored)
+        noted = Replacement(self.reloads, newest.select(*unit), newest)
+        store.replace(*self.replacements(store, newest, rows.select(*RAW_ROWS.names)), noted)
         return store.read(self.totals)
 
     def replacements(self, store: Store, files: DataFrame, raw: DataFrame) -> list[Replacement]:

@@ -1,8 +1,11 @@
 """The stored raw table, and the two ways in which later downloads replace parts of it.
 
-It has a folder per month, sharded by portal, so a reload rewrites only the months that it holds.
+It has a folder per month, sharded by portal, so a reload rewrites only the shards that hold its
+portals' months. A reload that is older than the stored one changes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +51,19 @@ def file_replacement(files: DataFrame, raw: DataFrame) -> Replacement:
     return Replacement(RAW, with_place(files.select(C.FILENAME)), as_stored(raw))
 
 
-def newest_reloads(reloads: DataFrame, unit: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The distinct values of ``unit``, and for each the rows of its highest ``reload_id``."""
+def newest_reloads(
+    reloads: DataFrame, unit: list[str], stored: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Each value of ``unit`` with its highest ``reload_id``, and the rows of those reloads.
+
+    ``stored`` gives the stored rows of some units. A unit with a later reload there is left out.
+    """
     require_columns(reloads, RELOADED_ROWS.names)
-    newest = materialize(reloads.groupBy(*unit).agg(F.max(C.RELOAD_ID).alias(C.RELOAD_ID)))
-    return newest.select(*unit), join_on(reloads, newest, newest.columns, "semi")
+    offered = materialize(reloads.groupBy(*unit).agg(F.max(C.RELOAD_ID).alias(C.RELOAD_ID)))
+    held = stored(offered.select(*unit)).groupBy(*unit).agg(F.max(C.RELOAD_ID).alias("held"))
+    not_older = F.isnull("held") | (F.col(C.RELOAD_ID) >= F.col("held"))
+    newest = materialize(join_on(offered, held, unit, "left").where(not_older).drop("held"))
+    return newest, join_on(reloads, newest, newest.columns, "semi")
 
 
 def backfill_months(store: Store, reloads: DataFrame, start: str, end: str) -> None:
@@ -62,16 +73,17 @@ def backfill_months(store: Store, reloads: DataFrame, start: str, end: str) -> N
     """
     first, last = Period.parse(start, end).month_range
     wanted = with_place(reloads).where(F.col(MONTH).between(first, last))
-    _replace(store, *newest_reloads(wanted, [FOLDER, MONTH]))
+    _replace(store, wanted, [FOLDER, MONTH])
 
 
 def upsert_files(store: Store, reloads: DataFrame) -> None:
     """Replace each reloaded file's namesake, or add the file. All other files stay."""
-    files, rows = newest_reloads(reloads, [C.FILENAME])
-    _replace(store, with_place(files), with_place(rows))
+    _replace(store, with_place(reloads), [C.FILENAME, FOLDER, MONTH])
 
 
-def _replace(store: Store, units: DataFrame, rows: DataFrame) -> None:
+def _replace(store: Store, reloads: DataFrame, unit: list[str]) -> None:
     store.recover()
     store.require(RAW)
-    store.replace(Replacement(RAW, units, rows.select(*RELOADED_ROWS.names, FOLDER, MONTH)))
+    newest, rows = newest_reloads(reloads, unit, lambda units: store.matching(RAW, units))
+    rows = rows.select(*RELOADED_ROWS.names, FOLDER, MONTH)
+    store.replace(Replacement(RAW, newest.select(*unit), rows))

@@ -1,23 +1,38 @@
-"""A folder of Parquet tables that jobs replace whole or in part, and can rerun after a stop."""
+"""A folder of Parquet tables that jobs replace whole or in part, and can rerun after a stop.
+
+New data is written once, to a staging folder in its final layout. Only when all of it is there are
+the folders noted in a journal and renamed into place. So a failed write changes nothing, and the
+next job finishes renames that a stop has interrupted.
+"""
 
 import math
+import threading
 import uuid
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from typing import Any
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.filesystem import child_names, locate, read_note, write_note
+from lotledger import filesystem
+from lotledger.filesystem import child_names, read_note, write_note
 from lotledger.operators.joins import join_on
-from lotledger.parallel import side_by_side
-from lotledger.scratch import scratch_folder
+from lotledger.operators.ranking import RANK, top_k
+from lotledger.parallel import input_bytes, side_by_side
+from lotledger.scratch import freeing_shuffles, materialize, scratch_folder
 
 SHARD = "shard"
+VERSION = "version"
+SHARD_BYTES = 32 * 2**20
 # A partitioned table has dozens of folders already, so each of them needs fewer shards.
 _USUAL_PARTITIONS = 64
+_GROWTH_BEFORE_RESHARDING = 4
+_VERSIONS_BEFORE_COMPACTING = 100
+_NOTE = "_table.json"
+
+Item = TypeVar("Item")
 
 
 @dataclass(frozen=True)
@@ -25,17 +40,20 @@ class Table:
     """A table's name and its layout in folders.
 
     ``partition_by`` names a never-null column with few, plain values, such as a month. ``shard_by``
-    names one with many, such as a tax id, which is hashed into a fixed number of folders.
+    names one with many, such as a tax id, which is hashed into folders. A table with a ``key`` has
+    neither: it is changed by ``Store.upsert``, and has a folder for each version.
     """
 
     name: str
     partition_by: str | None = None
     shard_by: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def folder_columns(self) -> list[str]:
         """The columns whose values name the table's folders."""
-        return [name for name in (self.partition_by, self.shard_by and SHARD) if name]
+        names = (self.partition_by, self.shard_by and SHARD, self.key and VERSION)
+        return [name for name in names if name]
 
 
 @dataclass(frozen=True)
@@ -53,15 +71,24 @@ class Replacement:
 class Store:
     """The tables under ``location``, each in a folder of its name. One job writes at a time.
 
-    ``shards`` is the number of shards that new tables get; by default it follows the cluster's
-    cores. A table keeps the number that it was written with. A store overwrites only its own
-    tables, never another folder that happens to have a table's name.
+    A table gets shards of about ``shard_bytes``, and more as it grows, unless ``shards`` fixes
+    their number. A store replaces only its own tables, never another folder of a table's name. It
+    deletes only what it has written itself: replaced data of earlier runs is kept in ``_replaced``,
+    which nothing reads.
     """
 
-    def __init__(self, spark: SparkSession, location: str, shards: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        shards: int | None = None,
+        shard_bytes: int = SHARD_BYTES,
+    ):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._shards = shards
+        self._shards, self._shard_bytes = shards, shard_bytes
+        self._written_here: set[str] = set()
+        self._renaming = threading.RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -74,7 +101,7 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table was written to the end."""
-        return read_note(self.spark, self._note_path(table)) is not None
+        return read_note(self.spark, self.path(f"{table.name}/{_NOTE}")) is not None
 
     def require(self, table: Table) -> None:
         """Raise ``FileNotFoundError`` unless the table was written to the end."""
@@ -82,7 +109,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table."""
-        return self._scan(table).drop(SHARD)
+        return self._current(table, self._scan(table).drop(SHARD))
 
     def look_up(self, table: Table, value: str) -> DataFrame:
         """The rows with that value in the ``shard_by`` column, read from their shard alone."""
@@ -92,19 +119,20 @@ class Store:
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys``, read only from the folders that can hold them."""
-        nearby = self._scan_folders(table, self._folders_of(table, keys))
-        return join_on(nearby, keys, keys.columns, "semi")
+        nearby = self._scan(table)
+        if not table.key:
+            nearby = _in_folders(table, nearby, self._folders_of(table, keys))
+        return self._current(table, join_on(nearby, keys, keys.columns, "semi"))
 
     def create_views(self, prefix: str = "") -> None:
         """Make every table a temporary view of its own name, for queries in Spark SQL."""
         for name in child_names(self.spark, self.location):
-            if not name.startswith("_") and self.has(Table(name)):
+            if not name.startswith(("_", ".")) and self.has(Table(name)):
                 self.read(Table(name)).createOrReplaceTempView(prefix + name)
 
     def save(self, table: Table, rows: DataFrame) -> None:
-        """Create the table or replace it whole."""
-        self.recover()
-        write_note(self.spark, self._note_path(table), self._write_whole(table, rows))
+        """Create the table or replace it whole. Until that succeeds, the earlier one stays."""
+        self._change([table], lambda _, staging: self._stage_whole(table, rows, staging))
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Save the table, and return it as stored."""
@@ -112,90 +140,128 @@ class Store:
         return self.read(table)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        """Write several tables at once, and return them as stored."""
-        self.recover()
-        stored = side_by_side(self.spark, lambda table: self.write(table, tables[table]), tables)
-        return dict(zip(tables, stored, strict=True))
+        """Save all of these tables or none, and return them as stored."""
+        self._change(tables, lambda one, staging: self._stage_whole(one, tables[one], staging))
+        return {table: self.read(table) for table in tables}
 
     def replace(self, *replacements: Replacement) -> None:
-        """Apply all replacements, rewriting only the folders that they touch.
+        """Apply all replacements or none, rewriting only the folders that they touch.
 
-        A table that does not exist is created. The new content of all folders is staged and noted
-        in a journal before any is overwritten, so ``recover`` can finish what a stop interrupts.
+        A table that does not exist is created, and one that has outgrown its shards gets more.
+        """
+        self._change(replacements, self._stage_replacement)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Append rows, one to a key, that take the place of the stored rows with their keys.
+
+        The table is compacted when the appended versions are many, or outweigh the first.
         """
-        staging = f"_staged/{uuid.uuid4().hex}"
-        steps = side_by_side(self.spark, lambda one: self._prepare(one, staging), replacements)
-        write_note(self.spark, self._journal_path, steps)
         self.recover()
-        files, staged_by_this_call = locate(self.spark, self.path(staging))
-        files.delete(staged_by_this_call, True)
+        if not self.has(table):
+            self.save(table, rows)
+            return
+        folder = self.path(table.name)
+        versions = max(len(filesystem.matching_names(self.spark, folder, f"{VERSION}=*")), 1)
+        first = filesystem.size_of(self.spark, f"{folder}/{VERSION}=0")
+        if versions > _VERSIONS_BEFORE_COMPACTING or input_bytes(self._scan(table)) >= 2 * first:
+            kept = join_on(self.read(table), rows.select(*table.key), table.key, "anti")
+            self.save(table, kept.unionByName(rows))
+            return
+
+        def stage(name: str, staging: str) -> list[str]:
+            rows.hint("rebalance").write.parquet(self.path(f"{staging}/{name}"))
+            return [name]
+
+        self._change([f"{table.name}/{VERSION}={versions}"], stage)
 
     def recover(self) -> None:
-        """Finish the replacements in the journal, if any. Jobs that update tables start here."""
-        steps = read_note(self.spark, self._journal_path)
-        if steps:
-            side_by_side(self.spark, self._publish, steps)
-            write_note(self.spark, self._journal_path, [])
-
-    def _prepare(self, replacement: Replacement, staging: str) -> dict[str, Any]:
-        """Do the work of a replacement without changing what readers see."""
+        """Finish the renames in the journal, if any. Jobs that update tables start here."""
+        with self._renaming:
+            journal = read_note(self.spark, self._journal_path)
+            if journal:
+                for folders in journal["tables"]:
+                    self._publish(journal["staging"], folders)
+                write_note(self.spark, self._journal_path, None)
+
+    def _change(self, items: Iterable[Item], stage: Callable[[Item, str], list[str]]) -> None:
+        """Stage all items side by side, each naming its folders, and then publish these."""
+        self.recover()
+        staging = f"_staged/{uuid.uuid4().hex}"
+        files, staged_by_this_call = filesystem.locate(self.spark, self.path(staging))
+        try:
+            with freeing_shuffles(self.spark):
+                tables = side_by_side(self.spark, lambda item: stage(item, staging), items)
+        except Exception:
+            files.delete(staged_by_this_call, True)
+            raise
+        with self._renaming:
+            write_note(self.spark, self._journal_path, {"staging": staging, "tables": tables})
+            self.recover()
+            self._written_here.update(*tables)
+        files.delete(staged_by_this_call, True)
+
+    def _stage_whole(self, table: Table, rows: DataFrame, staging: str) -> list[str]:
+        if not self.has(table) and child_names(self.spark, self.path(table.name)):
+            raise FileExistsError(f"{self.path(table.name)} is not a table of this store")
+        if not table.partition_by and not self._shards and self._shards_for(table, rows) > 1:
+            # Such a table sums its input up, so only its own size tells how many shards it needs.
+            rows = materialize(rows)
+        shards = self._shards or self._shards_for(table, rows)
+        staged = self.path(f"{staging}/{table.name}")
+        _write(table, rows.withColumn(VERSION, F.lit(0)) if table.key else rows, shards, staged)
+        note = {"schema": rows.schema.jsonValue(), "shards": shards, "key": table.key}
+        write_note(self.spark, f"{staged}/{_NOTE}", note)
+        return [table.name]
+
+    def _stage_replacement(self, replacement: Replacement, staging: str) -> list[str]:
         table, keys, rows = replacement.table, replacement.keys, replacement.rows
         if not self.has(table):
-            return {"table": asdict(table), "note": self._write_whole(table, rows)}
+            return self._stage_whole(table, rows, staging)
+
+        def changed(stored: DataFrame) -> DataFrame:
+            return join_on(stored, keys, keys.columns, "anti").unionByName(rows).to(stored.schema)
+
+        stored, shards = self._scan(table), self._note(table)["shards"]
+        outgrown = self._shards_for(table, stored) > _GROWTH_BEFORE_RESHARDING * shards
+        if outgrown and not self._shards:
+            return self._stage_whole(table, changed(stored.drop(SHARD)), staging)
         touched = self._folders_of(table, keys)
-        kept = join_on(self._scan_folders(table, touched), keys, keys.columns, "anti")
-        staged = f"{staging}/{table.name}"
-        kept.unionByName(rows).to(kept.schema).write.parquet(self.path(staged))
-        return {"table": asdict(table), "staged": staged, "folders": sorted(touched)}
-
-    def _publish(self, step: dict[str, Any]) -> None:
-        table = Table(**step["table"])
-        if "note" in step:
-            write_note(self.spark, self._note_path(table), step["note"])
-            return
-        note = self._note(table)
-        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-        staged = reader.parquet(self.path(step["staged"]))
-        self._overwrite(table, staged, note["shards"], "dynamic")
-        # A dynamic overwrite passes over folders that get no rows.
-        nothing = staged.drop(*table.folder_columns).limit(0)
-        for folder in set(step["folders"]) - self._folders_of(table, staged):
-            nothing.write.mode("overwrite").parquet(f"{self.path(table.name)}/{folder}")
-
-    def _write_whole(self, table: Table, rows: DataFrame) -> dict[str, Any]:
-        cores = self.spark.sparkContext.defaultParallelism
-        shards = self._shards or math.ceil(cores / (_USUAL_PARTITIONS if table.partition_by else 1))
-        self._claim(table)
-        self._overwrite(table, rows, shards, "static")
-        return {"schema": rows.schema.jsonValue(), "shards": shards}
-
-    def _claim(self, table: Table) -> None:
-        claim = self.path(f"_tables/{table.name}.json")
-        if not read_note(self.spark, claim):
-            if child_names(self.spark, self.path(table.name)):
-                raise FileExistsError(f"{self.path(table.name)} is not a table of this store")
-            write_note(self.spark, claim, True)
-
-    def _overwrite(self, table: Table, rows: DataFrame, shards: int, overwrite_mode: str) -> None:
-        folders = table.folder_columns
-        if folders:
-            # Rebalancing gives a small folder one file and splits a hot one over many tasks.
-            rows = _with_shard(table, rows, shards).hint("rebalance", *folders)
-        if table.shard_by:
-            rows = rows.sortWithinPartitions(*folders, table.shard_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path(table.name), partitionBy=folders or None)
+        staged = self.path(f"{staging}/{table.name}")
+        _write(table, changed(_in_folders(table, stored, touched)), shards, staged)
+        for folder in touched:
+            filesystem.make_folder(self.spark, f"{staged}/{folder}")
+        return [f"{table.name}/{folder}" for folder in sorted(touched)]
+
+    def _publish(self, staging: str, folders: list[str]) -> None:
+        """Rename one table's staged folders into place. Those that are gone are there already."""
+        for folder in folders:
+            staged, target = self.path(f"{staging}/{folder}"), self.path(folder)
+            if not filesystem.exists(self.spark, staged):
+                continue
+            if filesystem.exists(self.spark, target):
+                is_own = {folder, folder.partition("/")[0]} & self._written_here
+                aside = f"{staging}/_own" if is_own else staging.replace("_staged", "_replaced")
+                filesystem.move(self.spark, target, self.path(f"{aside}/{folder}"))
+            filesystem.move(self.spark, staged, target)
+
+    def _shards_for(self, table: Table, rows: DataFrame) -> int:
+        folders = _USUAL_PARTITIONS if table.partition_by else 1
+        size = input_bytes(rows) if table.shard_by else 0
+        return max(math.ceil(size / self._shard_bytes / folders), 1)
 
     def _scan(self, table: Table) -> DataFrame:
-        if read_note(self.spark, self._journal_path):
-            raise RuntimeError(f"an update of {self.location} is unfinished; run it again first")
-        schema = StructType.fromJson(self._note(table)["schema"])
-        if table.shard_by:
-            schema.add(SHARD, "integer")
+        with self._renaming:
+            if read_note(self.spark, self._journal_path):
+                raise RuntimeError(f"an update of {self.location} is unfinished; run it again")
+        note = self._note(table)
+        schema = StructType.fromJson(note["schema"])
+        if table.shard_by or note.get("key"):
+            schema.add(SHARD if table.shard_by else VERSION, "integer")
         return self.spark.read.schema(schema).parquet(self.path(table.name)).select(*schema.names)
 
-    def _scan_folders(self, table: Table, folders: set[str]) -> DataFrame:
-        return self._scan(table).where(_folder_name(table).isin(sorted(folders))).drop(SHARD)
+    def _current(self, table: Table, rows: DataFrame) -> DataFrame:
+        key = self._note(table).get("key")
+        return top_k(rows, [F.desc(VERSION)], 1, key).drop(RANK, VERSION) if key else rows
 
     def _folders_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The folders that the rows belong in. The layout bounds their number."""
@@ -204,19 +270,26 @@ class Store:
         return {name for (name,) in folders.collect()}
 
     def _note(self, table: Table) -> dict[str, Any]:
-        note = read_note(self.spark, self._note_path(table))
+        note = read_note(self.spark, self.path(f"{table.name}/{_NOTE}"))
         if note is None:
             raise FileNotFoundError(f"{self.location} holds no complete table {table.name}")
         return note
 
-    def _note_path(self, table: Table) -> str:
-        return self.path(f"{table.name}/_table.json")
-
     @property
     def _journal_path(self) -> str:
         return self.path("_journal.json")
 
 
+def _write(table: Table, rows: DataFrame, shards: int, path: str) -> None:
+    folders = table.folder_columns
+    if folders:
+        # Rebalancing gives a small folder one file and splits a hot one over many tasks.
+        rows = _with_shard(table, rows, shards).hint("rebalance", *folders)
+    if table.shard_by:
+        rows = rows.sortWithinPartitions(*folders, table.shard_by)
+    rows.write.parquet(path, partitionBy=folders or None)
+
+
 def _shard_of(value: Column | str, shards: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(shards)).cast("integer")
 
@@ -225,5 +298,9 @@ def _with_shard(table: Table, rows: DataFrame, shards: int) -> DataFrame:
     return rows.withColumn(SHARD, _shard_of(table.shard_by, shards)) if table.shard_by else rows
 
 
+def _in_folders(table: Table, rows: DataFrame, folders: set[str]) -> DataFrame:
+    return rows.where(_folder_name(table).isin(sorted(folders))).drop(SHARD)
+
+
 def _folder_name(table: Table) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in table.folder_columns))

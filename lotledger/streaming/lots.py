@@ -15,8 +15,8 @@ from lotledger.sources.store import Replacement, Store, Table
 from lotledger.streaming.runner import into_store
 
 BY_DATE = Table("live_contracts_by_date", shard_by=C.DATE)
-SPELLINGS = Table("live_company_spellings", shard_by=C.TAX_ID)
-COMPANIES = Table("live_companies", shard_by=C.TAX_ID)
+SPELLINGS = Table("live_company_spellings", key=(C.TAX_ID, C.AWARDEE))
+COMPANIES = Table("live_companies", key=(C.TAX_ID,))
 
 
 def follow_contracts_by_date(lots: DataFrame, as_of: date | None, store: Store) -> DataStreamWriter:
@@ -36,14 +36,13 @@ def follow_contracts_by_date(lots: DataFrame, as_of: date | None, store: Store)
 def follow_companies(lots: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the company directory, renaming a company when another spelling takes the lead.
 
-    State is kept per spelling, so no entry grows with the number of a company's names.
+    State is kept per spelling, so no entry grows with the number of a company's names. A batch
+    touches companies all over the directory, so it only appends their new rows.
     """
 
     def upsert(changed: DataFrame) -> None:
-        store.recover()
-        store.replace(Replacement(SPELLINGS, changed.select(C.TAX_ID, C.AWARDEE), changed))
+        store.upsert(SPELLINGS, changed)
         tax_ids = changed.select(C.TAX_ID).distinct()
-        companies = marts.company_directory(store.matching(SPELLINGS, tax_ids))
-        store.replace(Replacement(COMPANIES, tax_ids, companies))
+        store.upsert(COMPANIES, marts.company_directory(store.matching(SPELLINGS, tax_ids)))
 
     return into_store(marts.company_spellings(lots), store, COMPANIES.name, upsert)

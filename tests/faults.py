@@ -11,7 +11,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+def stop_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
     """Fail the given call of a method, counted from 1, before it does anything."""
     original, calls = getattr(owner, method), count(1)
 

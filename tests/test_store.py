@@ -1,10 +1,13 @@
 """Stored tables: replacing parts of them, surviving a stop, and the jobs that rely on both."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from lotledger import columns as C
+from lotledger import filesystem
 from lotledger.plans import incremental, raw_store, transform
 from lotledger.schema import RAW_ROWS, RELOADED_ROWS
 from lotledger.scratch import materialize, scratch_scope
@@ -12,6 +15,7 @@ from lotledger.sources.store import Replacement, Store, Table
 from tests.builders import contract, file_rows, frame
 from tests.comparison import rows_of
 from tests.faults import Stopped, stop_at
+from tests.plans import written_plans
 
 PRICES = Table("prices", shard_by="name")
 STOCK = Table("stock", partition_by="name")
@@ -35,6 +39,14 @@ def reloads(spark, *versions):
     return frame(spark, rows, RELOADED_ROWS)
 
 
+def data_files(store):
+    return {path: path.stat().st_size for path in Path(store.location).rglob("*.parquet")}
+
+
+def bytes_written_since(before, store):
+    return sum(size for path, size in data_files(store).items() if path not in before)
+
+
 def test_rows_are_updated_added_and_removed(spark, store):
     store.write(PRICES, frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], LAYOUT))
     reopened = Store(spark, store.location, shards=50)
@@ -66,6 +78,90 @@ def test_an_interrupted_change_is_not_read_and_can_be_finished(spark, store):
     assert rows_of(store.read(PRICES)) == rows_of(store.read(STOCK)) == [("a", 9), ("b", 2)]
 
 
+def test_a_failed_write_leaves_all_earlier_tables_as_they_were(spark, store):
+    earlier = frame(spark, [("a", 1)], LAYOUT)
+    store.write_all(dict.fromkeys([PRICES, STOCK], earlier))
+    failing = spark.range(2).selectExpr("'b' AS name", "1 DIV id AS value")
+    with pytest.raises(ArithmeticException):
+        store.write_all({PRICES: frame(spark, [("b", 2)], LAYOUT), STOCK: failing})
+    assert rows_of(store.read(PRICES)) == rows_of(store.read(STOCK)) == [("a", 1)]
+
+
+def test_a_stop_between_two_renames_is_finished_by_the_next_job(spark, store):
+    store.save(PRICES, frame(spark, [("a", 1)], LAYOUT))
+    with stop_at(filesystem, "move", call=2), pytest.raises(Stopped):
+        store.save(PRICES, frame(spark, [("a", 2)], LAYOUT))
+    Store(spark, store.location).save(STOCK, frame(spark, [], LAYOUT))
+    assert rows_of(store.read(PRICES)) == [("a", 2)]
+
+
+def test_a_torn_journal_does_not_block_a_rerun(spark, store):
+    store.save(PRICES, frame(spark, [("a", 1)], LAYOUT))
+    # The torn note is made up for the test.
+    Path(store.path("_journal.json")).write_text('{"staging": "_sta')
+    assert rows_of(store.write(PRICES, frame(spark, [("a", 2)], LAYOUT))) == [("a", 2)]
+
+
+def test_a_store_frees_what_it_wrote_itself_and_keeps_what_earlier_runs_wrote(spark, store):
+    for value in (1, 2):
+        store.save(STOCK, frame(spark, [("a", value)], LAYOUT))
+    assert len(data_files(store)) == 1
+    Store(spark, store.location).replace(change(spark, STOCK, ["a"], [("a", 3)]))
+    (kept,) = Path(store.path("_replaced")).rglob("*.parquet")
+    assert rows_of(spark.read.parquet(str(kept))) == [(2,)]
+
+
+def test_a_table_that_grows_gets_more_shards(spark, tmp_path):
+    store = Store(spark, str(tmp_path), shard_bytes=20_000)
+    many = materialize(spark.range(10_000).selectExpr("md5(string(id)) AS name", "id AS value"))
+    store.save(PRICES, frame(spark, [("a", 1)], LAYOUT))
+    store.replace(Replacement(PRICES, many.select("name"), many))
+    store.replace(change(spark, PRICES, ["a"], [("a", 2)]))
+    assert len(data_files(store)) > 10 and store.read(PRICES).count() == 10_001
+    assert rows_of(store.look_up(PRICES, "a")) == [("a", 2)]
+
+
+def test_one_reloaded_file_rewrites_a_small_part_of_its_month_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path), shard_bytes=200)
+    titles = [contract(hashlib.sha256(bytes([n])).hexdigest()) for n in range(20)]
+    files = {f"p{n}/contracts_2023-01.csv": titles for n in range(60)}
+    raw_store.store_raw(store, raw_table(spark, files))
+    before = data_files(store)
+    with written_plans() as plans:
+        raw_store.upsert_files(store, reloads(spark, (1, "p7/contracts_2023-01.csv", titles)))
+    assert bytes_written_since(before, store) < sum(before.values()) / 8
+    assert sum(C.TITLE in plan for plan in plans) == 1
+
+
+def test_small_upserts_append_and_large_ones_compact(spark, store):
+    table = Table("latest", key=("name",))
+
+    def batch(size, value):
+        name = "md5(string(nullif(id, 0))) AS name"
+        return spark.range(size).selectExpr(name, f"{value} AS value")
+
+    store.upsert(table, batch(15_000, 0))
+    before = data_files(store)
+    store.upsert(table, batch(200, 1))
+    assert bytes_written_since(before, store) < sum(before.values()) / 30
+    assert rows_of(store.read(table).groupBy("value").count()) == [(0, 14_800), (1, 200)]
+    for size, value in ((15_000, 2), (1, 3)):
+        store.upsert(table, batch(size, value))
+    assert len(data_files(store)) == 1
+    assert rows_of(store.read(table).groupBy("value").count()) == [(2, 14_999), (3, 1)]
+
+
+def test_an_older_reload_changes_nothing(spark, store):
+    raw, mart = raw_table(spark, {JANUARY: [contract()]}), incremental.COMPANY_YEARS
+    raw_store.store_raw(store, raw)
+    mart.load(store, raw)
+    for version in ((5, JANUARY, [{}]), (2, JANUARY, [contract()] * 2)):
+        raw_store.upsert_files(store, reloads(spark, version))
+        raw_store.backfill_months(store, reloads(spark, version), "2023-01-01", "2023-01-01")
+        assert rows_of(raw_store.read_raw(store), C.RELOAD_ID) == [(5,)]
+        assert mart.merge_reloads(store, reloads(spark, version)).isEmpty()
+
+
 def test_a_missing_table_is_reported(store):
     with pytest.raises(FileNotFoundError, match="prices"):
         store.read(PRICES)
