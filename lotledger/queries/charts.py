@@ -1,6 +1,7 @@
 """Queries that each feed a single figure, filter or chart of a report page.
 
-Those of the company page answer for one ``tax_id`` or, without one, for every company.
+Charts take the page's ``selection`` of years and types; the company page has no filter for years.
+Its queries answer for one ``tax_id`` or, without one, for every company.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from lotledger import columns as C
 from lotledger.functions.dates import year_of
 from lotledger.queries.common import company_dims, daily_mart, directory, published
 from lotledger.reports import company, home
-from lotledger.reports.filters import facet_values
+from lotledger.reports.filters import EVERYTHING, Selection, facet_values
 from lotledger.reports.statistics import AXES, SERIES_AMOUNT, SERIES_COUNT, totals_chart, type_chart
 
 
@@ -38,104 +39,144 @@ def publication_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_values(daily_mart(spark, data_dir), C.PUBLICATION_TYPE)
 
 
-def amounts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_by_year(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts and lots by year."""
-    return published(totals_chart(daily_mart(spark, data_dir), "year"))
+    return published(totals_chart(daily_mart(spark, data_dir), "year", selection))
 
 
-def amounts_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_by_quarter(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts and lots by quarter."""
-    return published(totals_chart(daily_mart(spark, data_dir), "quarter"))
+    return published(totals_chart(daily_mart(spark, data_dir), "quarter", selection))
 
 
-def amounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_by_month(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts and lots by month."""
-    return published(totals_chart(daily_mart(spark, data_dir), "month"))
+    return published(totals_chart(daily_mart(spark, data_dir), "month", selection))
 
 
-def amounts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_by_day(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts and lots by day."""
-    return published(totals_chart(daily_mart(spark, data_dir), "day"))
+    return published(totals_chart(daily_mart(spark, data_dir), "day", selection))
 
 
-def pub_type_contracts_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_contracts_annual(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by year and publication type."""
-    return _type_chart(spark, data_dir, "year", C.PUBLICATION_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "year", C.PUBLICATION_TYPE, SERIES_COUNT, selection)
 
 
-def contract_type_contracts_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_contracts_annual(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by year and contract type."""
-    return _type_chart(spark, data_dir, "year", C.CONTRACT_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "year", C.CONTRACT_TYPE, SERIES_COUNT, selection)
 
 
-def pub_type_amount_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_amount_annual(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by year and publication type."""
-    return _type_chart(spark, data_dir, "year", C.PUBLICATION_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "year", C.PUBLICATION_TYPE, SERIES_AMOUNT, selection)
 
 
-def contract_type_amount_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_amount_annual(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by year and contract type."""
-    return _type_chart(spark, data_dir, "year", C.CONTRACT_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "year", C.CONTRACT_TYPE, SERIES_AMOUNT, selection)
 
 
-def pub_type_contracts_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_contracts_quarterly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by quarter and publication type."""
-    return _type_chart(spark, data_dir, "quarter", C.PUBLICATION_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "quarter", C.PUBLICATION_TYPE, SERIES_COUNT, selection)
 
 
-def contract_type_contracts_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_contracts_quarterly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by quarter and contract type."""
-    return _type_chart(spark, data_dir, "quarter", C.CONTRACT_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "quarter", C.CONTRACT_TYPE, SERIES_COUNT, selection)
 
 
-def pub_type_amount_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_amount_quarterly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by quarter and publication type."""
-    return _type_chart(spark, data_dir, "quarter", C.PUBLICATION_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "quarter", C.PUBLICATION_TYPE, SERIES_AMOUNT, selection)
 
 
-def contract_type_amount_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_amount_quarterly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by quarter and contract type."""
-    return _type_chart(spark, data_dir, "quarter", C.CONTRACT_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "quarter", C.CONTRACT_TYPE, SERIES_AMOUNT, selection)
 
 
-def pub_type_contracts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_contracts_monthly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by month and publication type."""
-    return _type_chart(spark, data_dir, "month", C.PUBLICATION_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "month", C.PUBLICATION_TYPE, SERIES_COUNT, selection)
 
 
-def contract_type_contracts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_contracts_monthly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by month and contract type."""
-    return _type_chart(spark, data_dir, "month", C.CONTRACT_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "month", C.CONTRACT_TYPE, SERIES_COUNT, selection)
 
 
-def pub_type_amount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_amount_monthly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by month and publication type."""
-    return _type_chart(spark, data_dir, "month", C.PUBLICATION_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "month", C.PUBLICATION_TYPE, SERIES_AMOUNT, selection)
 
 
-def contract_type_amount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_amount_monthly(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by month and contract type."""
-    return _type_chart(spark, data_dir, "month", C.CONTRACT_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "month", C.CONTRACT_TYPE, SERIES_AMOUNT, selection)
 
 
-def pub_type_contracts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_contracts_daily(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by day and publication type."""
-    return _type_chart(spark, data_dir, "day", C.PUBLICATION_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "day", C.PUBLICATION_TYPE, SERIES_COUNT, selection)
 
 
-def contract_type_contracts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_contracts_daily(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots by day and contract type."""
-    return _type_chart(spark, data_dir, "day", C.CONTRACT_TYPE, SERIES_COUNT)
+    return _type_chart(spark, data_dir, "day", C.CONTRACT_TYPE, SERIES_COUNT, selection)
 
 
-def pub_type_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def pub_type_amount_daily(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by day and publication type."""
-    return _type_chart(spark, data_dir, "day", C.PUBLICATION_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "day", C.PUBLICATION_TYPE, SERIES_AMOUNT, selection)
 
 
-def contract_type_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_amount_daily(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Amounts by day and contract type."""
-    return _type_chart(spark, data_dir, "day", C.CONTRACT_TYPE, SERIES_AMOUNT)
+    return _type_chart(spark, data_dir, "day", C.CONTRACT_TYPE, SERIES_AMOUNT, selection)
 
 
 def company_names(spark: SparkSession, data_dir: str, tax_id: str | None = None) -> DataFrame:
@@ -158,47 +199,57 @@ def company_contract_types(
 
 
 def contracts_by_contracting_authority(
-    spark: SparkSession, data_dir: str, tax_id: str | None = None
+    spark: SparkSession, data_dir: str, tax_id: str | None = None, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """A company's count chart by authority."""
-    return company.count_chart(_companies(spark, data_dir, tax_id), "authority")
+    dims = _companies(spark, data_dir, tax_id)
+    return company.count_chart(dims, "authority", selection)
 
 
 def amount_by_contracting_authority(
-    spark: SparkSession, data_dir: str, tax_id: str | None = None
+    spark: SparkSession, data_dir: str, tax_id: str | None = None, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """A company's amount chart by authority."""
-    return published(company.amount_chart(_companies(spark, data_dir, tax_id), "authority"))
+    dims = _companies(spark, data_dir, tax_id)
+    return published(company.amount_chart(dims, "authority", selection))
 
 
-def contracts_by_type(spark: SparkSession, data_dir: str, tax_id: str | None = None) -> DataFrame:
+def contracts_by_type(
+    spark: SparkSession, data_dir: str, tax_id: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """A company's count chart by contract type."""
-    return company.count_chart(_companies(spark, data_dir, tax_id), "contract_type")
+    dims = _companies(spark, data_dir, tax_id)
+    return company.count_chart(dims, "contract_type", selection)
 
 
-def amount_by_type(spark: SparkSession, data_dir: str, tax_id: str | None = None) -> DataFrame:
+def amount_by_type(
+    spark: SparkSession, data_dir: str, tax_id: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """A company's amount chart by contract type."""
-    return published(company.amount_chart(_companies(spark, data_dir, tax_id), "contract_type"))
+    dims = _companies(spark, data_dir, tax_id)
+    return published(company.amount_chart(dims, "contract_type", selection))
 
 
 def contracts_by_publication_type(
-    spark: SparkSession, data_dir: str, tax_id: str | None = None
+    spark: SparkSession, data_dir: str, tax_id: str | None = None, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """A company's count chart by publication type."""
-    return company.count_chart(_companies(spark, data_dir, tax_id), "publication_type")
+    dims = _companies(spark, data_dir, tax_id)
+    return company.count_chart(dims, "publication_type", selection)
 
 
 def amount_by_publication_type(
-    spark: SparkSession, data_dir: str, tax_id: str | None = None
+    spark: SparkSession, data_dir: str, tax_id: str | None = None, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """A company's amount chart by publication type."""
-    return published(company.amount_chart(_companies(spark, data_dir, tax_id), "publication_type"))
+    dims = _companies(spark, data_dir, tax_id)
+    return published(company.amount_chart(dims, "publication_type", selection))
 
 
 def _type_chart(
-    spark: SparkSession, data_dir: str, grain: str, type_column: str, measure: str
+    spark: SparkSession, data_dir: str, grain: str, by: str, measure: str, selection: Selection
 ) -> DataFrame:
-    return published(type_chart(daily_mart(spark, data_dir), grain, type_column, measure))
+    return published(type_chart(daily_mart(spark, data_dir), grain, by, measure, selection))
 
 
 def _companies(spark: SparkSession, data_dir: str, tax_id: str | None) -> DataFrame:

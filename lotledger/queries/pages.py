@@ -14,6 +14,7 @@ from lotledger.queries.common import (
     read_lots,
 )
 from lotledger.reports import company, filters, home, rankings, search, statistics
+from lotledger.reports.filters import EVERYTHING, Selection
 from lotledger.sources.tables import read_table
 
 
@@ -67,19 +68,27 @@ def rankings_for_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(ranked)
 
 
-def amounts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_by_period(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots and amounts by year, quarter, month and day."""
-    return published(statistics.time_series(daily_mart(spark, data_dir)))
+    return published(statistics.time_series(daily_mart(spark, data_dir), selection))
 
 
-def publication_type_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_type_series(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots and amounts per publication type by year, quarter, month and day."""
-    return published(statistics.type_series(daily_mart(spark, data_dir), C.PUBLICATION_TYPE))
+    by_date = daily_mart(spark, data_dir)
+    return published(statistics.type_series(by_date, C.PUBLICATION_TYPE, selection))
 
 
-def contract_type_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_type_series(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Lots and amounts per contract type by year, quarter, month and day."""
-    return published(statistics.type_series(daily_mart(spark, data_dir), C.CONTRACT_TYPE))
+    by_date = daily_mart(spark, data_dir)
+    return published(statistics.type_series(by_date, C.CONTRACT_TYPE, selection))
 
 
 def statistics_for_selections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +102,12 @@ def company_profile_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return company.profile_options(company_dims(spark, data_dir))
 
 
-def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_profiles(
+    spark: SparkSession, data_dir: str, tax_id: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Every company's counts, shares and amounts by authority and by the two types."""
-    return published(company.company_profiles(company_dims(spark, data_dir)))
+    dims = company.company_lookup(company_dims(spark, data_dir), tax_id)
+    return published(company.company_profiles(dims, selection))
 
 
 def company_page_for_selections(spark: SparkSession, data_dir: str) -> DataFrame:

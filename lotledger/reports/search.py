@@ -4,18 +4,20 @@ Case does not matter; accents and spaces do. In a term ``%`` stands for any text
 character. A blank term matches nothing.
 """
 
-import re
+import math
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
+from lotledger.operators.joins import union_all
 from lotledger.operators.ranking import RANK, largest_first, top_k
 from lotledger.reports.home import company_link
 
 RESULTS = 10
-# Up to this many searches are compiled into the plan. More are joined to the companies.
-MAX_COMPILED_SEARCHES = 200
+# The distinct terms are broadcast in batches of about so many bytes, some 200,000 terms.
+BATCH_BYTES = 16 * 2**20
+_ROW_BYTES = 64
 _GRAM = 3
 
 
@@ -31,45 +33,39 @@ def searched_companies(companies: DataFrame, term: str | None, k: int = RESULTS)
 
 
 def search_companies(
-    companies: DataFrame,
-    searches: DataFrame,
-    k: int = RESULTS,
-    max_compiled: int = MAX_COMPILED_SEARCHES,
+    companies: DataFrame, searches: DataFrame, k: int = RESULTS, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The best matches of every ``search_id`` and ``term``, in one pass over the companies."""
-    usable = searches.select("search_id", F.lower("term").alias("term")).where(_is_usable("term"))
-    few = usable.limit(max_compiled + 1).collect()
-    if 0 < len(few) <= max_compiled:
-        found = _compiled_matches(_folded(companies), few)
-    else:
-        found = _joined_matches(_folded(companies), usable)
-    return _best(found, k, "search_id")
-
-
-def _compiled_matches(folded: DataFrame, searches: list[Row]) -> DataFrame:
-    """With constant patterns, Spark turns most terms into plain substring tests."""
-    hits = (F.when(_matches_text(term), search_id) for search_id, term in searches)
-    found = F.array_compact(F.array(*hits).cast("array<long>"))
-    return folded.withColumn("search_id", F.explode(found))
+    """The best matches of every ``search_id`` and ``term``.
 
-
-def _joined_matches(folded: DataFrame, searches: DataFrame) -> DataFrame:
-    """Join on a short piece of the term that every match must contain, then test the whole term."""
+    Each company looks up its short pieces of text among the terms, where it is, and is tested only
+    against the terms found. Of the matches, only each partition's best for each term are shuffled.
+    """
+    usable = searches.select("search_id", F.lower("term").alias("term")).where(_is_usable("term"))
     literal = F.split("term", "[%_]")
     runs = F.transform(literal, lambda run: F.struct(F.length(run), run.alias("run")))
-    anchored = searches.withColumn("gram", F.substring(F.array_max(runs)["run"], 1, _GRAM))
-    text = F.concat_ws(" ", "folded_name", "folded_id")
-    sizes = [F.lit(size) for size in range(_GRAM + 1)]
-    grams = F.transform(
-        F.sequence(F.lit(1), F.length(text) + 1),
-        lambda start: F.array(*(F.substr(text, start, size) for size in sizes)),
-    )
-    # Spark's size estimates ignore an explode, so it must not be left to broadcast this join.
-    return (
-        folded.withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
-        .join(anchored.hint("merge"), "gram")
-        .where(_matches(F.col("term")))
+    terms = usable.select("term").distinct().withColumn("run", F.array_max(runs)["run"])
+    terms = terms.withColumn("gram", F.substring("run", 1, _GRAM))
+    size = terms.agg(F.sum(2 * F.octet_length("term") + _ROW_BYTES)).first()[0]
+    batches = math.ceil((size or 1) / batch_bytes)
+    batch = F.pmod(F.xxhash64("term"), F.lit(batches))
+
+    pieces = _folded(companies).withColumn("gram", F.explode(_grams()))
+    candidates = union_all(
+        pieces.join(F.broadcast(terms.where(batch == number)), "gram") for number in range(batches)
     )
+    term, run = F.col("term"), F.col("run")
+    plain_match = F.contains("folded_name", term) | F.startswith("folded_id", term)
+    holds_run = F.contains("folded_name", run) | F.contains("folded_id", run)
+    found = candidates.where(F.when(term == run, plain_match).when(holds_run, _matches(term)))
+    return usable.join(_best(found, k, "term"), "term").drop("term")
+
+
+def _grams() -> Column:
+    """A company's distinct pieces of text. Each term that matches it has one of them as its own."""
+    texts = ("folded_name", "folded_id")
+    patterns = (f"(?s)(?=(.{{{size}}}))" for size in range(1, _GRAM + 1))
+    pieces = (F.regexp_extract_all(F.concat_ws(" ", *texts), F.lit(one), 1) for one in patterns)
+    return F.array_distinct(F.concat(F.lit([""]), *pieces))
 
 
 def _folded(companies: DataFrame) -> DataFrame:
@@ -83,15 +79,11 @@ def _is_usable(term: Column | str) -> Column:
 
 def _matches(term: Column) -> Column:
     any_text = F.lit("%")
-    start = F.concat(F.replace(term, F.lit("\\"), F.lit("\\\\")), any_text)
+    escaped = F.replace(term, F.lit("\\"), F.lit("\\\\"))
+    start = F.regexp_replace(F.concat(escaped, any_text), "%+", "%")
     return F.like("folded_name", F.concat(any_text, start)) | F.like("folded_id", start)
 
 
-def _matches_text(term: str) -> Column:
-    start = re.sub("%+", "%", term.replace("\\", "\\\\") + "%")
-    return F.like("folded_name", F.lit("%" + start)) | F.like("folded_id", F.lit(start))
-
-
 def _best(found: DataFrame, k: int, *by: str) -> DataFrame:
     ranked = top_k(found, largest_first(C.COUNT, C.AWARDEE, C.TAX_ID), k, by)
     return ranked.select(*by, RANK, C.AWARDEE, C.TAX_ID, company_link(), C.TOTAL, C.COUNT)

@@ -1,5 +1,7 @@
 """What SQL comparisons cannot see of the pages: row order, samples, parameters and look-ups."""
 
+from datetime import date
+
 import pytest
 
 from lotledger import columns as C
@@ -9,8 +11,9 @@ from lotledger.queries.common import directory, published
 from lotledger.queries.sql import statement
 from lotledger.reports import rankings, search, statistics
 from lotledger.reports.filters import Selection
+from lotledger.schema import AWARDED_LOTS
 from lotledger.sources.tables import read_table
-from tests.builders import frame, lot, lots_frame
+from tests.builders import frame, lot, lots_frame, write_parquet
 from tests.comparison import assert_matches_statement, in_order, rows_of, sql_rows
 
 
@@ -54,10 +57,10 @@ def test_the_audit_sample_draws_five_real_lots_from_every_stratum(spark, awkward
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_many_searches_are_joined_with_the_same_result(spark, request, tables):
+def test_terms_in_several_batches_give_the_same_result(spark, request, tables):
     folder = request.getfixturevalue(tables)
     searches = read_table(spark, folder, "company_searches")
-    found = search.search_companies(directory(spark, folder), searches, max_compiled=1)
+    found = search.search_companies(directory(spark, folder), searches, batch_bytes=1000)
     assert_matches_statement(published(found), "search_companies", folder)
 
 
@@ -86,6 +89,29 @@ def test_select_all_lets_no_null_through_and_an_empty_list_nothing(spark, select
     assert rows_of(statistics.totals_chart(by_date, "year", selection), C.TOTAL) == expected
 
 
+def test_charts_follow_the_selection(spark, tmp_path):
+    def awarded(amount, year, kind, publication, tax_id="B1"):
+        types = {C.CONTRACT_TYPE: kind, C.PUBLICATION_TYPE: publication}
+        return lot(tax_id, amount, fecha_del_contrato=date(year, 6, 1), **types)
+
+    lots = [
+        awarded(1, 2023, "Obras", "A"),
+        awarded(2, 2023, "Servicios", "A"),
+        awarded(4, 2023, "Obras", "B", tax_id="B2"),
+        awarded(8, 2022, "Obras", "A"),
+        awarded(16, 2023, "Suministros", "A"),
+        awarded(32, 2023, "Obras", "C"),
+    ]
+    write_parquet(tmp_path / "awarded_lots.parquet", lots, AWARDED_LOTS)
+    ticked, year = Selection([2023], ["Obras", "Servicios"], ["A", "B"]), date(2023, 1, 1)
+    amounts = charts.pub_type_amount_annual(spark, str(tmp_path), ticked)
+    assert rows_of(amounts) == [(year, "A", 3), (year, "B", 4)]
+    counts = charts.contract_type_contracts_annual(spark, str(tmp_path), ticked)
+    assert rows_of(counts) == [(year, "Obras", 2), (year, "Servicios", 1)]
+    of_company = charts.amount_by_type(spark, str(tmp_path), "B1", ticked)
+    assert rows_of(of_company) == [("B1", "Obras", 9), ("B1", "Servicios", 2)]
+
+
 def test_long_names_merge_in_a_ranking_unless_kept_whole(spark):
     lots = lots_frame(spark, (lot(adjudicador="x" * 30 + ending) for ending in "ab"))
     yearly = marts.amount_per_authority_and_year(lots)
