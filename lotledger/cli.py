@@ -1,6 +1,7 @@
 """Load, refine and report on public-procurement data with Spark."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -21,8 +22,9 @@ from lotledger.plans import (
 )
 from lotledger.plans.cleaning import Corrections
 from lotledger.plans.periods import DAY_FIRST, ISO, parse_day
-from lotledger.queries.catalog import all_queries
+from lotledger.queries.catalog import Query, all_queries
 from lotledger.reports import search
+from lotledger.reports.filters import Selection
 from lotledger.session import build_session
 from lotledger.sources.named_files import read_csv_folder
 from lotledger.sources.store import Store, Table
@@ -55,7 +57,7 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
 def run_land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check downloads and land the sound ones as numbered CSV files."""
     source = _downloads(spark, args)
-    files = read_csv_folder(spark, source) if isinstance(source, str) else source
+    files = read_csv_folder(spark, source).downloads if isinstance(source, str) else source
     return landing.land_downloads(files, args.output).groupBy(landing.STATUS).count()
 
 
@@ -142,7 +144,8 @@ def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.query](spark, args.data)
+    query = all_queries()[args.query]
+    result = query(spark, args.data, **_filters(query, args))
     return Store(spark, args.save_in).write(Table(args.query), result) if args.save_in else result
 
 
@@ -168,6 +171,10 @@ ARGUMENTS = {
     "--as-of": {"type": parse_day, "help": f"the day that stands for now, {ISO}"},
     "--from-stage": {"choices": chains.STAGES, "default": chains.STAGES[0]},
     "--save-in": {"help": "store to write the whole result to, as a table of the query's name"},
+    "--year": {"type": int, "action": "append", "help": "keep only this year; may be repeated"},
+    "--contract-type": {"action": "append", "help": "keep only this type; may be repeated"},
+    "--publication-type": {"action": "append", "help": "keep only this type; may be repeated"},
+    "--tax-id": {"help": "answer for this company alone"},
     "--correct": {
         "choices": [field.name for field in fields(Corrections)],
         "action": "append",
@@ -190,7 +197,10 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "profile": (run_profile, "store tax_id"),
     "follow": (run_follow, "table inbox store --as-of"),
     "sql": (run_sql, "store statement"),
-    "query": (run_query, "query data --save-in"),
+    "query": (
+        run_query,
+        "query data --year --contract-type --publication-type --tax-id --save-in",
+    ),
 }
 
 
@@ -241,5 +251,20 @@ def _lots(store: Store, args: Namespace) -> DataFrame:
     return store.read(transform.FACTS)
 
 
+def _filters(query: Query, args: Namespace) -> dict[str, object]:
+    """The query's arguments for the given filters. One that it would ignore is an error."""
+    accepted = inspect.signature(query).parameters
+    given = {"tax_id": args.tax_id}
+    # A company page has no filter for years, and a ranking has no other.
+    in_selection = "selection" in accepted and "tax_id" not in accepted
+    given["years"], years = (None, args.year) if in_selection else (args.year, None)
+    if years or args.contract_type or args.publication_type:
+        given["selection"] = Selection(years, args.contract_type, args.publication_type)
+    given = {name: value for name, value in given.items() if value is not None}
+    if refused := sorted(given.keys() - accepted.keys()):
+        raise ValueError(f"{args.query} takes no {' and no '.join(refused)}")
+    return given
+
+
 def _corrections(args: Namespace) -> Corrections:
     return Corrections(**dict.fromkeys(args.correct or (), True))

@@ -4,6 +4,9 @@ Spark's CSV reader wants one schema for all files and cannot tell how many field
 Downloads differ in their headers and may be ragged, so they are cut with these expressions.
 """
 
+import csv
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +39,30 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, SEPARATOR))
 
 
+def split_stream(lines: Iterable[bytes], piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Cut a file that is too long for one value between records.
+
+    Yields, for each piece, the number of data records before it and its text with the header.
+    """
+    csv.field_size_limit(2**31 - 1)
+    piece, header, before, count = bytearray(), b"", 0, 0
+
+    def seen_by_reader() -> Iterator[str]:
+        for line in lines:
+            text = line.decode("utf-8" if header or piece else "utf-8-sig", "replace")
+            piece.extend(line)
+            yield text.replace("\r\n", "\n").replace("\r", " ")
+
+    for count, _ in enumerate(filter(None, csv.reader(seen_by_reader(), delimiter=SEPARATOR))):
+        if not header:
+            header = bytes(piece)
+        elif len(piece) >= piece_bytes:
+            yield before, bytes(piece)
+            piece[:], before = header, count
+    if count > before or not before:
+        yield before, bytes(piece)
+
+
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf'(?s)^"({_INSIDE_QUOTES})"?(.*)', n) for n in (1, 2))
     text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)

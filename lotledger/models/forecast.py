@@ -82,7 +82,7 @@ def _pattern(grid: np.ndarray) -> np.ndarray:
 
 
 def _levels(grid: np.ndarray, pattern: np.ndarray) -> np.ndarray:
-    """Each year's total as its months tell it, but for the two that are furthest off the pattern."""
+    """Each year's total as its months tell it, but for the two furthest off the pattern."""
     totals = grid.sum(axis=1)
     usual_months = np.argsort(grid - np.outer(totals, pattern), axis=1, kind="stable")[:, 1:-1]
     counted = np.take_along_axis(grid, usual_months, axis=1).sum(axis=1)

@@ -68,8 +68,8 @@ def extract_backfill(
 ) -> DataFrame:
     """Export every whole month from ``start`` to ``end`` (YYYY-MM-DD), and return those exports.
 
-    If a month is now cut differently, its earlier exports are noted as superseded, so that no
-    record is read twice. Days at or over the cap are written whole and logged.
+    If a month is now cut differently, its earlier exports are set aside, so that no record is read
+    twice. Days at or over the cap are written whole and logged.
     """
     require_columns(records, PORTAL_RECORDS.names)
     spark, months = records.sparkSession, Period.parse(start, end).whole_months()
@@ -162,8 +162,7 @@ def _supersede_others(spark: SparkSession, folder: str, months: Period, current:
     first, last = months.month_range
     held = exports.export_names(spark, folder)
     same_months = {name for name in held if first <= slices.slice_month(name) <= last}
-    superseded = (exports.superseded_exports(spark, folder) | same_months) - current
-    exports.note_superseded(spark, folder, superseded)
+    exports.set_superseded_aside(spark, folder, same_months - current)
 
 
 def _report_over_cap(name: str, size: int, row_cap: int) -> None:

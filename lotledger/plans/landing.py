@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.filesystem import make_folder
 from lotledger.functions.delimited import BYTE_ORDER_MARK, SEPARATOR
 from lotledger.schema import PORTAL_HEADERS, ROW_CAP
 from lotledger.sources.downloads import (
@@ -16,8 +15,15 @@ from lotledger.sources.downloads import (
     newest_downloads,
     open_downloads,
     portal_headers,
+    stored_chunks,
+)
+from lotledger.sources.named_files import (
+    AREA,
+    REPLACE_ONLY,
+    make_named_folder,
+    read_named_files,
+    write_named_files,
 )
-from lotledger.sources.named_files import AREA, REPLACE_ONLY, read_named_files, write_named_files
 
 LANDED = "landed"
 SET_ASIDE = "set_aside"
@@ -48,13 +54,11 @@ def audit_downloads(downloads: DataFrame, row_cap: int = ROW_CAP) -> DataFrame:
         "extra_headers": F.size(extras).cast("long"),
     }
     per_file = [C.DOWNLOAD_ID, C.FILENAME, *findings]
-
-    def with_findings(opened: DataFrame) -> DataFrame:
-        width = F.size(HEADER).alias("width")
-        return opened.withColumns(findings).select(*per_file, RECORDS, width)
-
+    opened = open_downloads(downloads.dropDuplicates([C.DOWNLOAD_ID, C.FILENAME]))
+    width = F.size(HEADER).alias("width")
+    described = opened.withColumns(findings).select(*per_file, RECORDS, width)
     return (
-        data_records(downloads.dropDuplicates([C.DOWNLOAD_ID, C.FILENAME]), with_findings)
+        data_records(stored_chunks(described))
         .groupBy(*per_file)
         .agg(
             F.expr("count_if(array_size(fields) < width) AS short_rows"),
@@ -77,7 +81,7 @@ def land_downloads(downloads: DataFrame, output: str, row_cap: int = ROW_CAP) ->
         .withColumn(STATUS, download_status(row_cap))
         .select(*report, F.inline(_files_to_write()))
     )
-    make_folder(spark, landing)
+    make_named_folder(spark, landing)
     handled = write_named_files(files, output).where(F.col(AREA) == LANDED)
 
     landed = open_downloads(read_named_files(spark, landing))
@@ -96,16 +100,18 @@ def _files_to_write() -> Column:
     accepted = F.col(STATUS).isin("ok", "over_cap")
     only_header = F.lit([SEPARATOR.join(PORTAL_HEADERS.values())])
     records = F.when(accepted, F.col(RECORDS)).otherwise(only_header)
-    landed = file(LANDED, _numbered_text(records), ~accepted)
+    is_numbered = accepted & F.array_contains(HEADER, C.ROW_NUMBER)
+    landed = file(LANDED, _numbered_text(records, is_numbered), ~accepted)
     both = F.array(landed, file(SET_ASIDE, F.col("original"), F.lit(False)))
     return F.when(F.col(STATUS) == "bad_header", both).otherwise(F.array(landed))
 
 
-def _numbered_text(records: Column) -> Column:
-    """A file of the records, each as it was but for the number before it."""
+def _numbered_text(records: Column, is_numbered: Column) -> Column:
+    """A file of the records, each as it was but for a number before it, unless it has one."""
 
     def line(record: Column, index: Column) -> Column:
-        number = F.when(index == 0, BYTE_ORDER_MARK + C.ROW_NUMBER).otherwise(index.cast("string"))
-        return F.concat(number, F.lit(SEPARATOR), record, F.lit(_LINE_END))
+        number = F.when(index == 0, C.ROW_NUMBER).otherwise(index.cast("string"))
+        numbered = F.concat_ws(SEPARATOR, F.when(~is_numbered, number), record)
+        return F.concat(numbered, F.lit(_LINE_END))
 
-    return F.array_join(F.transform(records, line), "")
+    return F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(F.transform(records, line), ""))

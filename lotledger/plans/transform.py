@@ -2,60 +2,75 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.functions.aggregates import sum_where
 from lotledger.functions.dates import year_of
 from lotledger.functions.keys import fingerprint
+from lotledger.parallel import side_by_side
 from lotledger.plans import raw_store
 from lotledger.plans.cleaning import NO_CORRECTIONS, Corrections
-from lotledger.plans.landing import STATUS, download_status
+from lotledger.plans.landing import STATUS, download_status, size_class
 from lotledger.plans.refine import refine
 from lotledger.schema import LOTS, RAW_ROWS
 from lotledger.scratch import materialize
 from lotledger.sources.downloads import (
     DATA_ROWS,
+    FIRST_ROW,
     MISSING,
+    ROWS_BEFORE,
     newest_downloads,
     open_downloads,
-    raw_rows,
+    raw_rows_of_chunks,
+    stored_chunks,
 )
-from lotledger.sources.exports import as_raw_rows, export_names, read_exports
+from lotledger.sources.exports import FOLDER_PREFIX, as_raw_rows, export_names, read_exports
 from lotledger.sources.named_files import read_csv_folder
 from lotledger.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
+# A larger file in a folder is read record by record, and never held whole.
+PIECE_BYTES = 16 * 2**20
+
 LOADED_FILES = Table("loaded_files", shard_by=C.FILENAME)
 FACTS = Table("refined_contracts")
 FACTS_BY_YEAR = Table(FACTS.name, partition_by=C.YEAR)
 LOT_CHANGES = Table("lot_changes")
 
 
-def file_report(downloads: DataFrame) -> DataFrame:
+def checked_chunks(downloads: DataFrame) -> DataFrame:
+    """The downloads, opened once and stored in chunks that carry their file's ``status``."""
+    return stored_chunks(open_downloads(downloads).withColumn(STATUS, download_status()))
+
+
+def file_report(chunks: DataFrame) -> DataFrame:
     """Which download each file is, what state it is in, and which headers it lacks."""
-    opened = open_downloads(downloads).withColumn(STATUS, download_status())
-    return opened.select(C.FILENAME, C.FETCHED_AT, C.DOWNLOAD_ID, STATUS, DATA_ROWS, MISSING)
+    files = chunks.where(F.col(FIRST_ROW) == 1)
+    return files.select(C.FILENAME, C.FETCHED_AT, C.DOWNLOAD_ID, STATUS, DATA_ROWS, MISSING)
 
 
 def load_raw(source: DataFrame | str, store: Store) -> DataFrame:
     """Create or replace the raw table, log its row count and return it.
 
-    ``source`` is a table of downloads, a folder of downloaded CSV files, or a folder of exports
-    that the extract jobs wrote.
+    ``source`` is a table of downloads, or a folder that holds downloaded CSV files, exports that
+    the extract jobs wrote, or both. The table ``loaded_files`` reports on every downloaded file. A
+    file with a hidden name is not loaded, and has the status ``hidden`` there.
     """
     if isinstance(source, DataFrame):
-        raw, rows = _load_downloads(source, store)
-    elif export_names(store.spark, source):
-        raw_store.store_raw(store, as_raw_rows(read_exports(store.spark, source)))
-        raw = raw_store.read_raw(store)
-        rows = raw.count()
+        chunks = checked_chunks(newest_downloads(source))
+        raw, report = raw_rows_of_chunks(chunks), file_report(chunks)
     else:
-        raw, rows = _load_downloads(read_csv_folder(store.spark, source), store)
+        raw, report = _read_folder(store.spark, source)
+    stored = store.write_all({raw_store.RAW: raw_store.as_stored(raw), LOADED_FILES: report})
+    bad_files = stored[LOADED_FILES].where(F.col(STATUS) == "bad_header")
+    counted = [stored[raw_store.RAW], bad_files]
+    rows, bad = side_by_side(store.spark, lambda table: table.count(), counted)
+    if bad:
+        log.warning("%d files lack a column; see %s", bad, store.path(LOADED_FILES.name))
     log.info("the raw table holds %d rows", rows)
-    return raw.select(*RAW_ROWS.names)
+    return stored[raw_store.RAW].select(*RAW_ROWS.names)
 
 
 def store_facts(lots: DataFrame, store: Store, by_year: bool = False) -> DataFrame:
@@ -114,21 +129,20 @@ def rebuild_facts(store: Store, corrections: Corrections = NO_CORRECTIONS) -> Da
     The rebuild is whole because lot numbers run across files: a reloaded month can renumber lots
     in any other. The changes are also stored, as the table ``lot_changes``.
     """
+    store.recover()
     rebuilt = materialize(refine(raw_store.read_raw(store), corrections))
-    # A stop while the fact table is written leaves none, but its changes are stored by then.
-    if store.has(FACTS) or not store.has(LOT_CHANGES):
-        store.save(LOT_CHANGES, lot_changes(store.read(FACTS), rebuilt))
-    store.save(FACTS, rebuilt)
-    return store.read(LOT_CHANGES)
-
-
-def _load_downloads(downloads: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """Load each file's newest download, and report on all of them in the table ``loaded_files``."""
-    current = newest_downloads(downloads)
-    raw = raw_store.as_stored(raw_rows(current))
-    stored = store.write_all({raw_store.RAW: raw, LOADED_FILES: file_report(current)})
-    bad = F.col(STATUS) == "bad_header"
-    rows, bad_files = stored[LOADED_FILES].agg(sum_where(~bad, DATA_ROWS), F.count_if(bad)).first()
-    if bad_files:
-        log.warning("%d files lack a column; see %s", bad_files, store.path(LOADED_FILES.name))
-    return stored[raw_store.RAW], rows or 0
+    changes = lot_changes(store.read(FACTS), rebuilt)
+    return store.write_all({FACTS: rebuilt, LOT_CHANGES: changes})[LOT_CHANGES]
+
+
+def _read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The raw rows of a folder's files and exports, and the report on its files."""
+    except_in = FOLDER_PREFIX if export_names(spark, folder) else None
+    files = read_csv_folder(spark, folder, except_in, PIECE_BYTES)
+    chunks = checked_chunks(files.downloads)
+    raw = raw_rows_of_chunks(chunks).unionByName(as_raw_rows(read_exports(spark, folder)))
+    sizes = chunks.groupBy(C.FILENAME).agg(F.expr(f"max({ROWS_BEFORE} + {DATA_ROWS}) {DATA_ROWS}"))
+    status = F.when(F.col(STATUS) == "bad_header", F.col(STATUS)).otherwise(size_class())
+    report = file_report(chunks).drop(DATA_ROWS).join(sizes, C.FILENAME).withColumn(STATUS, status)
+    hidden = files.hidden.withColumn(STATUS, F.lit("hidden"))
+    return raw, report.unionByName(hidden, allowMissingColumns=True)

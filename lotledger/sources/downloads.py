@@ -4,30 +4,39 @@ Every file is matched to the portal's columns by its own header, so files may or
 differently or have more.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.functions.delimited import SEPARATOR, split_fields, split_records
+from lotledger.operators.joins import join_on
 from lotledger.operators.ranking import RANK, top_k
 from lotledger.parallel import over_all_cores
 from lotledger.schema import PORTAL_HEADERS, RAW_ROWS, TEXT_COLUMNS
+from lotledger.scratch import materialize
 
 RECORDS = "records"
 HEADER = "header"
 DATA_ROWS = "data_rows"
 MISSING = "missing_headers"
+FIRST_ROW = "first_row"
+# Where files come in pieces, each with the header: the data rows in the earlier pieces.
+ROWS_BEFORE = "rows_before"
 
-LONG_FILE_BYTES = 4 * 2**20
 _CHUNK_RECORDS = 2000
 
 
 def newest_downloads(downloads: DataFrame) -> DataFrame:
-    """The current download of each file name: the latest, then the one with the highest id."""
-    newest_first = [F.desc(C.FETCHED_AT), F.desc(C.DOWNLOAD_ID)]
-    return top_k(downloads, newest_first, 1, by=[C.FILENAME]).drop(RANK)
+    """The current download of each file name: the latest, then the one with the highest id.
+
+    The names alone tell which files were downloaded again. Only their contents are shuffled, unless
+    they are too many for Spark to broadcast.
+    """
+    counts = downloads.groupBy(C.FILENAME).count()
+    repeated = materialize(counts.where("count > 1").select(C.FILENAME))
+    rivals = join_on(downloads, repeated, [C.FILENAME], "semi")
+    winners = top_k(rivals, [F.desc(C.FETCHED_AT), F.desc(C.DOWNLOAD_ID)], 1, by=[C.FILENAME])
+    return join_on(downloads, repeated, [C.FILENAME], "anti").unionByName(winners.drop(RANK))
 
 
 def open_downloads(downloads: DataFrame) -> DataFrame:
@@ -52,51 +61,53 @@ def portal_headers() -> Column:
     return F.split(F.lit(SEPARATOR.join(PORTAL_HEADERS.values())), SEPARATOR)
 
 
-def data_records(
-    downloads: DataFrame,
-    describe: Callable[[DataFrame], DataFrame],
-    long_file_bytes: int = LONG_FILE_BYTES,
-) -> DataFrame:
-    """One row per data record, with its ``row_number`` and ``fields``.
+def stored_chunks(opened: DataFrame) -> DataFrame:
+    """Store opened downloads with their data records in chunks, so that each file is cut only once.
 
-    ``describe`` gets the opened downloads and selects ``filename``, ``records`` and whatever else
-    each record is to carry. A file without data records gives one row whose fields are null.
-    The records of a long file are dealt out to all cores before they are parsed.
+    Every file has a ``chunk`` whose ``first_row`` is 1, and which is empty if it has no data.
     """
     chunks = f"""transform(
         sequence(1, greatest(size({RECORDS}) - 1, 1), {_CHUNK_RECORDS}),
         first_row -> struct(first_row, slice({RECORDS}, first_row + 1, {_CHUNK_RECORDS}))
     )"""
+    rows = opened.selectExpr("*", f"inline({chunks}) AS ({FIRST_ROW}, chunk)")
+    if ROWS_BEFORE in rows.columns:
+        rows = rows.withColumn(FIRST_ROW, F.col(FIRST_ROW) + F.col(ROWS_BEFORE))
+    return materialize(rows.drop(RECORDS))
 
-    def in_chunks(files: DataFrame) -> DataFrame:
-        described = describe(open_downloads(files))
-        return described.selectExpr("*", f"inline({chunks}) AS (first_row, chunk)").drop(RECORDS)
 
-    is_long = F.octet_length(C.CONTENT) > long_file_bytes
+def data_records(chunks: DataFrame) -> DataFrame:
+    """One row per data record, with its ``row_number``, its ``fields`` and its file's columns.
+
+    A file without data records gives one row whose fields are null. The later chunks of long files
+    are dealt out to all cores before they are parsed.
+    """
+    is_first = F.col(FIRST_ROW) == 1
     return (
-        in_chunks(downloads.where(~is_long))
-        .union(over_all_cores(in_chunks(downloads.where(is_long)), C.FILENAME, "first_row"))
+        chunks.where(is_first)
+        .union(over_all_cores(chunks.where(~is_first), C.FILENAME, FIRST_ROW))
         .selectExpr("*", "posexplode_outer(chunk) AS (index, record)")
-        .withColumn(C.ROW_NUMBER, F.expr("bigint(first_row + index)"))
+        .withColumn(C.ROW_NUMBER, F.expr(f"bigint({FIRST_ROW} + index)"))
         .withColumn("fields", split_fields(F.col("record")))
-        .drop("first_row", "chunk", "index", "record")
+        .drop(FIRST_ROW, "chunk", "index", "record")
     )
 
 
-def raw_rows(downloads: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
-    """One row per data record of the downloads whose header is complete.
+def raw_rows(downloads: DataFrame) -> DataFrame:
+    """One row per data record of the downloads whose header is complete."""
+    return raw_rows_of_chunks(stored_chunks(open_downloads(downloads)))
+
+
+def raw_rows_of_chunks(chunks: DataFrame) -> DataFrame:
+    """The raw rows in ``stored_chunks``.
 
     All 18 columns are declared as text. Empty fields, and any missing at a record's end, are null.
     """
     places = F.transform(portal_headers(), lambda text: F.array_position(HEADER, text).cast("int"))
-
-    def with_places(opened: DataFrame) -> DataFrame:
-        usable = opened.where(f"size({MISSING}) = 0 AND {DATA_ROWS} > 0")
-        return usable.select(C.FILENAME, RECORDS, places.alias("places"))
-
+    usable = chunks.where(f"size({MISSING}) = 0 AND {DATA_ROWS} > 0")
+    records = data_records(usable.select(C.FILENAME, FIRST_ROW, "chunk", places.alias("places")))
     texts = (
         f"nullif(try_element_at(fields, places[{index}]), '') AS {name}"
         for index, name in enumerate(TEXT_COLUMNS)
     )
-    records = data_records(downloads, with_places, long_file_bytes)
     return records.selectExpr(*C.ROW_KEY, *texts).to(RAW_ROWS)

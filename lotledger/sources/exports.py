@@ -4,13 +4,14 @@ An export is ``slice_name=NAME/``. It holds one file, or, if it is too large for
 whose names sort in row order. Every file starts with ``row_number`` and the portal's headers.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.filesystem import child_names, read_note, write_note
+from lotledger.filesystem import matching_names, move
 from lotledger.functions.delimited import SEPARATOR
 from lotledger.schema import LONG, PORTAL_HEADERS, TEXT, TEXT_COLUMNS, table_schema
 
@@ -23,8 +24,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FILE_COLUMNS = {C.ROW_NUMBER: LONG, **dict.fromkeys(PORTAL_HEADERS.values(), TEXT)}
-_FOLDER_PREFIX = f"{C.SLICE}="
-_SUPERSEDED = "_superseded.json"
+FOLDER_PREFIX = f"{C.SLICE}="
+_SUPERSEDED = "_superseded"
 
 
 def write_exports(numbered: DataFrame, folder: str) -> None:
@@ -43,34 +44,32 @@ def write_exports(numbered: DataFrame, folder: str) -> None:
 def write_empty_export(spark: SparkSession, folder: str, name: str) -> None:
     """Write an export that has only its header, replacing its namesake."""
     nothing = spark.createDataFrame([], table_schema(_FILE_COLUMNS)).limit(0)
-    nothing.write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{_FOLDER_PREFIX}{name}")
+    nothing.write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{FOLDER_PREFIX}{name}")
 
 
-def superseded_exports(spark: SparkSession, folder: str) -> set[str]:
-    """The exports that are still in a folder but no longer count."""
-    return set(read_note(spark, f"{folder}/{_SUPERSEDED}") or ())
-
-
-def note_superseded(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
-    """Record that these exports, and no others, no longer count."""
-    write_note(spark, f"{folder}/{_SUPERSEDED}", sorted(names))
+def set_superseded_aside(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Move exports that no longer count to ``_superseded``, which readers pass over."""
+    aside = f"{folder}/{_SUPERSEDED}/{uuid.uuid4().hex}"
+    for name in names:
+        move(spark, f"{folder}/{FOLDER_PREFIX}{name}", f"{aside}/{name}")
 
 
 def export_names(spark: SparkSession, folder: str) -> set[str]:
     """The names of the exports in a folder."""
-    folders = (name for name in child_names(spark, folder) if name.startswith(_FOLDER_PREFIX))
-    return {name.removeprefix(_FOLDER_PREFIX) for name in folders}
+    folders = matching_names(spark, folder, f"{FOLDER_PREFIX}*")
+    return {name.removeprefix(FOLDER_PREFIX) for name in folders}
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The current exports of a folder: ``slice_name``, ``row_number`` and the 18 text columns."""
-    return (
-        spark.read.schema(table_schema({**_FILE_COLUMNS, C.SLICE: TEXT}))
-        .options(**_DIALECT, multiLine=True, enforceSchema=False)
-        .csv(folder)
-        .toDF(C.ROW_NUMBER, *TEXT_COLUMNS, C.SLICE)
-        .where(~F.col(C.SLICE).isin(superseded_exports(spark, folder)))
-        .select(C.SLICE, C.ROW_NUMBER, *TEXT_COLUMNS)
+    """The exports of a folder: ``slice_name``, ``row_number`` and the 18 text columns."""
+    layout = table_schema({**_FILE_COLUMNS, C.SLICE: TEXT})
+    if export_names(spark, folder):
+        reader = spark.read.schema(layout).options(**_DIALECT, multiLine=True, enforceSchema=False)
+        rows = reader.option("basePath", folder).csv(f"{folder}/{FOLDER_PREFIX}*")
+    else:
+        rows = spark.createDataFrame([], layout).limit(0)
+    return rows.toDF(C.ROW_NUMBER, *TEXT_COLUMNS, C.SLICE).select(
+        C.SLICE, C.ROW_NUMBER, *TEXT_COLUMNS
     )
 
 

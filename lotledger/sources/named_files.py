@@ -5,9 +5,13 @@ Arrow's file systems. A file is staged elsewhere and then renamed: a stop leaves
 and a retried task writes the same files again.
 """
 
+import io
+import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,21 +19,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.filesystem import arrow_uri, make_folder, qualified
-from lotledger.scratch import materialize
+from lotledger.filesystem import arrow_uri, exists, list_into_file, make_folder, qualified
+from lotledger.functions.delimited import split_stream
+from lotledger.scratch import materialize, scratch_folder
+from lotledger.shipping import ship_package
+from lotledger.sources.downloads import ROWS_BEFORE
+
+log = logging.getLogger(__name__)
 
 AREA = "area"
 REPLACE_ONLY = "replace_only"
 _STAGING = "_staging"
+_MODIFIED = "modificationTime"
+# An empty folder of this name says that the names beside it are percent-encoded.
+_ENCODED_MARK = "_encoded_names"
+
+# Characters that file systems or patterns treat specially, slashes that part no two steps, and the
+# first character of a step that would be hidden or lead upwards.
+_UNSAFE = re.compile(r'[\x00-\x1f\x7f%:*?"<>|\\\[\]{}]|(?<![^/])[/._]|/(?![^/])')
+# A step that is too long for a file system is continued in a subfolder, after this.
+_STEP_BREAK = "%/%"
+_STEP_BYTES = 255
+_STEP_CHARS = 60
+
 
-# What is changed after URL encoding: spaces, slashes between two steps, and steps that would be
-# hidden or lead upwards.
-_PATH_ENCODING = (
-    (r"\+", "%20"),
-    (r"(?<!^|%2F)%2F(?!$|%2F)", "/"),
-    (r"(?<![^/])\.", "%2E"),
-    (r"(?<![^/])_", "%5F"),
-)
+@dataclass(frozen=True)
+class CsvFolder:
+    """All CSV files below a folder, each name once.
+
+    ``downloads`` has those that Spark reads, and those of no length, which audits must see.
+    ``hidden`` has the ``filename`` of those with a step that starts with ``_`` or ``.``.
+    """
+
+    downloads: DataFrame
+    hidden: DataFrame
+
+
+def make_named_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder for ``write_named_files``, marked so that readers decode its names."""
+    make_folder(spark, f"{folder}/{_ENCODED_MARK}")
 
 
 def read_named_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,16 +65,38 @@ def read_named_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_downloads(_scan(spark, folder, "*"), folder)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below a folder as downloads, with those of no length, which audits must see."""
-    files = _scan(spark, folder, "*.[cC][sS][vV]")
-    # Spark lists a file of no length, but gives no task and so no row for it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    paths = listed.select(F.regexp_replace(_decoded(F.col("uri")), ":///", ":/").alias("path"))
-    empty = paths.join(files, "path", "anti").withColumns(
-        {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
+def read_csv_folder(
+    spark: SparkSession, folder: str, except_in: str | None = None, piece_bytes: int | None = None
+) -> CsvFolder:
+    """The CSV files below a folder, but for those directly in subfolders with that prefix.
+
+    With ``piece_bytes``, a larger file is streamed into several rows of about that size, each with
+    the header, whole records and the number of ``rows_before`` them.
+    """
+    pattern, listing = "*.[cC][sS][vV]", f"{scratch_folder(spark)}/paths"
+    files = _scan(spark, folder, pattern)
+    list_into_file(spark, folder, pattern, listing)
+    paths = spark.read.text(listing, lineSep="\0").toDF("path")
+    name = _relative(spark, folder)
+    if except_in:
+        wanted = ~name.rlike(f"^{re.escape(except_in)}[^/]*/[^/._][^/]*$")
+        paths = paths.where(wanted)
+        files = files.limit(0) if paths.isEmpty() else files.where(wanted)
+    is_hidden = name.rlike("(^|/)[._]")
+    unread = paths.join(files, "path", "anti")
+    hidden = unread.where(is_hidden).select(name.alias(C.FILENAME))
+    if count := hidden.count():
+        log.warning("%d CSV files in %s have hidden names and are not read", count, folder)
+    empty = unread.where(~is_hidden).withColumns(
+        {_MODIFIED: F.timestamp_seconds(F.lit(0)), "length": F.lit(0), "content": F.lit(b"")}
     )
-    return _as_downloads(files.drop("length").unionByName(empty), folder)
+    whole = files.unionByName(empty)
+    if piece_bytes is None:
+        return CsvFolder(_as_downloads(whole, folder), hidden)
+    small = whole.where(F.col("length") <= piece_bytes).withColumn(ROWS_BEFORE, F.lit(0))
+    pieces = _in_pieces(files.where(F.col("length") > piece_bytes), folder, piece_bytes)
+    both = small.drop("length").unionByName(pieces)
+    return CsvFolder(_as_downloads(both, folder, ROWS_BEFORE), hidden)
 
 
 def write_named_files(files: DataFrame, folder: str) -> DataFrame:
@@ -58,15 +108,15 @@ def write_named_files(files: DataFrame, folder: str) -> DataFrame:
     make_folder(files.sparkSession, f"{folder}/{_STAGING}")
     uri = arrow_uri(files.sparkSession, folder)
     returned = files.drop(C.CONTENT).schema
-    needed = ["path", C.CONTENT, REPLACE_ONLY]
+    needed = [AREA, C.FILENAME, C.CONTENT, REPLACE_ONLY]
 
-    # Being nested, this travels to the executors by value, so they need not have this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = fs.FileSystem.from_uri(uri)
         draft = f"{root}/{_STAGING}/{uuid.uuid4().hex}"
         for batch in batches:
-            for path, content, replace_only in zip(*batch.select(needed).columns, strict=True):
-                target = f"{root}/{path.as_py()}"
+            columns = batch.select(needed).columns
+            for area, name, content, replace_only in zip(*columns, strict=True):
+                target = f"{root}/{area.as_py()}/{_encoded(name.as_py())}"
                 if replace_only.as_py() and not filesystem.get_file_info(target).is_file:
                     continue
                 with filesystem.open_output_stream(draft, compression=None) as stream:
@@ -75,32 +125,60 @@ def write_named_files(files: DataFrame, folder: str) -> DataFrame:
                 filesystem.move(draft, target)
             yield batch.select(returned.names)
 
-    placed = files.withColumn("path", F.concat_ws("/", AREA, _encoded(F.col(C.FILENAME))))
-    return materialize(placed.mapInArrow(write, returned))
+    ship_package(files.sparkSession)
+    return materialize(files.mapInArrow(write, returned))
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
-def _as_downloads(files: DataFrame, folder: str) -> DataFrame:
-    prefix = qualified(files.sparkSession, folder) + "/"
-    name = _decoded(F.substr("path", F.lit(len(prefix) + 1)))
+def _in_pieces(files: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
+    spark = files.sparkSession
+    uri = arrow_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = fs.FileSystem.from_uri(uri)
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            with filesystem.open_input_stream(f"{root}/{file['name'][0]}", None) as stream:
+                for before, content in split_stream(io.BufferedReader(stream), piece_bytes):
+                    piece = file.drop_columns("name").append_column(ROWS_BEFORE, pa.array([before]))
+                    yield piece.append_column("content", pa.array([content]))
+
+    ship_package(spark)
+    return files.select("path", _MODIFIED, _relative(spark, folder).alias("name")).mapInArrow(
+        read, f"path string, {_MODIFIED} timestamp, {ROWS_BEFORE} long, content binary"
+    )
+
+
+def _as_downloads(files: DataFrame, folder: str, *more: str) -> DataFrame:
+    name = _relative(files.sparkSession, folder)
+    if exists(files.sparkSession, f"{folder}/{_ENCODED_MARK}"):
+        name = _decoded(name)
     return files.select(
         F.xxhash64(name).alias(C.DOWNLOAD_ID),
         name.alias(C.FILENAME),
-        F.col("modificationTime").alias(C.FETCHED_AT),
+        F.col(_MODIFIED).alias(C.FETCHED_AT),
         F.col("content").cast("string").alias(C.CONTENT),
+        *more,
     )
 
 
-def _encoded(name: Column) -> Column:
-    """Percent-encode a name into a path that stays in its folder and that Spark does not hide."""
-    path = F.url_encode(name)
-    for pattern, replacement in _PATH_ENCODING:
-        path = F.regexp_replace(path, pattern, replacement)
-    return path
+def _relative(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
+
+
+def _encoded(name: str) -> str:
+    """A path for the name that stays in its folder and that Spark does not hide."""
+    steps = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name).split("/")
+    return "/".join(
+        step
+        if len(step.encode()) <= _STEP_BYTES
+        else _STEP_BREAK.join(re.findall(f"(?:%..|.){{1,{_STEP_CHARS}}}", step))
+        for step in steps
+    )
 
 
 def _decoded(path: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+    whole = F.replace(F.replace(path, F.lit(_STEP_BREAK)), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.try_url_decode(whole), path)

@@ -14,9 +14,9 @@ from lotledger import columns as C
 from lotledger.plans.incremental import IncrementalMart
 from lotledger.plans.landing import STATUS
 from lotledger.plans.raw_store import file_replacement
-from lotledger.plans.transform import LOADED_FILES, file_report
+from lotledger.plans.transform import LOADED_FILES, checked_chunks, file_report
 from lotledger.scratch import materialize
-from lotledger.sources.downloads import newest_downloads, raw_rows
+from lotledger.sources.downloads import newest_downloads, raw_rows_of_chunks
 from lotledger.sources.store import Replacement, Store, Table
 from lotledger.streaming.runner import into_store
 
@@ -26,11 +26,11 @@ SET_ASIDE = Table("set_aside_downloads", shard_by=C.FILENAME)
 def follow_raw_table(downloads: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the raw table. Current downloads with a bad header are in ``set_aside_downloads``."""
 
-    def changes(fresh: DataFrame) -> list[Replacement]:
-        bad = file_report(fresh).where(F.col(STATUS) == "bad_header")
+    def changes(fresh: DataFrame, chunks: DataFrame) -> list[Replacement]:
+        bad = file_report(chunks).where(F.col(STATUS) == "bad_header")
         set_aside = fresh.join(bad, C.FILENAME, "semi")
         return [
-            file_replacement(fresh, raw_rows(fresh)),
+            file_replacement(fresh, raw_rows_of_chunks(chunks)),
             Replacement(SET_ASIDE, fresh.select(C.FILENAME), set_aside),
         ]
 
@@ -40,16 +40,18 @@ def follow_raw_table(downloads: DataFrame, store: Store) -> DataStreamWriter:
 def follow_spend(downloads: DataFrame, mart: IncrementalMart, store: Store) -> DataStreamWriter:
     """Keep a mart, taking back what replaced files had added to it."""
     ledger = Table(f"{mart.totals.name}_files", shard_by=C.FILENAME)
-    return _follow(
-        downloads, store, ledger, lambda fresh: mart.replacements(store, fresh, raw_rows(fresh))
-    )
+
+    def changes(fresh: DataFrame, chunks: DataFrame) -> list[Replacement]:
+        return mart.replacements(store, fresh, raw_rows_of_chunks(chunks))
+
+    return _follow(downloads, store, ledger, changes)
 
 
 def _follow(
     downloads: DataFrame,
     store: Store,
     ledger: Table,
-    changes: Callable[[DataFrame], list[Replacement]],
+    changes: Callable[[DataFrame, DataFrame], list[Replacement]],
 ) -> DataStreamWriter:
     def apply(fresh: DataFrame) -> None:
         store.recover()
@@ -57,8 +59,9 @@ def _follow(
             fresh = fresh.join(_outdated(fresh, store, ledger), C.FILENAME, "anti")
             if fresh.isEmpty():
                 return
-        noted = Replacement(ledger, fresh.select(C.FILENAME), file_report(fresh))
-        store.replace(*changes(fresh), noted)
+        chunks = checked_chunks(fresh)
+        noted = Replacement(ledger, fresh.select(C.FILENAME), file_report(chunks))
+        store.replace(*changes(fresh, chunks), noted)
 
     return into_store(downloads, store, ledger.name, apply, condense=newest_downloads)
 

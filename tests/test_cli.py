@@ -83,6 +83,19 @@ def test_a_query_can_be_saved(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "company_ranking")).count() == 50
 
 
+def test_a_query_takes_the_filters_of_its_page_and_refuses_others(tmp_path, capsys):
+    lots = [lot("B1", 1), lot("B2", 2), lot("B1", 4, tipo_de_contrato="Servicios")]
+    lots.append(lot("B1", 8, fecha_del_contrato=date(2022, 1, 1)))
+    write_parquet(tmp_path / "awarded_lots.parquet", lots, AWARDED_LOTS)
+    main(["query", "amounts_by_year", str(tmp_path), "--year", "2023", "--contract-type", "Obras"])
+    main(["query", "amount_by_type", str(tmp_path), "--tax-id", "B1", "--contract-type", "Obras"])
+    lines = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert [line for line in lines if "." in line] == ["|2023-01-01|3.0|2|", "|B1|Obras|9.0|"]
+    with pytest.raises(SystemExit):
+        main(["query", "amount_by_type", str(tmp_path), "--year", "2023"])
+    assert "takes no years" in capsys.readouterr().err
+
+
 def test_a_failed_stage_ends_with_an_error(tmp_path, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["marts", str(tmp_path)])

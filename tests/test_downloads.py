@@ -1,6 +1,7 @@
 """Reading and landing downloaded files. The broken files and hostile names are made up."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from lotledger import columns as C
 from lotledger.functions.delimited import split_fields, split_records
 from lotledger.plans import inference, landing, transform
-from lotledger.schema import DOWNLOADS, RAW_ROWS
+from lotledger.plans.extract import extract_backfill
+from lotledger.schema import DOWNLOADS, PORTAL_RECORDS, RAW_ROWS
 from lotledger.sources.downloads import raw_rows
 from lotledger.sources.named_files import read_csv_folder
 from tests.builders import HEADERS, contract, csv_records, csv_text, download, file_rows, frame
@@ -36,7 +38,7 @@ def test_any_text_is_cut_as_pythons_csv_reader_cuts_it(spark):
 def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_row_numbers(spark):
     long_file = csv_text(contract(f"{n}\n;") for n in range(1, 12_002))
     arrived = [download(1, "long.csv", long_file), download(2, "short.csv", TWO_ROWS)]
-    raw = raw_rows(frame(spark, arrived, DOWNLOADS), long_file_bytes=10_000)
+    raw = raw_rows(frame(spark, arrived, DOWNLOADS))
     *rows, _, last = rows_of(raw, *C.ROW_KEY, C.TITLE, F.spark_partition_id())
     assert [row[:3] for row in rows] == [("long.csv", n, f"{n}\n;") for n in range(1, 12_002)]
     assert len({row[3] for row in rows}) > 1 and last[:3] == ("short.csv", 2, "d")
@@ -69,7 +71,8 @@ def test_landing_again_replaces_namesakes_even_by_nothing(spark, tmp_path):
     second = [download(7, "a.csv", csv_text([contract()])), download(8, "b.csv", ERROR_PAGE)]
     for arrived in (first, second):
         landing.land_downloads(frame(spark, arrived, DOWNLOADS), str(tmp_path))
-    held = {file.name: csv_records(file.read_text("utf-8")) for file in tmp_path.glob("landed/*")}
+    landed = tmp_path / "landed"
+    held = {name: csv_records((landed / name).read_text("utf-8")) for name in files_below(landed)}
     assert {name: len(records) - 1 for name, records in held.items()} == {
         "a.csv": 1,
         "b.csv": 0,
@@ -79,12 +82,59 @@ def test_landing_again_replaces_namesakes_even_by_nothing(spark, tmp_path):
 
 def test_no_file_name_escapes_the_landing_folder_or_gets_lost(spark, tmp_path):
     names = ["../../up.csv", "/root.csv", "a//b/", ".hidden/_x.csv", "ñ +%41:*[1].csv.gz"]
+    names += ["ñ" * 45 + ".csv", "_:ñ." * 100]
     arrived = frame(spark, (download(n, name, TWO_ROWS) for n, name in enumerate(names)), DOWNLOADS)
     report = landing.land_downloads(arrived, str(tmp_path / "an output"))
     assert dict(rows_of(report, C.FILENAME, "landed_rows")) == dict.fromkeys(names, 2)
     assert [path[:17] for path in files_below(tmp_path)] == ["an output/landed/"] * len(names)
 
 
+def test_accented_names_and_numbered_files_land_as_they_are(spark, tmp_path):
+    names = ("año 1.csv", "5%.csv")
+    arrived = frame(spark, (download(1, name, TWO_ROWS) for name in names), DOWNLOADS)
+    first, second = tmp_path / "first/landed", tmp_path / "second/landed"
+    landing.land_downloads(arrived, str(first.parent))
+    landing.land_downloads(read_csv_folder(spark, str(first)).downloads, str(second.parent))
+    assert files_below(first) == files_below(second) == ["5%25.csv", "año 1.csv"]
+    assert (second / "año 1.csv").read_bytes() == (first / "año 1.csv").read_bytes()
+
+
+def test_every_csv_file_of_a_mixed_folder_is_loaded_or_reported(spark, tmp_path, store, caplog):
+    record = {C.RECORD_ID: 1, C.PUBLISHED: date(2023, 4, 1), **contract()}
+    folder, records = tmp_path / "in", frame(spark, [record], PORTAL_RECORDS)
+    extract_backfill(records, "2023-04-01", "2023-04-01", str(folder))
+    (folder / "_old").mkdir()
+    statuses = {"x y.csv": "ok", "x%20y.csv": "ok", "_b.csv": "hidden", "_old/c.csv": "hidden"}
+    for name in statuses:
+        (folder / name).write_bytes(TWO_ROWS.encode())
+    raw = transform.load_raw(str(folder), store)
+    loaded = dict(raw.groupBy(C.FILENAME).count().collect())
+    assert loaded == {"contracts_2023-04.csv": 1, "x y.csv": 2, "x%20y.csv": 2}
+    assert dict(rows_of(store.read(transform.LOADED_FILES), C.FILENAME, "status")) == statuses
+    assert "2 CSV files" in caplog.text
+
+
+def test_large_files_are_streamed_in_pieces_with_the_same_result(
+    spark, tmp_path, store, monkeypatch
+):
+    rng = random.Random(3)
+    noise = "".join(rng.choices(["a", "é ", ";", '"', '""', "\n", "\r\n", "\r"], k=5000))
+    contents = {"a.csv": "\ufeff" + TWO_ROWS + noise, "b c.csv": ERROR_PAGE * 99}
+    contents["blank.csv"] = "\n" * 999
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+
+    def loaded():
+        raw = transform.load_raw(str(tmp_path / "in"), store)
+        return rows_of(raw), rows_of(store.read(transform.LOADED_FILES))
+
+    whole = loaded()
+    monkeypatch.setattr(transform, "PIECE_BYTES", 600)
+    assert loaded() == whole and len(whole[0]) > 500
+    assert read_csv_folder(spark, str(tmp_path / "in"), piece_bytes=600).downloads.count() > 30
+
+
 def test_a_folder_is_loaded_and_its_unusable_files_are_reported(spark, tmp_path, store, caplog):
     contents = {
         "a b.csv": "\ufeff" + TWO_ROWS,
@@ -97,7 +147,7 @@ def test_a_folder_is_loaded_and_its_unusable_files_are_reported(spark, tmp_path,
     for name, content in contents.items():
         (tmp_path / "in" / name).write_bytes(content.encode())
     with caplog.at_level("INFO", "lotledger"):
-        raw = transform.load_raw(read_csv_folder(spark, str(tmp_path / "in")), store)
+        raw = transform.load_raw(str(tmp_path / "in"), store)
     assert rows_of(raw, *C.ROW_KEY, C.TITLE, C.REF_NUMBER) == [
         ("a b.csv", 1, 'a;"b"\nc', None),
         ("a b.csv", 2, "d", None),

@@ -59,6 +59,9 @@ def test_a_month_that_is_cut_anew_is_not_held_twice(spark, tmp_path):
         "contracts_2023-01-part1": 1,
         "contracts_2023-02": 1,
     }
+    assert spark.read.csv(folder, sep=";", header=True).count() == 3
+    january = "01-01-2023", "31-01-2023", "contracts_2023-01"
+    assert extract.export_date_range(given, *january, folder).count() == 2
 
 
 def test_texts_survive_the_trip_through_csv(spark, tmp_path):

@@ -54,7 +54,7 @@ def test_a_long_chain_gets_exact_hops_from_a_shrinking_table_and_leaves_no_scrat
     spark, monkeypatch
 ):
     sizes, replace = [], ScratchTable.replace
-    monkeypatch.setattr(ScratchTable, "replace", lambda *given: sizes.append(replace(*given).count()))
+    monkeypatch.setattr(ScratchTable, "replace", lambda *a: sizes.append(replace(*a).count()))
     members = frame(spark, ((g, g + end) for g in range(17) for end in (0, 1)), MEMBERSHIPS)
     with scratch_scope(spark):
         hops = graphs.hops_from(members, frame(spark, [(0,)], "node long"))

@@ -34,7 +34,7 @@ def test_a_few_stock_titles_and_a_single_rare_word_are_enough_to_learn_from(spar
     types = {"Papel": "Suministros", "Limpieza": "Servicios", "Aceras": "Obras"}
     earlier = [*types.items()] * 50 + [("Papel", "Suministros")] * 9 + [("Puente", "Obras")]
     lots = [lot(titulo_del_contrato=title, tipo_de_contrato=kind) for title, kind in earlier]
-    expected = types | {"PUENTE nuevo": "Obras", "nada conocido": "Suministros", None: "Suministros"}
+    expected = types | {"PUENTE nuevo": "Obras", "nada": "Suministros", None: "Suministros"}
     lots += [lot(titulo_del_contrato=title, fecha_del_contrato=LATER) for title in expected]
     predicted = tenders.predict_contract_type(lots_frame(spark, lots), CUTOFF)
     assert dict(rows_of(predicted, C.TITLE, "predicted_type")) == expected

@@ -2,16 +2,23 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import join_on
-from lotledger.plans import refine
+from lotledger.plans import refine, transform
 from lotledger.queries import analyses, charts, marts
+from lotledger.queries.common import directory
+from lotledger.reports import search
+from lotledger.scratch import materialize
 from lotledger.sources.store import Table
 from lotledger.sources.tables import read_table
+from tests.builders import contract, csv_text
+from tests.plans import assert_scalable, written_plans
 
 # The JVM interprets methods with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
+SHUFFLED = r"\) Exchange\nInput .*"
 
 
 def plan_of(frame, capsys, mode="formatted"):
@@ -42,6 +49,30 @@ def test_limits_per_group_apply_before_the_shuffle(spark, data_dir, capsys):
         assert "row_number(), 5, Partial" in plan_of(query(spark, data_dir), capsys)
 
 
+def test_a_search_shuffles_only_each_partitions_best_matches(spark, data_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    searches = spark.range(5000).selectExpr("id AS search_id", "hex(id) AS term")
+    plan = plan_of(search.search_companies(directory(spark, data_dir), searches), capsys)
+    assert "row_number(), 10, Partial" in plan
+    assert not [columns for columns in re.findall(SHUFFLED, plan) if "gram#" in columns]
+
+
+def test_downloads_are_cut_once_and_shuffled_at_most_once(spark, data_dir, tmp_path, store):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(csv_text([contract()]))
+    table = read_table(spark, data_dir, "export_files")
+    for source, shuffles in ((table, 1), (str(tmp_path / "in"), 0)):
+        with written_plans() as plans:
+            transform.load_raw(source, store)
+        (plan,) = (plan for plan in plans if "content#" in plan)
+        assert sum("content#" in columns for columns in re.findall(SHUFFLED, plan)) == shuffles
+
+
+def test_the_plan_check_sees_stored_stages(spark):
+    with written_plans(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_groups_aggregate(spark, settings, capsys):
     settings(
         {
@@ -59,7 +90,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_groups_aggregate(spark, setting
 def test_refining_shuffles_whole_rows_only_once(spark, data_dir, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(refine.refine(read_table(spark, data_dir, "raw_contracts")), capsys)
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    shuffled = re.findall(SHUFFLED, plan)
     assert sum("adjudicatario" in columns for columns in shuffled) == 1
 
 

@@ -62,7 +62,8 @@ def test_savings_take_the_first_lots_budget_and_equal_is_not_over(result):
 
 
 def test_the_cube_counts_a_company_once_on_every_level(result):
-    cube = result(spending.spend_cube, lot("B1", 1), lot("B1", 2) | on(date(2024, 1, 1)), lot(None, 4))
+    lots = lot("B1", 1), lot("B1", 2) | on(date(2024, 1, 1)), lot(None, 4)
+    cube = result(spending.spend_cube, *lots)
     assert len(cube) == 8 * 2 + 8
     assert cube[:2] == [
         (0, 2023, None, MINOR_CONTRACTS, "Obras", 2, 5, 1),
@@ -72,8 +73,9 @@ def test_the_cube_counts_a_company_once_on_every_level(result):
 
 
 def test_the_trend_fills_gaps_spans_thirty_days_and_restarts_each_year(result):
+    period = Period(date(2022, 12, 30), date(2023, 1, 31))
     trend = result(
-        lambda lots: spending.daily_spend_trend(lots, Period(date(2022, 12, 30), date(2023, 1, 31))),
+        lambda lots: spending.daily_spend_trend(lots, period),
         lot(amount=100) | on(date(2022, 12, 29)),
         lot(amount=5) | on(date(2022, 12, 31)),
         lot(amount=-2) | on(date(2023, 1, 1)),
@@ -158,19 +160,21 @@ def test_spellings_of_an_id_go_to_the_commonest_then_the_smallest(result):
 def test_a_missing_id_is_proposed_only_from_exactly_the_same_name(result):
     missing = [(None, "ALFA"), ("", "BETA"), (None, "Alfa"), (None, ""), (None, None)]
     known = [("B2", "ALFA"), ("B2", "ALFA"), ("B1", "ALFA"), ("B4", "BETA"), ("B3", "BETA")]
-    lots = (lot(who, adjudicatario=name) for who, name in [*missing, *known, ("B5", ""), ("B6", None)])
+    known += [("B5", ""), ("B6", None)]
+    lots = (lot(who, adjudicatario=name) for who, name in missing + known)
     proposals = [row[5:] for row in result(entities.fill_missing_tax_ids, *lots)]
     assert proposals == [(2, "B2", 2), (2, "B3", 1), *[(0, None, 0)] * 3]
 
 
 def test_the_master_table_follows_chains_of_names_and_spellings(result):
     old, new = "CONSTRUCCIONES ALFA SL", "GRUPO ALFA INGENIERÍA SA"
-    won = [("B-1", old), ("B1", new), ("C7", new), ("C7", new), ("D9", "OTRA EMPRESA"), ("000", new)]
-    assert result(entities.company_master, *(lot(who, adjudicatario=name) for who, name in won)) == [
+    won = [("B-1", old), ("B1", new), ("C7", new), ("C7", new), ("D9", "OTRA"), ("000", new)]
+    lots = (lot(who, adjudicatario=name) for who, name in won)
+    assert result(entities.company_master, *lots) == [
         ("B-1", 1, 10, "C7", new),
         ("B1", 1, 10, "C7", new),
         ("C7", 2, 20, "C7", new),
-        ("D9", 1, 10, "D9", "OTRA EMPRESA"),
+        ("D9", 1, 10, "D9", "OTRA"),
     ]
 
 
@@ -199,7 +203,8 @@ def test_delays_take_whole_places_and_ninety_days_are_not_late(spark):
         return {C.RECORD_ID: number, C.PUBLISHED: DAY + timedelta(delay), **contract(title)}
 
     june = [published(n, 88 + n) for n in range(11)]
-    records = frame(spark, [*june, june[-1], published(20, 99, None), published(21, -2)], PORTAL_RECORDS)
+    rows = [*june, june[-1], published(20, 99, None), published(21, -2)]
+    records = frame(spark, rows, PORTAL_RECORDS)
     assert rows_of(coverage.publication_delay(records)) == [
         (date(2023, 3, 1), 1, -2, -2, -2, 0),
         (date(2023, 6, 1), 11, 93, 97, 98, 8),
@@ -207,9 +212,10 @@ def test_delays_take_whole_places_and_ninety_days_are_not_late(spark):
 
 
 def test_exports_overlap_only_in_one_folder_and_on_real_days(spark):
-    names = ("p/2023-01", "p/2023-01", "p/2023-01-part5", "p/2023-01-part6", "p/2023-02", "q/2023-01")
+    names = ["p/2023-01"] * 2 + ["p/2023-01-part5", "p/2023-01-part6", "p/2023-02", "q/2023-01"]
+    common_days = date(2023, 1, 30), date(2023, 1, 31)
     assert rows_of(coverage.overlapping_exports(files(spark, *names))) == [
-        ("p/contracts_2023-01-part5.csv", "p/contracts_2023-01.csv", date(2023, 1, 30), date(2023, 1, 31))
+        ("p/contracts_2023-01-part5.csv", "p/contracts_2023-01.csv", *common_days)
     ]
 
 
