@@ -84,7 +84,7 @@ def ascii_lower(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for ``body``, which may then use it in the lambda of an array.
 
-    Spark would evaluate a plain expression there anew for each element.
+    Spark would evaluate an expression there anew for each element, and even copy a binary column.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 

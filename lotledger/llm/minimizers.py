@@ -46,8 +46,7 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
 def stretches(data: np.ndarray, offsets: np.ndarray, width: int, span: int) -> Stretches:
     """Cut all windows of the texts between ``offsets`` into stretches of at most ``2 * span``."""
     count = max(len(data) - width + 1, 0)
-    moves, buckets = _minimizers(data, count, width, span)
-    changes = moves[arrays.run_offsets(buckets)[:-1]]
+    changes, buckets, recurs = _minimizers(data, count, width, span)
     text_ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])
     cuts = np.unique(np.minimum(np.concatenate([changes, offsets, text_ends]), count))
     pieces = -(-np.diff(cuts) // (2 * span))
@@ -56,19 +55,17 @@ def stretches(data: np.ndarray, offsets: np.ndarray, width: int, span: int) -> S
     texts = np.searchsorted(offsets, starts, "right") - 1
     inside = starts < text_ends[texts]
     starts, ends, texts = starts[inside], ends[inside], texts[inside]
-    first_move = np.searchsorted(moves, starts, "right") - 1
-    recurs = np.searchsorted(moves, ends) - 1 > first_move
-    bucket = buckets[first_move].view(np.int64)
-    return Stretches(texts, starts - offsets[texts], ends - starts, bucket, recurs)
+    run = np.searchsorted(changes, starts, "right") - 1
+    return Stretches(texts, starts - offsets[texts], ends - starts, buckets[run], recurs[run])
 
 
 def _minimizers(
     data: np.ndarray, count: int, width: int, span: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the minimizer moves to another place, and its hash from there on."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of windows with one minimizer: its start, the hash, and whether that recurs."""
     places = np.arange(2 * _CHUNK, dtype=np.uint64)
     place_mask = np.uint64(2**_PLACE_BITS - 1)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+    found = [np.empty((4, 0), np.int64)]
     for first in range(0, count, _CHUNK):
         hashes = window_hashes(data[first : first + _CHUNK + width - 1], width - span + 1)
         # With the place in the low bits, a plain minimum finds the leftmost smallest hash.
@@ -78,10 +75,14 @@ def _minimizers(
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         moves = arrays.run_offsets(least)[:-1]
         anchors = (least[moves] & place_mask).view(np.int64)
-        found.append((first + moves, first + anchors, hashes[anchors]))
-    moves, anchors, buckets = (np.concatenate(column) for column in zip(*found, strict=True))
-    moved = arrays.run_offsets(anchors)[:-1]
-    return moves[moved], buckets[moved]
+        chosen = hashes[anchors].view(np.int64)
+        runs = arrays.run_offsets(chosen)
+        ends = first + anchors[runs[:-1]], first + anchors[runs[1:] - 1]
+        found.append(np.stack([first + moves[runs[:-1]], chosen[runs[:-1]], *ends]))
+    starts, buckets, first_places, last_places = np.hstack(found)
+    runs = arrays.run_offsets(buckets)
+    recurs = first_places[runs[:-1]] != last_places[runs[1:] - 1]
+    return starts[runs[:-1]], buckets[runs[:-1]], recurs
 
 
 @functools.cache

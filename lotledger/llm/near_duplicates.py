@@ -126,7 +126,8 @@ def _rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     texts = texts.select("node", "n_shingles", "text")
     sets = arrays.map_column(texts, "text", hashed, "bucket array<long>", _BATCH_BYTES)
-    counted = with_count(sets.withColumn("bucket", F.explode("bucket")), "bucket", "texts")
+    shingles = sets.withColumn("bucket", F.explode("bucket")).hint("merge")
+    counted = with_count(shingles, "bucket", "texts")
     place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "bucket"))
     enough = F.expr(f"100 * (place - 1) <= {100 - likeness.percent} * n_shingles")
     return materialize(counted.withColumn("place", place).where(enough).select("node", "bucket"))
@@ -137,7 +138,8 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
 
     A bucket goes, whole, to the neighbourhood of the largest bucket that any of its nodes is in.
     """
-    shared = materialize(with_count(buckets, "bucket", "size", at_least=2))
+    # Spark's size estimates ignore an explode, so it must not be left to broadcast the buckets.
+    shared = materialize(with_count(buckets.hint("merge"), "bucket", "size", at_least=2))
     # The bucket's hash below a byte for its size. Should two be equal, that only joins their work.
     name = F.shiftleft(F.floor(2 * F.log2("size")), 56) + F.shiftrightunsigned("bucket", 8)
     largest = shared.groupBy("node").agg(F.max(name).alias("hood"))

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import document_id, places
+from lotledger.llm.corpus import document_id, let, places
 from lotledger.llm.tokens import WORD_VOCABULARY, DocumentTokenizer, vocabulary_path
 from lotledger.operators.running import before
 from lotledger.scratch import materialize
@@ -117,17 +117,16 @@ def padded_batches(sequences: DataFrame, padding: bytes) -> DataFrame:
 
 
 def _sequences(tokens: DataFrame, max_length: int, seed: int) -> DataFrame:
-    width = (F.octet_length("ids") / F.col("n_tokens")).cast("int")
-
-    def piece(number: Column) -> Column:
-        first = number * max_length
+    def piece(ids: Column, number: Column) -> Column:
+        first, width = number * max_length, (F.length(ids) / F.col("n_tokens")).cast("int")
         return F.struct(
             first.cast("long").alias("first_token"),
             F.least(F.col("n_tokens") - first, F.lit(max_length)).cast("long").alias("n_tokens"),
-            F.substring("ids", first * width + 1, max_length * width).alias("ids"),
+            F.substring(ids, first * width + 1, max_length * width).alias("ids"),
         )
 
-    pieces = F.transform(places(F.ceil(F.col("n_tokens") / max_length).cast("int")), piece)
+    numbers = places(F.ceil(F.col("n_tokens") / max_length).cast("int"))
+    pieces = let(F.col("ids"), lambda ids: F.transform(numbers, lambda number: piece(ids, number)))
     sequences = tokens.where(F.col("ids").isNotNull()).select(document_id(), F.inline(pieces))
     return sequences.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "first_token", "ids"))
 

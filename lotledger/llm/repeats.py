@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm import arrays, corpus
+from lotledger.llm.corpus import let
 from lotledger.llm.suffix_array import Pieces, find_repeats
 from lotledger.llm.suffix_buckets import BUCKET_SUFFIXES, SuffixBuckets
 from lotledger.operators.joins import join_on
@@ -77,18 +78,14 @@ def remove_repeats(
         inner = buckets.scan(lambda pieces, _: _covered(pieces, min_bytes), "length long")
         spans = keep(_merged(inner.unionByName(_copied_texts(buckets, min_bytes))))
     rows = docs.select(corpus.document_id(), corpus.text_digest(), F.struct("*").alias("document"))
-    rows = join_on(rows, spans, ["digest"], "left").withColumns(
-        {
-            "content": corpus.whole_text("document.text").cast("binary"),
-            "spans": F.coalesce("spans", F.array()),
-        }
-    )
-    return rows.select(
+    rows = join_on(rows, spans, ["digest"], "left")
+    content = corpus.whole_text("document.text").cast("binary")
+    return rows.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc_id",
-        F.length("content").cast("long").alias("n_bytes"),
+        F.length(content).cast("long").alias("n_bytes"),
         "spans",
-        _between_spans(whole_characters=False).cast("binary").alias("kept_bytes"),
-        _between_spans(whole_characters=True).alias("kept_text"),
+        let(content, lambda text: _between_spans(text, False)).cast("binary").alias("kept_bytes"),
+        let(content, lambda text: _between_spans(text, True)).alias("kept_text"),
         "document",
     )
 
@@ -133,19 +130,19 @@ def _merged(covered: DataFrame) -> DataFrame:
     return edges.select("digest", spans.alias("spans"))
 
 
-def _between_spans(whole_characters: bool) -> Column:
+def _between_spans(content: Column, whole_characters: bool) -> Column:
     def border(place: Column, direction: int) -> Column:
         """The nearest place in that direction that is not inside a character."""
         if not whole_characters:
             return place
         nearby = [place + direction * step for step in range(4)]
-        inside = [F.substring("content", at + 1, 1).between(b"\x80", b"\xbf") for at in nearby]
+        inside = [F.substring(content, at + 1, 1).between(b"\x80", b"\xbf") for at in nearby]
         return F.coalesce(*(F.when(~no, at) for no, at in zip(inside, nearby, strict=True)), place)
 
     def kept(start: Column, end: Column) -> Column:
         start, end = border(start, 1), border(end, -1)
-        return F.substring("content", start + 1, end - start).cast("string")
+        return F.substring(content, start + 1, end - start).cast("string")
 
     starts = F.array_prepend(F.col("spans.end"), 0)
-    ends = F.array_append(F.col("spans.start"), F.length("content"))
+    ends = F.array_append(F.col("spans.start"), F.length(content))
     return F.array_join(F.zip_with(starts, ends, kept), "")

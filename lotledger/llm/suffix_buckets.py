@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import arrays, corpus, minimizers
 from lotledger.llm.arrays import Batches
+from lotledger.llm.corpus import let
 from lotledger.llm.suffix_array import DIVERSE, Pieces
 from lotledger.operators.joins import join_on, union_all
 from lotledger.scratch import materialize
@@ -121,19 +122,20 @@ def _shared_pieces(
         .agg(F.sort_array(F.collect_list(F.struct("offset", "windows", "bucket"))).alias("wanted"))
     )
 
-    def piece(stretch: Column) -> Column:
+    def piece(content: Column, stretch: Column) -> Column:
         offset, windows = stretch["offset"], stretch["windows"]
-        byte = F.conv(F.hex(F.substring("content", offset, 1)), 16, 10).cast("int")
+        byte = F.conv(F.hex(F.substring(content, offset, 1)), 16, 10).cast("int")
         return F.struct(
             (F.col("start") + offset).alias("start"),
             windows.alias("windows"),
             stretch["bucket"].alias("bucket"),
             F.when(offset > 0, byte).otherwise(F.col("before")).alias("before"),
             F.lit(reach).alias("reach"),
-            F.substring("content", offset + 1, windows + (min_bytes - 1 + reach)).alias("content"),
+            F.substring(content, offset + 1, windows + (min_bytes - 1 + reach)).alias("content"),
         )
 
-    pieces = join_on(sources, wanted, key).select("digest", F.inline(F.transform("wanted", piece)))
+    cut = let(F.col("content"), lambda text: F.transform("wanted", lambda one: piece(text, one)))
+    pieces = join_on(sources, wanted, key).select("digest", F.inline(cut))
     shape = F.concat_ws(",", "bucket", "windows", "before", "reach", F.lit("")).cast("binary")
     return materialize(pieces.withColumn("piece", corpus.digest(F.concat(shape, "content"))))
 

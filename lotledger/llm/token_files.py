@@ -87,7 +87,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ids_by_frequency(tokens: DataFrame, n_ids: int, dtype: np.dtype) -> np.ndarray:
-    """All ids, commonest first. Tasks and the driver hold one count for each id."""
+    """All ids, commonest first. The vocabulary bounds what is shuffled and collected."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(n_ids, np.int64)

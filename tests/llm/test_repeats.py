@@ -92,6 +92,13 @@ def test_removal_is_exact_on_odd_rows_and_around_a_passage_that_most_texts_quote
     assert found == in_order(expected_removal(rows, 48))
 
 
+def test_texts_of_many_megabytes_take_no_quadratic_time(spark):
+    long_text = random.Random(1).randbytes(2_000_000).hex()
+    rows = [(1, f"<{long_text}"), (2, f"{long_text}>"), (3, "-" * 4_000_000)]
+    removed = repeats.remove_repeats(documents(spark, rows))
+    assert rows_of(removed, "doc_id", "kept_text") == [(1, "<"), (2, ">"), (3, "")]
+
+
 def test_no_bucket_stays_crowded(spark):
     rows = [(n, f"{prose(n + 20, 12)} {prose(10, 20)} {prose(n + 900, 12)}") for n in range(300)]
     pieces = SuffixBuckets.of(documents(spark, rows), 48, 0, 400).pieces
