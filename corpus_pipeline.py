@@ -5,11 +5,14 @@ executor costs at most a part of one stage. All stages but the last return the c
 were given. Each operator's docstring says what becomes of nulls, empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.llm import lines, near_duplicates, packing, quality, repeats
 from lotledger.llm.corpus import read_documents
 from lotledger.scratch import scratch_scope
+from lotledger.session import build_session
 
 # Fifty words of three letters take this much with their blanks, so longer passages are all caught.
 PASSAGE_BYTES = 200
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed sequences, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
