@@ -62,7 +62,7 @@ def predict_contract_type(lots: DataFrame, cutoff: date) -> DataFrame:
     ]
     commonest = F.lit(max(TYPE_CLASSES, key=lambda name: sizes[name]))
     best = F.array_max(F.array(*scores))["type"] if scores else F.first(commonest)
-    known_words = join_on(titles, _word_model(examples), ["word"])
+    known_words = join_on(titles.hint("merge"), _word_model(examples), ["word"])
     proposed = known_words.groupBy(C.TITLE).agg(best.alias("best"))
     return join_on(wanted, proposed, [C.TITLE], "left").select(
         *C.LOT_KEY, C.CONTRACT_TYPE, F.coalesce("best", commonest).alias("predicted_type")
