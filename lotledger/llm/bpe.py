@@ -6,8 +6,8 @@
    words are exploded and shuffled to them.
 3. Each document is reassembled by position.
 
-Decoding joins each id with its row of the token-byte table. The vocabulary bounds that table, so it
-is broadcast and nothing is shuffled. Ids are little-endian unsigned 32-bit integers.
+Decoding explodes the ids and joins the token-byte table. The vocabulary bounds that table, so it is
+broadcast, a document's rows stay together and in order, and nothing is shuffled.
 """
 
 import base64
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lotledger.llm import arrays, corpus, vbyte
 from lotledger.llm.arrays import Batches
@@ -47,11 +48,11 @@ def load_ranks(path: str) -> dict[bytes, int]:
 def encode(
     docs: DataFrame, ranks: Mapping[bytes, int], common_words: int = COMMON_WORDS
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``ids``. No special tokens are added or recognised.
+    """Each row's ``doc_id``, ``n_tokens``, ``ids``, and these ``packed`` as little-endian u32.
 
-    ``common_words`` only chooses how a word is joined, and never changes the result. A null or
-    empty text has no ids, and bytes that are no UTF-8 count as U+FFFD. Each row is encoded on its
-    own, whatever its id.
+    No special tokens are added or recognised. ``common_words`` only chooses how a word is joined,
+    and never changes the result. A null or empty text has no ids, and bytes that are no UTF-8 count
+    as U+FFFD. Each row is encoded on its own, whatever its id.
     """
     spark = docs.sparkSession
     text = F.make_valid_utf8(corpus.whole_text()).alias("text")
@@ -65,7 +66,7 @@ def encode(
         )
         rare = keep(
             _rare_positions(texts, common)
-            .join(lexicon.where(~is_common), "word")
+            .join(lexicon.where(~is_common).hint("merge"), "word")
             .groupBy(*_KEY)
             .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
         )
@@ -77,20 +78,30 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     Null ids give no bytes. An id that is not in the vocabulary fails the job.
     """
-    tokens = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    table = encoded.sparkSession.sparkContext.broadcast(pa.array([*tokens, None], pa.binary()))
-
-    def to_bytes(ids: pa.Array) -> list[pa.Array]:
-        data, offsets = arrays.bytes_of(ids)
-        found = table.value.take(np.minimum(data.view("<u4"), len(table.value) - 1))
-        if found.null_count:
-            raise ValueError("an id is not in the vocabulary")
-        return [arrays.joined(found, offsets // 4)]
-
-    rows = encoded.drop("decoded")
-    return arrays.map_column(rows, "ids", to_bytes, "decoded binary", _BATCH_BYTES)
+    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
+    tokens = F.broadcast(encoded.sparkSession.createDataFrame(table))
+    others = encoded.drop("ids", "decoded").schema
+    # The other columns travel on a document's first row only.
+    row = F.struct(F.lit(True), *(f"`{name}`" for name in others.names))
+    exploded = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
+    joined = exploded.join(tokens, "id", "left").select(
+        F.when(F.nvl("position", F.lit(0)) == 0, F.col("row")).alias("row"),
+        F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("token")).alias("token"),
+    )
+    schema = StructType([*others, StructField("decoded", BinaryType())])
+
+    def starts_of(batch: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(batch["row"].is_valid())
+
+    def concatenate(batches: Batches) -> Batches:
+        for batch in arrays.whole_groups(batches, starts_of):
+            if batch["token"].null_count:
+                raise ValueError("an id is not in the vocabulary")
+            starts = starts_of(batch)
+            decoded = arrays.joined(batch["token"], np.append(starts, len(batch)))
+            yield pa.record_batch([*batch["row"].take(starts).flatten()[1:], decoded], schema.names)
+
+    return arrays.map_partitions(joined, concatenate, schema)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -171,8 +182,11 @@ def _reassembled(documents: DataFrame, common: Broadcast) -> DataFrame:
             starts = np.repeat(offsets[:-1], batch["rare"].value_lengths().fill_null(0))
             rows[starts + positions.to_numpy()] = len(common_ids) + np.arange(len(rare_ids))
             table = pa.concat_arrays([common_ids, rare_ids.cast(pa.binary())])
-            ids = arrays.joined(table.take(rows), offsets)
-            n_tokens = np.diff(arrays.bytes_of(ids)[1]) // 4
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
-
-    return arrays.map_partitions(documents, assemble, "doc_id long, n_tokens long, ids binary")
+            packed = arrays.joined(table.take(rows), offsets)
+            data, ends = arrays.bytes_of(packed)
+            ids = pa.ListArray.from_arrays(ends // 4, data.view("<i4"))
+            columns = [batch["doc_id"], pa.array(np.diff(ends) // 4), ids, packed]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids", "packed"])
+
+    schema = "doc_id long, n_tokens long, ids array<int>, packed binary"
+    return arrays.map_partitions(documents, assemble, schema)

@@ -30,7 +30,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again."""
     ranks = bpe.load_ranks(vocabulary_path(bpe.BYTE_VOCABULARY))
     encoded = bpe.encode(read_documents(spark, data_dir), ranks)
-    return bpe.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), ranks).select(
+    digested = encoded.withColumn("ids_sha256", F.sha2("packed", 256)).drop("packed")
+    return bpe.decode(digested, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

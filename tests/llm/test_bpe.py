@@ -18,6 +18,7 @@ from tests.builders import frame
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import documents, given_rows, odd_rows
 
+IDS = "ids array<int>"
 BITS = [*"aZéñ×語²1.'stl@[`{ \n\t\x1c\x85\u00a0\u2003\u180e\u0301😀", "  ", "'re", "'ll", " the"]
 
 
@@ -55,7 +56,7 @@ def test_merges_equal_the_librarys(name):
 def test_odd_rows_are_encoded_and_decoded_however_the_words_are_joined(spark, ranks, common_words):
     rows, encoding = [*odd_rows(), *enumerate(random_texts(2000))], library(ranks)
     encoded = bpe.encode(documents(spark, rows), ranks, common_words)
-    found = rows_of(bpe.decode(encoded.withColumn("copy", encoded.ids), ranks))
+    found = rows_of(bpe.decode(encoded, ranks))
     all_ids = ((doc_id, text or "", encoding.encode_ordinary(text or "")) for doc_id, text in rows)
     assert found == in_order(
         (doc_id, len(ids), np.array(ids, "<u4").tobytes(), text.encode())
@@ -64,9 +65,9 @@ def test_odd_rows_are_encoded_and_decoded_however_the_words_are_joined(spark, ra
 
 
 def test_null_ids_give_no_bytes_and_unknown_ones_an_error(spark, ranks):
-    assert rows_of(bpe.decode(frame(spark, [[None]], "ids binary"), ranks)) == [(b"",)]
+    assert rows_of(bpe.decode(frame(spark, [[None], [[]]], IDS), ranks)) == [(b"",)] * 2
     with pytest.raises(PythonException, match="not in the vocabulary"):
-        bpe.decode(frame(spark, [[b"\xff" * 4]], "ids binary"), ranks).collect()
+        bpe.decode(frame(spark, [[[7, 60_000]]], IDS), ranks).collect()
 
 
 def test_the_query_equals_the_library(spark, data_dir, ranks):
