@@ -1,6 +1,6 @@
 """Web pages in WARC archives, in which a payload that several pages share is stored once."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.filesystem import arrow_uri
 from lotledger.llm import corpus
-from lotledger.llm.warc_source import COLUMNS, WarcDataSource, schema_of
+from lotledger.llm.warc_source import COLUMNS, PUSHABLE, WarcDataSource, schema_of
 from lotledger.operators.joins import join_on
 from lotledger.scratch import freeing_shuffles, materialize, scratch_scope
 from lotledger.shipping import ship_package
@@ -24,7 +24,7 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | None = None, columns: Iterable[str] = COLUMNS
+    spark: SparkSession, path: str, where: Column | None = None, columns: Collection[str] = COLUMNS
 ) -> DataFrame:
     """These ``columns`` of the records that meet ``where``, from an archive or a folder of them.
 
@@ -33,11 +33,13 @@ def read_warc(
     """
     _register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").schema(schema_of(columns))
+    loaded = (name for name in COLUMNS if name in columns or name in PUSHABLE)
+    reader = spark.read.format("warc").schema(schema_of(loaded))
     records = reader.load(arrow_uri(spark, path), partition_bytes=partition_bytes)
+    wanted = records if where is None else records.where(where)
     # Spark remembers the predicates that it last pushed into a Python source, and would apply them
     # to other queries on the same DataFrame. No later filter is pushed past this always true one.
-    return records.where(F.lit(True) if where is None else where).where(F.spark_partition_id() >= 0)
+    return wanted.where(F.spark_partition_id() >= 0).select(*columns)
 
 
 def write_warc(records: DataFrame, folder: str, **options: int) -> None:

@@ -45,7 +45,7 @@ COLUMNS = {
     **BLOCK_COLUMNS,
 }
 _OWN_COLUMN = {name.lower() for name in (*HEADER_COLUMNS.values(), "Content-Length")}
-_PUSHABLE = {"file", "offset", "content_length", *HEADER_COLUMNS}
+PUSHABLE = {"file", "offset", "content_length", *HEADER_COLUMNS}
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -218,7 +218,7 @@ def _predicate(condition: ds.Filter) -> Predicate | None:
         inner = _predicate(condition.child)
         return inner and (lambda row: None if (holds := inner(row)) is None else not holds)
     column = ".".join(condition.attribute)
-    if column not in _PUSHABLE:
+    if column not in PUSHABLE:
         return None
     if isinstance(condition, ds.IsNull | ds.IsNotNull):
         return lambda row: (row[column] is None) == isinstance(condition, ds.IsNull)
