@@ -6,6 +6,7 @@ import uuid
 from typing import Any
 from urllib.parse import quote
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -91,7 +92,7 @@ def read_file(spark: SparkSession, path: str) -> bytes | None:
     files, located = locate(spark, path)
     if not files.exists(located):
         return None
-    stream = _without_checksums(files).open(located)
+    stream = _without_checksums(spark, files).open(located)
     try:
         return bytes(stream.readAllBytes())
     finally:
@@ -102,7 +103,7 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under another name and rename it, so that nobody sees a part of it."""
     folder, _, name = qualified(spark, path).rpartition("/")
     files, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    files, target = _without_checksums(files), locate(spark, f"{folder}/{name}")[1]
+    files, target = _without_checksums(spark, files), locate(spark, f"{folder}/{name}")[1]
     stream = files.create(draft, False)
     try:
         stream.write(content)
@@ -139,6 +140,8 @@ def _glob(spark: SparkSession, folder: str, pattern: str) -> Any:
     return files.globStatus(located)
 
 
-def _without_checksums(files: Any) -> Any:
+def _without_checksums(spark: SparkSession, files: Any) -> Any:
     """Local files have their checksum in a second file, and the two cannot be renamed at once."""
-    return files.getRawFileSystem() if files.getUri().getScheme() == "file" else files
+    checked = "org.apache.hadoop.fs.ChecksumFileSystem"
+    has_checksums = is_instance_of(spark.sparkContext._gateway, files, checked)
+    return files.getRawFileSystem() if has_checksums else files

@@ -45,27 +45,33 @@ def search_companies(
     runs = F.transform(literal, lambda run: F.struct(F.length(run), run.alias("run")))
     terms = usable.select("term").distinct().withColumn("run", F.array_max(runs)["run"])
     terms = terms.withColumn("gram", F.substring("run", 1, _GRAM))
-    size = terms.agg(F.sum(2 * F.octet_length("term") + _ROW_BYTES)).first()[0]
+    size = usable.agg(F.sum(2 * F.octet_length("term") + _ROW_BYTES)).first()[0]
     batches = math.ceil((size or 1) / batch_bytes)
     batch = F.pmod(F.xxhash64("term"), F.lit(batches))
 
-    pieces = _folded(companies).withColumn("gram", F.explode(_grams()))
+    pieces = _in_pieces(_folded(companies))
     candidates = union_all(
         pieces.join(F.broadcast(terms.where(batch == number)), "gram") for number in range(batches)
     )
     term, run = F.col("term"), F.col("run")
     plain_match = F.contains("folded_name", term) | F.startswith("folded_id", term)
     holds_run = F.contains("folded_name", run) | F.contains("folded_id", run)
-    found = candidates.where(F.when(term == run, plain_match).when(holds_run, _matches(term)))
+    repeated = F.expr("instr(text, gram) < place")
+    matches = F.when(repeated, False).when(term == run, plain_match).when(holds_run, _matches(term))
+    found = candidates.where(matches)
     return usable.join(_best(found, k, "term"), "term").drop("term")
 
 
-def _grams() -> Column:
-    """A company's distinct pieces of text. Each term that matches it has one of them as its own."""
-    texts = ("folded_name", "folded_id")
-    patterns = (f"(?s)(?=(.{{{size}}}))" for size in range(1, _GRAM + 1))
-    pieces = (F.regexp_extract_all(F.concat_ws(" ", *texts), F.lit(one), 1) for one in patterns)
-    return F.array_distinct(F.concat(F.lit([""]), *pieces))
+def _in_pieces(folded: DataFrame) -> DataFrame:
+    """Each ``gram`` of a company's ``text`` with its ``place``. A matching term's is among them."""
+    return (
+        folded.withColumn("text", F.concat_ws(" ", "folded_name", "folded_id"))
+        .withColumn("size", F.explode(F.lit(list(range(_GRAM + 1)))))
+        .withColumn("last", F.expr("if(size = 0, 1, length(text) - size + 1)"))
+        .where("last > 0")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "last")))
+        .withColumn("gram", F.substr("text", "place", "size"))
+    )
 
 
 def _folded(companies: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from lotledger import columns as C
 from lotledger.functions.delimited import SEPARATOR, split_fields, split_records
 from lotledger.operators.joins import join_on
 from lotledger.operators.ranking import RANK, top_k
-from lotledger.parallel import over_all_cores
+from lotledger.parallel import input_bytes, over_all_cores
 from lotledger.schema import PORTAL_HEADERS, RAW_ROWS, TEXT_COLUMNS
 from lotledger.scratch import materialize
 
@@ -24,19 +24,27 @@ FIRST_ROW = "first_row"
 ROWS_BEFORE = "rows_before"
 
 _CHUNK_RECORDS = 2000
+_FEW_BYTES = 16 * 2**20
 
 
-def newest_downloads(downloads: DataFrame) -> DataFrame:
+def newest_downloads(downloads: DataFrame, few_bytes: int = _FEW_BYTES) -> DataFrame:
     """The current download of each file name: the latest, then the one with the highest id.
 
     The names alone tell which files were downloaded again. Only their contents are shuffled, unless
-    they are too many for Spark to broadcast.
+    they are too many for Spark to broadcast. Less than ``few_bytes`` would be read by a task or
+    two, so then all files are dealt out to the cores.
     """
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        newest_first = [F.desc(C.FETCHED_AT), F.desc(C.DOWNLOAD_ID)]
+        return top_k(rivals, newest_first, 1, by=[C.FILENAME]).drop(RANK)
+
+    if 0 < input_bytes(downloads) < few_bytes:
+        return winners(over_all_cores(downloads, C.FILENAME))
     counts = downloads.groupBy(C.FILENAME).count()
     repeated = materialize(counts.where("count > 1").select(C.FILENAME))
-    rivals = join_on(downloads, repeated, [C.FILENAME], "semi")
-    winners = top_k(rivals, [F.desc(C.FETCHED_AT), F.desc(C.DOWNLOAD_ID)], 1, by=[C.FILENAME])
-    return join_on(downloads, repeated, [C.FILENAME], "anti").unionByName(winners.drop(RANK))
+    single, rivals = (join_on(downloads, repeated, [C.FILENAME], how) for how in ("anti", "semi"))
+    return single.unionByName(winners(rivals))
 
 
 def open_downloads(downloads: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from lotledger.functions.delimited import split_fields, split_records
 from lotledger.plans import inference, landing, transform
 from lotledger.plans.extract import extract_backfill
 from lotledger.schema import DOWNLOADS, PORTAL_RECORDS, RAW_ROWS
-from lotledger.sources.downloads import raw_rows
+from lotledger.sources.downloads import newest_downloads, raw_rows
 from lotledger.sources.named_files import read_csv_folder
 from tests.builders import HEADERS, contract, csv_records, csv_text, download, file_rows, frame
 from tests.comparison import rows_of
@@ -44,6 +44,14 @@ def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_row_numbers(spark)
     assert len({row[3] for row in rows}) > 1 and last[:3] == ("short.csv", 2, "d")
 
 
+@pytest.mark.parametrize("few_bytes", [0, 2**30])
+def test_the_latest_download_wins_then_the_highest_id_and_only_once(spark, few_bytes):
+    versions = [(1, "a", 2), (1, "a", 2), (9, "a", 1), (2, "b", 0), (3, "b", 0), (4, "c", 0)]
+    arrived = frame(spark, (download(n, name, "", hour) for n, name, hour in versions), DOWNLOADS)
+    current = newest_downloads(arrived, few_bytes)
+    assert rows_of(current, C.FILENAME, C.DOWNLOAD_ID) == [("a", 1), ("b", 3), ("c", 4)]
+
+
 def test_landing_numbers_flags_and_sets_aside(spark, tmp_path):
     arrived = [
         download(1, "p/a.csv", csv_text([contract("stale")]), hour=0),
