@@ -22,7 +22,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 _BATCH_BYTES = 6 << 20
 _REMEMBERED_BYTES = 48 << 20
-_TEXTS_PER_CALL = 2048
+_SENTENCE_WORDS = 512
 # A word of Latin letters, perhaps before a stop or a comma.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _PROBE = "The end. Año,  über\tit's A.B, 1234\n\n x-ray (Twice), THE End"
@@ -80,6 +80,9 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._dtype = dtype
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab().items()
+        self._word_ends = np.array([n for token, n in tokens if suffix and token.endswith(suffix)])
         self._forget()
         probe = pa.array([_PROBE])
         self._splits_words = self._by_words(probe).equals(self._by_library(probe))
@@ -102,20 +105,31 @@ class _Encoder:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         rows = arrays.rows_in(self._words, words)
-        new = words.filter(pa.array(rows < 0))
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._by_library(new)])
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(rows < 0)
+        plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        first, rest = words.take(new[plain]), words.take(new[~plain])
+        rows[np.append(new[plain], new[~plain])] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._in_sentences(first), self._by_library(rest)])
+        self._words = pa.concat_arrays([self._words, first, rest])
         return rows
 
+    def _in_sentences(self, words: pa.Array) -> pa.Array:
+        """Words cost the library half as much in one text. Its tokens may tell where each ends."""
+        if len(self._word_ends):
+            starts = [*range(0, len(words), _SENTENCE_WORDS), len(words)]
+            sentences = pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")
+            ids = arrays.bytes_of(self._by_library(sentences))[0].view(self._dtype)
+            ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+            if len(ends) == len(words):
+                return arrays.binary_of(ids, np.append(0, ends))
+        return self._by_library(words)
+
     def _by_library(self, texts: pa.Array) -> pa.Array:
-        ids, lengths = [], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        return arrays.binary_of(np.array(ids, self._dtype), arrays.offsets_of(lengths))
+        ids, ends = [], [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ends.append(len(ids))
+        return arrays.binary_of(np.array(ids, self._dtype), ends)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
