@@ -150,7 +150,8 @@ def _neighbourhoods(buckets: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
     """A ``component`` label for each ``node`` that has a link."""
-    share_of_tile = (F.col("n_shingles") + _TEXT_WEIGHT) / tile_shingles
+    # Any two texts may have to meet, so more tiles would not help with the very longest.
+    share_of_tile = F.least((F.col("n_shingles") + _TEXT_WEIGHT) / tile_shingles, F.lit(0.5))
     tiled = materialize(
         members.groupBy("hood")
         .agg(
