@@ -47,19 +47,6 @@ def bounded(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.Record
             yield batch.slice(first, end - first)
 
 
-def whole_groups(batches: Batches, starts_of: Callable[[pa.RecordBatch], np.ndarray]) -> Batches:
-    """Regroup batches so that none parts a group. ``starts_of`` gives rows at which one begins."""
-    waiting = []
-    for batch in batches:
-        if len(starts := starts_of(batch)):
-            if waiting or starts[-1]:
-                yield pa.concat_batches([*waiting, batch.slice(0, starts[-1])])
-            waiting, batch = [], batch.slice(starts[-1])
-        waiting.append(batch)
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of the items between ``offsets`` that span at most ``limit``, or else one item."""
     first = 0

@@ -81,8 +81,7 @@ class SuffixBuckets:
         """Scan all buckets. Returns the ``found`` columns, a text's ``digest`` and a ``start``."""
 
         def located(batches: Batches) -> Batches:
-            small = arrays.bounded(batches, "content", _BATCH_BYTES)
-            for batch in arrays.whole_groups(small, _bucket_starts):
+            for batch in _whole_buckets(batches):
                 numbers = (batch[name].to_numpy() for name in ("windows", "before", "count"))
                 pieces = Pieces(*arrays.bytes_of(batch["content"]), *numbers)
                 for columns in scan(pieces, batch["reach"].to_numpy()):
@@ -147,5 +146,13 @@ def _crowded(pieces: DataFrame, limit: int) -> DataFrame:
     return materialize(sizes.where(F.col("suffixes") > limit).select("bucket"))
 
 
-def _bucket_starts(batch: pa.RecordBatch) -> np.ndarray:
-    return arrays.run_offsets(batch["bucket"].to_numpy())[1:-1]
+def _whole_buckets(batches: Batches) -> Batches:
+    """Regroup batches that are sorted by bucket, so that each is small and parts no bucket."""
+    waiting = []
+    for batch in arrays.bounded(batches, "content", _BATCH_BYTES):
+        rows = pa.concat_batches([*waiting, batch])
+        last_bucket = int(arrays.run_offsets(rows["bucket"].to_numpy())[-2])
+        waiting = [rows.slice(last_bucket)]
+        if last_bucket:
+            yield rows.slice(0, last_bucket)
+    yield from waiting
