@@ -21,6 +21,7 @@ COMPANY_YEARS = Table("amount_per_company_and_year")
 AUTHORITY_YEARS = Table("amount_per_contracting_authority_and_year")
 COMPANY_DIMS = Table("dims_per_company")
 YEAR_DIMS = Table("dims_per_year")
+MARTS = (BY_DATE, COMPANIES, COMPANY_YEARS, AUTHORITY_YEARS, COMPANY_DIMS, YEAR_DIMS)
 
 TYPES = (C.PUBLICATION_TYPE, C.CONTRACT_TYPE)
 COMPANY_DIMENSIONS = (C.TAX_ID, C.PUBLICATION_TYPE, C.AUTHORITY, C.CONTRACT_TYPE)
