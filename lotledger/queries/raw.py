@@ -8,6 +8,7 @@ from lotledger.plans import (
     chains,
     cleaning,
     copies,
+    history,
     incremental,
     quality,
     raw_store,
@@ -141,6 +142,12 @@ def merge_company_year_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(incremental.COMPANY_YEARS.merge_reloads(store, _reloads(spark, data_dir)))
 
 
+def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each contract across all reloads, and return them."""
+    raw, reloads = _raw(spark, data_dir), _reloads(spark, data_dir)
+    return published(history.store_history(raw, reloads, Store.scratch(spark)))
+
+
 def _store_with_raw(spark: SparkSession, data_dir: str) -> Store:
     store = Store.scratch(spark)
     raw_store.store_raw(store, _raw(spark, data_dir))
