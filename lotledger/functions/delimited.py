@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = ";"
+LINE_END = "\r\n"
 BYTE_ORDER_MARK = "\ufeff"
 
 # The groups are possessive, so the regex engine needs no stack however long a record is.
@@ -39,6 +40,17 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, SEPARATOR))
 
 
+def format_record(*columns: str) -> Column:
+    """The columns as a record with its line end, quoted where needed. Null is an empty field."""
+
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(f'["{SEPARATOR}{LINE_END}]'), quoted).otherwise(text)
+
+    return F.concat(F.concat_ws(SEPARATOR, *map(field, columns)), F.lit(LINE_END))
+
+
 def split_stream(lines: Iterable[bytes], piece_bytes: int) -> Iterator[tuple[int, bytes]]:
     """Cut a file that is too long for one value between records.
 

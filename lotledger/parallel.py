@@ -32,10 +32,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
+def width_for(rows: DataFrame) -> int:
+    """A partition for every core, or more if the rows come from much input."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, input_bytes(rows) // _STORED_PARTITION_BYTES)
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows whose small size hides much work: to every core, or wider for more input."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, input_bytes(rows) // _STORED_PARTITION_BYTES), *keys)
+    return rows.repartition(width_for(rows), *keys)
 
 
 def side_by_side(

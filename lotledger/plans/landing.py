@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
-from lotledger.functions.delimited import BYTE_ORDER_MARK, SEPARATOR
+from lotledger.functions.delimited import BYTE_ORDER_MARK, LINE_END, SEPARATOR
 from lotledger.schema import PORTAL_HEADERS, ROW_CAP
 from lotledger.sources.downloads import (
     DATA_ROWS,
@@ -29,8 +29,6 @@ LANDED = "landed"
 SET_ASIDE = "set_aside"
 STATUS = "status"
 
-_LINE_END = "\r\n"
-
 
 def download_status(row_cap: int = ROW_CAP) -> Column:
     """Of an opened download: ``bad_header``, or else its size class."""
@@ -112,6 +110,6 @@ def _numbered_text(records: Column, is_numbered: Column) -> Column:
     def line(record: Column, index: Column) -> Column:
         number = F.when(index == 0, C.ROW_NUMBER).otherwise(index.cast("string"))
         numbered = F.concat_ws(SEPARATOR, F.when(~is_numbered, number), record)
-        return F.concat(numbered, F.lit(_LINE_END))
+        return F.concat(numbered, F.lit(LINE_END))
 
     return F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(F.transform(records, line), ""))

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import columns as C
-from lotledger.plans import chains, coverage, extract, inference, landing, raw_store, transform
+from lotledger.plans import (
+    chains,
+    coverage,
+    extract,
+    inference,
+    landing,
+    mirror,
+    raw_store,
+    transform,
+)
 from lotledger.plans.periods import Period
 from lotledger.queries.common import AS_OF, EXTRACT_RANGE, published
 from lotledger.schema import ROW_CAP
@@ -93,6 +102,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_rows(read_named_files(spark, f"{output}/{landing.LANDED}"))
 
 
+def mirror_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw table as plain CSV files under their own names, and return it as read back."""
+    folder = scratch_folder(spark)
+    mirror.write_mirror(read_table(spark, data_dir, "raw_contracts"), folder)
+    return mirror.scan_mirror(spark, folder).rows
+
+
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column's values fit, per file and overall."""
     return inference.infer_schema(_current_rows(spark, data_dir))

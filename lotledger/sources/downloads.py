@@ -106,14 +106,19 @@ def raw_rows(downloads: DataFrame) -> DataFrame:
     return raw_rows_of_chunks(stored_chunks(open_downloads(downloads)))
 
 
-def raw_rows_of_chunks(chunks: DataFrame) -> DataFrame:
+def raw_rows_of_chunks(chunks: DataFrame, numbered: bool = False) -> DataFrame:
     """The raw rows in ``stored_chunks``.
 
     All 18 columns are declared as text. Empty fields, and any missing at a record's end, are null.
+    With ``numbered``, files must have a column ``row_number``, and their rows keep its values.
     """
-    places = F.transform(portal_headers(), lambda text: F.array_position(HEADER, text).cast("int"))
-    usable = chunks.where(f"size({MISSING}) = 0 AND {DATA_ROWS} > 0")
+    wanted = F.array_append(portal_headers(), C.ROW_NUMBER) if numbered else portal_headers()
+    places = F.transform(wanted, lambda text: F.array_position(HEADER, text).cast("int"))
+    usable = chunks.where(~F.array_contains(places, 0) & (F.col(DATA_ROWS) > 0))
     records = data_records(usable.select(C.FILENAME, FIRST_ROW, "chunk", places.alias("places")))
+    if numbered:
+        number = F.try_element_at("fields", F.element_at("places", -1))
+        records = records.withColumn(C.ROW_NUMBER, number.try_cast("long"))
     texts = (
         f"nullif(try_element_at(fields, places[{index}]), '') AS {name}"
         for index, name in enumerate(TEXT_COLUMNS)
