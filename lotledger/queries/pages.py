@@ -97,6 +97,12 @@ def statistics_for_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(statistics.statistics_for_selections(by_date, saved))
 
 
+def type_charts_for_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen charts that are split by a type, under every saved choice of years and types."""
+    by_date, saved = daily_mart(spark, data_dir), _saved(spark, data_dir)
+    return published(statistics.type_charts_for_selections(by_date, saved))
+
+
 def company_profile_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every company page, the names in its heading and the types on offer."""
     return company.profile_options(company_dims(spark, data_dir))
@@ -110,10 +116,12 @@ def company_profiles(
     return published(company.company_profiles(dims, selection))
 
 
-def company_page_for_selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company page under every saved choice of tax id and types."""
+def company_page_for_selections(
+    spark: SparkSession, data_dir: str, measure: str = company.MART_ROWS
+) -> DataFrame:
+    """The company page under every saved choice of tax id and types, largest measure first."""
     dims, saved = company_dims(spark, data_dir), _saved(spark, data_dir)
-    return published(company.pages_for_selections(dims, saved))
+    return published(company.pages_for_selections(dims, saved)[measure])
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:

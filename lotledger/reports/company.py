@@ -22,6 +22,7 @@ BREAKDOWNS = {
     "publication_type": C.PUBLICATION_TYPE,
 }
 MART_ROWS = "mart_rows"
+MEASURES = (MART_ROWS, C.TOTAL)
 
 
 def company_lookup(rows: DataFrame, tax_id: str | None = None) -> DataFrame:
@@ -62,14 +63,18 @@ def company_profiles(company_dims: DataFrame, selection: Selection = EVERYTHING)
     return _profiles(company_lookup(company_dims).where(selection.passes_types()), C.TAX_ID)
 
 
-def pages_for_selections(company_dims: DataFrame, saved: DataFrame) -> DataFrame:
-    """The profile of each saved selection's company under its ticked types, largest first."""
+def pages_for_selections(company_dims: DataFrame, saved: DataFrame) -> dict[str, DataFrame]:
+    """The profile of each saved selection's company under its ticked types, for each measure.
+
+    The rows under ``mart_rows`` are in the order of the three count charts, and those under
+    ``importe_total`` in that of the three amount charts: largest first, then by name.
+    """
     chosen = F.col(C.TAX_ID) == F.col("nif")
     # Spark pushes a semi join below the mart's aggregation, if that is still to be computed.
     opened = company_dims.drop(C.AWARDEE).join(saved, chosen, "semi").join(saved, chosen)
     profiles = _profiles(materialize(opened.where(filters.passes_saved_types())), SELECTION_ID)
-    by_value = [F.desc(MART_ROWS), *largest_first(C.TOTAL, "name")]
-    return profiles.orderBy(*ascending(SELECTION_ID, "breakdown"), *by_value)
+    chart = ascending(SELECTION_ID, "breakdown")
+    return {value: profiles.orderBy(*chart, *largest_first(value, "name")) for value in MEASURES}
 
 
 def _chart(rows: DataFrame, breakdown: str, selection: Selection, value: Column) -> DataFrame:

@@ -17,6 +17,7 @@ PERIOD = "period_start"
 # What the charts that are split by a type call their two measures.
 SERIES_COUNT = "count_contracts"
 SERIES_AMOUNT = "total_importe"
+BREAKDOWNS = {"publication_type": C.PUBLICATION_TYPE, "contract_type": C.CONTRACT_TYPE}
 # What a single chart calls its time axis.
 AXES = {"year": "anio", "quarter": "trimestre", "month": "mes", "day": "dia"}
 
@@ -78,11 +79,36 @@ def type_chart(
 
 def statistics_for_selections(by_date: DataFrame, saved: DataFrame) -> DataFrame:
     """The time series under every saved selection."""
-    days = (
-        by_date.join(filters.per_ticked_year(saved, by_date), F.year(C.DATE) == F.col(C.YEAR))
-        .where(filters.passes_saved_types())
-        .groupBy(SELECTION_ID, C.DATE)
-        .agg(*sums(C.TOTAL, C.COUNT))
-    )
+    days = _selected(by_date, saved).groupBy(SELECTION_ID, C.DATE).agg(*sums(C.TOTAL, C.COUNT))
     periods = time_rollup(days, by=[SELECTION_ID])
     return periods.select(SELECTION_ID, "grain", PERIOD, C.TOTAL, C.COUNT)
+
+
+def type_charts(by_date: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+    """All sixteen charts that are split by a type, under one choice of years and types.
+
+    A chart is one measure of one ``breakdown`` and ``grain``. Its rows come by date, then type.
+    """
+    return _split_by_types(by_date.where(selection.passes()))
+
+
+def type_charts_for_selections(by_date: DataFrame, saved: DataFrame) -> DataFrame:
+    """The ``type_charts`` of every saved selection."""
+    return _split_by_types(_selected(by_date, saved), SELECTION_ID)
+
+
+def _selected(by_date: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each row of the daily mart, once for every saved selection that lets it through."""
+    years = filters.per_ticked_year(saved, by_date)
+    return by_date.join(years, F.year(C.DATE) == F.col(C.YEAR)).where(filters.passes_saved_types())
+
+
+def _split_by_types(days: DataFrame, *page: str) -> DataFrame:
+    names = each_of(BREAKDOWNS).alias("breakdown", "name")
+    split = days.select(*page, names, C.DATE, C.TOTAL, C.COUNT)
+    key = [*page, "breakdown", "grain", PERIOD, "name"]
+    return (
+        time_rollup(split, by=[*page, "breakdown", "name"])
+        .select(*key, F.col(C.COUNT).alias(SERIES_COUNT), F.col(C.TOTAL).alias(SERIES_AMOUNT))
+        .orderBy(*ascending(*key))
+    )

@@ -117,3 +117,32 @@ def test_long_names_merge_in_a_ranking_unless_kept_whole(spark):
     yearly = marts.amount_per_authority_and_year(lots)
     assert rows_of(rankings.authority_ranking(yearly, [2023])) == [(1, "x" * 30, 20)]
     assert rankings.authority_ranking(yearly, [2023], label_length=None).count() == 2
+
+
+@pytest.mark.parametrize("measure", ["mart_rows", C.TOTAL])
+def test_each_chart_of_a_saved_company_page_starts_with_its_largest_value(spark, data_dir, measure):
+    rows = pages.company_page_for_selections(spark, data_dir, measure).collect()
+    keys = [(row.selection_id, row.breakdown, -row[measure]) for row in rows]
+    assert len(set(keys)) > 10 and keys == sorted(keys)
+
+
+def test_type_charts_apply_all_filters_to_both_breakdowns_and_come_by_date_then_type(spark):
+    def dated(day: date, amount: int, kind: str = "Obras", publication: str = "A") -> dict:
+        types = {C.CONTRACT_TYPE: kind, C.PUBLICATION_TYPE: publication}
+        return lot(amount=amount, fecha_del_contrato=day, **types)
+
+    lots = [
+        dated(date(2023, 2, 1), 1),
+        dated(date(2022, 12, 31), 2, "Servicios", "B"),
+        dated(date(2023, 1, 9), 4),
+        dated(date(2023, 12, 31), 8),
+        dated(date(2023, 1, 9), 16, "Otros"),
+        dated(date(2023, 1, 9), 32, publication="C"),
+    ]
+    by_date = marts.contracts_by_date(lots_frame(spark, lots), date(2026, 1, 1))
+    shown = statistics.type_charts(by_date, Selection([2023], ["Obras", "Servicios"], ["A", "B"]))
+    monthly = (row for row in shown.collect() if row.grain == "month")
+    assert [(row.period_start.month, row.name, row.total_importe) for row in monthly] == [
+        *[(1, "Obras", 4), (1, "Servicios", 2), (2, "Obras", 1)],
+        *[(1, "A", 4), (1, "B", 2), (2, "A", 1)],
+    ]
