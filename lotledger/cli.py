@@ -13,17 +13,20 @@ from lotledger.plans import (
     chains,
     dashboard,
     extract,
+    history,
     incremental,
     landing,
     marts,
+    mirror,
     quality,
     raw_store,
+    releases,
     transform,
 )
 from lotledger.plans.cleaning import Corrections
 from lotledger.plans.periods import DAY_FIRST, ISO, parse_day
 from lotledger.queries.catalog import Query, all_queries
-from lotledger.reports import search
+from lotledger.reports import company, search, statistics
 from lotledger.reports.filters import Selection
 from lotledger.session import build_session
 from lotledger.sources.named_files import read_csv_folder
@@ -66,6 +69,19 @@ def run_transform(spark: SparkSession, args: Namespace) -> None:
     transform.transform(_downloads(spark, args), Store(spark, args.store), _corrections(args))
 
 
+def run_mirror(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write raw rows as plain, numbered CSV files, and show the names that are left out."""
+    report = mirror.write_mirror(_raw(spark, args), args.output)
+    return report.where(report[landing.STATUS] != "written")
+
+
+def run_scan(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store numbered CSV files as the raw table, and show the files that gave no rows."""
+    scanned = mirror.scan_mirror(spark, args.folder)
+    raw_store.store_raw(Store(spark, args.store), scanned.rows)
+    return scanned.files.where(scanned.files[landing.STATUS] != "loaded")
+
+
 def run_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the raw rows that make no lot, with the reason for each."""
     store = Store(spark, args.store)
@@ -91,6 +107,20 @@ def run_rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     return changes.groupBy("change_type").count()
 
 
+def run_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store every version of each contract, from a first load and all its reloads."""
+    raw = read_checked(spark, args.first_load, "raw_contracts")
+    reloads = read_checked(spark, args.reloads, "raw_reloads")
+    return history.store_history(raw, reloads, Store(spark, args.store)).groupBy("ended_by").count()
+
+
+def run_publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the fact table and the six marts, and publish all of them or none."""
+    raw, corrections = _raw(spark, args), _corrections(args)
+    release = releases.publish_release(raw, args.as_of, args.location, corrections)
+    return releases.describe_release(release)
+
+
 def run_marts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the six marts."""
     store = Store(spark, args.store)
@@ -114,7 +144,7 @@ def run_chain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the stored company directory by name or tax id."""
-    return search.searched_companies(Store(spark, args.store).read(marts.COMPANIES), args.term)
+    return search.searched_companies(_readable(spark, args).read(marts.COMPANIES), args.term)
 
 
 def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -122,6 +152,12 @@ def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboard.stored_profile(Store(spark, args.store), args.tax_id)
 
 
+def run_charts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the statistics charts that are split by a type, from the stored daily mart."""
+    selection = Selection(args.year, args.contract_type, args.publication_type)
+    return statistics.type_charts(_readable(spark, args).read(marts.BY_DATE), selection)
+
+
 def run_follow(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored table up to date with the Parquet files that have arrived since last time."""
     store = Store(spark, args.store)
@@ -138,7 +174,7 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
 
 def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement on the stored tables."""
-    Store(spark, args.store).create_views()
+    _readable(spark, args).create_views()
     return spark.sql(args.statement)
 
 
@@ -152,6 +188,10 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 ARGUMENTS = {
     "records": {"help": "Parquet table of portal records"},
     "downloads": {"help": "folder of CSV files, or a table of downloads named *.parquet"},
+    "raw": {"help": "store that holds the raw table, or a table of raw rows named *.parquet"},
+    "first_load": {"help": "Parquet table of the raw rows before any reload"},
+    "folder": {"help": "folder of CSV files that have a column row_number"},
+    "location": {"help": "folder in which releases are published"},
     "reloads": {"help": "Parquet table of reloaded raw rows"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "data": {"help": "folder of input tables"},
@@ -175,6 +215,8 @@ ARGUMENTS = {
     "--contract-type": {"action": "append", "help": "keep only this type; may be repeated"},
     "--publication-type": {"action": "append", "help": "keep only this type; may be repeated"},
     "--tax-id": {"help": "answer for this company alone"},
+    "--measure": {"choices": company.MEASURES, "help": "what a company's charts are sorted by"},
+    "--published": {"action": "store_true", "help": "read the current release of that folder"},
     "--correct": {
         "choices": [field.name for field in fields(Corrections)],
         "action": "append",
@@ -186,20 +228,25 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "export": (run_export, "records first last name output"),
     "land": (run_land, "downloads output"),
     "transform": (run_transform, "downloads store --correct"),
+    "mirror": (run_mirror, "raw output"),
+    "scan": (run_scan, "folder store"),
     "quarantine": (run_quarantine, "store"),
     "backfill": (run_backfill, "reloads start end store"),
     "upsert": (run_upsert, "reloads store"),
     "rebuild": (run_rebuild, "store --correct"),
+    "history": (run_history, "first_load reloads store"),
+    "publish": (run_publish, "raw location --as-of --correct"),
     "marts": (run_marts, "store --lots --as-of"),
     "dashboard": (run_dashboard, "store --lots --as-of"),
     "chain": (run_chain, "records start end store --as-of --from-stage"),
-    "search": (run_search, "store term"),
+    "search": (run_search, "store term --published"),
     "profile": (run_profile, "store tax_id"),
+    "charts": (run_charts, "store --year --contract-type --publication-type --published"),
     "follow": (run_follow, "table inbox store --as-of"),
-    "sql": (run_sql, "store statement"),
+    "sql": (run_sql, "store statement --published"),
     "query": (
         run_query,
-        "query data --year --contract-type --publication-type --tax-id --save-in",
+        "query data --year --contract-type --publication-type --tax-id --measure --save-in",
     ),
 }
 
@@ -245,6 +292,17 @@ def _downloads(spark: SparkSession, args: Namespace) -> DataFrame | str:
     return args.downloads
 
 
+def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.raw.rstrip("/").endswith(".parquet"):
+        return read_checked(spark, args.raw, "raw_contracts")
+    return raw_store.read_raw(Store(spark, args.raw))
+
+
+def _readable(spark: SparkSession, args: Namespace) -> Store:
+    open_store = releases.current_release if args.published else Store
+    return open_store(spark, args.store)
+
+
 def _lots(store: Store, args: Namespace) -> DataFrame:
     if args.lots:
         return read_checked(store.spark, args.lots, "awarded_lots")
@@ -254,7 +312,7 @@ def _lots(store: Store, args: Namespace) -> DataFrame:
 def _filters(query: Query, args: Namespace) -> dict[str, object]:
     """The query's arguments for the given filters. One that it would ignore is an error."""
     accepted = inspect.signature(query).parameters
-    given = {"tax_id": args.tax_id}
+    given = {"tax_id": args.tax_id, "measure": args.measure}
     # A company page has no filter for years, and a ranking has no other.
     in_selection = "selection" in accepted and "tax_id" not in accepted
     given["years"], years = (None, args.year) if in_selection else (args.year, None)

@@ -6,7 +6,7 @@ import pytest
 
 from lotledger import columns as C
 from lotledger.cli import main
-from lotledger.schema import AWARDED_LOTS, PORTAL_RECORDS, RELOADED_ROWS
+from lotledger.schema import AWARDED_LOTS, PORTAL_RECORDS, RAW_ROWS, RELOADED_ROWS
 from tests.builders import contract, csv_text, file_rows, lot, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -100,3 +100,16 @@ def test_a_failed_stage_ends_with_an_error(tmp_path, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["marts", str(tmp_path)])
     assert ending.value.code == 2 and "no complete table" in capsys.readouterr().err
+
+
+def test_raw_rows_are_mirrored_scanned_published_and_charted(tmp_path, capsys):
+    raw, files, store, site = (str(tmp_path / name) for name in ("r.parquet", "csv", "db", "site"))
+    rows = file_rows("_a.csv", [PAPER, PAPER]) + file_rows("notes.txt", [PAPER])
+    write_parquet(tmp_path / "r.parquet", rows, RAW_ROWS)
+    main(["mirror", raw, files])
+    assert "not_csv" in capsys.readouterr().out
+    main(["scan", files, store])
+    main(["publish", store, site, "--as-of", "2026-01-01"])
+    assert capsys.readouterr().out.count(" 20.00|") == 7
+    main(["charts", site, "--published", "--year", "2023", "--publication-type", "Convocatoria"])
+    assert capsys.readouterr().out.count(" 20.00|") == 8
