@@ -113,3 +113,11 @@ def test_raw_rows_are_mirrored_scanned_published_and_charted(tmp_path, capsys):
     assert capsys.readouterr().out.count(" 20.00|") == 7
     main(["charts", site, "--published", "--year", "2023", "--publication-type", "Convocatoria"])
     assert capsys.readouterr().out.count(" 20.00|") == 8
+
+
+def test_the_history_shows_a_withdrawn_contract(tmp_path, capsys):
+    first, later, name = tmp_path / "a.parquet", tmp_path / "b.parquet", "contracts_2023-03.csv"
+    write_parquet(first, file_rows(name, [contract(no_expediente="1")]), RAW_ROWS)
+    write_parquet(later, file_rows(name, [contract(no_expediente="2")], reload_id=1), RELOADED_ROWS)
+    main(["history", str(first), str(later), str(tmp_path / "store")])
+    assert "|withdrawn|    1|" in capsys.readouterr().out
