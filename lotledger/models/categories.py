@@ -2,12 +2,15 @@
 
 A title names an act, a subject, and where or when: "Mejora de redes de datos en el campus". Its
 category is the subject. Which words are acts, and which belong together as one subject, is learnt
-by counting neighbouring words over all distinct titles. Every word counts, however rare, and the
-number of categories is whatever the titles hold.
+by counting neighbouring words over all clauses of all distinct titles. Every word counts, however
+rare, and the number of categories is whatever the titles hold.
+
+The subject is in the first clause that is no lead-in. Lead-ins are learnt too: "Póliza para ..."
+goes on to things that other titles buy, whereas "Vacunas para ..." goes on to places.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger import columns as C
@@ -15,6 +18,7 @@ from lotledger.functions.aggregates import pick_by_weight, row_count, sums
 from lotledger.functions.keys import fingerprint
 from lotledger.operators.joins import join_on
 from lotledger.operators.ranking import share_of_total
+from lotledger.parallel import over_all_cores
 from lotledger.scratch import materialize
 
 UNCATEGORISED = "(sin categoría)"
@@ -33,6 +37,8 @@ _ACT_OPENS = 0.9
 _ACT_TOP_FOLLOWER = 0.5
 # Two words belong together if they stand so more than once, and in this share of either one's uses.
 _BOUND_SHARE = 1 / 3
+# A phrase is a lead-in if it leads on to a purchase in this share of its uses.
+_LEAD_IN_SHARE = 0.5
 
 
 def spend_categories(lots: DataFrame) -> DataFrame:
@@ -57,31 +63,137 @@ def categorise_titles(lots: DataFrame) -> DataFrame:
     titles = materialize(
         lots.groupBy(C.TITLE)
         .agg(row_count("lots"), *sums(C.TOTAL))
-        .withColumn("words", _leading_phrase())
+        .withColumn("title_key", fingerprint(C.TITLE))
+    )
+    clauses = materialize(_clauses(over_all_cores(titles, "title_key")))
+    chosen = _chosen_subjects(join_on(clauses, _subjects(clauses), ["phrase"]))
+    return join_on(titles, chosen, ["title_key"], "left").select(
+        C.TITLE, "lots", C.TOTAL, F.coalesce("subject", F.lit(UNCATEGORISED)).alias("category")
+    )
+
+
+def _clauses(titles: DataFrame) -> DataFrame:
+    """Every clause that has telling ``words``, with its ``position`` and what goes before them.
+
+    They are ``bought`` in "compra de vacunas", and ``qualify`` the act in "contrato menor". A
+    clause ``restarts`` the title if it opens a new sentence with an act.
+    """
+
+    def any_of(*words: str) -> str:
+        return rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
+
+    empty = StopWordsRemover.loadDefaultStopWords("spanish")
+    act, turn = any_of(*PURCHASING_WORDS), any_of(*_TURNING_WORDS)
+    skipped = any_of(*empty, *PURCHASING_WORDS, *_TURNING_WORDS, r"\p{L}")
+    clause = rf"((?:\P{{L}}|{skipped})*+)((?:[^\p{{L}},;:.(|]|(?!{turn})\p{{L}}++)*+)"
+    openings, bodies = (F.regexp_extract_all(F.lower(C.TITLE), F.lit(clause), n) for n in (1, 2))
+    parts = F.arrays_zip(openings, bodies).cast("array<struct<opening: string, body: string>>")
+    opening = F.col("part.opening")
+    words = F.regexp_extract_all("part.body", F.lit(r"\p{L}{2,}"), 0)
+    ends_in_act = opening.rlike(rf"{act}\P{{L}}*+$")
+    return (
+        titles.select("title_key", F.posexplode(parts).alias("position", "part"))
+        .select(
+            "title_key",
+            "position",
+            F.filter(words, lambda word: ~word.isin(empty)).alias("words"),
+            (opening.rlike(act) & ~ends_in_act).alias("bought"),
+            opening.rlike(rf"{act}\s++$").alias("qualify"),
+            opening.rlike(rf"^[:.]\P{{L}}*+{act}").alias("restarts"),
+        )
+        .where(F.size("words") > 0)
         .withColumn("phrase", fingerprint("words"))
     )
+
+
+def _chosen_subjects(clauses: DataFrame) -> DataFrame:
+    """For each title, the ``subject`` of its first clause that does more than lead on."""
+    clauses = materialize(_in_context(clauses))
+    known = materialize(_known_subjects(clauses)).withColumn("known", F.lit(True))
+    candidates = join_on(clauses.where("is_candidate"), known, ["subject"], "left")
+    followers = known.toDF("next_subject", "next_known")
+    candidates = join_on(candidates, followers, ["next_subject"], "left")
+    candidates = materialize(candidates.fillna(False, ["known", "next_known"]))
+    lead_ins = _lead_ins(candidates).withColumn("is_lead_in", F.lit(True))
+    leads_on = F.isnotnull("is_lead_in") | (F.col("announces") & ~F.col("known"))
+    return (
+        join_on(candidates, lead_ins, ["phrase"], "left")
+        .where(~(F.col("may_lead") & leads_on))
+        .groupBy("title_key")
+        .agg(F.min_by("subject", "position").alias("subject"))
+    )
+
+
+def _in_context(clauses: DataFrame) -> DataFrame:
+    """Each clause's ``subject``, and how the clause stands to its neighbours in the title.
+
+    It ``is_candidate`` unless an earlier one says what is bought, and ``announces`` the next one if
+    its wording alone suggests that the purchase is still to come.
+    """
+    in_title = Window.partitionBy("title_key").orderBy("position")
+    earlier = in_title.rowsBetween(Window.unboundedPreceding, -1)
+
+    def following(name: str) -> Column:
+        return F.lead(name).over(in_title)
+
     subject = F.array_join(F.slice("words", F.col("first") + 1, F.expr("last - first + 1")), " ")
-    return join_on(titles, _subjects(titles), ["phrase"], "left").select(
-        C.TITLE, "lots", C.TOTAL, F.coalesce(subject, F.lit(UNCATEGORISED)).alias("category")
+    bought = F.col("bought") | (F.col("first") > 0)
+    may_lead = ~F.col("bought") & F.isnotnull(following("position"))
+    act_follows = following("bought") & (F.col("qualify") | following("restarts"))
+    return clauses.withColumns({"subject": subject, "bought": bought}).select(
+        "title_key",
+        "position",
+        "phrase",
+        "subject",
+        "bought",
+        following("phrase").alias("next_phrase"),
+        following("subject").alias("next_subject"),
+        (F.count_if("bought").over(earlier) == 0).alias("is_candidate"),
+        may_lead.alias("may_lead"),
+        (may_lead & (F.col("only_act") | act_follows)).alias("announces"),
     )
 
 
-def _leading_phrase() -> Column:
-    """The telling words of a title, from the first of them to the end of its clause."""
-    empty = StopWordsRemover.loadDefaultStopWords("spanish")
-    skipped = "|".join([*empty, *PURCHASING_WORDS, r"\p{L}"])
-    opening = rf"^(?:\P{{L}}|(?:{skipped})(?!\p{{L}}))*+"
-    turn = rf"[,;:.(|]|(?<!\p{{L}})(?:{'|'.join(_TURNING_WORDS)})(?!\p{{L}})"
-    clause = F.split(F.regexp_replace(F.lower(C.TITLE), opening, ""), turn, 2)[0]
-    words = F.regexp_extract_all(clause, F.lit(r"\p{L}{2,}"), 0)
-    return F.filter(words, lambda word: ~word.isin(empty))
+def _known_subjects(clauses: DataFrame) -> DataFrame:
+    """The subjects that are more often bought than named as the place or time of a purchase."""
+    purchases = clauses.where(F.col("is_candidate") & F.col("bought"))
+    votes = purchases.selectExpr("stack(2, subject, 1, next_subject, -1) AS (subject, votes)")
+    return votes.groupBy("subject").agg(*sums("votes")).where("votes > 0").select("subject")
 
 
-def _subjects(titles: DataFrame) -> DataFrame:
-    """For each ``phrase``, the places of the ``first`` and the ``last`` word of its subject."""
+def _lead_ins(candidates: DataFrame) -> DataFrame:
+    """Each ``phrase`` that mostly leads to a purchase, through any number of other lead-ins."""
+    direct = F.col("next_known") | (F.col("announces") & ~F.col("known"))
+    steps = materialize(
+        candidates.groupBy("phrase", "next_phrase", "may_lead", direct.alias("direct")).agg(
+            row_count("uses")
+        )
+    )
+    leads_on = F.col("may_lead") & (F.col("direct") | F.isnotnull("chained"))
+    share = F.sum(F.when(leads_on, F.col("uses"))) / F.sum("uses")
+    found, size = steps.select("phrase").limit(0), 0
+    while True:
+        chained = found.toDF("next_phrase").withColumn("chained", F.lit(True))
+        found = materialize(
+            join_on(steps, chained, ["next_phrase"], "left")
+            .groupBy("phrase")
+            .agg(share.alias("share"))
+            .where(F.col("share") >= _LEAD_IN_SHARE)
+            .select("phrase")
+        )
+        before, size = size, found.count()
+        if size == before:
+            return found
+
+
+def _subjects(clauses: DataFrame) -> DataFrame:
+    """For each ``phrase``, the places of the ``first`` and the ``last`` word of its subject.
+
+    ``only_act`` says that the phrase is one word, and that an act.
+    """
     neighbours = materialize(
-        titles.groupBy("phrase", "words")
-        .agg(row_count("titles"))
+        clauses.groupBy("phrase", "words")
+        .agg(F.count_distinct("title_key").alias("titles"))
         .selectExpr(
             "phrase",
             "titles",
@@ -89,13 +201,15 @@ def _subjects(titles: DataFrame) -> DataFrame:
             " AS (word, place, next)",
         )
     )
-    is_act = (F.col("place") == 0) & F.col("is_act") & F.isnotnull("next")
+    opens_as_act = (F.col("place") == 0) & F.col("is_act")
+    is_act = opens_as_act & F.isnotnull("next")
     return (
         join_on(neighbours, _judged_pairs(neighbours), ["word", "next"])
         .groupBy("phrase")
         .agg(
             F.max(is_act.cast("int")).alias("first"),
             F.min(F.when(~is_act & ~F.col("is_bound"), F.col("place"))).alias("last"),
+            F.max(opens_as_act & F.isnull("next")).alias("only_act"),
         )
     )
 

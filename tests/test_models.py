@@ -195,6 +195,39 @@ def test_one_purchase_is_one_category_and_a_rare_one_gets_its_own(spark, data_di
     assert not {"campus", "curso", "urgencias"} & set(" ".join(found.values()).split())
 
 
+def test_a_subject_is_found_behind_any_lead_ins_but_a_place_is_none(spark):
+    # The titles and their file numbers are made up for the test.
+    wordings = (
+        "Compra de {} en el campus",
+        "Póliza para {}",
+        "Póliza para {} en la sede norte, Villalba",
+        "Aval por {} (segunda fase)",
+        "Expte. 12/2023: {}",
+        "Ref. 7; Expte. 13/2023: Póliza para {} en el campus",
+        "Contrato menor para el suministro de {}",
+        "{} para el servicio de urgencias",
+        "{} en el campus",
+    )
+    things = {"vacunas": "vacunas", "un congreso": "congreso", "cursos de remo": "cursos remo"}
+    expected = {text.format(thing): name for text in wordings for thing, name in things.items()}
+    expected |= {
+        "Póliza para telescopios en el campus": "telescopios",
+        "Expte. 12/2023: Suministro de brújulas": "brújulas",
+        "Acuerdo marco para la compra de sextantes": "sextantes",
+        "Mapas para el campus: partida 1, vacunas; partida 2, un congreso": "mapas",
+        "Póliza": "póliza",
+    }
+    lots = lots_frame(spark, (lot(titulo_del_contrato=title) for title in expected))
+    assert dict(rows_of(categories.categorise_titles(lots), C.TITLE, "category")) == expected
+
+
+def test_words_of_later_clauses_count_towards_a_subject(spark):
+    titles = ["Compra de placas solares", "Compra de cables; incluidos: placas solares"]
+    lots = lots_frame(spark, (lot(titulo_del_contrato=title) for title in titles))
+    found = categories.categorise_titles(lots)
+    assert rows_of(found, "category") == [("cables",), ("placas solares",)]
+
+
 def test_planted_oddities_score_highest_each_for_its_own_reason(spark):
     def usual(number, amount=None, **changes):
         plain = {
