@@ -13,18 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm import arrays, corpus
 from lotledger.llm.corpus import let
-from lotledger.llm.suffix_array import Pieces, find_repeats
+from lotledger.llm.suffix_array import DIVERSE, Pieces, find_repeats
 from lotledger.llm.suffix_buckets import BUCKET_SUFFIXES, SuffixBuckets
-from lotledger.operators.joins import join_on
-from lotledger.scratch import scratch_scope
+from lotledger.operators.joins import join_on, union_all
+from lotledger.scratch import ScratchTable, materialize, scratch_scope
 
 MIN_BYTES = 400
 REACH = 1024
+_STEPS = 8
 
 
 def repeat_groups(
@@ -35,9 +36,9 @@ def repeat_groups(
 ) -> DataFrame:
     """A row for each occurrence of each repeat: ``group_id``, ``length``, ``doc_id`` and ``start``.
 
-    A group that is ``maximal`` is a whole maximal repeat with all its occurrences. That holds for
-    repeats shorter than ``min_bytes + reach`` outside crowded buckets. All others come as chains of
-    overlapping parts, which are groups too. A greater reach shuffles more bytes for each piece.
+    Every group is ``maximal``: a whole maximal repeat, of any length, with all its occurrences.
+    ``reach`` and ``bucket_suffixes`` only divide the work. Uncrowded buckets settle the repeats
+    shorter than ``min_bytes + reach``, and joins follow all others to their ends.
     """
 
     def occurrences(pieces: Pieces, reaches: np.ndarray) -> Iterator[dict]:
@@ -48,17 +49,23 @@ def repeat_groups(
                 "place": places,
                 "group_id": pa.repeat(name, len(places)),
                 "length": np.full(len(places), length),
-                "maximal": np.full(len(places), left_diverse and length < depth),
+                "left_diverse": np.full(len(places), left_diverse),
+                "depth": np.full(len(places), depth, np.int64),
             }
 
     with scratch_scope(docs.sparkSession) as keep:
         buckets = SuffixBuckets.of(docs, min_bytes, reach, bucket_suffixes)
-        inner = buckets.scan(occurrences, "group_id binary, length long, maximal boolean")
-        whole = _copied_texts(buckets, min_bytes).withColumns(
-            {"group_id": F.col("digest"), "maximal": F.col("length") < min_bytes + reach}
+        found = "group_id binary, length long, left_diverse boolean, depth long"
+        parts = materialize(buckets.scan(occurrences, found))
+        whole = _copied_texts(buckets, min_bytes)
+        spans = _merged(parts.select(*whole.columns).unionByName(whole))
+        repeats = (
+            parts.where("left_diverse AND length < depth"),
+            _followed(parts.where("left_diverse AND length >= depth"), spans, docs),
+            whole.withColumn("group_id", F.col("digest")),
         )
-        places = inner.unionByName(whole).groupBy("group_id", "length", "digest", "start")
-        groups = keep(places.agg(F.max("maximal").alias("maximal")))
+        places = union_all(one.select("group_id", "length", "digest", "start") for one in repeats)
+        groups = keep(places.distinct().withColumn("maximal", F.lit(True)))
     return join_on(corpus.digested(docs), groups, ["digest"]).select(
         F.lower(F.hex("group_id")).alias("group_id"), "length", "maximal", "doc_id", "start"
     )
@@ -100,6 +107,73 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return corpus.rewritten(cleaned.where(worded), "kept_text")
 
 
+def _followed(heads: DataFrame, spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The maximal repeats that begin with these parts, which were sorted only to their ``depth``.
+
+    A string cannot be extended to the right where one more byte leaves it fewer occurrences. Each
+    pass narrows those lengths down by a factor of ``_STEPS``, from the covered span to one byte.
+    """
+    end = F.array_min(F.filter("spans.end", lambda end: end > F.col("start")))
+    starts = heads.select("digest", "start", F.col("depth").alias("length")).distinct()
+    found = ScratchTable(
+        join_on(starts, spans, ["digest"]).withColumn("room", end - F.col("start")).drop("spans")
+    )
+    texts = materialize(
+        join_on(corpus.digested(docs), found.rows.select("digest"), ["digest"], "semi")
+        .groupBy("digest")
+        .agg(F.first("text").cast("binary").alias("content"), F.count("*").alias("copies"))
+    )
+    furthest, step = found.rows.selectExpr("max(room - length)").first()[0] or 0, 1
+    while step * _STEPS <= furthest:
+        step *= _STEPS
+    while step:
+        prefixes = ScratchTable(_prefixes(found.rows, texts, step))
+        found.replace(_before_branching(prefixes.rows))
+        prefixes.free()
+        step //= _STEPS
+    return found.rows
+
+
+def _prefixes(places: DataFrame, texts: DataFrame, step: int) -> DataFrame:
+    """Name the strings at each place, from its length as ``base`` on in steps, within its room."""
+
+    def named(content: Column, place: Column) -> Column:
+        start, base, room = place["start"], place["length"], place["room"]
+        byte = F.conv(F.hex(F.substring(content, start, 1)), 16, 10).cast("int")
+        return F.transform(
+            F.sequence(base, F.least(base + _STEPS * step, room), F.lit(step).cast("long")),
+            lambda length: F.struct(
+                start.alias("start"),
+                base.alias("base"),
+                room.alias("room"),
+                length.alias("length"),
+                F.when(start > 0, byte).otherwise(DIVERSE).alias("before"),
+                corpus.digest(F.substring(content, start + 1, length)).alias("group_id"),
+            ),
+        )
+
+    wanted = places.groupBy("digest").agg(
+        F.collect_list(F.struct("start", "length", "room")).alias("wanted")
+    )
+    names = let(F.col("content"), lambda text: F.transform("wanted", lambda one: named(text, one)))
+    return join_on(texts, wanted, ["digest"]).select("digest", "copies", F.inline(F.flatten(names)))
+
+
+def _before_branching(prefixes: DataFrame) -> DataFrame:
+    """The left-diverse repeats that lose an occurrence within the next step."""
+    key = ["base", "group_id"]
+    diverse = (F.min("before") < F.max("before")) | (F.max("before") == DIVERSE)
+    counts = prefixes.groupBy(*key).agg(F.sum("copies").alias("n"), diverse.alias("diverse"))
+    by_length = Window.partitionBy("digest", "start", "base").orderBy("length")
+    loses = F.lead("n", 1, 0).over(by_length) < F.col("n")
+    return (
+        join_on(prefixes, counts.where("n > 1 AND diverse"), key)
+        .withColumn("branches", loses & (F.row_number().over(by_length) <= _STEPS))
+        .where("branches")
+        .select("group_id", "length", "digest", "start", "room")
+    )
+
+
 def _covered(pieces: Pieces, min_bytes: int) -> Iterator[dict]:
     """The runs of bytes that the repeats cover in each piece, far fewer than their occurrences."""
     longest = np.zeros(len(pieces.data), np.int64)

@@ -106,7 +106,7 @@ def test_no_bucket_stays_crowded(spark):
     assert max(size for _, size in sizes.collect()) <= 400
 
 
-def test_groups_are_the_maximal_repeats_as_far_as_they_reach(spark):
+def test_groups_are_the_maximal_repeats_also_beyond_their_reach(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choices("abc", k=120)) for _ in range(6)]
     texts += [texts[0][20:70] + texts[1][5:30], texts[0][40:90], "cabcabcabcab", "cabcabcabcab"]
@@ -117,11 +117,34 @@ def test_groups_are_the_maximal_repeats_as_far_as_they_reach(spark):
         if row.maximal:
             found[row.group_id].add((row.doc_id, row.start))
     true = maximal_repeats([text.encode() for text in texts], 8)
-    assert found == {hashlib.sha256(s).hexdigest()[:32]: true[s] for s in true if len(s) < 40}
+    assert found == {hashlib.sha256(s).hexdigest()[:32]: true[s] for s in true}
     assert max(map(len, true)) >= 40
     assert covered == {(n, at + k) for s in true for n, at in true[s] for k in range(len(s))}
 
 
+@pytest.mark.parametrize(("reach", "bucket_suffixes"), [(0, 100_000), (5, 100_000), (200, 10)])
+def test_groups_depend_neither_on_reach_nor_on_crowding(spark, reach, bucket_suffixes):
+    rng = random.Random(reach)
+    passage = "".join(rng.choices("abñ", k=90))
+    texts = [f"{n}{passage[rng.randrange(20) : rng.randrange(40, 90)]}{n}" for n in range(12)]
+    texts += [passage, passage, passage[:50], "xy" * 45, "z" * 80, "", *["only in its copy"] * 2]
+    groups = repeats.repeat_groups(documents(spark, enumerate(texts)), 8, reach, bucket_suffixes)
+    assert rows_of(groups) == in_order(
+        (hashlib.sha256(repeat).hexdigest()[:32], len(repeat), True, *place)
+        for repeat, places in maximal_repeats([text.encode() for text in texts], 8).items()
+        for place in places
+    )
+
+
+def test_a_long_passage_is_one_group(spark):
+    passage = random.Random(1).randbytes(50_000).hex()
+    rows = [(1, f"<{passage}>"), (2, f"(({passage})"), (3, f"{passage[:3000]}!"), (4, None)]
+    assert rows_of(repeats.repeat_groups(documents(spark, rows)), "length", "doc_id", "start") == (
+        in_order([(3000, 1, 1), (3000, 2, 2), (3000, 3, 0), (100_000, 1, 1), (100_000, 2, 2)])
+    )
+    assert repeats.repeat_groups(documents(spark, rows[2:])).isEmpty()
+
+
 def test_stripping_leaves_whole_characters_and_all_other_columns(spark):
     # The first letters end in the same byte, and the last begin with the same.
     shared = prose(7, 15)
