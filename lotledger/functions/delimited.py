@@ -4,8 +4,7 @@ Spark's CSV reader wants one schema for all files and cannot tell how many field
 Downloads differ in their headers and may be ragged, so they are cut with these expressions.
 """
 
-import csv
-from collections.abc import Iterable, Iterator
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?'
 # A quote opens a quoted field only at the start of a field. Anywhere else it is plain text.
 _RECORD = rf'(?:[^"\r\n]+|(?<![^{SEPARATOR}\n]){_QUOTED}|"|\r(?!\n))++'
+_RECORD_BYTES = re.compile(_RECORD.encode())
 _FIELD = rf"{SEPARATOR}((?:{_QUOTED})?[^{SEPARATOR}]*)"
 
 
@@ -51,28 +51,19 @@ def format_record(*columns: str) -> Column:
     return F.concat(F.concat_ws(SEPARATOR, *map(field, columns)), F.lit(LINE_END))
 
 
-def split_stream(lines: Iterable[bytes], piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut a file that is too long for one value between records.
+def record_starts(lines: bytes, quoted: bool) -> tuple[list[int], bool]:
+    """Where records start in some whole lines of a file, and whether a quote is open after them.
 
-    Yields, for each piece, the number of data records before it and its text with the header.
+    ``quoted`` says that the lines begin inside a quoted field, which is all they need to know of
+    the lines before them.
     """
-    csv.field_size_limit(2**31 - 1)
-    piece, header, before, count = bytearray(), b"", 0, 0
-
-    def seen_by_reader() -> Iterator[str]:
-        for line in lines:
-            text = line.decode("utf-8" if header or piece else "utf-8-sig", "replace")
-            piece.extend(line)
-            yield text.replace("\r\n", "\n").replace("\r", " ")
-
-    for count, _ in enumerate(filter(None, csv.reader(seen_by_reader(), delimiter=SEPARATOR))):
-        if not header:
-            header = bytes(piece)
-        elif len(piece) >= piece_bytes:
-            yield before, bytes(piece)
-            piece[:], before = header, count
-    if count > before or not before:
-        yield before, bytes(piece)
+    if not lines:
+        return [], quoted
+    text, starts, end = b'"' * quoted + lines, [], 0
+    for record in _RECORD_BYTES.finditer(text):
+        start, end = record.span()
+        starts.append(start - quoted)
+    return starts[quoted:], end == len(text)
 
 
 def _unquote(field: Column) -> Column:

@@ -17,7 +17,7 @@ from lotledger.plans.landing import STATUS
 from lotledger.plans.transform import PIECE_BYTES
 from lotledger.schema import PORTAL_HEADERS, RAW_ROWS, TEXT_COLUMNS, require_columns
 from lotledger.scratch import materialize
-from lotledger.sources import plain_files
+from lotledger.sources import pieces, plain_files
 from lotledger.sources.downloads import (
     DATA_ROWS,
     HEADER,
@@ -68,7 +68,7 @@ def scan_mirror(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
     lacks a column and gives no rows, ``bad_header`` or ``unnumbered``.
     """
     listed = plain_files.list_files(spark, folder).where(F.lower(C.FILENAME).endswith(".csv"))
-    chunks = stored_chunks(open_downloads(plain_files.read_in_pieces(listed, folder, piece_bytes)))
+    chunks = stored_chunks(open_downloads(pieces.read_in_pieces(listed, folder, piece_bytes)))
     status = (
         F.when(F.col(DATA_ROWS) == 0, "empty")
         .when(F.size(MISSING) > 0, "bad_header")

@@ -5,7 +5,6 @@ Arrow's file systems. A file is staged elsewhere and then renamed: a stop leaves
 and a retried task writes the same files again.
 """
 
-import io
 import logging
 import posixpath
 import re
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.filesystem import arrow_uri, exists, list_into_file, make_folder, qualified
-from lotledger.functions.delimited import split_stream
 from lotledger.scratch import materialize, scratch_folder
 from lotledger.shipping import ship_package
 from lotledger.sources.downloads import ROWS_BEFORE
+from lotledger.sources.pieces import read_in_pieces
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +69,7 @@ def read_csv_folder(
 ) -> CsvFolder:
     """The CSV files below a folder, but for those directly in subfolders with that prefix.
 
-    With ``piece_bytes``, a larger file is streamed into several rows of about that size, each with
+    With ``piece_bytes``, tasks cut a larger file into several rows of about that size, each with
     the header, whole records and the number of ``rows_before`` them.
     """
     pattern, listing = "*.[cC][sS][vV]", f"{scratch_folder(spark)}/paths"
@@ -134,20 +133,10 @@ def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def _in_pieces(files: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
-    spark = files.sparkSession
-    uri = arrow_uri(spark, folder)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = fs.FileSystem.from_uri(uri)
-        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            with filesystem.open_input_stream(f"{root}/{file['name'][0]}", None) as stream:
-                for before, content in split_stream(io.BufferedReader(stream), piece_bytes):
-                    piece = file.drop_columns("name").append_column(ROWS_BEFORE, pa.array([before]))
-                    yield piece.append_column("content", pa.array([content]))
-
-    ship_package(spark)
-    return files.select("path", _MODIFIED, _relative(spark, folder).alias("name")).mapInArrow(
-        read, f"path string, {_MODIFIED} timestamp, {ROWS_BEFORE} long, content binary"
+    name = _relative(files.sparkSession, folder).alias(C.FILENAME)
+    listed = files.select("path", _MODIFIED, name, F.col("length").alias("size"))
+    return read_in_pieces(listed, folder, piece_bytes).select(
+        "path", _MODIFIED, ROWS_BEFORE, F.col(C.CONTENT).cast("binary").alias("content")
     )
 
 

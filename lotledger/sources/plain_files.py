@@ -4,7 +4,6 @@ Spark's own sources choose the names that they write, and pass over those that s
 ``.``. So tasks list, read and write these through Arrow's file systems.
 """
 
-import io
 import posixpath
 import shutil
 import uuid
@@ -20,15 +19,12 @@ from pyspark.sql import functions as F
 
 from lotledger import columns as C
 from lotledger.filesystem import arrow_uri, exists, locate
-from lotledger.functions.delimited import split_stream
 from lotledger.parallel import over_all_cores, width_for
 from lotledger.scratch import materialize
 from lotledger.shipping import ship_package
-from lotledger.sources.downloads import DATA_ROWS, ROWS_BEFORE
+from lotledger.sources.downloads import DATA_ROWS
 
-_TASK_BYTES = 128 * 2**20
 _COPY_BYTES = 8 * 2**20
-_PIECES = pa.schema({C.FILENAME: pa.string(), ROWS_BEFORE: pa.int64(), C.CONTENT: pa.binary()})
 
 
 def write_lines(lines: DataFrame, header: str, folder: str) -> DataFrame:
@@ -74,36 +70,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return top.union(deeper).where("size IS NOT NULL")
 
 
-def read_in_pieces(files: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
-    """The listed CSV files as rows of about ``piece_bytes``, at least one for each file.
-
-    A piece's ``content`` is the header and whole records, of which ``rows_before`` came earlier.
-    """
-    spark = files.sparkSession
-    uri = arrow_uri(spark, folder)
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
-        filesystem, root = fs.FileSystem.from_uri(uri)
-        for file in _rows(batches):
-            with filesystem.open_input_stream(f"{root}/{file[C.FILENAME]}", None) as stream:
-                if file["size"] <= piece_bytes:
-                    yield file[C.FILENAME], 0, stream.read()
-                    continue
-                for before, content in split_stream(io.BufferedReader(stream), piece_bytes):
-                    yield file[C.FILENAME], before, content
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            yield pa.record_batch([[value] for value in piece], schema=_PIECES)
-
-    ship_package(spark)
-    size = files.agg(F.sum("size")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-    layout = f"{C.FILENAME} string, {ROWS_BEFORE} long, {C.CONTENT} binary"
-    contents = files.repartition(tasks, C.FILENAME).mapInArrow(read, layout)
-    return contents.withColumn(C.CONTENT, F.col(C.CONTENT).cast("string"))
-
-
 def _write_segments(lines: DataFrame, header: bytes, uri: str, staging: str) -> DataFrame:
     """Stage each task's range of each file, with the header, under a name of that attempt's own."""
 
