@@ -174,7 +174,10 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
 
 def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement on the stored tables."""
-    _readable(spark, args).create_views()
+    store = _readable(spark, args)
+    store.create_views()
+    if store.has(lots.COMPANY_CHANGES):
+        lots.read_companies(store).createOrReplaceTempView(lots.COMPANIES_VIEW)
     return spark.sql(args.statement)
 
 

@@ -36,7 +36,7 @@ def stream_all_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company directory, kept current as lots arrive."""
     store = Store.scratch(spark)
     catch_up(lots.follow_companies(stream_table(spark, data_dir, "awarded_lots"), store))
-    return published(store.read(lots.COMPANIES))
+    return published(lots.read_companies(store))
 
 
 def stream_slice_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,17 +19,14 @@ from pyspark.sql.types import StructType
 from lotledger import filesystem
 from lotledger.filesystem import child_names, read_note, write_note
 from lotledger.operators.joins import join_on
-from lotledger.operators.ranking import RANK, top_k
 from lotledger.parallel import input_bytes, side_by_side
 from lotledger.scratch import freeing_shuffles, materialize, scratch_folder
 
 SHARD = "shard"
-VERSION = "version"
 SHARD_BYTES = 32 * 2**20
 # A partitioned table has dozens of folders already, so each of them needs fewer shards.
 _USUAL_PARTITIONS = 64
 _GROWTH_BEFORE_RESHARDING = 4
-_VERSIONS_BEFORE_COMPACTING = 100
 _NOTE = "_table.json"
 
 Item = TypeVar("Item")
@@ -40,19 +37,17 @@ class Table:
     """A table's name and its layout in folders.
 
     ``partition_by`` names a never-null column with few, plain values, such as a month. ``shard_by``
-    names one with many, such as a tax id, which is hashed into folders. A table with a ``key`` has
-    neither: it is changed by ``Store.upsert``, and has a folder for each version.
+    names one with many, such as a tax id, which is hashed into folders.
     """
 
     name: str
     partition_by: str | None = None
     shard_by: str | None = None
-    key: tuple[str, ...] = ()
 
     @property
     def folder_columns(self) -> list[str]:
         """The columns whose values name the table's folders."""
-        names = (self.partition_by, self.shard_by and SHARD, self.key and VERSION)
+        names = (self.partition_by, self.shard_by and SHARD)
         return [name for name in names if name]
 
 
@@ -109,7 +104,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table."""
-        return self._current(table, self._scan(table).drop(SHARD))
+        return self._scan(table).drop(SHARD)
 
     def look_up(self, table: Table, value: str) -> DataFrame:
         """The rows with that value in the ``shard_by`` column, read from their shard alone."""
@@ -119,10 +114,8 @@ class Store:
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys``, read only from the folders that can hold them."""
-        nearby = self._scan(table)
-        if not table.key:
-            nearby = _in_folders(table, nearby, self._folders_of(table, keys))
-        return self._current(table, join_on(nearby, keys, keys.columns, "semi"))
+        nearby = _in_folders(table, self._scan(table), self._folders_of(table, keys))
+        return join_on(nearby, keys, keys.columns, "semi")
 
     def create_views(self, prefix: str = "") -> None:
         """Make every table a temporary view of its own name, for queries in Spark SQL."""
@@ -151,29 +144,6 @@ class Store:
         """
         self._change(replacements, self._stage_replacement)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Append rows, one to a key, that take the place of the stored rows with their keys.
-
-        The table is compacted when the appended versions are many, or outweigh the first.
-        """
-        self.recover()
-        if not self.has(table):
-            self.save(table, rows)
-            return
-        folder = self.path(table.name)
-        versions = max(len(filesystem.matching_names(self.spark, folder, f"{VERSION}=*")), 1)
-        first = filesystem.size_of(self.spark, f"{folder}/{VERSION}=0")
-        if versions > _VERSIONS_BEFORE_COMPACTING or input_bytes(self._scan(table)) >= 2 * first:
-            kept = join_on(self.read(table), rows.select(*table.key), table.key, "anti")
-            self.save(table, kept.unionByName(rows))
-            return
-
-        def stage(name: str, staging: str) -> list[str]:
-            rows.hint("rebalance").write.parquet(self.path(f"{staging}/{name}"))
-            return [name]
-
-        self._change([f"{table.name}/{VERSION}={versions}"], stage)
-
     def recover(self) -> None:
         """Finish the renames in the journal, if any. Jobs that update tables start here."""
         with self._renaming:
@@ -208,8 +178,8 @@ class Store:
             rows = materialize(rows)
         shards = self._shards or self._shards_for(table, rows)
         staged = self.path(f"{staging}/{table.name}")
-        _write(table, rows.withColumn(VERSION, F.lit(0)) if table.key else rows, shards, staged)
-        note = {"schema": rows.schema.jsonValue(), "shards": shards, "key": table.key}
+        _write(table, rows, shards, staged)
+        note = {"schema": rows.schema.jsonValue(), "shards": shards}
         write_note(self.spark, f"{staged}/{_NOTE}", note)
         return [table.name]
 
@@ -255,14 +225,10 @@ class Store:
                 raise RuntimeError(f"an update of {self.location} is unfinished; run it again")
         note = self._note(table)
         schema = StructType.fromJson(note["schema"])
-        if table.shard_by or note.get("key"):
-            schema.add(SHARD if table.shard_by else VERSION, "integer")
+        if table.shard_by:
+            schema.add(SHARD, "integer")
         return self.spark.read.schema(schema).parquet(self.path(table.name)).select(*schema.names)
 
-    def _current(self, table: Table, rows: DataFrame) -> DataFrame:
-        key = self._note(table).get("key")
-        return top_k(rows, [F.desc(VERSION)], 1, key).drop(RANK, VERSION) if key else rows
-
     def _folders_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The folders that the rows belong in. The layout bounds their number."""
         placed = _with_shard(table, rows, self._note(table)["shards"])

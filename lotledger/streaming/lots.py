@@ -7,16 +7,26 @@ increments, so writing them twice does no harm.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotledger import columns as C
+from lotledger.filesystem import matching_names, size_of
+from lotledger.operators.joins import join_on
+from lotledger.operators.ranking import RANK, top_k
 from lotledger.plans import marts
 from lotledger.sources.store import Replacement, Store, Table
 from lotledger.streaming.runner import into_store
 
 BY_DATE = Table("live_contracts_by_date", shard_by=C.DATE)
-SPELLINGS = Table("live_company_spellings", key=(C.TAX_ID, C.AWARDEE))
-COMPANIES = Table("live_companies", key=(C.TAX_ID,))
+
+BATCH = "batch"
+SPELLING_CHANGES = Table("live_spelling_changes", partition_by=BATCH)
+COMPANY_CHANGES = Table("live_company_changes", partition_by=BATCH)
+COMPANIES_VIEW = "live_companies"
+# Rewritten rows get an id that no batch has, so that a replayed batch cannot replace them.
+_BASE = -1
+_BATCHES_BEFORE_REWRITING = 100
 
 
 def follow_contracts_by_date(lots: DataFrame, as_of: date | None, store: Store) -> DataStreamWriter:
@@ -40,9 +50,44 @@ def follow_companies(lots: DataFrame, store: Store) -> DataStreamWriter:
     touches companies all over the directory, so it only appends their new rows.
     """
 
-    def upsert(changed: DataFrame) -> None:
-        store.upsert(SPELLINGS, changed)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        append_changes(store, SPELLING_CHANGES, changed, batch_id, C.TAX_ID, C.AWARDEE)
         tax_ids = changed.select(C.TAX_ID).distinct()
-        store.upsert(COMPANIES, marts.company_directory(store.matching(SPELLINGS, tax_ids)))
+        touched = join_on(store.read(SPELLING_CHANGES), tax_ids, [C.TAX_ID], "semi")
+        companies = marts.company_directory(latest(touched, C.TAX_ID, C.AWARDEE))
+        append_changes(store, COMPANY_CHANGES, companies, batch_id, C.TAX_ID)
+
+    spellings = marts.company_spellings(lots)
+    return into_store(spellings, store, COMPANY_CHANGES.name, upsert, numbered=True)
+
+
+def read_companies(store: Store) -> DataFrame:
+    """The directory that ``follow_companies`` keeps, as of its last batch."""
+    return latest(store.read(COMPANY_CHANGES), C.TAX_ID)
+
+
+def append_changes(store: Store, table: Table, rows: DataFrame, batch_id: int, *key: str) -> None:
+    """Write a batch's rows, one to a key, under its id. Batch 0 starts the table afresh.
+
+    Once the appended batches are many, or outweigh the rest, only the latest rows are kept.
+    """
+    store.recover()
+    if batch_id:
+        numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if not _outgrown(store, table):
+            own_folder = store.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF(BATCH)
+            store.replace(Replacement(table, own_folder, numbered))
+            return
+        rows = latest(store.read(table).unionByName(numbered), *key)
+    store.save(table, rows.withColumn(BATCH, F.lit(_BASE).cast("long")))
+
+
+def latest(changes: DataFrame, *key: str) -> DataFrame:
+    """Each key's row from the last batch that has one."""
+    return top_k(changes, [F.desc(BATCH)], 1, key).drop(RANK, BATCH)
+
 
-    return into_store(marts.company_spellings(lots), store, COMPANIES.name, upsert)
+def _outgrown(store: Store, table: Table) -> bool:
+    spark, folder = store.spark, store.path(table.name)
+    many = len(matching_names(spark, folder, f"{BATCH}=*")) > _BATCHES_BEFORE_REWRITING
+    return many or size_of(spark, folder) >= 2 * size_of(spark, f"{folder}/{BATCH}={_BASE}")

@@ -13,21 +13,26 @@ def into_store(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[..., None],
     *,
     output_mode: str = "update",
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    numbered: bool = False,
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``apply`` and keeps its progress in the store.
 
     The batch is thinned by ``condense``, computed once, and read back by the store's session, in
     which, unlike in a stream's own, adaptive execution is on. What a batch leaves in scratch space
-    is freed after it.
+    is freed after it. If ``numbered``, ``apply`` also gets the batch's id, which a replay keeps.
     """
 
-    def each_batch(batch: DataFrame, _batch_id: int) -> None:
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
-            apply(materialize(condense(batch), store.spark))
+            rows = materialize(condense(batch), store.spark)
+            if numbered:
+                apply(rows, batch_id)
+            else:
+                apply(rows)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(each_batch)
     return writer.option("checkpointLocation", store.path(f"_progress/{name}"))

@@ -78,6 +78,15 @@ def test_a_stream_without_an_as_of_day_counts_every_lot(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live_contracts_by_date")).count() == 2
 
 
+def test_sql_sees_each_followed_company_once(spark, tmp_path):
+    for number in range(2):
+        path = tmp_path / "inbox" / f"{number}.parquet"
+        write_parquet(path, [lot()], AWARDED_LOTS)
+        main(["follow", "companies", str(tmp_path / "inbox"), str(tmp_path / "store")])
+    main(["sql", str(tmp_path / "store"), "SELECT * FROM live_companies"])
+    assert [row.importe_total for row in spark.table("live_companies").collect()] == [20]
+
+
 def test_a_query_can_be_saved(spark, data_dir, tmp_path):
     main(["query", "company_ranking", data_dir, "--save-in", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "company_ranking")).count() == 50

@@ -12,6 +12,7 @@ from lotledger.plans import incremental, raw_store, transform
 from lotledger.schema import RAW_ROWS, RELOADED_ROWS
 from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.store import Replacement, Store, Table
+from lotledger.streaming import lots
 from tests.builders import contract, file_rows, frame
 from tests.comparison import rows_of
 from tests.faults import Stopped, stop_at
@@ -134,21 +135,27 @@ def test_one_reloaded_file_rewrites_a_small_part_of_its_month_once(spark, tmp_pa
 
 
 def test_small_upserts_append_and_large_ones_compact(spark, store):
-    table = Table("latest", key=("name",))
+    table = Table("latest", partition_by=lots.BATCH)
 
     def batch(size, value):
         name = "md5(string(nullif(id, 0))) AS name"
         return spark.range(size).selectExpr(name, f"{value} AS value")
 
-    store.upsert(table, batch(15_000, 0))
+    def upsert(size, value):
+        lots.append_changes(store, table, batch(size, value), value, "name")
+
+    def counts():
+        return rows_of(lots.latest(store.read(table), "name").groupBy("value").count())
+
+    upsert(15_000, 0)
     before = data_files(store)
-    store.upsert(table, batch(200, 1))
+    upsert(200, 1)
     assert bytes_written_since(before, store) < sum(before.values()) / 30
-    assert rows_of(store.read(table).groupBy("value").count()) == [(0, 14_800), (1, 200)]
+    assert counts() == [(0, 14_800), (1, 200)]
     for size, value in ((15_000, 2), (1, 3)):
-        store.upsert(table, batch(size, value))
+        upsert(size, value)
     assert len(data_files(store)) == 1
-    assert rows_of(store.read(table).groupBy("value").count()) == [(2, 14_999), (3, 1)]
+    assert counts() == [(2, 14_999), (3, 1)]
 
 
 def test_an_older_reload_changes_nothing(spark, store):

@@ -12,7 +12,7 @@ from lotledger import columns as C
 from lotledger.plans import incremental, raw_store
 from lotledger.queries import streams
 from lotledger.sources import tables
-from lotledger.sources.store import Store
+from lotledger.sources.store import Store, Table
 from lotledger.sources.tables import INPUT_SCHEMAS, stream_files
 from lotledger.streaming import downloads, lots, records
 from lotledger.streaming.runner import catch_up
@@ -90,10 +90,20 @@ def test_late_lots_count_once_and_future_ones_do_no_harm(spark, tmp_path, store)
 def test_a_company_is_renamed_when_another_spelling_takes_the_lead(spark, tmp_path, store):
     feed = Feed(spark, tmp_path, "awarded_lots", lambda s: lots.follow_companies(s, store))
     feed.deliver(lot(adjudicatario="ALFA"), lot(adjudicatario="BETA"), lot(None), lot("B2"))
-    assert rows_of(store.read(lots.COMPANIES))[0] == ("B1", "ALFA", 20, 2)
+    assert rows_of(lots.read_companies(store))[0] == ("B1", "ALFA", 20, 2)
     feed.deliver(lot(adjudicatario="BETA"), lot(None, adjudicatario="X"), stop_at_table=2)
     expected = [("B1", "BETA", 30, 2), ("B2", None, 10, 1), (None, "X", 20, 2)]
-    assert rows_of(store.read(lots.COMPANIES)) == expected
+    assert rows_of(lots.read_companies(store)) == expected
+
+
+def test_a_batch_that_is_replayed_after_a_rewrite_loses_no_rows(spark, store):
+    table = Table("changes", partition_by=lots.BATCH)
+    for batch_id in (0, 0, 1, 2, 2, 3, 3):
+        rows = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value")
+        lots.append_changes(store, table, rows, batch_id, "id")
+        expected = [(key, min(key, batch_id)) for key in range(batch_id + 2)]
+        assert rows_of(lots.latest(store.read(table), "id")) == expected
+    assert store.read(table).select(lots.BATCH).distinct().count() < 4
 
 
 def test_repeated_records_count_once_towards_the_cap(spark, tmp_path, store):
