@@ -33,9 +33,16 @@ def term_counter() -> CountVectorizer:
 
 
 def with_hashed_terms(rows: DataFrame, terms: Column, size: int) -> DataFrame:
-    """Add ``features``: a vector of that size which counts the row's terms."""
+    """Add ``terms``: for each of the row's terms, which of ``size`` slots it is hashed into."""
     hasher = HashingTF(inputCol=TERMS, outputCol=FEATURES, numFeatures=size)
-    return hasher.transform(rows.withColumn(TERMS, terms)).drop(TERMS)
+    counts = F.unwrap_udt(FEATURES)
+    slots = F.zip_with(
+        counts["indices"],
+        counts["values"],
+        lambda slot, count: F.array_repeat(slot.cast("string"), count.cast("integer")),
+    )
+    hashed = hasher.transform(rows.withColumn(TERMS, terms))
+    return hashed.withColumn(TERMS, F.flatten(slots)).drop(FEATURES)
 
 
 def log_budget() -> Column:

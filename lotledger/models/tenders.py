@@ -98,8 +98,9 @@ def single_bid_risk(
 ) -> DataFrame:
     """The probability, by logistic regression, that each later lot attracted only one bid.
 
-    Authorities and the other inputs are hashed into ``slots`` coefficients, by default 32 for each
-    distinct value. If the solver has not converged after ``max_iterations``, a warning says so.
+    Authorities and the other inputs are hashed into ``slots``, by default 32 for each distinct
+    value. Only slots in use get a coefficient, because every pass sends the driver a number for
+    each. If the solver has not converged after ``max_iterations``, a warning says so.
     """
     known = lots.where(F.col(C.BIDS) >= 1).withColumn("single_bid", F.col(C.BIDS) == 1)
     label = F.col("single_bid").cast("double").alias("label")
@@ -113,8 +114,9 @@ def single_bid_risk(
     else:
         solver = LogisticRegression(weightCol="weight", family="binomial", standardization=False)
         solver.setParams(regParam=1e-4, tol=1e-4, maxIter=max_iterations)
-        model = solver.fit(features.with_hashed_terms(examples, terms, slots))
-        if model.summary.totalIterations >= max_iterations:
+        hashed = features.with_hashed_terms(examples, terms, slots)
+        model = Pipeline(stages=[features.term_counter(), solver]).fit(hashed)
+        if model.stages[-1].summary.totalIterations >= max_iterations:
             log.warning("the risk model has not converged after %d iterations", max_iterations)
         later = model.transform(features.with_hashed_terms(later, terms, slots))
         risk = vector_to_array(F.col("probability"))[1]

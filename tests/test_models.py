@@ -55,6 +55,24 @@ def test_a_risk_model_that_is_stopped_early_says_so(spark, awkward_dir, caplog):
     assert "not converged" in caplog.text
 
 
+def test_the_risk_solver_gets_no_coefficients_for_unused_slots(spark, monkeypatch):
+    sizes, fit = set(), tenders.LogisticRegression.fit
+
+    def watched(solver, examples):
+        sizes.update(row.features.size for row in examples.collect())
+        return fit(solver, examples)
+
+    monkeypatch.setattr(tenders.LogisticRegression, "fit", watched)
+    lots = (
+        lot(adjudicador=f"A{bids}", no_de_ofertas=bids, fecha_del_contrato=day)
+        for bids in (1, 2)
+        for day in (date(2023, 1, 1), LATER)
+    )
+    risks = tenders.single_bid_risk(lots_frame(spark, lots), CUTOFF, slots=100_000)
+    assert sizes == {6}
+    assert {row.single_bid: round(row.risk) for row in risks.collect()} == {True: 1, False: 0}
+
+
 def test_predicted_awards_clearly_beat_the_median(spark, data_dir):
     rows = predictions.predict_award_amount(spark, data_dir).toPandas()
     ((median,),) = sql_rows(data_dir, f"SELECT median({C.AWARD}::DOUBLE) {EARLY} AND {C.AWARD} > 0")
