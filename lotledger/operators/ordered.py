@@ -15,9 +15,12 @@ from lotledger.functions.aggregates import row_count
 from lotledger.operators.joins import join_on, with_count
 from lotledger.operators.running import before, running_totals, running_totals_in_blocks, so_far
 from lotledger.parallel import partitions_for
+from lotledger.scratch import bucketed
 
 BLOCK = "_block"
 BLOCK_ROWS = 65_536
+# Up to this many full blocks, a shuffle costs less than a job that stores the rows.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -34,22 +37,36 @@ class RowOrder:
     partitions: int
     has_long_sources: bool
     has_many_blocks: bool
+    stores_rows: bool = False
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, source: str, position: str, block_rows: int = BLOCK_ROWS
+        cls,
+        rows: DataFrame,
+        source: str,
+        position: str,
+        block_rows: int = BLOCK_ROWS,
+        wide: bool = False,
     ) -> "RowOrder":
-        """Scan the two columns, so that plans can leave out the steps this table does not need."""
+        """Scan the two columns, so that plans can leave out the steps this table does not need.
+
+        ``wide`` says that whole rows of text will be spread. Unless they are few, ``spread`` then
+        stores them in buckets in scratch space, and does not shuffle them.
+        """
         block = _block_of(position, block_rows)
         size, any_long, blocks = rows.agg(
             F.count("*"), F.bool_or(block != 0), F.approx_count_distinct(F.xxhash64(source, block))
         ).first()
         partitions = partitions_for(rows.sparkSession, size)
-        return cls(source, position, block_rows, partitions, bool(any_long), blocks > block_rows)
+        many, stores = blocks > block_rows, wide and size > _FEW_BLOCKS * block_rows
+        return cls(source, position, block_rows, partitions, bool(any_long), many, stores)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Mark each row with its block and bring the rows of a block together."""
-        return self._by_block(rows.withColumn(BLOCK, _block_of(self.position, self.block_rows)))
+        marked = rows.withColumn(BLOCK, _block_of(self.position, self.block_rows))
+        if self.stores_rows:
+            return bucketed(marked, self.partitions, self._block_keys())
+        return self._by_block(marked)
 
     def number_groups(self, rows: DataFrame, marker: str, name: str) -> DataFrame:
         """Number the groups of each source. A non-null ``marker`` starts one; before it is 0."""
@@ -93,9 +110,11 @@ class RowOrder:
         return counted.withColumn(name, F.sum(name).over(window)).where(F.isnotnull(self.position))
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, *self._block_keys())
+
+    def _block_keys(self) -> list[str]:
         # Where each source is one block, partitioning by it alone also serves sums per source.
-        keys = [self.source, BLOCK] if self.has_long_sources else [self.source]
-        return rows.repartition(self.partitions, *keys)
+        return [self.source, BLOCK] if self.has_long_sources else [self.source]
 
     def _block_so_far(self) -> WindowSpec:
         return so_far([self.source, BLOCK], [self.position])
@@ -125,6 +144,8 @@ class RowOrder:
             shared = with_count(sizes.withColumn("_key", F.xxhash64(*key)), "_key", "_blocks", 2)
             sizes = running_totals(shared, {"_so_far": F.col("_rows")}, by=key, order=order)
         else:
+            if self.stores_rows:
+                sizes = bucketed(sizes, self.partitions, key)
             window = so_far([F.xxhash64(*key), *key], order)
             sizes = sizes.withColumn("_so_far", F.sum("_rows").over(window))
         return sizes.selectExpr(*cell, "_so_far - _rows AS _earlier").where("_earlier > 0")

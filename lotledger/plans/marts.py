@@ -13,6 +13,8 @@ from lotledger import columns as C
 from lotledger.functions.aggregates import pick_by_weight, row_count, sums
 from lotledger.functions.dates import year_of
 from lotledger.operators.joins import union_all
+from lotledger.parallel import input_bytes, width_for
+from lotledger.scratch import bucketed, scratch_scope
 from lotledger.sources.store import Store, Table
 
 BY_DATE = Table("contracts_by_date")
@@ -25,6 +27,8 @@ MARTS = (BY_DATE, COMPANIES, COMPANY_YEARS, AUTHORITY_YEARS, COMPANY_DIMS, YEAR_
 
 TYPES = (C.PUBLICATION_TYPE, C.CONTRACT_TYPE)
 COMPANY_DIMENSIONS = (C.TAX_ID, C.PUBLICATION_TYPE, C.AUTHORITY, C.CONTRACT_TYPE)
+# Up to this stored size of the lots, a shuffle costs less than a job that puts them in buckets.
+SHUFFLED_BYTES = 16 * 2**20
 
 
 def with_year(lots: DataFrame) -> DataFrame:
@@ -98,19 +102,24 @@ def dims_per_year(lots: DataFrame) -> DataFrame:
 
 def build_marts(lots: DataFrame, as_of: date | None = None) -> dict[Table, DataFrame]:
     """All six marts. Each reads only its own few columns, so ``lots`` should be a stored table."""
+    profiled = lots.select(*COMPANY_DIMENSIONS, C.AWARDEE, C.TOTAL)
+    if input_bytes(lots) > SHUFFLED_BYTES:
+        # Few lots of one task share a row of this mart, so nearly all names would be shuffled.
+        profiled = bucketed(profiled, width_for(lots), COMPANY_DIMENSIONS)
     return {
         BY_DATE: contracts_by_date(lots, as_of),
         COMPANIES: all_companies(lots),
         COMPANY_YEARS: amount_per_company_and_year(lots),
         AUTHORITY_YEARS: amount_per_authority_and_year(lots),
-        COMPANY_DIMS: dims_per_company(lots),
+        COMPANY_DIMS: dims_per_company(profiled),
         YEAR_DIMS: dims_per_year(lots),
     }
 
 
 def refresh_marts(lots: DataFrame, as_of: date | None, store: Store) -> dict[Table, DataFrame]:
     """Rebuild the six marts, replace the stored ones whole, and return them as stored."""
-    return store.write_all(build_marts(lots, as_of))
+    with scratch_scope(store.spark):
+        return store.write_all(build_marts(lots, as_of))
 
 
 def describe_marts(marts: Mapping[Table, DataFrame]) -> DataFrame:

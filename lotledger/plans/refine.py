@@ -39,10 +39,10 @@ INHERITED = (
 )
 
 
-def file_order(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> RowOrder:
+def file_order(raw: DataFrame, block_rows: int = BLOCK_ROWS, wide: bool = False) -> RowOrder:
     """Check that these are raw rows, and measure their order: by file name, then row number."""
     require_columns(raw, RAW_ROWS.names)
-    return RowOrder.measure(raw, C.FILENAME, C.ROW_NUMBER, block_rows)
+    return RowOrder.measure(raw, C.FILENAME, C.ROW_NUMBER, block_rows, wide)
 
 
 def record_groups(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -108,7 +108,7 @@ def numbered_rows(
     raw: DataFrame, corrections: Corrections = NO_CORRECTIONS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Every completed row with its lot number, which runs on across files, and its id."""
-    order = file_order(raw, block_rows)
+    order = file_order(raw, block_rows, wide=True)
     numbered = order.number_within(completed_rows(raw, corrections, order), C.CONTRACT_KEY, C.LOT)
     return numbered.withColumn(C.CONTRACT_ID, surrogate_key(*C.CONTRACT_KEY, C.TAX_ID, C.LOT))
 

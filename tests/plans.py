@@ -1,5 +1,6 @@
 """The physical plans of results, and of everything that a job writes on its way."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -14,6 +15,10 @@ def plan_text(frame: DataFrame) -> str:
     return helper.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffles_of(column: str, plan: str) -> int:
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
 def assert_scalable(plan: str) -> None:
     found = [step for step in PAIRWISE_OR_ROW_BY_ROW if step in plan]
     assert not found, f"the plan has {found}"
