@@ -38,7 +38,7 @@ def as_stored(raw: DataFrame) -> DataFrame:
 def store_raw(store: Store, raw: DataFrame) -> None:
     """Create the raw table or replace it whole."""
     require_columns(raw, RAW_ROWS.names)
-    store.save(RAW, as_stored(raw))
+    store.save(RAW, as_stored(raw), probe=True)
 
 
 def read_raw(store: Store) -> DataFrame:

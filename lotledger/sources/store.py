@@ -9,6 +9,7 @@ import math
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -19,14 +20,15 @@ from pyspark.sql.types import StructType
 from lotledger import filesystem
 from lotledger.filesystem import child_names, read_note, write_note
 from lotledger.operators.joins import join_on
-from lotledger.parallel import input_bytes, side_by_side
-from lotledger.scratch import freeing_shuffles, materialize, scratch_folder
+from lotledger.parallel import input_bytes, side_by_side, sortable_scans
+from lotledger.scratch import COMPRESSION, freeing_shuffles, materialize, scratch_folder
 
 SHARD = "shard"
 SHARD_BYTES = 32 * 2**20
 # A partitioned table has dozens of folders already, so each of them needs fewer shards.
 _USUAL_PARTITIONS = 64
 _GROWTH_BEFORE_RESHARDING = 4
+_SMALL_FILE_ROWS = 2_000
 _NOTE = "_table.json"
 
 Item = TypeVar("Item")
@@ -123,9 +125,13 @@ class Store:
             if not name.startswith(("_", ".")) and self.has(Table(name)):
                 self.read(Table(name)).createOrReplaceTempView(prefix + name)
 
-    def save(self, table: Table, rows: DataFrame) -> None:
-        """Create the table or replace it whole. Until that succeeds, the earlier one stays."""
-        self._change([table], lambda _, staging: self._stage_whole(table, rows, staging))
+    def save(self, table: Table, rows: DataFrame, probe: bool = False) -> None:
+        """Create the table or replace it whole. Until that succeeds, the earlier one stays.
+
+        ``probe`` is for rows that are cheap to read twice. They are shuffled into their folders
+        only if a first look shows that the files would otherwise be small.
+        """
+        self._change([table], lambda _, staging: self._stage_whole(table, rows, staging, probe))
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Save the table, and return it as stored."""
@@ -170,7 +176,9 @@ class Store:
             self._written_here.update(*tables)
         files.delete(staged_by_this_call, True)
 
-    def _stage_whole(self, table: Table, rows: DataFrame, staging: str) -> list[str]:
+    def _stage_whole(
+        self, table: Table, rows: DataFrame, staging: str, probe: bool = False
+    ) -> list[str]:
         if not self.has(table) and child_names(self.spark, self.path(table.name)):
             raise FileExistsError(f"{self.path(table.name)} is not a table of this store")
         if not table.partition_by and not self._shards and self._shards_for(table, rows) > 1:
@@ -178,7 +186,7 @@ class Store:
             rows = materialize(rows)
         shards = self._shards or self._shards_for(table, rows)
         staged = self.path(f"{staging}/{table.name}")
-        _write(table, rows, shards, staged)
+        _write(table, rows, shards, staged, probe)
         note = {"schema": rows.schema.jsonValue(), "shards": shards}
         write_note(self.spark, f"{staged}/{_NOTE}", note)
         return [table.name]
@@ -246,14 +254,24 @@ class Store:
         return self.path("_journal.json")
 
 
-def _write(table: Table, rows: DataFrame, shards: int, path: str) -> None:
-    folders = table.folder_columns
-    if folders:
+def _write(table: Table, rows: DataFrame, shards: int, path: str, probe: bool = False) -> None:
+    folders, rows = table.folder_columns, _with_shard(table, rows, shards)
+    in_place = probe and _fills_files(rows, folders)
+    if folders and not in_place:
         # Rebalancing gives a small folder one file and splits a hot one over many tasks.
-        rows = _with_shard(table, rows, shards).hint("rebalance", *folders)
+        rows = rows.hint("rebalance", *folders)
     if table.shard_by:
         rows = rows.sortWithinPartitions(*folders, table.shard_by)
-    rows.write.parquet(path, partitionBy=folders or None)
+    with sortable_scans(rows) if in_place else nullcontext():
+        rows.write.parquet(path, partitionBy=folders or None, compression=COMPRESSION)
+
+
+def _fills_files(rows: DataFrame, folders: list[str]) -> bool:
+    """Whether files are large enough if each task writes its own rows to their folders."""
+    with sortable_scans(rows):
+        placed = rows.select(F.xxhash64(F.spark_partition_id(), *folders).alias("file"))
+        size, files = placed.agg(F.count("*"), F.count_distinct("file")).first()
+    return size > _SMALL_FILE_ROWS * files
 
 
 def _shard_of(value: Column | str, shards: int) -> Column:

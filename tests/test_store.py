@@ -16,7 +16,7 @@ from lotledger.streaming import lots
 from tests.builders import contract, file_rows, frame
 from tests.comparison import rows_of
 from tests.faults import Stopped, stop_at
-from tests.plans import written_plans
+from tests.plans import shuffles_of, written_plans
 
 PRICES = Table("prices", shard_by="name")
 STOCK = Table("stock", partition_by="name")
@@ -244,3 +244,17 @@ def test_a_rebuild_renumbers_untouched_files_and_replaces_the_fact_table(spark,
     shown = (C.LOT, "change_type", "old_importe_total", "new_importe_total")
     assert rows_of(changes, *shown) == [(1, "changed", 2, 1), (2, "added", None, 2)]
     assert rows_of(store.read(transform.FACTS), C.LOT, C.TOTAL) == [(1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize(("size", "shuffles"), [(20, 1), (20_000, 0)])
+def test_raw_rows_are_shuffled_only_to_avoid_small_files(spark, tmp_path, size, shuffles):
+    raw = spark.range(size, numPartitions=2).selectExpr(
+        f"if(id % 2 = 0, '{JANUARY}', '{FEBRUARY}') AS filename",
+        "id AS row_number",
+        *(f"string(id) AS {name}" for name in RAW_ROWS.names[2:]),
+    )
+    store = Store(spark, str(tmp_path))
+    with written_plans() as plans:
+        raw_store.store_raw(store, raw)
+    assert sum(shuffles_of(C.TITLE, plan) for plan in plans) == shuffles
+    assert rows_of(raw_store.read_raw(store), *raw.columns) == rows_of(raw)
