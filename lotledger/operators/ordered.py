@@ -8,7 +8,7 @@ reaches it as a summary.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.functions.aggregates import row_count
@@ -68,6 +68,19 @@ class RowOrder:
             return bucketed(marked, self.partitions, self._block_keys())
         return self._by_block(marked)
 
+    def flag(self, rows: DataFrame, places: DataFrame, name: str) -> DataFrame:
+        """Add whether ``places``, which has sources and positions, lists each row."""
+        cell = [self.source, BLOCK, self.position]
+        listed = places.withColumn(BLOCK, _block_of(self.position, self.block_rows)).select(*cell)
+        listed = self._by_block(listed).withColumn("_listed", F.lit(True))
+        # Unlike a join, the union leaves the table's own rows where they are.
+        return (
+            rows.unionByName(listed, allowMissingColumns=True)
+            .withColumn(name, F.count("_listed").over(Window.partitionBy(*cell)) > 0)
+            .where(F.isnull("_listed"))
+            .drop("_listed")
+        )
+
     def number_groups(self, rows: DataFrame, marker: str, name: str) -> DataFrame:
         """Number the groups of each source. A non-null ``marker`` starts one; before it is 0."""
         starts = F.isnotnull(marker).cast("long")

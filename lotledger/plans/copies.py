@@ -34,11 +34,16 @@ def repeated_contracts(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     )
 
 
-def without_copies(raw: DataFrame) -> DataFrame:
+def without_copies(raw: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The raw rows, less those of every contract that repeats an earlier one."""
-    copies = repeated_contracts(raw).select(*C.ROW_KEY).toDF(C.FILENAME, "start")
-    rows = _with_start(raw, file_order(raw))
-    return join_on(rows, copies, copies.columns, "anti").select(*raw.columns)
+    order = file_order(raw, block_rows, wide=True)
+    return (
+        order.flag(order.spread(raw), repeated_contracts(raw, block_rows), "_copy")
+        .withColumn("_copy", F.when(F.col("_copy"), True))
+        .transform(order.forward_fill, ["_copy"], C.TITLE)
+        .where(F.isnull("_copy"))
+        .select(*raw.columns)
+    )
 
 
 def _digested_contracts(raw: DataFrame, order: RowOrder) -> DataFrame:

@@ -15,6 +15,7 @@ from lotledger.scratch import materialize
 from lotledger.sources.tables import read_table
 from tests.builders import contract, file_rows, frame
 from tests.comparison import assert_matches_statement, rows_of
+from tests.plans import plan_text, shuffles_of
 
 
 def header(case, number, title, kind, path, day):
@@ -150,3 +151,17 @@ def test_cutting_files_into_blocks_changes_nothing(
 ):
     result = job(read_table(spark, awkward_dir, "raw_contracts"), block_rows=block_rows)
     assert assert_matches_statement(published(result), statement, awkward_dir) > 0
+
+
+@pytest.mark.parametrize(("block_rows", "shuffles"), [(1000, 1), (7, 0), (2, 0)])
+def test_copies_are_dropped_where_the_rows_lie(spark, settings, block_rows, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    further = contract(None)
+    files = [
+        file_rows(f"{n}.csv", [further, contract(), further, further, contract(f"T{n}"), further])
+        for n in range(5)
+    ]
+    raw = frame(spark, [row for rows in files for row in reversed(rows)], RAW_ROWS)
+    kept = copies.without_copies(raw, block_rows)
+    assert shuffles_of(C.AWARDEE, plan_text(kept)) == shuffles
+    assert rows_of(kept) == rows_of(raw.where("filename = '0.csv' OR row_number IN (1, 5, 6)"))
