@@ -9,12 +9,14 @@ from lotledger.functions.authorities import LEVEL_SEPARATOR, hierarchy_levels
 from lotledger.functions.numbers import or_zero, percentage
 from lotledger.operators.ranking import RANK, largest_first, rank_by, top_k
 from lotledger.operators.running import running_totals, so_far
+from lotledger.parallel import width_for
 from lotledger.plans import marts, refine
 from lotledger.plans.periods import Period
 from lotledger.reports.rankings import attach_company_name
 from lotledger.scratch import materialize
 
 CUBE_DIMENSIONS = (C.YEAR, C.ROOT_AUTHORITY, *marts.TYPES)
+CUBE_TASK_ROWS = 100_000
 
 
 def company_spend_per_authority(lots: DataFrame) -> DataFrame:
@@ -43,26 +45,27 @@ def authority_hierarchy_spend(raw: DataFrame) -> DataFrame:
     )
 
 
-def spend_cube(lots: DataFrame) -> DataFrame:
+def spend_cube(lots: DataFrame, task_rows: int = CUBE_TASK_ROWS) -> DataFrame:
     """Lots, amounts and exact numbers of companies for all 16 subsets of four dimensions.
 
-    ``rolled_up`` has a bit for each dimension that is summed over, the highest for the year.
+    ``rolled_up`` has a bit for each dimension that is summed over, the highest for the year. A
+    task counts companies from about ``task_rows`` pairs of a company and a finest cell.
     """
     finest = materialize(marts.spend_by(marts.with_year(lots), *CUBE_DIMENSIONS, C.TAX_ID))
-    subsets = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
-    blanked = {
-        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
-    }
+    finest = finest.withColumn("rolled_up", F.lit(0).cast("long"))
     cell = ["rolled_up", *CUBE_DIMENSIONS]
-
-    def in_every_subset(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("rolled_up", subsets).withColumns(blanked)
-
-    amounts = in_every_subset(finest.groupBy(*CUBE_DIMENSIONS).agg(*sums(C.COUNT, C.TOTAL)))
-    # With a company's few cells in one partition, their 16 copies are thinned without a shuffle.
-    by_company = finest.where(F.isnotnull(C.TAX_ID)).repartition(C.TAX_ID)
-    companies = in_every_subset(by_company).select(*cell, C.TAX_ID).distinct()
+    amounts = _with_subtotals(finest.groupBy(*cell).agg(*sums(C.COUNT, C.TOTAL)), *CUBE_DIMENSIONS)
+    # With a company's few cells under one root in one partition, their copies are thinned without
+    # a shuffle. A task holds all that it keeps, so the number of tasks follows the rows.
+    tasks = max(width_for(finest), finest.count() // task_rows)
+    companies = (
+        finest.where(F.isnotnull(C.TAX_ID))
+        .select(*cell, C.TAX_ID)
+        .transform(_with_subtotals, C.ROOT_AUTHORITY)
+        .repartition(tasks, C.TAX_ID, C.ROOT_AUTHORITY)
+        .transform(_with_subtotals, C.YEAR, *marts.TYPES)
+        .distinct()
+    )
     return (
         amounts.unionByName(companies, allowMissingColumns=True)
         .groupBy(*cell)
@@ -135,3 +138,18 @@ def company_spend_shares(lots: DataFrame) -> DataFrame:
         percentage(F.col(C.TOTAL), overall).alias("share_pct"),
         percentage(F.col("running_total"), overall).alias("running_pct"),
     )
+
+
+def _with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
+    """Each row once for every subset of the dimensions, blanked and noted in ``rolled_up``."""
+    bits = {name: 2 ** CUBE_DIMENSIONS[::-1].index(name) for name in dimensions}
+    subsets = sorted({number & sum(bits.values()) for number in range(2 ** len(CUBE_DIMENSIONS))})
+    blanked = {
+        name: F.when(F.col("subset").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
+    return (
+        rows.withColumn("subset", F.explode(F.lit(subsets)))
+        .withColumns(blanked | {"rolled_up": F.col("rolled_up") + F.col("subset")})
+        .drop("subset")
+    )
