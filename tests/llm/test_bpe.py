@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import tracemalloc
+import zlib
 from itertools import pairwise
 
 import numpy as np
@@ -11,12 +13,13 @@ import regex
 import tiktoken
 from pyspark.errors import PythonException
 
-from lotledger.llm import bpe, queries
+from lotledger.llm import arrays, bpe, queries
 from lotledger.llm.pretokens import PATTERN, merge_pairs, pretokenize
 from lotledger.llm.tokens import vocabulary_path
+from lotledger.llm.word_index import WordIndex
 from tests.builders import frame
 from tests.comparison import in_order, rows_of
-from tests.llm.corpora import documents, given_rows, odd_rows
+from tests.llm.corpora import documents, given_rows, odd_rows, prose
 
 BITS = [*"aZéñ×語²1.'stl@[`{ \n\t\x1c\x85\u00a0\u2003\u180e\u0301😀", "  ", "'re", "'ll", " the"]
 
@@ -51,6 +54,17 @@ def test_merges_equal_the_librarys(name):
     assert [merge_pairs(word.encode(), known) for word in [*words, "a" * 5001]] == expected
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_the_index_tells_apart_words_that_share_a_checksum(kind):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    sought = ["buckeroo", " año", "plumless", "absent", "\x00", "buckeroo"]
+    for table in (["plumless", "\x00", " año", "buckeroo"], ["plumless"], []):
+        index = WordIndex(pa.array(table, kind))
+        expected = [table.index(word) if word in table else -1 for word in sought]
+        assert index.rows_of(pa.array(sought)).tolist() == expected
+        assert index.rows_of(pa.array([], pa.string())).tolist() == []
+
+
 @pytest.mark.parametrize("common_words", [0, 300, bpe.COMMON_WORDS])
 def test_odd_rows_are_encoded_and_decoded_however_the_words_are_joined(spark, ranks, common_words):
     rows, encoding = [*odd_rows(), *enumerate(random_texts(2000))], library(ranks)
@@ -63,6 +77,61 @@ def test_odd_rows_are_encoded_and_decoded_however_the_words_are_joined(spark, ra
     )
 
 
+def test_tasks_need_little_memory_beside_their_input(spark, ranks, monkeypatch):
+    unmetered, limit = arrays.map_partitions, 20 << 20
+
+    def metered(rows, work, schema):
+        def within_limit(batches):
+            # The first array that a worker builds imports pandas, which is not the task's doing.
+            pa.array([0])
+            batches, arrow_before = list(batches), pa.total_allocated_bytes()
+            tracemalloc.start()
+            try:
+                for result in work(batches):
+                    in_arrow = pa.total_allocated_bytes() - arrow_before
+                    if (used := tracemalloc.get_traced_memory()[1] + in_arrow) > limit:
+                        raise ValueError(f"{work.__name__} took {used >> 20} MB")
+                    yield result
+            finally:
+                tracemalloc.stop()
+
+        return unmetered(rows, within_limit, schema)
+
+    monkeypatch.setattr(arrays, "map_partitions", metered)
+    text = prose(1, 1000)
+    encoded = bpe.encode(documents(spark, enumerate([text] * 1200), partitions=1), ranks)
+    found = bpe.decode(encoded, ranks).groupBy("n_tokens", "decoded").count()
+    assert rows_of(found) == [(len(library(ranks).encode_ordinary(text)), text.encode(), 1200)]
+
+
+def test_the_query_sends_its_tasks_small_batches(spark, tmp_path, monkeypatch):
+    unmetered, limit = arrays.map_partitions, 5 << 20
+
+    def metered(rows, work, schema):
+        def within_limit(batch):
+            if batch.nbytes > limit:
+                raise ValueError(f"{work.__name__} was sent {batch.nbytes >> 20} MB")
+            return batch
+
+        return unmetered(rows, lambda batches: work(map(within_limit, batches)), schema)
+
+    monkeypatch.setattr(arrays, "map_partitions", metered)
+    docs = documents(spark, enumerate([prose(1, 1000)] * 1200), partitions=1)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert len(queries.bpe_round_trip(spark, str(tmp_path)).collect()) == 1200
+
+
+def test_small_transfers_leave_the_sessions_setting_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    with pytest.raises(KeyError), bpe.small_transfers(session):
+        raise KeyError
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "1000")
+    with bpe.small_transfers(session):
+        assert session.conf.get(setting) == "1000"
+    assert session.conf.get(setting) == "1000"
+
+
 def test_null_ids_give_no_bytes_and_unknown_ones_an_error(spark, ranks):
     assert rows_of(bpe.decode(frame(spark, [[None]], "ids binary"), ranks)) == [(b"",)]
     with pytest.raises(PythonException, match="not in the vocabulary"):
